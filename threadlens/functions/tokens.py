@@ -1,0 +1,41 @@
+"""Cut plain text into words and emoticons."""
+
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The classes list single characters on purpose: Java tests such a list with one table lookup,
+# while a class that combines ranges or properties is ten times slower.
+_SPACES = r" \t\n\r\f\x0b"
+_PUNCTUATION = "".join("\\" + mark for mark in string.punctuation)
+_ANY = f"[^{_SPACES}]"
+_MARK = f"[{_PUNCTUATION}]"
+_PLAIN = f"[^{_SPACES}{_PUNCTUATION}]"
+
+# Two or more plain characters lose the marks around them: "(fine)," gives "fine". A token with
+# fewer keeps its marks, whether it starts with the plain character, "D:", or with a mark, ":-)".
+_TOKEN = (
+    f"{_PLAIN}(?:{_ANY}*{_PLAIN}|{_MARK}+)"
+    f"|{_MARK}(?<!{_ANY}.)(?={_ANY}){_MARK}*+{_PLAIN}?+{_MARK}*+(?!{_ANY})"
+)
+
+
+def tokenize(text: Column) -> Column:
+    """Split at Unicode white space, strip outer ASCII punctuation, drop one-character tokens.
+
+    ``text`` is read several times, so pass a column or a bound value, not a costly expression.
+    """
+    is_ascii = F.length(text) == F.octet_length(text)
+    spaced = F.when(is_ascii, text).otherwise(F.regexp_replace(text, r"\p{IsWhite_Space}", " "))
+    return F.regexp_extract_all(spaced, F.lit(_TOKEN), 0)
+
+
+def is_upper_case(token: Column) -> Column:
+    """Whether a token has a capital and no lower-case letter."""
+    return token.rlike(r"^(?=\P{Ll}*+\z).*\p{Lu}")
+
+
+def count_character(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
