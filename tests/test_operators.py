@@ -37,8 +37,10 @@ def test_salting_never_changes_a_join(spark, how):
     assert_same_rows(tuples(salted), tuples(many.join(few, "key", how)))
 
 
-def test_salting_spreads_a_key_with_a_third_of_the_rows(spark, many_partitions):
-    many = spark.range(9000).selectExpr("id AS _Id", "if(id % 3 = 0, 7, id) AS key")
+@pytest.mark.parametrize("row_id", ["id", "key"], ids=["different rows", "exact copies"])
+def test_salting_spreads_a_key_with_a_third_of_the_rows(spark, many_partitions, row_id):
+    keyed = spark.range(9000, numPartitions=200).withColumn("key", F.expr("if(id % 3 = 0, 7, id)"))
+    many = keyed.select(F.col(row_id).alias("_Id"), "key")
     few = spark.range(9000).toDF("key")
 
     def busiest_task(joined):

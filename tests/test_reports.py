@@ -129,6 +129,15 @@ def test_the_profile_equals_brute_force(spark, request, folder):
     assert_same_rows(tuples(audits.forum_table_profile(spark, folder)), expected)
 
 
+def test_listed_tag_counts_are_compared_with_the_posts(spark, tmp_path):
+    listed = [("a", 9), ("a", 2), ("b", 5), ("unused", 1), ("retired", 0)]
+    rows = [f'<row Id="1" TagName="{tag}" Count="{count}" />' for tag, count in listed]
+    lines = tables.numbered([*rows, '<row Id="2" Count="3" />'], "Tags.xml")
+    folder = tables.write_folder(tmp_path, dump_lines=lines, forum_posts=[{"_Id": 1, "_Tags": "<a><a><b><new>"}])
+    expected = [("b", 5, 1), ("unused", 1, 0), ("new", None, 1)]
+    assert_same_rows(tuples(audits.tag_count_audit(spark, folder)), expected)
+
+
 @pytest.mark.parametrize("job", [audits.converted_posts_check, forum_analysis_run])
 def test_a_missing_column_is_named(spark, forum, tmp_path, job):
     tables.write_folder(tmp_path, forum_posts=None)

@@ -77,7 +77,7 @@ def _convert_file(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _convert_export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     schemas = dict.fromkeys(EXPORT_TABLES) if arguments.infer else EXPORT_TABLES
-    converted = convert_export(read_lines(spark, arguments.xml_dir, "*.xml"), arguments.data_dir, schemas)
+    converted = convert_export(spark, arguments.xml_dir, arguments.data_dir, schemas)
     log.info("converted %s", ", ".join(converted) or "nothing; all tables were finished")
 
 

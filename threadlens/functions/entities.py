@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from threadlens.functions.binding import let
 from threadlens.functions.lookup import lookup
 
+# Nearly all entities are one of these, so they are tried before the whole table.
+COMMON_ENTITIES = {"lt": "<", "gt": ">", "amp": "&", "quot": '"'}
 
-def code_point(name: Column) -> Column:
+
+def _code_point(name: Column) -> Column:
     """The number in an entity name like ``#8364`` or ``#x20AC``; null for any other name."""
     return F.when(name.rlike(r"^#0*[0-9]{1,7}\z"), F.substr(name, F.lit(2)).cast("int")).when(
         name.rlike(r"^#[xX]0*\p{XDigit}{1,6}\z"),
@@ -28,17 +31,20 @@ def decode_entities(text: Column, named: Mapping[str, str]) -> Column:
     """Replace each entity that ends in ``;`` exactly once; unknown and invalid ones stay."""
 
     def meaning(name: Column) -> Column:
-        numeric = let(code_point(name), _character)
+        numeric = let(_code_point(name), _character)
         return F.when(name.startswith("#"), numeric).otherwise(lookup(named, name, "string"))
 
     def after_ampersand(piece: Column) -> Column:
         end = F.instr(piece, ";")
         entity = let(F.substring_index(piece, ";", 1), meaning)
-        decoded = F.when(end > 0, F.concat(entity, F.substr(piece, end + 1)))
-        return F.coalesce(decoded, F.concat(F.lit("&"), piece))
+        replaced = F.when(end > 0, F.concat(entity, F.substr(piece, end + 1)))
+        return F.coalesce(replaced, F.concat(F.lit("&"), piece))
 
-    pieces = F.transform(
-        F.split(text, "&"),
-        lambda piece, place: F.when(place == 0, piece).otherwise(after_ampersand(piece)),
-    )
-    return F.array_join(pieces, "")
+    def decoded(piece: Column, place: Column) -> Column:
+        result = F.when(place == 0, piece)
+        for name, character in COMMON_ENTITIES.items():
+            rest = F.substr(piece, F.lit(len(name) + 2))
+            result = result.when(piece.startswith(f"{name};"), F.concat(F.lit(character), rest))
+        return result.otherwise(after_ampersand(piece))
+
+    return F.array_join(F.transform(F.split(text, "&"), decoded), "")

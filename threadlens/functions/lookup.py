@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ENTRIES_PER_BUCKET = 4
+ENTRIES_PER_BUCKET = 2
 
 
 def lookup(mapping: Mapping[str, object], key: Column, value_type: str) -> Column:

@@ -1,24 +1,39 @@
 """Cut plain text into words and emoticons."""
 
 import string
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The classes list single characters on purpose: Java tests such a list with one table lookup,
-# while a class that combines ranges or properties is ten times slower.
-_SPACES = r" \t\n\r\f\x0b"
-_PUNCTUATION = "".join("\\" + mark for mark in string.punctuation)
-_ANY = f"[^{_SPACES}]"
-_MARK = f"[{_PUNCTUATION}]"
-_PLAIN = f"[^{_SPACES}{_PUNCTUATION}]"
+# Character classes list single characters on purpose. Java tests such a list with one table
+# lookup, while a class that combines ranges or properties is ten times slower. A list of what is
+# allowed is faster still than a list of what is not, but only ASCII text can have one.
 
-# Two or more plain characters lose the marks around them: "(fine)," gives "fine". A token with
-# fewer keeps its marks, whether it starts with the plain character, "D:", or with a mark, ":-)".
-_TOKEN = (
-    f"{_PLAIN}(?:{_ANY}*{_PLAIN}|{_MARK}+)"
-    f"|{_MARK}(?<!{_ANY}.)(?={_ANY}){_MARK}*+{_PLAIN}?+{_MARK}*+(?!{_ANY})"
-)
+
+def _listed(characters: Iterable[str]) -> str:
+    return "".join(one if one.isalnum() else rf"\x{ord(one):02x}" for one in characters)
+
+
+def _any_except(excluded: str) -> str:
+    return f"[^{_listed(excluded)}]"
+
+
+def _ascii_except(excluded: str) -> str:
+    return f"[{_listed(one for one in map(chr, range(128)) if one not in excluded)}]"
+
+
+def _token_pattern(all_except: Callable[[str], str]) -> Column:
+    """Two or more plain characters lose the marks around them: "(fine)," gives "fine".
+
+    A token with fewer keeps its marks, be the plain character first, "D:", or not, ":-D".
+    """
+    visible = all_except(string.whitespace)
+    plain = all_except(string.whitespace + string.punctuation)
+    mark = f"[{_listed(string.punctuation)}]"
+    from_plain = f"{plain}(?:{visible}*{plain}|{mark}+)"
+    from_mark = f"{mark}(?<!{visible}.)(?={visible}){mark}*+{plain}?+{mark}*+(?!{visible})"
+    return F.lit(f"{from_plain}|{from_mark}")
 
 
 def tokenize(text: Column) -> Column:
@@ -27,8 +42,10 @@ def tokenize(text: Column) -> Column:
     ``text`` is read several times, so pass a column or a bound value, not a costly expression.
     """
     is_ascii = F.length(text) == F.octet_length(text)
-    spaced = F.when(is_ascii, text).otherwise(F.regexp_replace(text, r"\p{IsWhite_Space}", " "))
-    return F.regexp_extract_all(spaced, F.lit(_TOKEN), 0)
+    spaced = F.regexp_replace(text, r"\p{IsWhite_Space}", " ")
+    return F.when(is_ascii, F.regexp_extract_all(text, _token_pattern(_ascii_except), 0)).otherwise(
+        F.regexp_extract_all(spaced, _token_pattern(_any_except), 0)
+    )
 
 
 def is_upper_case(token: Column) -> Column:
@@ -38,4 +55,5 @@ def is_upper_case(token: Column) -> Column:
 
 def count_character(text: Column, character: str) -> Column:
     """How often an ASCII character occurs in the text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+    return F.when(text.contains(character), removed).otherwise(0)

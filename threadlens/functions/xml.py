@@ -17,7 +17,7 @@ _SPACE = r"[ \t\r\n]"
 _NAME = r"[^ \t\r\n=<>/]+"
 _VALUE = rf"""{_SPACE}*={_SPACE}*(?:"[^"]*"|'[^']*')"""
 _START_TAG = rf"^\s*<row(?>{_SPACE}+{_NAME}{_VALUE})*+{_SPACE}*"
-_NEXT_ATTRIBUTE = rf"\G(?:\s*<row)?({_SPACE}+({_NAME}){_VALUE})"
+_NEXT_ATTRIBUTE = rf"\G(?:\s*<row)?({_SPACE}+{_NAME}{_VALUE})"
 
 # How a value of each type is written in an export, from the narrowest type to the widest.
 WRITTEN_FORMS = {
@@ -41,11 +41,6 @@ def is_row_element(line: Column) -> Column:
     return has_shape & F.array_size(parsed["row"]).eqNullSafe(1)
 
 
-def attribute_names(line: Column) -> Column:
-    """The attribute names of a well-formed row element, in written order."""
-    return F.regexp_extract_all(line, F.lit(_NEXT_ATTRIBUTE), 2)
-
-
 def written_attributes(line: Column) -> Column:
     """Each attribute of a well-formed row element as written, with the space before it."""
     return F.regexp_extract_all(line, F.lit(_NEXT_ATTRIBUTE), 1)

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.features.scaling import Scaling
@@ -62,7 +62,7 @@ def bean_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind, model in train_classifiers(train, BEAN_FEATURES, BEAN_LABEL, labels).items()
     ]
 
-    def cell(predicted: str):
+    def cell(predicted: str) -> Column:
         return F.zeroifnull(F.try_element_at("cells", predicted))
 
     whole_matrix = Window.partitionBy("model_name")

@@ -1,6 +1,12 @@
-"""Learn the sentiment of forum jargon from the company that words keep."""
+"""Learn the sentiment of forum jargon from the company that words keep.
 
-from pyspark.sql import DataFrame, SparkSession
+A word's *context tone* in a text is the mean valence of the text's other lexicon words. The model
+is that this tone departs from the forum's usual one by ``pull(previous word) * valence(word)``.
+The lexicon's own words reveal each pull: it comes out positive after "is" or "very", and negative
+after "not". With the pulls known, the same equation gives the valence of every other word.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.binding import let, unpack
@@ -12,21 +18,20 @@ from threadlens.storage.scratch import materialize
 
 MAX_VALENCE = 4.0
 
-# Every word starts with this many imagined neutral contexts, which keeps rare words modest.
-PRIOR_CONTEXTS = 10
+# Both estimates are ridge regressions, which keep weak evidence close to zero. These are the
+# sizes that a pull and a valence are expected to have before any evidence is seen.
+TYPICAL_PULL = 0.1
+TYPICAL_VALENCE = 2.0
 
 
 def _contexts(texts: DataFrame, scorer: Scorer) -> DataFrame:
-    """Totals per word and the word before it, leaving out code.
-
-    A word's context tone in a text is the mean valence of the text's other lexicon words.
-    """
+    """Totals of context tone per word and the word before it, leaving out code."""
 
-    def summary(seeds):
+    def summary(seeds: Column) -> Column:
         total = F.aggregate(seeds, F.lit(0.0), lambda so_far, one: so_far + one.listed)
         return F.struct(total.alias("seed_sum"), F.size(seeds).alias("seed_count"))
 
-    def with_previous(one, place):
+    def with_previous(one: Column, place: Column) -> Column:
         return one.withField("previous", F.coalesce(F.get("words", place - 1).word, F.lit("")))
 
     seeds = F.array_distinct(F.filter("words", lambda one: one.listed.isNotNull()))
@@ -49,46 +54,46 @@ def _contexts(texts: DataFrame, scorer: Scorer) -> DataFrame:
 def learn_valences(
     texts: DataFrame,
     scorer: Scorer,
-    min_contexts: int = 10,
     min_slot_share: float = 0.3,
     min_z_score: float = 3.0,
+    min_valence: float = 1.0,
 ) -> DataFrame:
     """``(token, valence, contexts, z_score)`` for unlisted words that behave like listed ones.
 
-    A word is learned if it passes two tests. It stands where sentiment words stand: on average,
-    at least ``min_slot_share`` of what follows its preceding words is in the lexicon. And its
-    context tone departs from the forum's by ``min_z_score`` standard errors. That departure
-    becomes a valence by the factor that best predicts the listed words from theirs.
+    Such a word stands where sentiment words stand: on average, ``min_slot_share`` of what follows
+    its previous words is in the lexicon. And its valence is both sure, ``min_z_score`` standard
+    errors from zero, and large enough to matter.
     """
     pairs = materialize(_contexts(texts, scorer))
-    uses, contexts, listed = F.col("uses"), F.col("contexts"), F.col("listed")
+    uses, contexts, listed, pull = map(F.col, ("uses", "contexts", "listed", "pull"))
     mean = F.sum("tone_sum") / F.sum(contexts)
-    usual, variance = pairs.agg(mean, F.sum("tone_squares") / F.sum(contexts) - mean * mean).first()
+    usual, noise = pairs.agg(mean, F.sum("tone_squares") / F.sum(contexts) - mean * mean).first()
+    noise = max(noise or 0.0, 1e-9)
+    excess = F.col("tone_sum") - F.lit(usual) * contexts
+
+    def slope_on(known: Column, typical: float) -> Column:
+        return F.sum(known * excess) / (F.sum(known * known * contexts) + noise / typical**2)
+
     slots = pairs.groupBy("previous").agg(
-        (F.sum(uses * listed.isNotNull().cast("int")) / F.sum(uses)).alias("slot_share")
+        slope_on(listed, TYPICAL_PULL).alias("pull"),
+        (F.sum(uses * listed.isNotNull().cast("int")) / F.sum(uses)).alias("slot_share"),
     )
-    excess = F.sum("tone_sum") - F.lit(usual) * F.sum(contexts)
-    words = materialize(
-        salted_join(pairs, slots, "previous", row_id="word")
-        .groupBy(F.col("word").alias("token"), listed)
+    unlisted = pairs.where(listed.isNull() & F.col("word").rlike(r"^\p{L}+\z"))
+    standard_error = F.sqrt(noise * F.sum(pull * pull * contexts))
+    on_scale = F.least(F.greatest("valence", F.lit(-MAX_VALENCE)), F.lit(MAX_VALENCE))
+    return (
+        salted_join(unlisted, slots, "previous", row_id="word")
+        .groupBy(F.col("word").alias("token"))
         .agg(
+            slope_on(pull, TYPICAL_VALENCE).alias("valence"),
             F.sum(contexts).alias("contexts"),
+            F.try_divide(F.sum(pull * excess), standard_error).alias("z_score"),
             (F.sum(uses * F.col("slot_share")) / F.sum(uses)).alias("slot_share"),
-            (excess / (F.sum(contexts) + PRIOR_CONTEXTS)).alias("lean"),
-            F.try_divide(excess, F.sqrt(F.abs(F.lit(variance)) * F.sum(contexts))).alias("z_score"),
         )
-        .where(contexts >= min_contexts)
+        .where(F.col("slot_share") >= min_slot_share)
+        .where((F.abs("z_score") >= min_z_score) & (F.abs("valence") >= min_valence))
+        .select("token", F.round(on_scale, 2).alias("valence"), "contexts", "z_score")
     )
-    lean = F.col("lean")
-    fit = F.try_divide(F.sum(listed * lean), F.sum(lean * lean))
-    factor = words.where(listed.isNotNull()).agg(fit).first()[0] or 0.0
-    valence = F.least(F.greatest(max(factor, 1.0) * lean, F.lit(-MAX_VALENCE)), F.lit(MAX_VALENCE))
-    return words.where(
-        listed.isNull()
-        & F.col("token").rlike(r"^\p{L}+\z")
-        & (F.col("slot_share") >= min_slot_share)
-        & (F.abs("z_score") >= min_z_score)
-    ).select("token", F.round(valence, 2).alias("valence"), "contexts", "z_score")
 
 
 def learned_forum_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

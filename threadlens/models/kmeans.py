@@ -32,6 +32,8 @@ def cluster_rows(
     Features must be finite. Passes end once ``settled_share`` of the rows are nearest to the mean
     of their own cluster. There are fewer clusters only if there are fewer distinct points.
     """
+    # Without null checks the generated code is short enough for the JVM to compile it.
+    points = points.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in features})
     centres = _starting_centres(points, key, features, clusters, seed)
     means = None
     for _ in range(MAX_PASSES):
@@ -41,25 +43,26 @@ def cluster_rows(
         centres, means = centres if means is None else means, next_means
     else:
         raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
-    to_means = _squared_distances(features, centres if means is None else means)
-    return _with_nearest(points, features, centres, "cluster_no").withColumn(
-        "distance", F.sqrt(F.element_at(to_means, F.col("cluster_no")))
-    )
-
-
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    def to(centre: list[float]) -> str:
-        gaps = [f"(`{name}` - ({at!r}D))" for name, at in zip(features, centre, strict=True)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.array(*[F.expr(to(centre)) for centre in centres.tolist()])
+    final_means = centres if means is None else means
+    gaps = [
+        F.col(name) - F.element_at(F.lit(of_feature), F.col("cluster_no"))
+        for name, of_feature in zip(features, final_means.T.tolist(), strict=True)
+    ]
+    distance = F.sqrt(sum(gap * gap for gap in gaps))
+    return _with_nearest(points, features, centres, "cluster_no").withColumn("distance", distance)
 
 
 def _with_nearest(
     points: DataFrame, features: Sequence[str], centres: np.ndarray, name: str
 ) -> DataFrame:
-    measured = points.select("*", unpack(F.struct(_squared_distances(features, centres).alias(name))))
-    return measured.withColumn(name, F.array_position(name, F.array_min(name)).cast("int"))
+    """Add the number of the nearest centre: the one with the highest ``x.c - |c|^2 / 2``."""
+
+    def closeness(centre: np.ndarray) -> Column:
+        terms = [f"`{one}` * ({at!r}D)" for one, at in zip(features, centre.tolist(), strict=True)]
+        return F.expr(" + ".join(terms)) - float(centre @ centre / 2)
+
+    measured = points.select("*", unpack(F.struct(F.array(*map(closeness, centres)).alias(name))))
+    return measured.withColumn(name, F.array_position(name, F.array_max(name)).cast("int"))
 
 
 def _lloyd_pass(

@@ -11,7 +11,7 @@ from threadlens.features.splitting import is_held_out
 from threadlens.functions.html import plain_text
 from threadlens.operators import threads, tone
 from threadlens.operators.sizing import spread
-from threadlens.operators.tags import TOP_TAGS, top_tag_names
+from threadlens.operators.tags import TOP_TAGS, count_questions, tag_sets
 from threadlens.sources.folder import DataFolder
 from threadlens.storage.scratch import cached, materialize
 
@@ -52,12 +52,13 @@ def question_tag_prediction(
     The candidates, the vocabulary and a naive Bayes model all come from the training questions
     alone. A question with several candidate tags is an example of each.
     """
-    asked = spread(threads.questions(DataFolder(spark, data_dir).posts))
+    asked = threads.questions(DataFolder(spark, data_dir).posts)
     trains = (F.coalesce("_Tags", F.lit("")) != "") & ~is_held_out("_Id")
-    tags = top_tag_names(asked.where(trains), candidates)
-    rest = asked.where(~trains).withColumn("words", question_words())
-    examples = threads.tagged_questions(asked.where(trains), tags).select(
-        "tag_list", question_words().alias("words")
+    sizes = count_questions(tag_sets(asked.where(trains)))
+    tags = [row["_Tags"] for row in sizes.orderBy(F.desc("question_count"), "_Tags").take(candidates)]
+    rest = spread(asked.where(~trains)).withColumn("words", question_words())
+    examples = spread(threads.tagged_questions(asked.where(trains), tags)).select(
+        F.array_distinct("tag_list").alias("tag_list"), question_words().alias("words")
     )
     names = F.lit(tags).cast("array<string>")
     with cached(examples):

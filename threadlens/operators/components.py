@@ -7,6 +7,7 @@ passes grows with the logarithm of the longest chain, and the number of links ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.skew import HotKeys, salted_join
 from threadlens.storage.scratch import materialize
 
 
@@ -20,21 +21,23 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     )
     links = materialize(links.where(F.col("node") != F.col("root")))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links), HotKeys.find(links, "node")))
     return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end to the least neighbour of that end."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    joined = salted_join(links, least, "root", "left", row_id="node")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of these."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
+    joined = hubs.split(links, "root").join(hubs.copy(least), hubs.join_keys)
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

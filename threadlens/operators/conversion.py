@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadlens.operators.concurrency import side_by_side
@@ -44,18 +44,21 @@ def convert_table(
 
 
 def convert_export(
-    lines: DataFrame, folder: str, schemas: Mapping[str, StructType | None] = EXPORT_TABLES
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    schemas: Mapping[str, StructType | None] = EXPORT_TABLES,
 ) -> list[str]:
     """Convert each ``<Name>.xml`` to ``<Name>.parquet`` and return the names that were converted.
 
+    ``source`` is a folder of XML files or a table of their lines. A schema of ``None`` is inferred.
     A table that an earlier run finished is left alone, so a stopped run can simply be repeated.
     """
-    spark = lines.sparkSession
 
     def convert(table: str) -> None:
-        own_lines = xml.lines_of(lines, [table])
-        schema = schemas[table] or xml.infer_schema(own_lines)
-        _convert(own_lines, schema, table_path(folder, table), quarantine_path(folder, table))
+        lines = xml.read_export(spark, source, [table])
+        schema = schemas[table] or xml.infer_schema(lines)
+        _convert(lines, schema, table_path(folder, table), quarantine_path(folder, table))
 
     unfinished = [name for name in schemas if not files.is_finished(spark, table_path(folder, name))]
     side_by_side(spark, convert, unfinished)

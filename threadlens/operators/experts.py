@@ -9,11 +9,10 @@ from threadlens.operators.sizing import broadcast_within_limit
 from threadlens.operators.threads import (
     Tags,
     answers,
+    keep_accepted,
     mark_accepted,
     per_tag,
     tagged_answers,
-    tagged_questions,
-    with_question,
 )
 from threadlens.sentiment import Scorer
 from threadlens.storage.scratch import materialize
@@ -86,18 +85,13 @@ def tag_experts(
 
     Owners are ranked from ids alone; afterwards only the answers of the leaders are scored.
     """
-
-    def with_counts_flag(rows: DataFrame) -> DataFrame:
-        if accepted_only:
-            return mark_accepted(rows, posts).withColumnRenamed("is_accepted", "counts")
-        return rows.withColumn("counts", F.lit(True))
-
     keys = ["_Tags", "_OwnerUserId"]
-    owned = tagged_answers(posts, tags).where(F.col("_OwnerUserId").isNotNull())
+    owned = tagged_answers(posts, tags).dropna(subset=["_OwnerUserId"])
+    counts = F.col("is_accepted") if accepted_only else F.lit(True)
     activity = (
-        per_tag(with_counts_flag(owned))
+        per_tag(mark_accepted(owned, posts) if accepted_only else owned)
         .groupBy(*keys)
-        .agg(F.count("*").alias("answer_count"), F.count_if("counts").alias("counted"))
+        .agg(F.count("*").alias("answer_count"), F.count_if(counts).alias("counted"))
         .where(F.col("counted") > 0)
     )
     order = [F.desc("counted"), "_OwnerUserId"]
@@ -106,12 +100,9 @@ def tag_experts(
 
     leader_ids = broadcast_within_limit(leaders.select("_OwnerUserId"), leader_bound)
     theirs = answers(posts).join(leader_ids, "_OwnerUserId", "left_semi")
-    in_tags = with_question(theirs, tagged_questions(posts, tags), "tag_list")
-    scored = scorer.ensure_sentiment(with_counts_flag(in_tags).where("counts"), "_Body")
+    scored = scorer.ensure_sentiment(keep_accepted(theirs, posts) if accepted_only else theirs, "_Body")
     experts = (
-        per_tag(scored)
-        .groupBy(*keys)
-        .agg(*tone.totals())
+        tone.totals_by_tag(scored, posts, tags, by=["_OwnerUserId"])
         .join(broadcast_within_limit(leaders, leader_bound), keys)
         .withColumnRenamed("_OwnerUserId", "_Id")
     )

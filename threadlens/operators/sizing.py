@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.storage import files
+
 # The most rows of a few short columns that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -11,14 +13,16 @@ ROW_GROUP_BYTES = 128 * 2**20
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The size of the largest table behind ``rows``, without running a job; huge if unknown.
+    """The size of the largest table behind ``rows``, without running a job; huge if unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
 
-    Checkpoints only have guessed sizes, so they are ignored where there is a stored table too.
-    """
-    found = rows._jdf.queryExecution().analyzed().collectLeaves()
-    leaves = [found.apply(place) for place in range(found.size())]
-    stored = [leaf for leaf in leaves if leaf.nodeName() != "LogicalRDD"]
-    return max(int(leaf.stats().sizeInBytes()) for leaf in stored or leaves)
+    def size(leaf) -> int:
+        # Spark only guesses the size of a checkpoint, but its files can be measured.
+        if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+            return files.total_bytes(rows.sparkSession, leaf.rdd().getCheckpointFile().get())
+        return int(leaf.stats().sizeInBytes())
+
+    return max(size(leaves.apply(place)) for place in range(leaves.size()))
 
 
 def spread(rows: DataFrame) -> DataFrame:

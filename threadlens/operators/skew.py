@@ -1,9 +1,10 @@
 """Joins in which one key, such as a famous question, may hold a large share of the rows."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.lookup import lookup
@@ -18,35 +19,64 @@ class Salting:
 
     rows_per_shard: int = 20_000
     max_shards: int = 20_000
+    # A key beyond the 1,000 heaviest holds under a thousandth of the rows and is joined as usual.
     max_keys: int = 1_000
     sample_share: float = 0.002
     # A smaller table is joined as it is: no task can get enough of it to matter.
     min_bytes: int = 16 * 2**20
 
 
-def shards_of_hot_keys(rows: DataFrame, key: str, salting: Salting) -> dict[str, int]:
-    """How many shards each of the heaviest keys needs, by the key's text, judged from a sample.
-
-    A key beyond ``max_keys`` holds at most that fraction of the rows and needs no splitting.
-    """
-    if source_bytes(rows) < salting.min_bytes:
-        return {}
-    per_shard = salting.rows_per_shard * salting.sample_share
-    heaviest = (
-        rows.select(key)
-        .dropna()
-        .sample(salting.sample_share, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > 2 * per_shard)
-        .orderBy(F.desc("count"))
-        .limit(salting.max_keys)
-        .select(F.col(key).cast("string"), "count")
-    )
-    return {
-        text: min(math.ceil(seen / per_shard), salting.max_shards)
-        for text, seen in heaviest.collect()
-    }
+@dataclass(frozen=True)
+class HotKeys:
+    """The heavy values of a join key, as text, with the number of shards that each one needs."""
+
+    key: str
+    shards: Mapping[str, int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str, salting: Salting | None = None) -> "HotKeys":
+        """Judge from a sample of the key column. What is found changes plans, never results."""
+        salting = salting or Salting()
+        if source_bytes(rows) < salting.min_bytes:
+            return cls(key, {})
+        per_shard = salting.rows_per_shard * salting.sample_share
+        heaviest = (
+            rows.select(key)
+            .dropna()
+            .sample(salting.sample_share, seed=0)
+            .groupBy(F.col(key).cast("string"))
+            .count()
+            .where(F.col("count") > 2 * per_shard)
+            .orderBy(F.desc("count"))
+            .take(salting.max_keys)
+        )
+        most = salting.max_shards
+        return cls(key, {text: min(math.ceil(seen / per_shard), most) for text, seen in heaviest})
+
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns on which the results of ``split`` and ``copy`` are joined."""
+        return [self.key, _SHARD] if self.shards else [self.key]
+
+    def split(self, many: DataFrame, row_id: str) -> DataFrame:
+        """Deal out the rows of each hot key to its shards, by ``row_id`` and input partition.
+
+        The partition tells even exact copies apart and, unlike a random number, is the same when
+        a lost task runs again.
+        """
+        if not self.shards:
+            return many
+        draw = F.xxhash64(row_id, F.spark_partition_id())
+        return many.withColumn(_SHARD, F.pmod(draw, self._count()).cast("int"))
+
+    def copy(self, few: DataFrame) -> DataFrame:
+        """Give every shard of a hot key its own copy of that key's rows."""
+        if not self.shards:
+            return few
+        return few.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), self._count() - 1)))
+
+    def _count(self) -> Column:
+        return F.coalesce(lookup(self.shards, F.col(self.key).cast("string"), "int"), F.lit(1))
 
 
 def salted_join(
@@ -58,17 +88,8 @@ def salted_join(
     row_id: str = "_Id",
     salting: Salting | None = None,
 ) -> DataFrame:
-    """``many.join(few, key, how)``, with each hot key of ``many`` split over several tasks.
-
-    A hot key's rows go to shards by ``row_id``, and its partners in ``few`` go to all its shards.
-    Which keys are found hot changes the plan only, never the result.
-    """
+    """``many.join(few, key, how)``, with each hot key of ``many`` split over several tasks."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = shards_of_hot_keys(many, key, salting or Salting())
-    if not hot:
-        return many.join(few, key, how)
-    shards = F.coalesce(lookup(hot, F.col(key).cast("string"), "int"), F.lit(1))
-    split = many.withColumn(_SHARD, F.pmod(F.xxhash64(row_id), shards).cast("int"))
-    copied = few.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return split.join(copied, [key, _SHARD], how).drop(_SHARD)
+    hot = HotKeys.find(many, key, salting)
+    return hot.split(many, row_id).join(hot.copy(few), hot.join_keys, how).drop(_SHARD)

@@ -53,27 +53,34 @@ def tag_table(posts: DataFrame, tags: Sequence[str] | None) -> DataFrame:
     return posts.sparkSession.range(1, numPartitions=1).select(names.alias("_Tags"))
 
 
-def count_tag_pairs(tag_sets: DataFrame, min_shared: int) -> DataFrame:
-    """``(tag_a, tag_b, shared)`` for tags that at least ``min_shared`` rows have in common.
+def tag_sets(questions: DataFrame) -> DataFrame:
+    """``(_Id, tags)``: each question's tags as a sorted array without repeats."""
+    tags = F.sort_array(F.array_distinct(parse_tags(F.col("_Tags"))))
+    return questions.select("_Id", tags.alias("tags"))
 
-    ``tag_sets`` has ``_Id`` and ``tags``, a sorted array without repeats. Rows are never paired
-    with each other, so a hot tag costs no more than its own occurrences. An overlong tag list
-    first loses the tags that are too rare to count, and what is left is dealt out to many tasks.
+
+def count_questions(sets: DataFrame) -> DataFrame:
+    """``(_Tags, question_count)``: in how many of the ``tag_sets`` each tag is."""
+    tags = sets.select(F.explode("tags").alias("_Tags"))
+    return tags.groupBy("_Tags").agg(F.count("*").alias("question_count"))
+
+
+def count_tag_pairs(sets: DataFrame, min_shared: int) -> DataFrame:
+    """``(tag_a, tag_b, shared)`` for tags that are together in at least that many ``tag_sets``.
+
+    Questions are never paired with each other, so a hot tag costs no more than its occurrences.
+    An overlong tag list first loses the tags that are too rare to count, and what is left of it
+    is dealt out to many tasks.
     """
     size = F.size("tags")
-    usual = tag_sets.where(size.between(2, MAX_TAGS_PER_TASK)).select("tags", F.lit(0).alias("start"))
-    overlong = tag_sets.where(size > MAX_TAGS_PER_TASK).select("_Id", F.explode("tags").alias("tag"))
-    common = (
-        tag_sets.select(F.explode("tags").alias("tag"))
-        .groupBy("tag")
-        .count()
-        .where(F.col("count") >= min_shared)
-    )
+    usual = sets.where(size.between(2, MAX_TAGS_PER_TASK)).select("tags", F.lit(0).alias("start"))
+    overlong = sets.where(size > MAX_TAGS_PER_TASK).select("_Id", F.explode("tags").alias("_Tags"))
+    common = count_questions(sets).where(F.col("question_count") >= min_shared)
     starts = F.sequence(F.lit(0), size - 1, F.lit(MAX_TAGS_PER_TASK))
     dealt = (
-        overlong.join(common, "tag", "left_semi")
+        overlong.join(common, "_Tags", "left_semi")
         .groupBy("_Id")
-        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+        .agg(F.sort_array(F.collect_list("_Tags")).alias("tags"))
         .select("_Id", "tags", F.explode(starts).alias("start"))
         .repartition("_Id", "start")
         .drop("_Id")

@@ -88,9 +88,14 @@ def _accepted_ids(posts: DataFrame) -> DataFrame:
     return posts.select(F.col("_AcceptedAnswerId").alias("_Id")).dropna().distinct()
 
 
+def keep_accepted(rows: DataFrame, posts: DataFrame) -> DataFrame:
+    """The rows whose ``_Id`` some post names as its accepted answer."""
+    return rows.join(_accepted_ids(posts), "_Id", "left_semi")
+
+
 def accepted_posts(posts: DataFrame, limit: int | None = None) -> DataFrame:
-    """The posts that some post names as its accepted answer; with a limit, the lowest ids."""
-    return first_rows(posts.join(_accepted_ids(posts), "_Id", "left_semi"), ["_Id"], limit)
+    """The accepted answers, once each and with all their columns; with a limit, the lowest ids."""
+    return first_rows(keep_accepted(posts, posts), ["_Id"], limit)
 
 
 def mark_accepted(rows: DataFrame, posts: DataFrame) -> DataFrame:

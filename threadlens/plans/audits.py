@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.operators.merge import PLACE
 from threadlens.operators.profile import profile_tables
+from threadlens.operators.ranking import latest_per_key
 from threadlens.operators.skew import salted_join
+from threadlens.operators.tags import count_tags
 from threadlens.operators.threads import answers, is_type
 from threadlens.schemas import POSTS, PostType
 from threadlens.sources.folder import FORUM_TABLES, DataFolder, require_columns
@@ -48,7 +51,8 @@ def _links(rows: DataFrame, name: str, target: str, may_be_null: bool) -> DataFr
 
 def _problem_with_post() -> Column:
     """What is wrong with a link, given the columns of the post that it names."""
-    to_parent, to_accepted = (F.col("link_name") == name for name in ("answer_parent", "accepted_answer"))
+    to_parent = F.col("link_name") == "answer_parent"
+    to_accepted = F.col("link_name") == "accepted_answer"
     post_type = F.col("_PostTypeId")
     return (
         F.when(F.col("_Id").isNull(), "missing_target")
@@ -122,3 +126,20 @@ def post_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("applies") & (F.zeroifnull("stored_count") != F.col("actual_count")))
         .drop("applies")
     )
+
+
+def tag_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags whose count in the export's Tags table differs from their occurrences on posts.
+
+    ``listed_count`` is null for a tag that the table lacks; of several records the last counts.
+    """
+    data = DataFolder(spark, data_dir)
+    named = data.exported("Tags").dropna(subset=["_TagName"])
+    listed = latest_per_key(named, ["_TagName"], PLACE).select(
+        F.col("_TagName").alias("_Tags"), F.col("_Count").alias("listed_count")
+    )
+    return (
+        listed.join(count_tags(data.posts), "_Tags", "full")
+        .select("_Tags", "listed_count", F.zeroifnull("counts").alias("actual_count"))
+        .where(F.zeroifnull("listed_count") != F.col("actual_count"))
+    )

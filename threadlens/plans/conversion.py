@@ -27,18 +27,30 @@ def posts_xml_to_parquet(
 
     Bad records go to ``quarantine/Posts``. The result is the written table.
     """
-    lines = xml.lines_of(DataFolder(spark, data_dir).export_lines, ["Posts"])
+    lines = DataFolder(spark, data_dir).export_lines("Posts")
     folder = output_folder(spark, out_dir, "posts")
     return convert_table(lines, table_path(folder, "Posts"), quarantine_path(folder, "Posts"), POSTS)
 
 
+def untyped_xml_to_parquet(
+    spark: SparkSession, data_dir: str, table: str = "Comments", out_dir: str | None = None
+) -> DataFrame:
+    """Convert any one table of the export without a declared schema, losing no attribute.
+
+    Types are inferred from all records, so only broken XML and records without an id are set aside.
+    """
+    lines = DataFolder(spark, data_dir).export_lines(table)
+    folder = output_folder(spark, out_dir, "untyped")
+    return convert_table(lines, table_path(folder, table), quarantine_path(folder, table))
+
+
 def dump_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert all five tables of the export; a repeated run converts only the unfinished ones.
 
     The result describes the written tables, with one row per table and column.
     """
     folder = output_folder(spark, out_dir, "export")
-    convert_export(DataFolder(spark, data_dir).export_lines, folder)
+    convert_export(spark, DataFolder(spark, data_dir).locate("dump_lines"), folder)
     written = {
         name: spark.read.schema(schema).parquet(table_path(folder, name))
         for name, schema in EXPORT_TABLES.items()
@@ -66,9 +78,9 @@ def dump_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def dump_bad_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the export and write every rejected record, with place and reason, to quarantine."""
-    lines = DataFolder(spark, data_dir).export_lines
+    data = DataFolder(spark, data_dir)
     rejected = [
-        xml.bad_records(xml.parse_records(xml.lines_of(lines, [name]), schema))
+        xml.bad_records(xml.parse_records(data.export_lines(name), schema))
         for name, schema in EXPORT_TABLES.items()
     ]
     target = files.join(output_folder(spark, out_dir, "bad-records"), "quarantine")
@@ -77,5 +89,5 @@ def dump_bad_records(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def xml_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the columns and types of each table of the export from all its records."""
-    lines = xml.lines_of(DataFolder(spark, data_dir).export_lines, EXPORT_TABLES)
+    lines = DataFolder(spark, data_dir).export_lines(*EXPORT_TABLES)
     return xml.infer_columns(lines.select(xml.table_name(), "line_text"), "table_name")

@@ -1,6 +1,6 @@
 """Jobs that trade a little accuracy for much less work: sketches and samples."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import utc_year
@@ -24,7 +24,7 @@ TRACKED_TAGS = 4096
 def approx_distinct_post_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of each id column of Posts, in one scan of those columns."""
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("filled_count"),
@@ -98,7 +98,7 @@ def approx_tag_sentiment_quantiles(
     scored = tone.score_thread_posts(data.posts, tags, data.scorer)
     group = Window.partitionBy("post_kind", "_Tags")
 
-    def percentile(percent: int):
+    def percentile(percent: int) -> Column:
         is_reached = 100 * F.col("at_or_below") >= percent * F.col("post_count")
         return F.min(F.when(is_reached, F.col("compound"))).alias(f"p{percent:02d}")
 

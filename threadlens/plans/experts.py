@@ -1,11 +1,12 @@
 """Jobs that find the forum's experts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators import experts, reports, threads, tone
 from threadlens.operators.experts import EXPERTS_PER_TAG, TOP_USERS
 from threadlens.operators.pagerank import pagerank
+from threadlens.operators.sizing import broadcast_within_limit
 from threadlens.operators.tags import TOP_TAGS, tag_table, top_tag_names
 from threadlens.sources.folder import DataFolder
 from threadlens.storage import files
@@ -69,7 +70,11 @@ def single_tag_answerers(spark: SparkSession, data_dir: str, tag: str = "zorvex"
     ``total_accepted_answers`` counts the answers that have an owner, accepted or not.
     """
     data = DataFolder(spark, data_dir)
-    scored = data.scorer.add_sentiment(threads.tagged_answers(data.posts, [tag]), "_Body")
+    asked = threads.tagged_questions(data.posts, [tag])
+    # Most tags have few questions, and then no answer has to be shuffled to find its own.
+    asked = broadcast_within_limit(asked, asked.count())
+    answers = threads.with_question(threads.answers(data.posts), asked, "tag_list")
+    scored = data.scorer.add_sentiment(answers, "_Body")
     count = F.col("text_count")
     owned = F.when(F.col("_OwnerUserId").isNotNull(), count).otherwise(0)
     return (
@@ -113,7 +118,7 @@ def tag_expert_concentration(
         }
     )
 
-    def from_this_tier(wanted):
+    def from_this_tier(wanted: Column) -> Column:
         return F.greatest(F.least(wanted, owners), F.lit(0))
 
     among_busiest = from_this_tier(EXPERTS_PER_TAG - F.col("owners_above"))

@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import merge
 from threadlens.operators.score_table import ScoreTable
-from threadlens.schemas import EXPORT_TABLES, USERS
-from threadlens.sources import xml
+from threadlens.schemas import USERS
 from threadlens.sources.folder import DataFolder
 from threadlens.storage import files
 from threadlens.storage.scratch import output_folder
 from threadlens.storage.versions import VersionedTable
 
 
-def _exported(data: DataFolder, table: str) -> DataFrame:
-    lines = xml.lines_of(data.export_lines, [table])
-    return xml.good_records(xml.parse_records(lines, EXPORT_TABLES[table]))
-
-
 def _publish(merged: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     spark = merged.sparkSession
     path = files.join(output_folder(spark, out_dir, "merge"), name)
@@ -33,14 +27,14 @@ def _publish(merged: DataFrame, out_dir: str | None, name: str) -> DataFrame:
 def posts_dump_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the export into Posts, keeping each post's version with the latest activity."""
     data = DataFolder(spark, data_dir)
-    merged = merge.upsert(data.posts, _exported(data, "Posts"), "_LastActivityDate")
+    merged = merge.upsert(data.posts, data.exported("Posts"), "_LastActivityDate")
     return _publish(merged, out_dir, "merged_posts")
 
 
 def users_dump_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the export into Users, by latest access, and show whose reputation moved."""
     data = DataFolder(spark, data_dir)
-    merged = merge.upsert(data.users, _exported(data, "Users"), "_LastAccessDate", ["_Reputation"])
+    merged = merge.upsert(data.users, data.exported("Users"), "_LastAccessDate", ["_Reputation"])
     described = merged.select(
         *USERS.names,
         (F.col("merge_action") == "inserted").alias("is_new"),
@@ -54,7 +48,7 @@ def comments_dump_merge(
 ) -> DataFrame:
     """Upsert the export into Comments and remove redelivered copies."""
     data = DataFolder(spark, data_dir)
-    merged = merge.upsert_undated(data.comments, _exported(data, "Comments"))
+    merged = merge.upsert_undated(data.comments, data.exported("Comments"))
     return _publish(merged, out_dir, "merged_comments")
 
 
@@ -70,5 +64,5 @@ def post_scores_refresh(
     path = files.join(output_folder(spark, out_dir, "scores"), "post_scores")
     scores = ScoreTable(spark, path, data.scorer)
     scores.create(data.posts)
-    scores.refresh(merge.winning_records(data.posts, _exported(data, "Posts"), "_LastActivityDate"))
+    scores.refresh(merge.winning_records(data.posts, data.exported("Posts"), "_LastActivityDate"))
     return scores.read()

@@ -1,6 +1,6 @@
 """Jobs on tags that need no sentiment: volume, trends, neighbours and answer rates."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import MICROS_PER_SECOND, micros_between, utc_month, utc_year
@@ -10,7 +10,15 @@ from threadlens.operators import reports, threads
 from threadlens.operators.components import connected_components
 from threadlens.operators.medians import exact_medians
 from threadlens.operators.ranking import top_per_group
-from threadlens.operators.tags import TOP_TAGS, count_tag_pairs, explode_tags, top_tag_names
+from threadlens.operators.skew import salted_join
+from threadlens.operators.tags import (
+    TOP_TAGS,
+    count_questions,
+    count_tag_pairs,
+    explode_tags,
+    tag_sets,
+    top_tag_names,
+)
 from threadlens.schemas import PostType
 from threadlens.sources.folder import DataFolder
 from threadlens.storage.scratch import materialize
@@ -106,19 +114,9 @@ def rising_tags(spark: SparkSession, data_dir: str, per_year: int = 10) -> DataF
     )
 
 
-def _tag_sets(posts: DataFrame) -> DataFrame:
-    tags = F.sort_array(F.array_distinct(parse_tags(F.col("_Tags"))))
-    return threads.questions(posts).select("_Id", tags.alias("tags"))
-
-
-def _question_counts(tag_sets: DataFrame) -> DataFrame:
-    tags = tag_sets.select(F.explode("tags").alias("_Tags"))
-    return tags.groupBy("_Tags").agg(F.count("*").alias("question_count"))
-
-
-def _pairs_with_sizes(tag_sets: DataFrame, sizes: DataFrame, min_shared: int) -> DataFrame:
+def _pairs_with_sizes(sets: DataFrame, sizes: DataFrame, min_shared: int) -> DataFrame:
     return (
-        count_tag_pairs(tag_sets, min_shared)
+        count_tag_pairs(sets, min_shared)
         .join(sizes.toDF("tag_a", "questions_a"), "tag_a")
         .join(sizes.toDF("tag_b", "questions_b"), "tag_b")
     )
@@ -126,9 +124,9 @@ def _pairs_with_sizes(tag_sets: DataFrame, sizes: DataFrame, min_shared: int) ->
 
 def tag_pairs(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
     """Tags that are asked about together, with the Jaccard similarity of their questions."""
-    tag_sets = _tag_sets(DataFolder(spark, data_dir).posts)
+    sets = tag_sets(threads.questions(DataFolder(spark, data_dir).posts))
     shared = F.col("shared")
-    return _pairs_with_sizes(tag_sets, _question_counts(tag_sets), min_shared).select(
+    return _pairs_with_sizes(sets, count_questions(sets), min_shared).select(
         "tag_a",
         "tag_b",
         shared.alias("shared_questions"),
@@ -144,31 +142,26 @@ def tag_clusters(spark: SparkSession, data_dir: str, min_shared: int = 2) -> Dat
     Two tags are linked if they share over half of the rarer one's questions. A family is
     everything that a chain of links joins, however long the chain is.
     """
-    tag_sets = _tag_sets(DataFolder(spark, data_dir).posts)
-    sizes = materialize(_question_counts(tag_sets))
+    sets = tag_sets(threads.questions(DataFolder(spark, data_dir).posts))
+    sizes = materialize(count_questions(sets))
 
-    def node(count: str, tag: str):
+    def node(count: str, tag: str) -> Column:
         return F.struct((-F.col(count)).alias("rarity"), F.col(tag).alias("tag"))
 
     links = (
-        _pairs_with_sizes(tag_sets, sizes, min_shared)
+        _pairs_with_sizes(sets, sizes, min_shared)
         .where(2 * F.col("shared") > F.least("questions_a", "questions_b"))
         .select(node("questions_a", "tag_a").alias("a"), node("questions_b", "tag_b").alias("b"))
     )
     followers = connected_components(links, "a", "b").select(
         F.col("node.tag").alias("_Tags"), F.col("root.tag").alias("cluster_tag")
     )
+    members = sizes.join(followers, "_Tags", "left").withColumn(
+        "cluster_tag", F.coalesce("cluster_tag", "_Tags")
+    )
     follower_counts = followers.groupBy("cluster_tag").count()
-    return (
-        sizes.join(followers, "_Tags", "left")
-        .withColumn("cluster_tag", F.coalesce("cluster_tag", "_Tags"))
-        .join(follower_counts, "cluster_tag", "left")
-        .select(
-            "_Tags",
-            "question_count",
-            "cluster_tag",
-            (F.zeroifnull("count") + 1).alias("cluster_size"),
-        )
+    return salted_join(members, follower_counts, "cluster_tag", "left", row_id="_Tags").select(
+        "_Tags", "question_count", "cluster_tag", (F.zeroifnull("count") + 1).alias("cluster_size")
     )
 
 
@@ -187,17 +180,16 @@ def tag_answer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("_CreationDate").alias("asked_at"),
             F.col("_AcceptedAnswerId").alias("accepted_id"),
         )
-        .groupBy("_ParentId")
+        .groupBy(F.col("_ParentId").alias("answered"))
         .agg(
             F.min(F.when(wait >= 0, wait)).alias("wait"),
             F.bool_or(F.col("_Id") == F.col("accepted_id")).alias("has_accepted"),
         )
     )
-    per_question = materialize(
-        asked.join(outcomes.withColumnRenamed("_ParentId", "answered"), F.expr("_Id = answered"), "left")
-        .select(F.array_distinct("tag_list").alias("tag_list"), "answered", "has_accepted", "wait")
+    per_question = asked.join(outcomes, F.col("_Id") == F.col("answered"), "left").select(
+        F.array_distinct("tag_list").alias("tag_list"), *outcomes.columns
     )
-    rows = threads.per_tag(per_question)
+    rows = threads.per_tag(materialize(per_question))
     rates = rows.groupBy("_Tags").agg(
         F.count("*").alias("question_count"),
         F.count("answered").alias("answered_count"),

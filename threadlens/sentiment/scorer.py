@@ -1,6 +1,5 @@
 """Add sentiment to any DataFrame that has a text column."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -102,10 +101,8 @@ class Scorer:
         entries = lexicon.select(
             F.col("token").alias("word"), F.rint(F.col("valence") * UNIT).alias("valence")
         )
-        listed = entries.limit(max_inline_words + 1).toArrow().to_pydict()
-        inline = None
-        if len(listed["word"]) <= max_inline_words:
-            inline = tuple(sorted(zip(listed["word"], listed["valence"], strict=True)))
+        listed = entries.take(max_inline_words + 1)
+        inline = tuple(sorted(map(tuple, listed))) if len(listed) <= max_inline_words else None
         modifiers = Modifiers() if modifier_words is None else _collect_modifiers(modifier_words)
         return cls(_Recipe(inline, modifiers, rules or Rules()), entries)
 

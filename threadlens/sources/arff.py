@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from threadlens.functions.binding import let, unpack
 from threadlens.functions.numbers import finite
@@ -18,6 +18,7 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ATTRIBUTE = r"(?is)^@attribute\s*('[^']*'|[^\s{]*)\s*(.*)"
 # One field with the comma after it. A comma between single quotes belongs to the field.
 _FIELD = r"\G((?>[^,']+|'[^']*'|')*+),"
+_NEEDS_NO_CLEANING = r"^[^ \t\r\n\f\x0b'?]*\z"
 
 
 def _trimmed(text: Column) -> Column:
@@ -33,7 +34,8 @@ def _values(text: Column) -> Column:
     """The comma-separated values of a line; a bare ``?`` is null."""
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
     trimmed = F.transform(fields, lambda field: _trimmed(field))
-    return F.transform(trimmed, lambda field: F.when(field != MISSING, _unquoted(field)))
+    cleaned = F.transform(trimmed, lambda field: F.when(field != MISSING, _unquoted(field)))
+    return F.when(text.rlike(_NEEDS_NO_CLEANING), F.split(text, ",")).otherwise(cleaned)
 
 
 def _number(value: Column) -> Column:
@@ -55,7 +57,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("data_start"))
     )
     kind = F.regexp_extract(text, _ATTRIBUTE, 2)
-    labels = _values(F.regexp_extract(kind, r"(?s)^\{(.*)\}", 1))
+    labels = F.array_compact(_values(F.regexp_extract(kind, r"(?s)^\{(.*)\}", 1)))
     attribute = F.struct(
         "line_no",
         _unquoted(F.regexp_extract(text, _ATTRIBUTE, 1)).alias("name"),
@@ -95,25 +97,27 @@ def parse_arff(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
         .where((F.col("line_no") > F.col("data_start")) & (text != "") & ~text.startswith("%"))
     )
 
-    def fault(value: Column, attribute: Column) -> Column:
-        return (
-            F.when(value.isNull(), None)
-            .when(attribute.is_numeric & _number(value).isNull(), "bad_number")
-            .when(~F.array_contains(F.array_compact(attribute.labels), value), "unknown_label")
-        )
+    def fault(attribute: Column, value: Column, number: Column) -> Column:
+        is_unknown = ~F.array_contains(attribute.labels, value)
+        bad_number = F.when(number.isNull() & value.isNotNull(), "bad_number")
+        return F.when(attribute.is_numeric, bad_number).when(is_unknown, "unknown_label")
 
-    def row(values: Column) -> Column:
+    def row(values: Column, numbers: Column) -> Column:
         columns = []
         for place, field in enumerate(schema):
-            value = F.get(values, F.col("places")[place])
-            typed = value if field.dataType.simpleString() == "string" else _number(value)
-            columns.append(typed.try_cast(field.dataType).alias(field.name))
-        faults = F.array_compact(F.zip_with(values, "attributes", fault))
+            source = values if field.dataType == StringType() else numbers
+            value = F.get(source, F.col("places")[place])
+            columns.append(value.try_cast(field.dataType).alias(field.name))
+        faults = F.transform("attributes", lambda one, at: fault(one, values[at], numbers[at]))
         is_complete = F.size(values) == F.size("attributes")
-        reason = F.when(is_complete, F.get(faults, 0)).otherwise("field_count")
+        reason = F.when(is_complete, F.array_min(faults)).otherwise("field_count")
         return F.struct(*columns, reason.alias("reason"))
 
-    return data.select("file_name", "line_no", "line_text", unpack(let(_values(text), row)))
+    parsed = let(
+        _values(text),
+        lambda values: let(F.transform(values, _number), lambda numbers: row(values, numbers)),
+    )
+    return data.select("file_name", "line_no", "line_text", unpack(parsed))
 
 
 def _declared_schema(headers: DataFrame) -> StructType:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from threadlens import schemas
 from threadlens.sentiment import Scorer
+from threadlens.sources import xml
 from threadlens.sources.lexicon import read_lexicon
 from threadlens.sources.lines import read_lines
 from threadlens.storage import files
@@ -70,10 +71,14 @@ class DataFolder:
         """User accounts."""
         return self._table("forum_users", schemas.USERS)
 
-    @cached_property
-    def export_lines(self) -> DataFrame:
-        """The lines of an XML export of the forum."""
-        return read_lines(self.spark, self.locate("dump_lines"), "*.xml")
+    def export_lines(self, *tables: str) -> DataFrame:
+        """The lines of some tables of the forum's XML export."""
+        return xml.read_export(self.spark, self.locate("dump_lines"), tables)
+
+    def exported(self, table: str) -> DataFrame:
+        """The good records of one table of the export, with ``file_name`` and ``line_no``."""
+        records = xml.parse_records(self.export_lines(table), schemas.EXPORT_TABLES[table])
+        return xml.good_records(records)
 
     @cached_property
     def lexicon(self) -> DataFrame:

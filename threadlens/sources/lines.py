@@ -25,11 +25,13 @@ def read_text_files(spark: SparkSession, path: str, pattern: str = "*") -> DataF
     tells every piece its first number; the text itself is not shuffled.
     """
     piece = ["file_name", "piece_start"]
-    lines = spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter=pattern).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("piece_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    lines = _with_fixed_partitions(
+        spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter=pattern).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("piece_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
     )
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("piece_start"))
     shifts = materialize(
@@ -40,3 +42,14 @@ def read_text_files(spark: SparkSession, path: str, pattern: str = "*") -> DataF
     return lines.join(broadcast_within_limit(shifts, shifts.count()), piece).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def _with_fixed_partitions(scan: DataFrame) -> DataFrame:
+    """Plan a file scan once for all later queries.
+
+    Spark cuts files by the number of cores it has at the time. Were an executor to come or go
+    between the two passes, they would see different pieces.
+    """
+    spark = scan.sparkSession
+    planned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(planned, spark)

@@ -4,7 +4,7 @@ Working on lines lets Spark split a huge file between tasks, which its XML sourc
 keeps a broken record from affecting any other.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,17 @@ def table_name() -> Column:
     return F.regexp_extract("file_name", r"(?:^|/)([^/]*)\.xml\z", 1).alias("table_name")
 
 
-def lines_of(lines: DataFrame, tables: Iterable[str]) -> DataFrame:
+def lines_of(lines: DataFrame, tables: Collection[str]) -> DataFrame:
     """The lines of the files called ``<table>.xml``, in whatever folder."""
     base_name = F.substring_index("file_name", "/", -1)
     return lines.where(base_name.isin([f"{table}.xml" for table in tables]))
 
 
+def read_export(spark: SparkSession, path: str, tables: Collection[str]) -> DataFrame:
+    """The lines of some tables of the export at ``path``. Other raw files are not even opened."""
+    return lines_of(read_lines(spark, path, f"{{{','.join(tables)}}}.xml"), tables)
+
+
 def other_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no records: declarations, root tags and blank lines."""
     return lines.where(~xml.is_record(F.col("line_text")))
@@ -126,11 +131,12 @@ def infer_columns(lines: DataFrame, *by: str) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame) -> StructType:
-    """The schema of one table's lines, with columns in the order of their names."""
+    """The schema of one table's lines, in the order of the names; just ``_Id`` without records."""
     columns = infer_columns(lines).orderBy("column_name").take(MAX_INFERRED_COLUMNS + 1)
-    if not 0 < len(columns) <= MAX_INFERRED_COLUMNS:
-        raise ValueError(f"expected records with 1 to {MAX_INFERRED_COLUMNS} attribute names")
-    return StructType.fromDDL(", ".join(f"`{one.column_name}` {one.data_type}" for one in columns))
+    if len(columns) > MAX_INFERRED_COLUMNS:
+        raise ValueError(f"found over {MAX_INFERRED_COLUMNS} attribute names; pass a schema")
+    declarations = [f"`{one.column_name}` {one.data_type}" for one in columns]
+    return StructType.fromDDL(", ".join(declarations) or "_Id bigint")
 
 
 def read_xml(

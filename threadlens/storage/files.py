@@ -1,6 +1,7 @@
 """Look at paths through Hadoop, so that every file system that Spark reads works alike."""
 
 import posixpath
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,17 +28,29 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder with nothing in it at ``path``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isDirectory(hadoop_path) and len(file_system.listStatus(hadoop_path)) == 0
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job has committed its output to ``path``."""
     return exists(spark, join(path, "_SUCCESS"))
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything at and below ``path``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder from the highest down, fetched as needed; none without the folder."""
+    file_system, pattern = _resolve(spark, join(folder, "*"))
+    found = file_system.globStatus(pattern) or []
+    for place in reversed(range(len(found))):
+        yield found[place].getPath().getName()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -62,7 +62,7 @@ class VersionedTable:
     def _current_folders(self, before: int | None = None) -> list[re.Match]:
         """The finished steps from the newest back to the last full one."""
         current = []
-        for name in reversed(files.children(self.spark, self.path)):
+        for name in files.children(self.spark, self.path):
             folder = _FOLDER_NAME.fullmatch(name)
             if not folder or (before is not None and int(folder["version"]) >= before):
                 continue
