@@ -20,7 +20,11 @@ def _tag_end(html, at):
     while at < len(html):
         if html[at] == ">":
             return at + 1
-        quoted = re.match(r"""=[ \t\r\n\f\v]*("[^"]*"|'[^']*')""", html[at:]) if html[at] == "=" else None
+        quoted = (
+            re.match(r"""=[ \t\r\n\f\v]*("[^"]*"|'[^']*')""", html[at:])
+            if html[at] == "="
+            else None
+        )
         at += quoted.end() if quoted else 1
     return None
 
@@ -32,7 +36,9 @@ def _markup_end(html, at):
         return close + 3
     end = _tag_end(html, at)
     hidden = re.match(r"<(script|style)[\s/>]", html[at : at + 8], re.IGNORECASE | re.ASCII)
-    closing = end and hidden and re.search(rf"</{hidden[1]}\s*>", html[end:], re.IGNORECASE | re.ASCII)
+    closing = (
+        end and hidden and re.search(rf"</{hidden[1]}\s*>", html[end:], re.IGNORECASE | re.ASCII)
+    )
     return end + closing.end() if closing else end
 
 
@@ -57,7 +63,9 @@ def plain_text(html):
 def tokens(text):
     pieces = regex.split(r"\p{White_Space}", text)
     cores = [piece.strip(string.punctuation) for piece in pieces]
-    return [core if len(core) > 1 else piece for piece, core in zip(pieces, cores) if len(piece) > 1]
+    return [
+        core if len(core) > 1 else piece for piece, core in zip(pieces, cores) if len(piece) > 1
+    ]
 
 
 def _sign(number):
@@ -104,7 +112,9 @@ def scores(html, lexicon=LEXICON, modifiers=MODIFIERS):
     up, down = sum(one + 1 for one in felt if one > 0), sum(1 - one for one in felt if one < 0)
     parts = (down + stress * (down > up), up + stress * (up > down), len(tokens(text)) - len(felt))
     net = float(sum(felt) + _sign(sum(felt)) * stress)
-    shares = [math.floor(1000 * Fraction(part) / (sum(parts) or 1) + Fraction(1, 2)) for part in parts]
+    shares = [
+        math.floor(1000 * Fraction(part) / (sum(parts) or 1) + Fraction(1, 2)) for part in parts
+    ]
     return *(share / 1000 for share in shares), round(net / math.sqrt(net * net + 15), 4)
 
 
@@ -147,14 +157,18 @@ def export_records(lines, table):
     types = {field.name[1:]: field.dataType.simpleString() for field in EXPORT_TABLES[table]}
     for line in lines:
         text = line["line_text"]
-        if line["file_name"].split("/")[-1] != f"{table}.xml" or not text.lstrip(" \t").startswith("<row"):
+        base_name = line["file_name"].split("/")[-1]
+        if base_name != f"{table}.xml" or not text.lstrip(" \t").startswith("<row"):
             continue
         found = row_attributes(text)
         if not (found or {}).get("Id"):
             reason = "malformed" if found is None else "missing_id"
             bad.append(line | {"reason": reason, "bad_attribute": None})
             continue
-        values = {name: typed(found[name], kind) if name in found else None for name, kind in types.items()}
+        values = {
+            name: typed(found[name], kind) if name in found else None
+            for name, kind in types.items()
+        }
         if misfits := [name for name in types if found.get(name) and values[name] is None]:
             bad.append(line | {"reason": "bad_value", "bad_attribute": min(misfits)})
         else:
@@ -171,7 +185,10 @@ def _arff_fields(text):
             fields.append("")
         else:
             fields[-1] += letter
-    return [None if field.strip() == "?" else re.sub("^'(.*)'$", r"\1", field.strip()) for field in fields]
+    return [
+        None if field.strip() == "?" else re.sub("^'(.*)'$", r"\1", field.strip())
+        for field in fields
+    ]
 
 
 def _arff_value(field, kind):

@@ -30,14 +30,20 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     if actual and isinstance(actual[0], dict):
         names = list(actual[0])
         assert all(set(row) == set(names) for row in expected)
-        actual, expected = ([[row[name] for name in names] for row in rows] for rows in (actual, expected))
+        actual, expected = (
+            [[row[name] for name in names] for row in rows] for rows in (actual, expected)
+        )
     actual, expected = (
-        sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key) for rows in (actual, expected)
+        sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key) for rows in (
+            actual, expected
+        )
     )
     for got, wanted in zip(actual, expected):
         if got != wanted:
             assert got == tuple(
-                pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value
+                pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(
+                    value, float
+                ) else value
                 for value in wanted
             )
     assert len(actual) == len(expected)

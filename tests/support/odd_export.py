@@ -54,7 +54,9 @@ POSTS = [
     '<row Id="13" ClosedDate="2023-01-01T00:00:00.1234567" />',
     "</posts>",
 ]
-BADGES = ['<row Id="1" TagBased="tRuE" />', '<row Id="2" TagBased="1" />', '<row Id="3" TagBased="" />']
+BADGES = [
+    '<row Id="1" TagBased="tRuE" />', '<row Id="2" TagBased="1" />', '<row Id="3" TagBased="" />'
+]
 
 LINES = [
     *numbered(POSTS, "a/Posts.xml"),

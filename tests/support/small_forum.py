@@ -2,7 +2,9 @@
 
 from tests.support import tables
 
-POST_COLUMNS = ("_Id", "_PostTypeId", "_ParentId", "_AcceptedAnswerId", "_OwnerUserId", "_Tags", "_Body")
+POST_COLUMNS = (
+    "_Id", "_PostTypeId", "_ParentId", "_AcceptedAnswerId", "_OwnerUserId", "_Tags", "_Body"
+)
 POSTS = [
     (1, 1, None, 11, 1, "<python><spark>", "<p>good</p>"),
     (2, 1, None, 13, 2, "<python>", "<p>bad</p>"),

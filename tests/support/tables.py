@@ -95,7 +95,9 @@ def connect(folder):
 def write_messy_folder(folder, seed=0):
     """A forum made up for the tests, full of nulls, ties, copies, broken links and hot keys."""
     rng = random.Random(seed)
-    words = [*LEXICON, *MODIFIERS, "but", "isn't", "code", "it", "a", "GOOD", "VERY", "bad!", "why??"]
+    words = [
+        *LEXICON, *MODIFIERS, "but", "isn't", "code", "it", "a", "GOOD", "VERY", "bad!", "why??"
+    ]
     tags = ["hot"] * 12 + ["", "Hot", "hot ", "c++", "é", "🙂", "ｚ"] + [f"t{n}" for n in range(24)]
 
     def maybe(value):
@@ -108,8 +110,12 @@ def write_messy_folder(folder, seed=0):
         return maybe(" ".join(rng.choices(words, k=rng.randint(0, 9))))
 
     def moment():
-        boundary = datetime(rng.choice([2019, 2020, 2021, 2024]), rng.choice([1, 2, 6]), 1, tzinfo=UTC)
-        return maybe(boundary + timedelta(minutes=30 * rng.randint(-9, 9), microseconds=rng.randint(-1, 1)))
+        boundary = datetime(
+            rng.choice([2019, 2020, 2021, 2024]), rng.choice([1, 2, 6]), 1, tzinfo=UTC
+        )
+        return maybe(
+            boundary + timedelta(minutes=30 * rng.randint(-9, 9), microseconds=rng.randint(-1, 1))
+        )
 
     posts = [
         {

@@ -19,7 +19,7 @@ EXPORT = {
 def xml_dir(tmp_path):
     (tmp_path / "xml").mkdir()
     for name, rows in EXPORT.items():
-        (tmp_path / "xml" / f"{name}.xml").write_text("\n".join(["<rows_of>", *rows]).replace("rows_of", name))
+        (tmp_path / "xml" / f"{name}.xml").write_text("\n".join([f"<{name}>", *rows, f"</{name}>"]))
     return tmp_path / "xml"
 
 
@@ -37,11 +37,15 @@ def test_an_export_is_converted_and_analysed(spark, xml_dir, tmp_path):
     assert tuples(report, "_Tags", "average_compound") == [("a", -0.357)]
 
 
-def test_one_file_is_converted_with_an_inferred_schema_but_only_once(spark, xml_dir, tmp_path, capsys):
+def test_one_file_is_converted_with_an_inferred_schema_but_only_once(
+    spark, xml_dir, tmp_path, capsys
+):
     target = tmp_path / "posts.parquet"
     run(spark, "convert_file", xml_dir / "Posts.xml", target)
     assert tuples(spark.read.parquet(str(target))) == [("not good", 1, 1, "<a>")]
-    assert tuples(spark.read.parquet(f"{target}.quarantine"), "line_no", "reason") == [(3, "malformed")]
+    assert tuples(spark.read.parquet(f"{target}.quarantine"), "line_no", "reason") == [
+        (3, "malformed")
+    ]
     with pytest.raises(SystemExit):
         run(spark, "convert_file", xml_dir / "Posts.xml", target)
     assert "is not overwritten" in capsys.readouterr().err
@@ -51,7 +55,9 @@ def test_a_result_is_shown_or_saved(spark, small_dir, tmp_path, capsys):
     run(spark, "top_tags_report", small_dir, "--tag-limit", 1)
     shown = capsys.readouterr().out
     assert "python" in shown and "spark" not in shown
-    run(spark, "stream_tag_counts", small_dir, "--files-per-batch", 1, "--save", tmp_path / "counts")
+    run(
+        spark, "stream_tag_counts", small_dir, "--files-per-batch", 1, "--save", tmp_path / "counts"
+    )
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 4
 
 

@@ -74,16 +74,27 @@ def test_types_are_inferred_from_all_records(spark, folder):
                 return kind
         return "string"
 
-    expected = [(*key, narrowest(seen), len(seen)) for key, seen in values.items() if key[0] in EXPORT_TABLES]
+    expected = [
+        (*key, narrowest(seen), len(seen))
+        for key, seen in values.items()
+        if key[0] in EXPORT_TABLES
+    ]
     assert_same_rows(tuples(conversion.xml_schema_inference(spark, folder)), expected)
 
 
 def test_a_table_without_a_declared_schema_keeps_every_attribute(spark, sample_dir):
     table = conversion.untyped_xml_to_parquet(spark, sample_dir)
-    lines = [line for line in tables.read_table(sample_dir, "dump_lines") if "Comments" in line["file_name"]]
+    lines = [
+        line
+        for line in tables.read_table(sample_dir, "dump_lines")
+        if "Comments" in line["file_name"]
+    ]
     parsed = [by_hand.row_attributes(line["line_text"]) or {} for line in lines]
     expected = [
-        [by_hand.typed(row[name[1:]], kind) if name[1:] in row else None for name, kind in table.dtypes]
+        [
+            by_hand.typed(row[name[1:]], kind) if name[1:] in row else None
+            for name, kind in table.dtypes
+        ]
         for row in parsed
         if row.get("Id")
     ]
@@ -93,12 +104,16 @@ def test_a_table_without_a_declared_schema_keeps_every_attribute(spark, sample_d
 
 def test_a_stopped_conversion_redoes_only_unfinished_tables(spark, tiny_dir, tmp_path):
     source = f"{tiny_dir}/dump_lines.parquet"
-    converter.convert_export(spark, source, str(tmp_path), {name: EXPORT_TABLES[name] for name in ("Posts", "Users")})
+    converter.convert_export(
+        spark, source, str(tmp_path), {name: EXPORT_TABLES[name] for name in ("Posts", "Users")}
+    )
     # A stop between moving the data files into place and marking the table as finished.
     (tmp_path / "Users.parquet" / "_SUCCESS").unlink()
     finished = sorted((tmp_path / "Posts.parquet").iterdir())
 
-    assert converter.convert_export(spark, source, str(tmp_path)) == ["Badges", "Comments", "Tags", "Users"]
+    assert converter.convert_export(spark, source, str(tmp_path)) == [
+        "Badges", "Comments", "Tags", "Users"
+    ]
     assert sorted((tmp_path / "Posts.parquet").iterdir()) == finished
     summary = conversion.dump_to_parquet(spark, tiny_dir, tmp_path)
     assert_same_rows(tuples(summary), expected_summary(tiny_dir))
@@ -120,7 +135,9 @@ def test_raw_files_are_numbered_exactly_while_read_in_pieces(spark, settings, tm
     assert lines.rdd.getNumPartitions() > 8
     found = [(name.split("/")[-1][0], number, text) for name, number, text in tuples(lines)]
     sizes = {"a": 4000, "b": 999, "d": 9}
-    assert_same_rows(found, [(name, at + 1, texts[at]) for name in sizes for at in range(sizes[name])])
+    assert_same_rows(
+        found, [(name, at + 1, texts[at]) for name in sizes for at in range(sizes[name])]
+    )
 
 
 def test_raw_files_convert_like_their_stored_lines(spark, tiny_dir, tmp_path):
@@ -129,23 +146,34 @@ def test_raw_files_convert_like_their_stored_lines(spark, tiny_dir, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         with path.open("a", encoding="utf-8") as file:
             file.write(line["line_text"] + "\n")
-    assert_same_rows(tuples(conversion.dump_to_parquet(spark, str(tmp_path))), expected_summary(tiny_dir))
+    assert_same_rows(
+        tuples(conversion.dump_to_parquet(spark, str(tmp_path))), expected_summary(tiny_dir)
+    )
 
 
 def test_a_table_whose_file_is_missing_is_written_empty(spark, tmp_path):
     (tmp_path / "export").mkdir()
     (tmp_path / "export" / "Tags.xml").write_text('<row Id="1" />')
     summary = conversion.dump_to_parquet(spark, str(tmp_path))
-    assert dict(tuples(summary, "table_name", "row_count")) == dict.fromkeys(EXPORT_TABLES, 0) | {"Tags": 1}
+    assert (
+        dict(tuples(summary, "table_name", "row_count"))
+        == dict.fromkeys(EXPORT_TABLES, 0) | {"Tags": 1}
+    )
 
 
 def test_any_file_of_rows_is_read_with_an_inferred_or_given_schema(spark, tmp_path):
     path = tmp_path / "Votes.xml"
-    rows = ['<row On="2024-01-02T03:04:05" Up="True" Weight="1" />', '<row Weight="0.5" Note=" x" />']
+    rows = [
+        '<row On="2024-01-02T03:04:05" Up="True" Weight="1" />', '<row Weight="0.5" Note=" x" />'
+    ]
     path.write_text("\n".join(["<votes>", *rows, "</votes>"]))
     inferred = read_xml(spark, str(path))
-    assert inferred.schema == StructType.fromDDL("_Note string, _On timestamp, _Up boolean, _Weight double")
-    expected = [(None, datetime(2024, 1, 2, 3, 4, 5, tzinfo=UTC), True, 1.0), (" x", None, None, 0.5)]
+    assert inferred.schema == StructType.fromDDL(
+        "_Note string, _On timestamp, _Up boolean, _Weight double"
+    )
+    expected = [
+        (None, datetime(2024, 1, 2, 3, 4, 5, tzinfo=UTC), True, 1.0), (" x", None, None, 0.5)
+    ]
     assert_same_rows(tuples(inferred), expected)
     assert tuples(read_xml(spark, str(path), StructType.fromDDL("_Weight int"))) == [(1,)]
     with pytest.raises(ValueError, match="leading _"):

@@ -17,7 +17,13 @@ def crowded_dir(tmp_path_factory):
         for n in range(1, 40_001)
     ]
     answered = [
-        {"_Id": -n, "_PostTypeId": 2, "_ParentId": 1, "_OwnerUserId": n % 50_000, "_CreationDate": n * 10**9}
+        {
+            "_Id": -n,
+            "_PostTypeId": 2,
+            "_ParentId": 1,
+            "_OwnerUserId": n % 50_000,
+            "_CreationDate": n * 10**9,
+        }
         for n in range(1, 80_001)
     ]
     return tables.write_folder(tmp_path_factory.mktemp("crowded"), forum_posts=asked + answered)
@@ -42,7 +48,9 @@ def about(number):
 def test_distinct_keys(spark, folder):
     expected = []
     for name in estimates.POST_KEYS:
-        ((filled, distinct),) = exact(folder, f"SELECT count({name}), count(DISTINCT {name}) FROM forum_posts")
+        ((filled, distinct),) = exact(
+            folder, f"SELECT count({name}), count(DISTINCT {name}) FROM forum_posts"
+        )
         expected.append((name, filled, about(distinct) if distinct else 0))
     assert tuples(estimates.approx_distinct_post_keys(spark, folder)) == expected
 
@@ -51,7 +59,9 @@ def test_frequent_tags(spark, folder):
     counts = dict(exact(folder, "SELECT _Tags, count(*) FROM post_tags GROUP BY 1", "post_tags"))
     total = sum(counts.values())
     found = tuples(estimates.approx_frequent_tags(spark, folder))
-    assert {tag for tag, count in counts.items() if count >= total / 100} <= {row[0] for row in found}
+    assert {tag for tag, count in counts.items() if count >= total / 100} <= {
+        row[0] for row in found
+    }
     for tag, estimate, reported_total in found:
         assert counts[tag] >= total / 200 and reported_total == total
         assert estimate == pytest.approx(counts[tag], abs=total / 1000)
@@ -67,7 +77,10 @@ def test_answerers_per_year_and_overall(spark, folder, tmp_path):
         )
         GROUP BY _Tags, ROLLUP (year)
     """
-    expected = {(tag, year): (count, about(owners)) for tag, year, count, owners in exact(folder, sql, "question_tags")}
+    expected = {
+        (tag, year): (count, about(owners))
+        for tag, year, count, owners in exact(folder, sql, "question_tags")
+    }
     found = tuples(estimates.approx_tag_answerers(spark, folder, tmp_path))
     assert {row[:2]: row[2:] for row in found} == expected
 
@@ -90,7 +103,14 @@ def groups(request):
 def test_percentiles(spark, groups):
     folder, compounds = groups
     expected = [
-        (*key, len(values), *(float(np.sort(values)[-(-percent * len(values) // 100) - 1]) for percent in estimates.PERCENTILES))
+        (
+            *key,
+            len(values),
+            *(
+                float(np.sort(values)[-(-percent * len(values) // 100) - 1])
+                for percent in estimates.PERCENTILES
+            ),
+        )
         for key, values in compounds.items()
     ]
     assert_same_rows(tuples(estimates.approx_tag_sentiment_quantiles(spark, folder)), expected)

@@ -73,14 +73,18 @@ def test_each_arff_file_is_read_by_its_own_header(spark, request, folder, tmp_pa
     good, bad = by_hand.arff_rows(tables.read_table(folder, "bean_arff_lines"), BEAN_COLUMNS.names)
     assert good and bad
     assert_same_rows(records(beans.arff_scan(spark, folder, tmp_path)), good)
-    assert_same_rows(tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "file_name", "line_no"), bad)
+    assert_same_rows(
+        tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "file_name", "line_no"), bad
+    )
 
 
 def test_a_raw_arff_file_brings_its_own_schema(spark, tmp_path):
     header = "@RELATION r\n@ATTRIBUTE a INTEGER\n@ATTRIBUTE 'b c' REAL\n@ATTRIBUTE Class{X,'Y Z'}\n"
     (tmp_path / "r.arff").write_text(header + "\n@DATA\n1,2.5,X\n% mid\n?,3,'Y Z'\n")
     rows = read_arff(spark, str(tmp_path / "r.arff")).drop("file_name")
-    assert rows.dtypes == [("line_no", "bigint"), ("a", "double"), ("b c", "double"), ("Class", "string")]
+    assert rows.dtypes == [
+        ("line_no", "bigint"), ("a", "double"), ("b c", "double"), ("Class", "string")
+    ]
     assert_same_rows(tuples(rows), [(7, 1.0, 2.5, "X"), (9, None, 3.0, "Y Z")])
     chosen = read_arff(spark, str(tmp_path), StructType.fromDDL("a int"))
     assert_same_rows(tuples(chosen, "a"), [(1,), (None,)])
@@ -98,14 +102,19 @@ def test_preparation_standardises_each_side_by_itself(spark, request, folder, tm
     assert (result["split"] == "test").sum() == math.ceil(len(raw) / 5)
     for _, side in raw[FEATURES].astype(float).groupby(result["split"]):
         expected = (side - side.mean()) / side.std(ddof=0).replace(0, 1)
-        np.testing.assert_allclose(result.loc[side.index, FEATURES].astype(float), expected, atol=1e-9)
+        np.testing.assert_allclose(
+            result.loc[side.index, FEATURES].astype(float), expected, atol=1e-9
+        )
 
     features, labels = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("features", "labels"))
     assert "Class" not in features.columns and labels.columns == [*key, "Class", "split"]
     assert_same_rows(records(features.join(labels, [*key, "split"])), records(prepared))
 
 
-@pytest.mark.parametrize("size, share, tested", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)])
+@pytest.mark.parametrize(
+    "size, share, tested",
+    [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)],
+)
 def test_a_split_has_exact_sizes(spark, size, share, tested):
     sides = Counter(tuples(split_rows(spark.range(size), ["id"], share), "split"))
     assert (sides["test",], sides["train",]) == (tested, size - tested)
@@ -139,13 +148,22 @@ def test_scaling_is_fitted_on_training_rows_and_can_be_reloaded(spark, request,
     result = beans.bean_scale_from_train(spark, folder, tmp_path)
     reloaded = Scaling.load(spark, f"{tmp_path}/scaling.parquet")
     for scaled in (result, reloaded.apply(spark.read.parquet(f"{folder}/bean_samples.parquet"))):
-        np.testing.assert_allclose(scaled.toPandas().sort_values("sample_id")[FEATURES], expected, atol=1e-9)
-    assert all((number % 5 == 0) == (side == "test") for number, side in tuples(result, "sample_id", "split"))
+        np.testing.assert_allclose(
+            scaled.toPandas().sort_values("sample_id")[FEATURES], expected, atol=1e-9
+        )
+    assert all(
+        (number % 5 == 0) == (side == "test")
+        for number, side in tuples(result, "sample_id", "split")
+    )
 
 
 def test_scaling_of_constant_and_unmeasured_features(spark):
-    train = spark.createDataFrame([(1, 0.1, None), (2, 0.1, None), (3, 0.1, None)], "a int, b double, c double")
-    scaled = Scaling.fit(train, ["a", "b", "c"]).apply(spark.createDataFrame([(3, 2.1, 4.0)], train.schema))
+    train = spark.createDataFrame(
+        [(1, 0.1, None), (2, 0.1, None), (3, 0.1, None)], "a int, b double, c double"
+    )
+    scaled = Scaling.fit(train, ["a", "b", "c"]).apply(
+        spark.createDataFrame([(3, 2.1, 4.0)], train.schema)
+    )
     assert_same_rows(tuples(scaled), [(math.sqrt(1.5), 2.0, None)])
 
 
@@ -155,7 +173,10 @@ def test_the_labels_include_null(spark):
 
 
 def assert_true_densities(result, raw, features):
-    curves = {key: curve.sort_values("point_no") for key, curve in result.toPandas().groupby(["Class", "feature"])}
+    curves = {
+        key: curve.sort_values("point_no")
+        for key, curve in result.toPandas().groupby(["Class", "feature"])
+    }
     for feature in features:
         usable = raw[["Class", feature]].dropna()
         for label, values in usable.groupby("Class")[feature]:
@@ -174,9 +195,13 @@ def assert_true_densities(result, raw, features):
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_density_curves_equal_the_sum_over_all_values(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    assert_true_densities(beans.bean_feature_density(spark, folder), samples(folder), PLOTTED_FEATURES)
+    assert_true_densities(
+        beans.bean_feature_density(spark, folder), samples(folder), PLOTTED_FEATURES
+    )
 
 
 def test_a_density_stays_true_beside_a_wild_outlier(spark):
     raw = pd.DataFrame({"Class": "A", "size": [*np.random.default_rng(0).normal(size=50_000), 1e5]})
-    assert_true_densities(distributions.densities(spark.createDataFrame(raw), "Class", ["size"]), raw, ["size"])
+    assert_true_densities(
+        distributions.densities(spark.createDataFrame(raw), "Class", ["size"]), raw, ["size"]
+    )

@@ -28,16 +28,32 @@ def ties_dir(tmp_path_factory):
     for number, (stored, *exported) in enumerate(cases):
         if stored != "absent":
             at = stored and datetime(stored, 1, 1, tzinfo=UTC)
-            posts.append({"_Id": number, "_LastActivityDate": at, "_Body": [None, "", "good"][number % 3], "_Score": 1})
+            posts.append(
+                {
+                    "_Id": number,
+                    "_LastActivityDate": at,
+                    "_Body": [None, "", "good"][number % 3],
+                    "_Score": 1,
+                }
+            )
             users.append({"_Id": number, "_LastAccessDate": at, "_Reputation": number % 5 or None})
             comments += [{"_Id": number, "_Text": "stored"}] * (number % 3 + 1)
-        for folder, line_no, year in zip(("b", "a", "b"), (1000, 2000, 0), [*exported, exported[0]]):
-            dates = f'LastActivityDate="{year}-01-01T00:00:00" LastAccessDate="{year}-01-01T00:00:00"'
+        for folder, line_no, year in zip(
+            ("b", "a", "b"), (1000, 2000, 0), [*exported, exported[0]]
+        ):
+            dates = (
+                f'LastActivityDate="{year}-01-01T00:00:00" LastAccessDate="{year}-01-01T00:00:00"'
+            )
             body = ["", 'Body=""', 'Body="good"', 'Body="bad"', ""][(number + line_no // 1000) % 5]
-            text = f'<row Id="{number}" {dates if year else ""} {body} Reputation="{line_no}" Score="{line_no}"/>'
+            marks = f'Reputation="{line_no}" Score="{line_no}"'
+            text = f'<row Id="{number}" {dates if year else ""} {body} {marks}/>'
             if year != "absent":
                 lines += [
-                    {"file_name": f"{folder}/{table}.xml", "line_no": line_no + number + 1, "line_text": text}
+                    {
+                        "file_name": f"{folder}/{table}.xml",
+                        "line_no": line_no + number + 1,
+                        "line_text": text,
+                    }
                     for table in JOBS
                 ]
     return tables.write_folder(
@@ -65,7 +81,11 @@ def merged_by_hand(folder, table):
 
     winners = {row["_Id"]: row for row in sorted([*stored.values(), *exported], key=recency)}
     return [
-        ({name: row[name] for name in EXPORT_TABLES[table].names}, "line_no" in row, stored.get(key))
+        (
+            {name: row[name] for name in EXPORT_TABLES[table].names},
+            "line_no" in row,
+            stored.get(key),
+        )
         for key, row in winners.items()
     ]
 
@@ -89,7 +109,10 @@ def test_users_show_their_change_of_reputation(spark, folder):
 
 def test_comment_copies_collapse_and_the_export_wins(spark, folder):
     copies = Counter(row["_Id"] for row in tables.read_table(folder, "forum_comments"))
-    expected = [row | {"stored_copies": copies[row["_Id"]]} for row, _, _ in merged_by_hand(folder, "Comments")]
+    expected = [
+        row | {"stored_copies": copies[row["_Id"]]}
+        for row, _, _ in merged_by_hand(folder, "Comments")
+    ]
     assert_same_rows(records(merges.comments_dump_merge(spark, folder)), expected)
 
 
@@ -98,18 +121,29 @@ def test_merging_the_same_export_again_changes_nothing(spark, ties_dir, tmp_path
     job, stored_name, _ = JOBS[table]
     columns = EXPORT_TABLES[table].names
     once = records(job(spark, ties_dir).select(columns))
-    again = tables.write_folder(tmp_path, dump_lines=tables.read_table(ties_dir, "dump_lines"), **{stored_name: once})
+    again = tables.write_folder(
+        tmp_path, dump_lines=tables.read_table(ties_dir, "dump_lines"), **{stored_name: once}
+    )
     assert_same_rows(records(job(spark, again).select(columns)), once)
 
 
 def test_a_refresh_scores_only_new_and_changed_bodies(spark, folder, tmp_path):
     data = DataFolder(spark, folder)
-    lists = {token: str(valence) for token, valence in tuples(data.lexicon)}, dict(tuples(data.modifier_words))
+    lists = {token: str(valence) for token, valence in tuples(data.lexicon)}, dict(
+        tuples(data.modifier_words)
+    )
     expected = [
-        (row["_Id"], *by_hand.scores(row["_Body"], *lists), not stored or stored["_Body"] != row["_Body"])
+        (
+            row["_Id"],
+            *by_hand.scores(row["_Body"], *lists),
+            not stored or stored["_Body"] != row["_Body"],
+        )
         for row, _, stored in merged_by_hand(folder, "Posts")
     ]
     for _ in range(2):
         assert_same_rows(tuples(merges.post_scores_refresh(spark, folder, tmp_path)), expected)
-    written = [spark.read.parquet(str(step)).count() for step in sorted((tmp_path / "post_scores").iterdir())]
+    written = [
+        spark.read.parquet(str(step)).count()
+        for step in sorted((tmp_path / "post_scores").iterdir())
+    ]
     assert written == [data.posts.count(), sum(row[-1] for row in expected), 0]

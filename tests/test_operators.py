@@ -32,7 +32,9 @@ def many_partitions(settings):
 def test_salting_never_changes_a_join(spark, how):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 500 ELSE nullif(id % 40, 2) END")
     many = spark.range(900).select(F.col("id").alias("_Id"), key.alias("key"))
-    few = spark.createDataFrame([(7, "a"), (7, "b"), (5, "c"), (None, "d")], "key long, note string")
+    few = spark.createDataFrame(
+        [(7, "a"), (7, "b"), (5, "c"), (None, "d")], "key long, note string"
+    )
     salted = salted_join(many, few, "key", how, salting=EAGER_SALTING)
     assert_same_rows(tuples(salted), tuples(many.join(few, "key", how)))
 
@@ -52,7 +54,9 @@ def test_salting_spreads_a_key_with_a_third_of_the_rows(spark, many_partitions,
 
 def test_ranks_run_on_across_partitions(spark, many_partitions):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id * 7 % 101) AS score")
-    ranked = sorted(tuples(rank_all(rows, [F.desc("score"), "id"], "rank")), key=lambda row: (-row[1], row[0]))
+    ranked = sorted(
+        tuples(rank_all(rows, [F.desc("score"), "id"], "rank")), key=lambda row: (-row[1], row[0])
+    )
     assert [rank for *_, rank in ranked] == list(range(1, 3001))
 
 
@@ -87,7 +91,10 @@ def test_medians_are_exact_for_groups_of_any_size(spark, max_sorted_rows):
 
 def test_overlong_tag_lists_give_all_their_pairs(spark):
     rng = random.Random(0)
-    sets = [sorted(f"t{n}" for n in rng.sample(range(400), size)) for size in [0, 1, 32, 33, 64, 150, 200] + [4] * 300]
+    sets = [
+        sorted(f"t{n}" for n in rng.sample(range(400), size))
+        for size in [0, 1, 32, 33, 64, 150, 200] + [4] * 300
+    ]
     counts = Counter(pair for tags in sets for pair in combinations(tags, 2))
     frame = spark.createDataFrame(list(enumerate(sets)), "_Id long, tags array<string>")
     expected = [(*pair, shared) for pair, shared in counts.items() if shared >= 2]
@@ -99,10 +106,17 @@ def test_components_of_long_chains_stars_and_circles(spark):
     nodes = rng.sample(range(10_000), 700)
     chain, star, circle = nodes[:400], nodes[400:600], nodes[600:]
     ordered = list(range(10_000, 10_100))
-    links = [*zip(chain, chain[1:]), *zip(ordered, ordered[1:]), *[(max(star), leaf) for leaf in star]]
+    links = [
+        *zip(chain, chain[1:]), *zip(ordered, ordered[1:]), *[(max(star), leaf) for leaf in star]
+    ]
     links += [*zip(circle, circle[1:] + circle[:1])] * 2
     roots = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b")
-    expected = [(node, min(part)) for part in (chain, star, circle, ordered) for node in part if node != min(part)]
+    expected = [
+        (node, min(part))
+        for part in (chain, star, circle, ordered)
+        for node in part
+        if node != min(part)
+    ]
     assert_same_rows(tuples(roots), expected)
 
 
@@ -116,20 +130,26 @@ def solved_directly(weights):
     outgoing = matrix.sum(axis=0)
     flow = np.where(outgoing > 0, matrix / np.maximum(outgoing, 1), 1 / size)
     ranks = np.linalg.solve(np.eye(size) - 0.85 * flow, np.full(size, 0.15 / size))
-    return {node: (matrix[place].sum(), outgoing[place], ranks[place]) for node, place in nodes.items()}
+    return {
+        node: (matrix[place].sum(), outgoing[place], ranks[place]) for node, place in nodes.items()
+    }
 
 
 def assert_ranks(result, weights):
     found = {node: tuple(rest) for node, *rest in tuples(result)}
     expected = solved_directly(weights)
-    assert found == {node: pytest.approx(values, rel=2e-9, abs=0) for node, values in expected.items()}
+    assert found == {
+        node: pytest.approx(values, rel=2e-9, abs=0) for node, values in expected.items()
+    }
 
 
 def test_pagerank_with_a_hub_a_chain_and_closed_circles(spark):
     weights = Counter({(0, leaf): leaf % 3 + 1 for leaf in range(1, 200)})
     weights.update([(1, 2), (2, 1), (3, 4), (4, 5), (5, 3), (6, 0)])
     weights.update((node, node + 1) for node in range(199, 215))
-    links = spark.createDataFrame([(*link, n) for link, n in weights.items()], "source int, target int, weight int")
+    links = spark.createDataFrame(
+        [(*link, n) for link, n in weights.items()], "source int, target int, weight int"
+    )
     assert_ranks(pagerank(links, salting=EAGER_SALTING), weights)
 
 
@@ -138,6 +158,10 @@ def test_authority_flows_from_askers_to_answerers(spark, request, folder):
     folder = request.getfixturevalue(folder)
     posts = tables.read_table(folder, "forum_posts")
     askers = {post["_Id"]: post["_OwnerUserId"] for post in posts if post["_PostTypeId"] == 1}
-    pairs = [(askers.get(post["_ParentId"]), post["_OwnerUserId"]) for post in posts if post["_PostTypeId"] == 2]
+    pairs = [
+        (askers.get(post["_ParentId"]), post["_OwnerUserId"])
+        for post in posts
+        if post["_PostTypeId"] == 2
+    ]
     weights = Counter(pair for pair in pairs if None not in pair and pair[0] != pair[1])
     assert_ranks(expert_authority_rank(spark, folder), weights)

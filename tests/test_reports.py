@@ -29,7 +29,9 @@ def csv_rows(folder):
 
 @pytest.mark.parametrize("limit, kept", [(2, 2), (3, 3), (20, 4), (0, 4), (None, 4)])
 def test_top_tags_come_in_rank_order(spark, small_dir, limit, kept):
-    ranking = [("python", 1, 3, 3e-6), ("spark", 2, 2, 2e-6), ("c++", 3, 1, 1e-6), ("wiki", 4, 1, 1e-6)]
+    ranking = [
+        ("python", 1, 3, 3e-6), ("spark", 2, 2, 2e-6), ("c++", 3, 1, 1e-6), ("wiki", 4, 1, 1e-6)
+    ]
     assert tuples(tags.top_tags_report(spark, small_dir, limit)) == ranking[:kept]
 
 
@@ -39,7 +41,9 @@ def test_an_exploded_tag_column_moves_to_the_end(forum):
 
 def test_posts_of_chosen_tags_with_and_without_a_limit(forum):
     def rows(post_type, chosen, limit=None):
-        return sorted(tuples(threads.posts_by_tag(forum.posts, post_type, chosen, limit), "_Id", "_Tags"))
+        return sorted(
+            tuples(threads.posts_by_tag(forum.posts, post_type, chosen, limit), "_Id", "_Tags")
+        )
 
     assert rows(PostType.QUESTION, ["spark", "wiki"]) == [(1, "spark"), (5, "spark")]
     assert rows(PostType.ANSWER, ["spark"], 0) == [(11, "spark"), (12, "spark")]
@@ -58,7 +62,9 @@ def test_polarity_series(spark, small_dir, limit):
     ]
     asked, answered = (tuples(reports.polarity_series(report, post_type)) for post_type in PostType)
     assert asked == [("spark", pytest.approx(0.5356)), ("c++", 0), ("python", 0)]
-    assert answered == [("c++", 0.4588), ("python", pytest.approx(0.14284)), ("spark", pytest.approx(0.1277))]
+    assert answered == [
+        ("c++", 0.4588), ("python", pytest.approx(0.14284)), ("spark", pytest.approx(0.1277))
+    ]
 
 
 def test_a_row_limit_takes_the_lowest_ids_and_zero_takes_all(spark, small_dir):
@@ -66,21 +72,32 @@ def test_a_row_limit_takes_the_lowest_ids_and_zero_takes_all(spark, small_dir):
         capped = tag_sentiment.capped_tag_sentiment(spark, small_dir, limit)
         return sorted(tuples(capped, "post_kind", "_Tags", "post_count"))
 
-    assert counts(3) == [(kind, *rest) for kind in ("answer", "question") for rest in (("python", 2), ("spark", 1))]
+    assert counts(3) == [
+        (kind, *rest) for kind in ("answer", "question") for rest in (("python", 2), ("spark", 1))
+    ]
     assert sum(count for *_, count in counts(0)) == 14
 
 
 def test_an_unknown_owner_takes_a_place_and_then_vanishes(spark, small_dir):
     report = experts.tag_experts_report(spark, small_dir, per_tag=1)
-    shown = tuples(report, "_Tags", "_Id", "total_accepted_answers", "average_compound", "UpVotesToDownVotes")
+    shown = tuples(
+        report, "_Tags", "_Id", "total_accepted_answers", "average_compound", "UpVotesToDownVotes"
+    )
     assert_same_rows(shown, [("python", 2, 2, 0.5356, 3.0), ("spark", 2, 1, 0.6124, 3.0)])
 
 
 @pytest.mark.parametrize("limit", [20, None])
 def test_a_tag_without_experts_keeps_its_row(spark, small_dir, limit):
     report = experts.tag_expert_averages(spark, small_dir, limit)
-    shown = tuples(report, "_Tags", "expert_count", "avg_average_compound", "avg_UpVotesToDownVotes")
-    expected = [("python", 2, 0.0893, 2.5), ("spark", 2, 0.1277, 2.5), ("c++", 0, None, None), ("wiki", 0, None, None)]
+    shown = tuples(
+        report, "_Tags", "expert_count", "avg_average_compound", "avg_UpVotesToDownVotes"
+    )
+    expected = [
+        ("python", 2, 0.0893, 2.5),
+        ("spark", 2, 0.1277, 2.5),
+        ("c++", 0, None, None),
+        ("wiki", 0, None, None),
+    ]
     assert_same_rows(shown, expected)
 
 
@@ -113,7 +130,9 @@ def test_the_overall_file_has_one_row(spark, small_dir, tmp_path):
 def test_the_export_of_accepted_answers_replaces_an_earlier_one(spark, small_dir, tmp_path):
     for limit, ids in ((None, [(11,), (13,)]), (1, [(11,)])):
         scoring.accepted_answers_export(spark, small_dir, tmp_path, limit)
-        assert sorted(tuples(spark.read.parquet(f"{tmp_path}/PostsWithSentiment.parquet"), "_Id")) == ids
+        assert sorted(
+            tuples(spark.read.parquet(f"{tmp_path}/PostsWithSentiment.parquet"), "_Id")
+        ) == ids
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
@@ -133,7 +152,9 @@ def test_listed_tag_counts_are_compared_with_the_posts(spark, tmp_path):
     listed = [("a", 9), ("a", 2), ("b", 5), ("unused", 1), ("retired", 0)]
     rows = [f'<row Id="1" TagName="{tag}" Count="{count}" />' for tag, count in listed]
     lines = tables.numbered([*rows, '<row Id="2" Count="3" />'], "Tags.xml")
-    folder = tables.write_folder(tmp_path, dump_lines=lines, forum_posts=[{"_Id": 1, "_Tags": "<a><a><b><new>"}])
+    folder = tables.write_folder(
+        tmp_path, dump_lines=lines, forum_posts=[{"_Id": 1, "_Tags": "<a><a><b><new>"}]
+    )
     expected = [("b", 5, 1), ("unused", 1, 0), ("new", None, 1)]
     assert_same_rows(tuples(audits.tag_count_audit(spark, folder)), expected)
 
@@ -148,29 +169,40 @@ def test_a_missing_column_is_named(spark, forum, tmp_path, job):
 
 def test_a_run_stores_what_the_single_jobs_return_and_resumes(spark, messy_dir, tmp_path):
     manifest = tuples(forum_analysis_run(spark, messy_dir, out_dir=tmp_path))
-    expected = [(name, 0, len(schema), len(tables.read_table(messy_dir, name))) for name, schema in FORUM_TABLES.items()]
+    expected = [
+        (name, 0, len(schema), len(tables.read_table(messy_dir, name)))
+        for name, schema in FORUM_TABLES.items()
+    ]
 
     # As after a stop: one report lacks its mark, so it must be written again, and only that one.
     (tmp_path / "tag_expert_averages" / "_SUCCESS").unlink()
     before = set(tmp_path.glob("[!_]*/part-*"))
     assert tuples(forum_analysis_run(spark, messy_dir, out_dir=tmp_path)) == manifest
-    assert {part.parent.name for part in before ^ set(tmp_path.glob("[!_]*/part-*"))} == {"tag_expert_averages"}
+    assert {part.parent.name for part in before ^ set(tmp_path.glob("[!_]*/part-*"))} == {
+        "tag_expert_averages"
+    }
 
     for question, names in REPORTS.items():
         for name in names:
             alone, path = catalog.jobs()[name](spark, messy_dir), str(tmp_path / name)
             is_csv = question == CSV_QUESTION
-            stored = read_csv_report(spark, path, alone.schema) if is_csv else spark.read.parquet(path)
+            stored = (
+                read_csv_report(spark, path, alone.schema) if is_csv else spark.read.parquet(path)
+            )
             assert stored.columns == alone.columns
             assert_same_rows(records(stored), records(alone))
             expected.append((name, question, len(alone.columns), stored.count()))
     assert_same_rows(manifest, expected)
 
 
-@pytest.mark.parametrize("question, row_counts", [(1, [2]), (2, [4]), (3, [5]), (4, [4, 2]), (5, [3, 1])])
+@pytest.mark.parametrize(
+    "question, row_counts", [(1, [2]), (2, [4]), (3, [5]), (4, [4, 2]), (5, [3, 1])]
+)
 def test_a_run_of_one_question_with_a_limit(spark, small_dir, tmp_path, question, row_counts):
     manifest = forum_analysis_run(spark, small_dir, question, limit=2, out_dir=tmp_path)
-    assert tuples(manifest.where("question > 0"), "dataset", "row_count") == list(zip(REPORTS[question], row_counts))
+    assert tuples(manifest.where("question > 0"), "dataset", "row_count") == list(
+        zip(REPORTS[question], row_counts)
+    )
     assert {path.name for path in (tmp_path / "limit-2").iterdir()} == set(REPORTS[question])
 
 

@@ -25,11 +25,15 @@ def frame(spark, texts):
 
 def random_texts(count):
     rng = random.Random(1)
-    words = [*tables.LEXICON, *tables.MODIFIERS, *tables.MODIFIERS, "but", "isn't", "code", "a", "42"]
+    words = [
+        *tables.LEXICON, *tables.MODIFIERS, *tables.MODIFIERS, "but", "isn't", "code", "a", "42"
+    ]
     dresses = ["{}"] * 6 + ["{}!", "({})?", "<b>{}</b>", "{}&nbsp;it"]
 
     def word():
-        return rng.choice(dresses).format(rng.choice([str, str, str.upper, str.title])(rng.choice(words)))
+        return rng.choice(dresses).format(
+            rng.choice([str, str, str.upper, str.title])(rng.choice(words))
+        )
 
     return [" ".join(word() for _ in range(rng.randint(0, 12))) for _ in range(count)]
 
@@ -119,7 +123,9 @@ def test_special_cases_worked_out_by_hand(spark, scorer):
         "oh well then yeah right": [-2.0],
         "oh well then yeah": [1.2],
     }
-    found = tuples(scorer.with_rules(IdiomRules()).explain(frame(spark, cases), "text"), "text", "valence")
+    found = tuples(
+        scorer.with_rules(IdiomRules()).explain(frame(spark, cases), "text"), "text", "valence"
+    )
     assert_same_rows(found, [(text, one) for text, valences in cases.items() for one in valences])
 
 
@@ -137,13 +143,20 @@ def test_prose_is_scored_without_code(spark, tmp_path):
     bodies = ["good<code>bad bad</code>it", "great<pre>slow</pre>", "bad <code>bad", None]
     posts = [{"_Id": number, "_Body": body} for number, body in enumerate(bodies)]
     result = scoring.prose_only_sentiment(spark, tables.write_folder(tmp_path, forum_posts=posts))
-    expected = [(0, 0.0, 0.4588, True), (1, 0.0, 0.6124, True), (2, -0.7184, -0.7184, False), (3, 0.0, 0.0, False)]
+    expected = [
+        (0, 0.0, 0.4588, True),
+        (1, 0.0, 0.6124, True),
+        (2, -0.7184, -0.7184, False),
+        (3, 0.0, 0.0, False),
+    ]
     assert_same_rows(tuples(result), expected)
 
 
 def test_prose_scores_of_the_sample_equal_brute_force(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
-    lists = {token: str(valence) for token, valence in tuples(data.lexicon)}, dict(tuples(data.modifier_words))
+    lists = {token: str(valence) for token, valence in tuples(data.lexicon)}, dict(
+        tuples(data.modifier_words)
+    )
     expected = []
     for post in tables.read_table(sample_dir, "forum_posts"):
         body = post["_Body"] or ""

@@ -37,20 +37,26 @@ def test_files_that_are_no_earlier_output_are_never_replaced(spark, tmp_path):
 
 
 def test_awkward_text_survives_a_csv_report(spark, tmp_path):
-    rows = list(enumerate(["a,b", 'say "hi"', " outer ", "back\\", 'x\\"y', "two\nlines", "é🙂", "#", None]))
+    rows = list(
+        enumerate(["a,b", 'say "hi"', " outer ", "back\\", 'x\\"y', "two\nlines", "é🙂", "#", None])
+    )
     frame = spark.createDataFrame(rows, "place int, name string")
     write_csv_report(frame, str(tmp_path / "report"), [F.desc("place")])
     assert tuples(read_csv_report(spark, str(tmp_path / "report"), frame.schema)) == rows[::-1]
 
 
 def test_changes_are_merged_and_folded_into_a_full_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, lambda rows: latest_per_key(rows, ["id"], [VERSION]), 2)
+    table = VersionedTable(
+        spark, str(tmp_path), SCHEMA, lambda rows: latest_per_key(rows, ["id"], [VERSION]), 2
+    )
     assert table.read().isEmpty()
     for step in range(5):
         table.apply(step_rows(spark, step))
     assert_same_rows(tuples(table.read()), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     assert_same_rows(tuples(table.read(before=2)), [(0, 0), (1, 1), (2, 1)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0000000003-full", "0000000004-changes"}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {
+        "0000000003-full", "0000000004-changes"
+    }
 
 
 def test_a_failed_step_is_invisible_and_a_repeated_one_does_nothing(spark, tmp_path):
@@ -66,12 +72,16 @@ def test_a_failed_step_is_invisible_and_a_repeated_one_does_nothing(spark, tmp_p
 
 
 def session_without_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
+    )
     return SimpleNamespace(sparkContext=context, conf={})
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch.output_folder(spark, None, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert scratch.output_folder(spark, None, "x").startswith(
+        spark.conf.get("spark.checkpoint.dir")
+    )
     assert scratch.output_folder(spark, "/chosen", "x") == "/chosen"
 
 

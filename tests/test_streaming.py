@@ -27,7 +27,9 @@ def in_instalments(spark, job, source, name, rows, tmp_path, first=lambda row: F
 
     def deliver(*numbers):
         for number in numbers:
-            tables.write_table(data_dir / f"{name}.parquet" / f"{number}.parquet", name, parts[number])
+            tables.write_table(
+                data_dir / f"{name}.parquet" / f"{number}.parquet", name, parts[number]
+            )
         return job(spark, str(data_dir), str(out_dir), Pace(files_per_batch=1))
 
     deliver(0, 1)
@@ -56,7 +58,9 @@ def test_no_row_is_lost_or_doubled(spark, messy_dir, tmp_path, job_name, table):
         return job_name == "stream_tag_leaders" and bool(row["_Tags"])
 
     rows = tables.read_table(messy_dir, table)
-    result = in_instalments(spark, catalog.jobs()[job_name], messy_dir, table, rows, tmp_path, decides_top_tags)
+    result = in_instalments(
+        spark, catalog.jobs()[job_name], messy_dir, table, rows, tmp_path, decides_top_tags
+    )
     expected = tables.connect(messy_dir).execute(definitions.query(job_name)).fetchall()
     assert expected
     assert_same_rows(tuples(result), expected)
@@ -64,7 +68,9 @@ def test_no_row_is_lost_or_doubled(spark, messy_dir, tmp_path, job_name, table):
 
 def test_every_export_line_is_accounted_for_once(spark, sample_dir, tmp_path):
     lines = tables.read_table(sample_dir, "dump_lines") + odd_export.LINES
-    ledger = in_instalments(spark, export.stream_dump_ingest, sample_dir, "dump_lines", lines, tmp_path)
+    ledger = in_instalments(
+        spark, export.stream_dump_ingest, sample_dir, "dump_lines", lines, tmp_path
+    )
 
     expected, rejected = [], []
     for table, schema in EXPORT_TABLES.items():
@@ -72,20 +78,40 @@ def test_every_export_line_is_accounted_for_once(spark, sample_dir, tmp_path):
         rejected += bad
         stored = spark.read.parquet(f"{tmp_path}/out/{table}.parquet").drop("batch_no")
         assert stored.schema == schema
-        assert_same_rows(tuples(stored), [[record[name] for name in schema.names] for record in good])
-        names = [line["file_name"] for line in lines if line["file_name"].split("/")[-1] == f"{table}.xml"]
+        assert_same_rows(
+            tuples(stored), [[record[name] for name in schema.names] for record in good]
+        )
+        names = [
+            line["file_name"]
+            for line in lines
+            if line["file_name"].split("/")[-1] == f"{table}.xml"
+        ]
         for name in set(names):
             ids = [record["_Id"] for record in good if record["file_name"] == name]
             faults = sum(record["file_name"] == name for record in bad)
             others = names.count(name) - len(ids) - faults
-            expected.append((name, table, len(ids), faults, others, min(ids, default=None), max(ids, default=None)))
+            expected.append(
+                (
+                    name,
+                    table,
+                    len(ids),
+                    faults,
+                    others,
+                    min(ids, default=None),
+                    max(ids, default=None),
+                )
+            )
     assert_same_rows(tuples(ledger), expected)
-    assert_same_rows(records(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("batch_no")), rejected)
+    assert_same_rows(
+        records(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("batch_no")), rejected
+    )
 
 
 def test_an_older_version_that_arrives_later_replaces_nothing(spark, sample_dir, tmp_path):
     lines = tables.read_table(sample_dir, "dump_lines") + odd_export.LINES
-    result = in_instalments(spark, export.stream_posts_upsert, sample_dir, "dump_lines", lines, tmp_path)
+    result = in_instalments(
+        spark, export.stream_posts_upsert, sample_dir, "dump_lines", lines, tmp_path
+    )
 
     def recency(record):
         return str(record["_LastActivityDate"] or ""), record["file_name"], record["line_no"]
@@ -93,16 +119,22 @@ def test_an_older_version_that_arrives_later_replaces_nothing(spark, sample_dir,
     versions, _ = by_hand.export_records(lines, "Posts")
     newest = {record["_Id"]: record for record in sorted(versions, key=recency)}
     assert len(newest) < len(versions)
-    assert_same_rows(tuples(result), [[record[name] for name in result.columns] for record in newest.values()])
+    assert_same_rows(
+        tuples(result), [[record[name] for name in result.columns] for record in newest.values()]
+    )
 
 
 def test_state_can_live_in_rocksdb(spark, settings, messy_dir, tmp_path):
     for key in DEFAULTS:
         if ".streaming." in key:
             settings(key, DEFAULTS[key])
-    test_no_row_is_lost_or_doubled(spark, messy_dir, tmp_path, "stream_comment_bursts", "forum_comments")
+    test_no_row_is_lost_or_doubled(
+        spark, messy_dir, tmp_path, "stream_comment_bursts", "forum_comments"
+    )
     first_batch = (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text().splitlines()[1]
-    assert "RocksDB" in json.loads(first_batch)["conf"]["spark.sql.streaming.stateStore.providerClass"]
+    assert "RocksDB" in json.loads(
+        first_batch
+    )["conf"]["spark.sql.streaming.stateStore.providerClass"]
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
@@ -118,7 +150,9 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
             time.sleep(0.05)
 
     def run():
-        results.append(posts.stream_tag_counts(spark, str(tmp_path), f"{tmp_path}/out", Pace("0.1 seconds")))
+        results.append(
+            posts.stream_tag_counts(spark, str(tmp_path), f"{tmp_path}/out", Pace("0.1 seconds"))
+        )
 
     results, running = [], threading.Thread(target=run)
     deliver(0)

@@ -69,7 +69,9 @@ def test_entities_are_decoded_exactly_once(spark):
         invalid: invalid,
     }
     assert_cases(spark, plain_text, cases)
-    assert_cases(spark, plain_text, {f"&{name}": text for name, text in html5.items() if name.endswith(";")})
+    assert_cases(
+        spark, plain_text, {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+    )
 
 
 def test_code_elements_become_a_space(spark):
@@ -85,7 +87,9 @@ def test_code_elements_become_a_space(spark):
 
 def test_tokens_lose_outer_punctuation_but_emoticons_stay(spark):
     cases = {
-        '"(fine)," isn\'t a :-) D: !! x. ...y...': ["fine", "isn't", ":-)", "D:", "!!", "x.", "...y..."],
+        '"(fine)," isn\'t a :-) D: !! x. ...y...': [
+            "fine", "isn't", ":-)", "D:", "!!", "x.", "...y..."
+        ],
         "no\xa0break\u3000wide\x85next\vlast": ["no", "break", "wide", "next", "last"],
         "🙂 🙂🙂 🙂! é “ok”": ["🙂🙂", "🙂!", "“ok”"],
         " \n": [],
@@ -95,19 +99,37 @@ def test_tokens_lose_outer_punctuation_but_emoticons_stay(spark):
 
 def test_lookup_finds_every_key_and_nothing_else(spark):
     mapping = {f"wörd {number}": number for number in range(500)} | {"": -1, '"\\\n': -2, "🙂": -3}
-    assert_cases(spark, lambda key: lookup(mapping, key, "int"), mapping | {"other": None, None: None})
+    assert_cases(
+        spark, lambda key: lookup(mapping, key, "int"), mapping | {"other": None, None: None}
+    )
     assert_cases(spark, lambda key: lookup({}, key, "int"), {"any": None})
 
 
 def test_very_long_texts_are_read_whole(spark):
-    cases = ["<p a='1' " + "b='>' " * 50_000 + ">end", "<b>&amp;" * 100_000, "<!--" + "x" * 500_000 + "-->end"]
+    cases = [
+        "<p a='1' " + "b='>' " * 50_000 + ">end",
+        "<b>&amp;" * 100_000,
+        "<!--" + "x" * 500_000 + "-->end",
+    ]
     assert apply(spark, plain_text, cases) == ["end", "&" * 100_000, "end"]
     assert apply(spark, tokenize, ["!" * 300_000 + "ab" + "?" * 300_000]) == [["ab"]]
 
 
 FRAGMENTS = [
     *"<>\"'=&;#!?/-. \n\xa0aX🙂",
-    *["<b", "</b>", "<!--", "-->", "<script", "</script>", "<STYLE>", "</style>", "&lt", "&#x41;", "amp;"],
+    *[
+        "<b",
+        "</b>",
+        "<!--",
+        "-->",
+        "<script",
+        "</script>",
+        "<STYLE>",
+        "</style>",
+        "&lt",
+        "&#x41;",
+        "amp;",
+    ],
 ]
 NOISE = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20)
 

@@ -42,7 +42,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in sorted(catalog.jobs().items()):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("data_dir")
         command.add_argument("--save", metavar="PATH", help="write the result as a Parquet table")
         _add_job_options(command, job)

@@ -65,7 +65,8 @@ def _each_pair(rows: DataFrame, label: str, features: Sequence[str]) -> DataFram
 
 def _each_value(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """One row per labelled row and feature that it has: ``feature_no`` and ``value``."""
-    return rows.select(label, F.posexplode(F.array(*features)).alias("feature_no", "value")).dropna()
+    values = F.posexplode(F.array(*features)).alias("feature_no", "value")
+    return rows.select(label, values).dropna()
 
 
 def _finite_values(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
@@ -171,7 +172,10 @@ def densities(
         )
     )
     per_feature = shapes.groupBy("feature_no").agg(F.sum("size"), F.count("*")).collect()
-    sizes = dict.fromkeys(range(len(features)), 1.0) | {no: float(size) for no, size, _ in per_feature}
+    sizes, curve_count = [0.0] * len(features), 0
+    for feature_no, size, curves in per_feature:
+        sizes[feature_no] = float(size)
+        curve_count += curves
     extent = F.col("high") - F.col("low") + 2 * CURVE_MARGIN * bandwidth
     grids = shapes.where((F.col("low") < F.col("high")) & (bandwidth > 0)).select(
         *curve,
@@ -182,7 +186,7 @@ def densities(
 
     pool_no = F.floor((F.col("value") - start) / (bandwidth * POOL_WIDTH))
     pools = (
-        values.join(broadcast_within_limit(grids, sum(row[2] for row in per_feature)), curve)
+        values.join(broadcast_within_limit(grids, curve_count), curve)
         .groupBy(*grids.columns, pool_no)
         .agg(F.count("*").alias("size"), F.avg(F.col("value") - start).alias("offset"))
     )
@@ -195,7 +199,7 @@ def densities(
         *grids.columns, "point", (F.col("size") * F.exp(-distance * distance / 2)).alias("mass")
     )
     every_point = grids.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    full_mass = bandwidth * math.sqrt(2 * math.pi) * F.get(F.lit(list(sizes.values())), "feature_no")
+    full_mass = bandwidth * math.sqrt(2 * math.pi) * F.get(F.lit(sizes), "feature_no")
     return (
         kernels.unionByName(every_point.withColumn("mass", F.lit(0.0)))
         .groupBy(*grids.columns, "point")

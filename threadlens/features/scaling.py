@@ -81,7 +81,9 @@ def standardize_each_split(rows: DataFrame, features: Sequence[str]) -> DataFram
     scalings = Scaling.fit_each_split(rows, features)
 
     def z_score(name: str) -> Column:
-        sides = [F.when(F.col("split") == side, one.z_score(name)) for side, one in scalings.items()]
+        sides = [
+            F.when(F.col("split") == side, one.z_score(name)) for side, one in scalings.items()
+        ]
         return F.coalesce(*sides, F.lit(None).cast("double"))
 
     return rows.withColumns({name: z_score(name) for name in features})

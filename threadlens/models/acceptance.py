@@ -24,8 +24,12 @@ def answer_examples(posts: DataFrame, users: DataFrame, scorer: Scorer) -> DataF
 
     The signals are known when the answer is posted, so votes are not among them.
     """
-    asked = [F.col("_AcceptedAnswerId").alias("accepted_id"), F.col("_CreationDate").alias("asked_at")]
-    linked = threads.with_question(threads.answers(posts), threads.questions(posts), *asked)
+    linked = threads.with_question(
+        threads.answers(posts),
+        threads.questions(posts),
+        F.col("_AcceptedAnswerId").alias("accepted_id"),
+        F.col("_CreationDate").alias("asked_at"),
+    )
     standing = users.select(F.col("_Id").alias("_OwnerUserId"), "_Reputation")
     reputations = salted_join(threads.answers(posts), standing, "_OwnerUserId")
     bodies = scorer.add_sentiment(threads.answers(posts), "_Body").select(
@@ -59,10 +63,13 @@ def accepted_answer_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     others. With nothing to learn from, every probability is one half.
     """
     data = DataFolder(spark, data_dir)
-    examples = materialize(answer_examples(data.posts, data.users, data.scorer)).withColumns(
-        {"features": array_to_vector(F.col("signals")), "label": F.col("is_accepted").cast("double")}
+    examples = (
+        materialize(answer_examples(data.posts, data.users, data.scorer))
+        .withColumn("features", array_to_vector(F.col("signals")))
+        .withColumn("label", F.col("is_accepted").cast("double"))
     )
-    train, test = examples.where(~is_held_out("_ParentId")), examples.where(is_held_out("_ParentId"))
+    is_test = is_held_out("_ParentId")
+    train, test = examples.where(~is_test), examples.where(is_test)
     if train.isEmpty():
         probability = F.lit(0.5)
     else:

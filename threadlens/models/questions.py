@@ -55,7 +55,8 @@ def question_tag_prediction(
     asked = threads.questions(DataFolder(spark, data_dir).posts)
     trains = (F.coalesce("_Tags", F.lit("")) != "") & ~is_held_out("_Id")
     sizes = count_questions(tag_sets(asked.where(trains)))
-    tags = [row["_Tags"] for row in sizes.orderBy(F.desc("question_count"), "_Tags").take(candidates)]
+    commonest = sizes.orderBy(F.desc("question_count"), "_Tags").take(candidates)
+    tags = [row["_Tags"] for row in commonest]
     rest = spread(asked.where(~trains)).withColumn("words", question_words())
     examples = spread(threads.tagged_questions(asked.where(trains), tags)).select(
         F.array_distinct("tag_list").alias("tag_list"), question_words().alias("words")
@@ -71,7 +72,8 @@ def question_tag_prediction(
         )
         model = NaiveBayes(smoothing=0.3).fit(labelled)
     predicted = model.transform(vectorizer.transform(rest))
-    return predicted.select("_Id", F.get(names, F.col("prediction").cast("int")).alias("predicted_tag"))
+    suggestion = F.get(names, F.col("prediction").cast("int"))
+    return predicted.select("_Id", suggestion.alias("predicted_tag"))
 
 
 def question_topics(

@@ -60,7 +60,9 @@ def convert_export(
         schema = schemas[table] or xml.infer_schema(lines)
         _convert(lines, schema, table_path(folder, table), quarantine_path(folder, table))
 
-    unfinished = [name for name in schemas if not files.is_finished(spark, table_path(folder, name))]
+    unfinished = [
+        name for name in schemas if not files.is_finished(spark, table_path(folder, name))
+    ]
     side_by_side(spark, convert, unfinished)
     return unfinished
 

@@ -100,7 +100,9 @@ def tag_experts(
 
     leader_ids = broadcast_within_limit(leaders.select("_OwnerUserId"), leader_bound)
     theirs = answers(posts).join(leader_ids, "_OwnerUserId", "left_semi")
-    scored = scorer.ensure_sentiment(keep_accepted(theirs, posts) if accepted_only else theirs, "_Body")
+    if accepted_only:
+        theirs = keep_accepted(theirs, posts)
+    scored = scorer.ensure_sentiment(theirs, "_Body")
     experts = (
         tone.totals_by_tag(scored, posts, tags, by=["_OwnerUserId"])
         .join(broadcast_within_limit(leaders, leader_bound), keys)

@@ -48,7 +48,9 @@ def pagerank(
 
 
 def _nodes(links: DataFrame) -> DataFrame:
-    ends = links.select("weight", F.posexplode(F.array("node", "target")).alias("is_target", "node"))
+    ends = links.select(
+        "weight", F.posexplode(F.array("node", "target")).alias("is_target", "node")
+    )
     return ends.groupBy("node").agg(
         F.sum(F.col("weight") * F.col("is_target")).alias("weight_in"),
         F.sum(F.col("weight") * (1 - F.col("is_target"))).alias("weight_out"),
@@ -62,7 +64,8 @@ def _routes(links: DataFrame, nodes: DataFrame, hubs: HotKeys, damping: float) -
     """
     weighed = hubs.split(links, "target").join(hubs.copy(nodes), hubs.join_keys)
     share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    routes = weighed.select("node", "target", share).union(nodes.select("node", "node", F.lit(None)))
+    to_itself = nodes.select("node", "node", F.lit(None))
+    routes = weighed.select("node", "target", share).union(to_itself)
     keys = hubs.join_keys
     return hubs.split(routes, "target").repartition(*keys).sortWithinPartitions(*keys)
 

@@ -56,7 +56,8 @@ def tagged_questions(posts: DataFrame, tags: Tags) -> DataFrame:
 
 def with_question(replies: DataFrame, asked: DataFrame, *columns: Column | str) -> DataFrame:
     """The answers whose question is in ``asked``, with the given columns of that question."""
-    return salted_join(replies, asked.select(F.col("_Id").alias("_ParentId"), *columns), "_ParentId")
+    parents = asked.select(F.col("_Id").alias("_ParentId"), *columns)
+    return salted_join(replies, parents, "_ParentId")
 
 
 def tagged_answers(posts: DataFrame, tags: Tags) -> DataFrame:
@@ -72,7 +73,9 @@ def tagged_posts(posts: DataFrame, tags: Tags) -> DataFrame:
 
 def tagged_comments(comments: DataFrame, posts: DataFrame, tags: Tags) -> DataFrame:
     """The comments on ``tagged_posts``, with their post's ``post_kind`` and ``tag_list``."""
-    targets = tagged_posts(posts, tags).select(F.col("_Id").alias("_PostId"), "post_kind", "tag_list")
+    targets = tagged_posts(posts, tags).select(
+        F.col("_Id").alias("_PostId"), "post_kind", "tag_list"
+    )
     return salted_join(comments, targets, "_PostId")
 
 

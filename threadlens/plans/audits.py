@@ -97,7 +97,9 @@ def forum_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts whose stored answer or comment counter differs from the rows that are present."""
     data = DataFolder(spark, data_dir)
-    answered = answers(data.posts).select(F.col("_ParentId").alias("_Id"), F.lit(True).alias("is_answer"))
+    answered = answers(data.posts).select(
+        F.col("_ParentId").alias("_Id"), F.lit(True).alias("is_answer")
+    )
     commented = data.comments.select("_Id", "_PostId").distinct().select("_PostId", F.lit(False))
     present = (
         answered.union(commented)

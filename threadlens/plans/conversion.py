@@ -29,7 +29,9 @@ def posts_xml_to_parquet(
     """
     lines = DataFolder(spark, data_dir).export_lines("Posts")
     folder = output_folder(spark, out_dir, "posts")
-    return convert_table(lines, table_path(folder, "Posts"), quarantine_path(folder, "Posts"), POSTS)
+    return convert_table(
+        lines, table_path(folder, "Posts"), quarantine_path(folder, "Posts"), POSTS
+    )
 
 
 def untyped_xml_to_parquet(

@@ -142,7 +142,9 @@ def reputation_experts_report(
     Also written as ``expert_sentiment.csv``, most negative first, replacing an earlier report.
     """
     data = DataFolder(spark, data_dir)
-    report = materialize(experts.reputation_experts(data.users, data.posts, data.scorer, user_limit))
+    report = materialize(
+        experts.reputation_experts(data.users, data.posts, data.scorer, user_limit)
+    )
     folder = output_folder(spark, out_dir, "reputation-experts")
     write_csv_report(report, files.join(folder, "expert_sentiment.csv"), experts.gloomiest_first())
     return report

@@ -69,10 +69,11 @@ def prose_only_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A body without code is not scored a second time.
     has_code = ~F.col("prose").eqNullSafe(F.col("_Body"))
+    prose_compound = F.when(has_code, F.col("compound")).otherwise(F.col("whole_compound"))
     return data.scorer.add_sentiment(whole, F.when(has_code, F.col("prose"))).select(
         "_Id",
         F.col("whole_compound").alias("compound"),
-        F.when(has_code, F.col("compound")).otherwise(F.col("whole_compound")).alias("prose_compound"),
+        prose_compound.alias("prose_compound"),
         (has_code & (_polarity() != F.col("whole_polarity"))).alias("polarity_changed"),
     )
 

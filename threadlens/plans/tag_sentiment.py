@@ -168,7 +168,9 @@ def question_answer_tone(
     answered = (
         data.scorer.add_sentiment(threads.answers(data.posts), "_Body")
         .groupBy(F.col("_ParentId").alias("_Id"))
-        .agg(F.count("*").alias("n"), F.sum(steps).alias("y"), F.sum(wide(steps * steps)).alias("yy"))
+        .agg(
+            F.count("*").alias("n"), F.sum(steps).alias("y"), F.sum(wide(steps * steps)).alias("yy")
+        )
     )
     n, x, y = wide(F.col("n")), wide(F.col("x")), wide(F.col("y"))
     pairs, sum_x, sum_y = F.sum(n), F.sum(n * x), F.sum(y)

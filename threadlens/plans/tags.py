@@ -27,7 +27,9 @@ from threadlens.storage.scratch import materialize
 def post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the packed tag list of every post into one row per tag."""
     posts = DataFolder(spark, data_dir).posts
-    return explode_tags(posts.select("_Id", "_PostTypeId", "_OwnerUserId", "_CreationDate", "_Tags"))
+    return explode_tags(
+        posts.select("_Id", "_PostTypeId", "_OwnerUserId", "_CreationDate", "_Tags")
+    )
 
 
 def top_tags_report(
@@ -109,9 +111,8 @@ def rising_tags(spark: SparkSession, data_dir: str, per_year: int = 10) -> DataF
     )
     share_gain = F.col("gain").cast("double") / F.col("total") / F.col("previous_total")
     rising = top_per_group(gains, ["post_year"], [F.desc("gain"), "_Tags"], per_year, "gain_rank")
-    return rising.select(
-        "post_year", "_Tags", "gain_rank", "counts", "previous_counts", share_gain.alias("share_gain")
-    )
+    shown = ["post_year", "_Tags", "gain_rank", "counts", "previous_counts"]
+    return rising.select(*shown, share_gain.alias("share_gain"))
 
 
 def _pairs_with_sizes(sets: DataFrame, sizes: DataFrame, min_shared: int) -> DataFrame:
@@ -196,4 +197,5 @@ def tag_answer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("has_accepted").alias("accepted_count"),
     )
     seconds = (F.col("median") / MICROS_PER_SECOND).alias("median_wait_seconds")
-    return rates.join(exact_medians(rows, "_Tags", "wait").select("_Tags", seconds), "_Tags", "left")
+    waits = exact_medians(rows, "_Tags", "wait").select("_Tags", seconds)
+    return rates.join(waits, "_Tags", "left")

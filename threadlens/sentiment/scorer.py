@@ -38,8 +38,9 @@ class _Recipe:
         return lookup(dict(self.lexicon), word, "double")
 
     def valences(self, tokens: Column) -> Column:
-        contrast_word = self.rules.contrast_word
-        return read_tokens(tokens, self.valence_of, self.modifiers, contrast_word, self.rules.valences)
+        return read_tokens(
+            tokens, self.valence_of, self.modifiers, self.rules.contrast_word, self.rules.valences
+        )
 
 
 def _tokens() -> Column:
@@ -149,8 +150,8 @@ class Scorer:
             return F.struct(word.alias("word"), listed.alias("listed"))
 
         words = F.transform(F.transform(_tokens(), lambda token: F.lower(token)), entry)
-        prepared = self._prepare(rows, text)
-        return prepared.select("*", unpack(F.struct(words.alias("words")))).drop(_HTML, _OWN_LEXICON)
+        added = unpack(F.struct(words.alias("words")))
+        return self._prepare(rows, text).select("*", added).drop(_HTML, _OWN_LEXICON)
 
     def _prepare(self, rows: DataFrame, text: Column | str) -> DataFrame:
         rows = spread(rows).withColumn(_HTML, F.col(text) if isinstance(text, str) else text)

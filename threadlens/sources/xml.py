@@ -69,7 +69,8 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     ]
     misfit = F.coalesce(*misfits, F.lit(None).cast("string"))
     lacks_id = F.coalesce(text["Id"], F.lit("")) == "" if "Id" in types else F.lit(False)
-    fault = F.when(F.col("texts")[xml.CORRUPT].isNotNull(), "malformed").when(lacks_id, "missing_id")
+    is_malformed = F.col("texts")[xml.CORRUPT].isNotNull()
+    fault = F.when(is_malformed, "malformed").when(lacks_id, "missing_id")
     judged = typed.select(
         "*",
         fault.when(misfit.isNotNull(), "bad_value").alias("reason"),

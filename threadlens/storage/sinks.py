@@ -22,7 +22,8 @@ def _mode(spark: SparkSession, path: str, replace: bool) -> str:
     """Spark's save mode. Only an earlier output may be replaced, never someone's other files."""
     if not replace or not files.exists(spark, path):
         return "errorifexists"
-    is_output = files.is_finished(spark, path) or files.exists(spark, files.join(path, "_temporary"))
+    marks = (files.join(path, name) for name in ("_SUCCESS", "_temporary"))
+    is_output = any(files.exists(spark, mark) for mark in marks)
     if not is_output and not files.is_empty_folder(spark, path):
         raise FileExistsError(f"{path} is not the output of a Spark job and is not replaced")
     return "overwrite"

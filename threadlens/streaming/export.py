@@ -92,7 +92,8 @@ def stream_posts_upsert(
     def newest(records: DataFrame) -> DataFrame:
         return newest_records(records, "_LastActivityDate")
 
-    table = job.table("current_posts", StructType([*POSTS, *(LINES[name] for name in PLACE)]), newest)
+    schema = StructType([*POSTS, *(LINES[name] for name in PLACE)])
+    table = job.table("current_posts", schema, newest)
 
     def upsert(lines: DataFrame, batch_no: int) -> None:
         table.apply(newest(xml.good_records(xml.parse_records(lines, POSTS))), batch_no)

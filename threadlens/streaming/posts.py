@@ -13,6 +13,9 @@ from threadlens.schemas import POSTS
 from threadlens.storage import files
 from threadlens.streaming.runner import Pace, StreamJob
 
+_ANSWER_COUNTS = "_Tags string, _OwnerUserId bigint, answer_count bigint"
+_LEADERBOARD = "_Tags string, _OwnerUserId bigint, leader_rank int, answer_count bigint"
+
 
 def stream_tag_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace | None = None
@@ -85,13 +88,10 @@ def stream_tag_leaders(
     asked = job.fix("questions.parquet", top_tag_questions)
     counts = job.table(
         "answer_counts",
-        StructType.fromDDL("_Tags string, _OwnerUserId bigint, answer_count bigint"),
+        StructType.fromDDL(_ANSWER_COUNTS),
         lambda rows: rows.groupBy(*keys).agg(F.sum("answer_count").alias("answer_count")),
     )
-    board = job.table(
-        "leaderboard",
-        StructType.fromDDL("_Tags string, _OwnerUserId bigint, leader_rank int, answer_count bigint"),
-    )
+    board = job.table("leaderboard", StructType.fromDDL(_LEADERBOARD))
 
     def publish(answers: DataFrame, batch_no: int) -> None:
         tagged = threads.per_tag(threads.with_question(answers, asked, "tag_list"))

@@ -96,6 +96,8 @@ class StreamJob:
 
     def keep_current(self, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
         """Publish the rows of a streaming aggregate that each batch changes; return the table."""
-        table = self.table(name, aggregate.schema, lambda rows: latest_per_key(rows, keys, [VERSION]))
+        table = self.table(
+            name, aggregate.schema, lambda rows: latest_per_key(rows, keys, [VERSION])
+        )
         self.run_batches(aggregate, table.apply, table, "update")
         return table.read()
