@@ -153,8 +153,12 @@ def test_pagerank_with_a_hub_a_chain_and_closed_circles(spark):
     assert_ranks(pagerank(links, salting=EAGER_SALTING), weights)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "small_dir"])
-def test_authority_flows_from_askers_to_answerers(spark, request, folder):
+@pytest.mark.parametrize(
+    "folder, may_broadcast", [("sample_dir", True), ("small_dir", True), ("messy_dir", False)]
+)
+def test_authority_flows_to_answerers(spark, request, monkeypatch, folder, may_broadcast):
+    if not may_broadcast:
+        monkeypatch.setattr("threadlens.operators.pagerank.MAX_BROADCAST_ROUTES", 0)
     folder = request.getfixturevalue(folder)
     posts = tables.read_table(folder, "forum_posts")
     askers = {post["_Id"]: post["_OwnerUserId"] for post in posts if post["_PostTypeId"] == 1}

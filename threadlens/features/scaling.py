@@ -59,7 +59,7 @@ class Scaling:
     def z_score(self, feature: str) -> Column:
         """The scaled value of one feature."""
         mean, deviation = self.moments[feature]
-        return (finite(F.col(feature)) - F.lit(mean)) / deviation
+        return F.try_divide(finite(F.col(feature)) - F.lit(mean), F.lit(deviation))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by its z-score."""
@@ -67,13 +67,11 @@ class Scaling:
 
 
 def _moments(feature: str) -> Column:
-    value = finite(F.col(feature).cast("double"))
+    value = finite(F.col(feature))
     # Rounding leaves a constant column a tiny variance, so its extremes are compared instead.
     varies = F.min(value) < F.max(value)
-    return F.array(
-        F.when(varies, F.avg(value)).otherwise(F.min(value)),
-        F.when(varies & (F.stddev_pop(value) > 0), F.stddev_pop(value)).otherwise(1.0),
-    ).alias(feature)
+    measured = F.array(F.avg(value), F.stddev_pop(value))
+    return F.when(varies, measured).otherwise(F.array(F.min(value), F.lit(1.0))).alias(feature)
 
 
 def standardize_each_split(rows: DataFrame, features: Sequence[str]) -> DataFrame:

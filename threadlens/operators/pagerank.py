@@ -11,6 +11,8 @@ graphs it needs a third of the hops of plain iteration. Where plain iteration wo
 better in a pass, that is taken instead, so the residual always shrinks.
 """
 
+from contextlib import AbstractContextManager, nullcontext
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from threadlens.operators.skew import HotKeys, Salting
 from threadlens.storage.scratch import cached, materialize
 
 HOPS_PER_PASS = 8
+MAX_BROADCAST_ROUTES = 500_000
 
 _HOPS = [f"hop_{number}" for number in range(HOPS_PER_PASS + 1)]
 _PLAIN_MIX = [1.0] * HOPS_PER_PASS
@@ -36,13 +39,14 @@ def pagerank(
     links = materialize(links.select(F.col("source").alias("node"), "target", "weight"))
     nodes = _nodes(links)
     hubs = HotKeys.find(links, "node", salting)
-    with cached(_routes(links, nodes, hubs, damping)) as routes:
-        state = routes.where(F.col("share").isNull()).select("node", F.lit(0.0), F.lit(1.0))
+    stored_routes = materialize(_routes(links, nodes, hubs, damping))
+    state = stored_routes.where("share IS NULL").select("node", F.lit(0.0), F.lit(1.0))
+    with _ready_for_joins(stored_routes, hubs) as routes:
         worst = 1.0
         while worst > tolerance:
             hops = state.toDF("node", "value", _HOPS[0])
-            for _ in range(HOPS_PER_PASS):
-                hops = _one_more_hop(hops, routes, hubs)
+            for number in range(1, HOPS_PER_PASS + 1):
+                hops = _one_more_hop(hops, number, routes, hubs)
             state, total, worst = _improve(materialize(hops))
     return nodes.join(state.select("node", (F.col("value") / total).alias("rank")), "node")
 
@@ -58,27 +62,29 @@ def _nodes(links: DataFrame) -> DataFrame:
 
 
 def _routes(links: DataFrame, nodes: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
-    """Each link with the share of a value that it passes on, laid out once for all joins.
+    """Each link with the share of a value that it passes on.
 
     Every node also has a route to itself, without a share, on which its earlier hops travel.
     """
     weighed = hubs.split(links, "target").join(hubs.copy(nodes), hubs.join_keys)
     share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
     to_itself = nodes.select("node", "node", F.lit(None))
-    routes = weighed.select("node", "target", share).union(to_itself)
+    return weighed.select("node", "target", share).union(to_itself)
+
+
+def _ready_for_joins(routes: DataFrame, hubs: HotKeys) -> AbstractContextManager[DataFrame]:
+    """Few routes are broadcast. Many are partitioned and sorted once, and then stay in place."""
+    if not hubs.shards and routes.count() <= MAX_BROADCAST_ROUTES:
+        return nullcontext(F.broadcast(routes))
     keys = hubs.join_keys
-    return hubs.split(routes, "target").repartition(*keys).sortWithinPartitions(*keys)
+    return cached(hubs.split(routes, "target").repartition(*keys).sortWithinPartitions(*keys))
 
 
-def _one_more_hop(hops: DataFrame, routes: DataFrame, hubs: HotKeys) -> DataFrame:
-    known = hops.columns[1:]
-    kept = [F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in known]
-    arriving = F.zeroifnull(F.sum(F.col("share") * F.col(known[-1])))
-    return (
-        routes.join(hubs.copy(hops).hint("merge"), hubs.join_keys)
-        .groupBy(F.col("target").alias("node"))
-        .agg(*kept, arriving.alias(_HOPS[len(known) - 1]))
-    )
+def _one_more_hop(hops: DataFrame, number: int, routes: DataFrame, hubs: HotKeys) -> DataFrame:
+    sums = [f"sum(if(share IS NULL, {name}, 0D)) AS {name}" for name in ["value", *_HOPS[:number]]]
+    sums.append(f"coalesce(sum(share * {_HOPS[number - 1]}), 0D) AS {_HOPS[number]}")
+    joined = routes.join(hubs.copy(hops), hubs.join_keys)
+    return joined.groupBy(F.expr("target AS node")).agg(*map(F.expr, sums))
 
 
 def _weighted_hops(weights: list[float]) -> Column:

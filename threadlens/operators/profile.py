@@ -25,12 +25,10 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     cells, first_slot = [], 0
     for table in tables.values():
         stacked = [
-            part
-            for slot, field in enumerate(table.schema, first_slot)
-            for part in (F.lit(slot), *_comparable(field))
+            f"{slot}, {_comparable(field)}" for slot, field in enumerate(table.schema, first_slot)
         ]
-        cell = F.stack(F.lit(len(table.columns)), *stacked).alias("slot", "number", "text")
-        cells.append(table.select(cell))
+        cell = f"stack({len(stacked)}, {', '.join(stacked)}) AS (slot, number, text)"
+        cells.append(table.selectExpr(cell))
         first_slot += len(table.columns)
 
     is_null = F.col("number").isNull() & F.col("text").isNull()
@@ -62,14 +60,13 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _comparable(field: StructField) -> tuple[Column, Column]:
-    """A value as a number or as text, so that all columns fit one aggregation."""
-    value = F.col(f"`{field.name}`")
-    no_number, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+def _comparable(field: StructField) -> str:
+    """SQL for a value as a number or as text, so that all columns fit one aggregation."""
+    value = f"`{field.name}`"
     if isinstance(field.dataType, TimestampType):
-        return F.unix_micros(value), no_text
+        return f"unix_micros({value}), string(NULL)"
     if isinstance(field.dataType, IntegralType | BooleanType):
-        return value.cast("bigint"), no_text
-    text = value.cast("string")
-    is_long = F.octet_length(text) > MAX_VERBATIM_BYTES
-    return no_number, F.when(is_long, F.sha2(text, 256)).otherwise(text)
+        return f"bigint({value}), string(NULL)"
+    text = f"string({value})"
+    is_long = f"octet_length({text}) > {MAX_VERBATIM_BYTES}"
+    return f"bigint(NULL), if({is_long}, sha2({text}, 256), {text})"
