@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,26 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="module")
+def ahead(request):
+    """Work off the selected cases of a parametrized test on several threads.
+
+    ``ahead(node, work)`` returns ``work(**parameters)`` for the case ``node``. Jobs on small tables
+    mostly wait for Spark to plan them, so this shortens such tests severalfold.
+    """
+    started = {}
+
+    def outcome(node, work):
+        if node.nodeid not in started:
+            with ThreadPoolExecutor(4) as pool:
+                for case in request.session.items:
+                    if case.function is node.function:
+                        started[case.nodeid] = pool.submit(work, **case.callspec.params)
+        return started[node.nodeid].result()
+
+    return outcome
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -66,3 +87,8 @@ def messy_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return tables.write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def bare_dir(tmp_path_factory):
+    return tables.write_bare_folder(tmp_path_factory.mktemp("bare"))

@@ -92,6 +92,23 @@ def connect(folder):
     return connection
 
 
+def write_bare_folder(folder):
+    """A few rows in which all that can be null is, apart from two links, and no word lists."""
+    posts = [{"_Id": number, "_PostTypeId": 1} for number in (1, 5)]
+    posts += [{"_Id": -parent, "_PostTypeId": 2, "_ParentId": parent} for parent in (1, 5)]
+    return write_folder(
+        folder,
+        forum_posts=[*posts, {"_Id": 2**63 - 1}, {"_Id": -(2**63)}],
+        forum_comments=[{"_Id": 1}, {"_Id": 1}],
+        forum_users=[{"_Id": 1}],
+        dump_lines=numbered(['<row Id="1"/>'], "Posts.xml"),
+        lexicon_lines=[],
+        modifier_words=[],
+        bean_samples=[{"sample_id": 1, "Class": "A"}, {"sample_id": 2}],
+        bean_arff_lines=numbered(["@attribute other real", "@data", "?"], "a.arff"),
+    )
+
+
 def write_messy_folder(folder, seed=0):
     """A forum made up for the tests, full of nulls, ties, copies, broken links and hot keys."""
     rng = random.Random(seed)

@@ -151,6 +151,23 @@ def test_raw_files_convert_like_their_stored_lines(spark, tiny_dir, tmp_path):
     )
 
 
+def test_huge_records_are_read_whole_and_still_validated(spark, tmp_path):
+    line = '<row Id="1" Body=" ' + "&lt;p>🙂]]>\t&#xA;" * 100_000 + '{}" {}/>'
+    endings = [("", ""), (" ", 'Other="x"'), ("&", ""), ("<b/>", ""), ("", 'Body="again"')]
+    lines = tables.numbered([line.format(*ending) for ending in endings], "Posts.xml")
+    table = conversion.posts_xml_to_parquet(spark, tables.write_folder(tmp_path, dump_lines=lines))
+    good, _ = by_hand.export_records(lines, "Posts")
+    assert len(good) == 2
+    assert sorted(map(hash, tuples(table, "_Body"))) == sorted(
+        hash((one["_Body"],)) for one in good
+    )
+
+
+def test_of_two_spellings_the_commoner_becomes_the_column(spark, odd_dir):
+    columns = conversion.untyped_xml_to_parquet(spark, odd_dir, "Posts").columns
+    assert {"_Id", "_Score", "_Weight"} <= set(columns) and not {"_id", "_score"} & set(columns)
+
+
 def test_a_table_whose_file_is_missing_is_written_empty(spark, tmp_path):
     (tmp_path / "export").mkdir()
     (tmp_path / "export" / "Tags.xml").write_text('<row Id="1" />')

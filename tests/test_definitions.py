@@ -10,14 +10,14 @@ from threadlens import catalog, definitions
 JOBS = catalog.jobs()
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def folders(sample_dir, messy_dir):
+    return {"sample": sample_dir, "messy": messy_dir}
 
 
 @pytest.fixture(scope="module")
-def database(folder):
-    return tables.connect(folder)
+def databases(folders):
+    return {data: tables.connect(folder) for data, folder in folders.items()}
 
 
 def describe(schema):
@@ -28,11 +28,13 @@ def describe(schema):
 
 
 @pytest.mark.parametrize("name", [name for name in definitions.names() if name in JOBS])
-def test_job_agrees_with_its_statement(spark, folder, database, name):
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_job_agrees_with_its_statement(spark, request, ahead, folders, databases, data, name):
+    database = databases[data]
     for step in (*definitions.inputs(name), name):
         database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS\n{definitions.statement(step)}")
     expected = pa.table(database.table(name))
-    actual = JOBS[name](spark, folder).toArrow()
+    actual = ahead(request.node, lambda data, name: JOBS[name](spark, folders[data]).toArrow())
     assert describe(actual.schema) == describe(expected.schema)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 

@@ -1,5 +1,6 @@
-"""What must hold for all jobs: they survive empty tables, and their plans suit a cluster."""
+"""What must hold for all jobs: they survive poor data, and their plans suit a cluster."""
 
+import math
 import re
 
 import pytest
@@ -39,10 +40,20 @@ def as_if_large(settings, monkeypatch):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_and_no_python_or_cross_join(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan_of(result))
-    assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+def test_empty_tables_give_empty_results(spark, request, ahead, empty_dir, name):
+    rows = ahead(request.node, lambda name: JOBS[name](spark, empty_dir).collect())
+    assert len(rows) == ROWS_WHEN_EMPTY.get(name, 0)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_rows_of_nulls_pass_without_python_or_cross_joins(spark, request, ahead, bare_dir, name):
+    def run(name):
+        result = JOBS[name](spark, bare_dir)
+        return plan_of(result), result.collect()
+
+    plan, rows = ahead(request.node, run)
+    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)
+    assert not any(isinstance(value, float) and math.isnan(value) for row in rows for value in row)
 
 
 @pytest.mark.parametrize(
@@ -72,7 +83,9 @@ def test_scoring_needs_no_shuffle_and_a_filter_does_not_repeat_it(spark, small_d
     data = DataFolder(spark, small_dir)
     scored = data.scorer.add_sentiment(data.posts, "_Body")
     plan = plan_of(scored.where("compound < 0 AND _PostTypeId = 2").select("_Id", "negative"))
-    assert "Exchange" not in plan and plan.count("regexp_extract_all") == 1
+    assert "Exchange" not in plan
+    # The scoring expression takes exactly one square root, for the compound score.
+    assert plan.count("SQRT(") == 1
     assert "EqualTo(_PostTypeId,2)" in plan
     assert "struct<_Id:bigint,_PostTypeId:bigint,_Body:string>" in plan
 

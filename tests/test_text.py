@@ -112,6 +112,7 @@ def test_very_long_texts_are_read_whole(spark):
         "<!--" + "x" * 500_000 + "-->end",
     ]
     assert apply(spark, plain_text, cases) == ["end", "&" * 100_000, "end"]
+    assert apply(spark, plain_text, ["<p>" + "a<b " * 200_000]) == ["a<b " * 200_000]
     assert apply(spark, tokenize, ["!" * 300_000 + "ab" + "?" * 300_000]) == [["ab"]]
 
 

@@ -5,6 +5,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadlens.functions.binding import let
 from threadlens.functions.entities import decode_entities
 
 NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
@@ -19,14 +20,21 @@ _MARKUP = rf"(?s)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
 _CODE_ELEMENT = r"(?is)<(pre|code)[\s>].*?</\1>"
 
 
+def _without_markup(html: Column) -> Column:
+    # No markup ends after the last ">". Searching there would read to the end for every "<".
+    tail = F.substring_index(html, ">", -1)
+    head = F.left(html, F.length(html) - F.length(tail))
+    piecewise = F.concat(F.regexp_replace(head, _MARKUP, ""), tail)
+    return F.when(tail.contains("<"), piecewise).otherwise(F.regexp_replace(html, _MARKUP, ""))
+
+
 def plain_text(html: Column) -> Column:
     """Remove markup, then decode entities once. Null gives the empty string.
 
     Comments, scripts and styles go with their content; other tags go and leave theirs, with
     nothing put in their place. A ``<`` that opens no tag, as in ``1 < 2``, stays.
     """
-    stripped = F.regexp_replace(F.coalesce(html, F.lit("")), _MARKUP, "")
-    return decode_entities(stripped, NAMED_ENTITIES)
+    return decode_entities(let(F.coalesce(html, F.lit("")), _without_markup), NAMED_ENTITIES)
 
 
 def without_code(html: Column) -> Column:

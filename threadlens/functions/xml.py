@@ -1,8 +1,8 @@
 """Read one line of an XML export, ``<row Id="1" Score="3" />``.
 
 Spark's ``from_xml`` does the parsing. On its own it is too forgiving for validation: it accepts
-any element name, ignores what follows the element, and takes ``id`` for ``Id``. The patterns here
-close those gaps.
+any element name, ignores what follows the element, and takes ``id`` for ``Id``. It also rejects
+very long attribute values. The patterns here close those gaps.
 """
 
 import re
@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 
+# The parser refuses attribute values of over 524,288 characters, but takes text of any length.
+MAX_ATTRIBUTE_BYTES = 500_000
+
 _SPACE = r"[ \t\r\n]"
 _NAME = r"[^ \t\r\n=<>/]+"
-_VALUE = rf"""{_SPACE}*={_SPACE}*(?:"[^"]*"|'[^']*')"""
+_VALUE = rf"""{_SPACE}*={_SPACE}*(?:"[^"<]*"|'[^'<]*')"""
 _START_TAG = rf"^\s*<row(?>{_SPACE}+{_NAME}{_VALUE})*+{_SPACE}*"
+_ELEMENT = rf"(?s){_START_TAG}(?:/>|>(.*)</row{_SPACE}*>)\s*\z"
 _NEXT_ATTRIBUTE = rf"\G(?:\s*<row)?({_SPACE}+{_NAME}{_VALUE})"
+_NAME_AND_TEXT = rf"(?s)^\s+({_NAME})\s*=\s*.(.*).\z"
 
 # How a value of each type is written in an export, from the narrowest type to the widest.
 WRITTEN_FORMS = {
@@ -33,19 +38,43 @@ def is_record(line: Column) -> Column:
     return line.rlike(r"^[ \t]*<row")
 
 
-def is_row_element(line: Column) -> Column:
-    """Whether a line is, outer white space apart, one well-formed element named ``row``."""
-    wrapped = F.concat(F.lit("<export-line>"), F.regexp_extract(line, "(?s)<.*>", 0))
-    parsed = F.from_xml(F.concat(wrapped, F.lit("</export-line>")), "row array<struct<_: string>>")
-    has_shape = line.rlike(rf"(?s){_START_TAG}(?:/>|>.*</row{_SPACE}*>)\s*\z")
-    return has_shape & F.array_size(parsed["row"]).eqNullSafe(1)
-
-
 def written_attributes(line: Column) -> Column:
     """Each attribute of a well-formed row element as written, with the space before it."""
     return F.regexp_extract_all(line, F.lit(_NEXT_ATTRIBUTE), 1)
 
 
+def _is_short(text: Column) -> Column:
+    return F.octet_length(text) <= MAX_ATTRIBUTE_BYTES
+
+
+def _row_of(attributes: Column, content: Column) -> Column:
+    """A row element in which each overlong value has moved into a child named like its column."""
+
+    def in_tag(written: Column) -> Column:
+        emptied = F.regexp_replace(written, _NAME_AND_TEXT, ' $1=""')
+        return F.when(_is_short(written), written).otherwise(emptied)
+
+    def as_child(written: Column) -> Column:
+        # Unlike text, an attribute value may hold "]]>", and its line breaks and tabs are spaces.
+        as_text = F.replace(F.regexp_replace(written, _SPACE, " "), F.lit(">"), F.lit("&gt;"))
+        return F.when(
+            ~_is_short(written), F.regexp_replace(as_text, _NAME_AND_TEXT, "<_$1>$2</_$1>")
+        )
+
+    tag, children = (F.array_join(F.transform(attributes, form), "") for form in (in_tag, as_child))
+    return F.concat(F.lit("<row"), tag, F.lit(">"), children, content, F.lit("</row>"))
+
+
+def is_row_element(line: Column) -> Column:
+    """Whether a line is, outer white space apart, one well-formed element named ``row``."""
+    element = F.when(_is_short(line), F.regexp_extract(line, "(?s)<.*>", 0)).otherwise(
+        _row_of(written_attributes(line), F.regexp_extract(line, _ELEMENT, 1))
+    )
+    wrapped = F.concat(F.lit("<export-line>"), element, F.lit("</export-line>"))
+    parsed = F.from_xml(wrapped, "row array<struct<_: string>>")
+    return line.rlike(_ELEMENT) & F.array_size(parsed["row"]).eqNullSafe(1)
+
+
 def declared_attributes(line: Column, names: Sequence[str]) -> Column:
     """A struct with the decoded text of each named attribute, as ``_<name>``.
 
@@ -54,8 +83,11 @@ def declared_attributes(line: Column, names: Sequence[str]) -> Column:
     declared = rf"{_SPACE}+(?:{'|'.join(map(re.escape, names))}){_VALUE}"
     has_nothing_else = line.rlike(rf"^{_SPACE}*<row(?>{declared})*+{_SPACE}*/>\s*\z")
     kept = F.filter(written_attributes(line), lambda written: written.rlike("^" + declared))
-    rebuilt = F.concat(F.lit("<row"), F.array_join(kept, ""), F.lit("/>"))
-    element = F.when(has_nothing_else, line).when(is_row_element(line), rebuilt).otherwise("<")
+    element = (
+        F.when(_is_short(line) & has_nothing_else, line)
+        .when(is_row_element(line), _row_of(kept, F.lit("")))
+        .otherwise("<")
+    )
     fields = [f"`_{name}` string" for name in names] + [f"{CORRUPT} string"]
     options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": CORRUPT}
     return F.from_xml(element, ", ".join(fields), options)

@@ -30,7 +30,7 @@ def cluster_rows(
     """Add ``cluster_no``, from 1, and the ``distance`` to the mean of the row's cluster.
 
     Features must be finite. Passes end once ``settled_share`` of the rows are nearest to the mean
-    of their own cluster. There are fewer clusters only if there are fewer distinct points.
+    of their own cluster. There may be fewer clusters if hardly any points are distinct.
     """
     # Without null checks the generated code is short enough for the JVM to compile it.
     points = points.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in features})

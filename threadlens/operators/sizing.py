@@ -10,6 +10,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 # The size of a typical Parquet row group, the smallest piece of a file that a task can read.
 ROW_GROUP_BYTES = 128 * 2**20
+# Less stored data than this is not worth a task of its own.
+MIN_TASK_BYTES = 128 * 2**10
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -26,14 +28,15 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Before costly per-row work, give every core a share of an input with too few row groups.
+    """Before costly per-row work, share out an input that has fewer row groups than we have cores.
 
     A large input already has enough pieces and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or source_bytes(rows) >= cores * ROW_GROUP_BYTES:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    pieces = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(pieces) if pieces > 1 and size < cores * ROW_GROUP_BYTES else rows
 
 
 def broadcast_within_limit(rows: DataFrame, row_bound: int | None) -> DataFrame:

@@ -5,6 +5,8 @@ keeps a broken record from affecting any other.
 """
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,10 @@ def table_name() -> Column:
 
 def lines_of(lines: DataFrame, tables: Collection[str]) -> DataFrame:
     """The lines of the files called ``<table>.xml``, in whatever folder."""
-    base_name = F.substring_index("file_name", "/", -1)
-    return lines.where(base_name.isin([f"{table}.xml" for table in tables]))
+    name = F.col("file_name")
+    # Parquet can apply both tests itself, and so skip the row groups of other tables.
+    tests = [(name == f"{table}.xml") | name.endswith(f"/{table}.xml") for table in tables]
+    return lines.where(reduce(or_, tests))
 
 
 def read_export(spark: SparkSession, path: str, tables: Collection[str]) -> DataFrame:
@@ -132,10 +136,15 @@ def infer_columns(lines: DataFrame, *by: str) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame) -> StructType:
-    """The schema of one table's lines, in the order of the names; just ``_Id`` without records."""
-    columns = infer_columns(lines).orderBy("column_name").take(MAX_INFERRED_COLUMNS + 1)
-    if len(columns) > MAX_INFERRED_COLUMNS:
+    """The schema of one table's lines, in the order of the names; just ``_Id`` without records.
+
+    Spark's columns cannot differ in case alone, so of ``Score`` and ``score`` the commoner stays.
+    """
+    found = infer_columns(lines).take(MAX_INFERRED_COLUMNS + 1)
+    if len(found) > MAX_INFERRED_COLUMNS:
         raise ValueError(f"found over {MAX_INFERRED_COLUMNS} attribute names; pass a schema")
+    found.sort(key=lambda one: (one.present_count, one.column_name))
+    columns = sorted({one.column_name.lower(): one for one in found}.values())
     declarations = [f"`{one.column_name}` {one.data_type}" for one in columns]
     return StructType.fromDDL(", ".join(declarations) or "_Id bigint")
 

@@ -1,9 +1,12 @@
 """Intermediate results that outlive any executor.
 
 They go to the shared folder named in ``spark.checkpoint.dir``. Only a session that runs on one
-machine may leave that unset, and then gets a temporary folder.
+machine may leave that unset, and then gets a temporary folder that lasts until Python exits.
 """
 
+import atexit
+import logging
+import shutil
 import tempfile
 import threading
 import uuid
@@ -14,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.storage import files
 
+log = logging.getLogger(__name__)
+
 SETTING = "spark.checkpoint.dir"
 
 _choosing = threading.Lock()
@@ -33,14 +38,18 @@ def shared_folder(spark: SparkSession) -> str:
 def _local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="threadlens-")
+    folder = tempfile.mkdtemp(prefix="threadlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
     if chosen is not None:
         return str(chosen)
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    folder = files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    log.info("no output folder was given; using the scratch folder %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

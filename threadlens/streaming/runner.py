@@ -21,11 +21,13 @@ class Pace:
     """How a stream runs.
 
     With an ``interval``, such as ``"1 minute"``, it keeps looking for new files until it is
-    stopped. ``files_per_batch`` cuts a backlog into several batches.
+    stopped. A backlog is cut into batches of ``bytes_per_batch``, or else of ``files_per_batch`` if
+    that is given, which also bounds what one key can send to its state in one go.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int = 8 * 2**30
 
 
 class StreamJob:
@@ -51,6 +53,8 @@ class StreamJob:
         reader = self.spark.readStream.schema(schema)
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self._pace.bytes_per_batch)
         return reader.parquet(path)
 
     def fix(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
