@@ -67,6 +67,7 @@ def test_rows_of_nulls_pass_without_python_or_cross_joins(spark, request, ahead,
         "reputation_band_sentiment",
         "sampled_tag_sentiment",
         "tag_comment_sentiment_report",
+        "tag_experts_report",
         "tag_sentiment_report",
         "tag_sentiment_trend",
         "tag_sentiment_words",

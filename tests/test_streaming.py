@@ -11,8 +11,8 @@ from tests.support import by_hand, odd_export, tables
 from tests.support.compare import assert_same_rows, records, tuples
 from threadlens import catalog, definitions
 from threadlens.schemas import EXPORT_TABLES
-from threadlens.session import DEFAULTS
 from threadlens.streaming import Pace, export, posts
+from threadlens.streaming.runner import STATE_IN_ROCKSDB, STATE_PROVIDER
 
 
 def in_instalments(spark, job, source, name, rows, tmp_path, first=lambda row: False):
@@ -124,17 +124,15 @@ def test_an_older_version_that_arrives_later_replaces_nothing(spark, sample_dir,
     )
 
 
-def test_state_can_live_in_rocksdb(spark, settings, messy_dir, tmp_path):
-    for key in DEFAULTS:
-        if ".streaming." in key:
-            settings(key, DEFAULTS[key])
-    test_no_row_is_lost_or_doubled(
-        spark, messy_dir, tmp_path, "stream_comment_bursts", "forum_comments"
-    )
-    first_batch = (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text().splitlines()[1]
-    assert "RocksDB" in json.loads(
-        first_batch
-    )["conf"]["spark.sql.streaming.stateStore.providerClass"]
+@pytest.mark.parametrize("chosen, used", [(None, "RocksDB"), ("HDFSBacked", "HDFSBacked")])
+def test_state_is_in_rocksdb_unless_chosen(spark, settings, small_dir, tmp_path, chosen, used):
+    if chosen:
+        settings(STATE_PROVIDER, STATE_IN_ROCKSDB[STATE_PROVIDER].replace("RocksDB", chosen))
+    before = spark.conf.get(STATE_PROVIDER, None)
+    assert posts.stream_accepted_answers(spark, small_dir, tmp_path).count() == 3
+    first_batch = (tmp_path / "checkpoint" / "offsets" / "0").read_text().splitlines()[1]
+    assert used in json.loads(first_batch)["conf"][STATE_PROVIDER]
+    assert spark.conf.get(STATE_PROVIDER, None) == before
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):

@@ -20,6 +20,16 @@ log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 50
 
+# Help for the options that many jobs share. A job's own description explains its others.
+OPTION_HELP = {
+    "out_dir": "folder for what the job stores; by default a scratch folder",
+    "tag_limit": "number of top tags, 0 for all (default: %(default)s)",
+    "row_limit": "use only this many rows, 0 for all (default: %(default)s)",
+    "user_limit": "number of top users by reputation (default: %(default)s)",
+    "per_tag": "rows to keep for each tag (default: %(default)s)",
+    "question": "1 to 5; by default all",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with the job's parameters as options, and two for raw XML files."""
@@ -60,13 +70,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     for option in _options(job):
         if option.name == "pace":
             command.add_argument("--interval", help='keep running, with batches every "1 minute"')
-            command.add_argument("--files-per-batch", type=int, help="default: all that are new")
+            command.add_argument("--files-per-batch", type=int, help="by default, 8 GiB of them")
         else:
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 type=(typing.get_args(option.annotation) or [option.annotation])[0],
                 default=option.default,
-                help="default: %(default)s",
+                help=OPTION_HELP.get(option.name, "default: %(default)s"),
             )
 
 

@@ -59,7 +59,7 @@ def answer_examples(posts: DataFrame, users: DataFrame, scorer: Scorer) -> DataF
 def accepted_answer_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that an answer is accepted, from its tone, length, speed and author.
 
-    A logistic regression is fitted on four fifths of the questions and judges the answers to the
+    A logistic regression is fitted on four fifths of the questions and rates the answers to the
     others. With nothing to learn from, every probability is one half.
     """
     data = DataFolder(spark, data_dir)

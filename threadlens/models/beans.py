@@ -66,7 +66,7 @@ def bean_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.zeroifnull(F.try_element_at("cells", predicted))
 
     whole_matrix = Window.partitionBy("model_name")
-    correct, judged = F.sum(cell("actual_class")), F.sum("class_total")
+    correct, tested = F.sum(cell("actual_class")), F.sum("class_total")
     return (
         reduce(DataFrame.union, predictions)
         .groupBy("model_name", "actual_class", "predicted_class")
@@ -76,7 +76,7 @@ def bean_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("predicted_class", "count"))).alias("cells"),
             F.sum("count").alias("class_total"),
         )
-        .withColumn("accuracy", correct.over(whole_matrix) / judged.over(whole_matrix))
+        .withColumn("accuracy", correct.over(whole_matrix) / tested.over(whole_matrix))
         .withColumn("predicted_class", F.explode(F.lit(labels)))
         .select(
             "model_name",

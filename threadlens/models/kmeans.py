@@ -35,18 +35,17 @@ def cluster_rows(
     # Without null checks the generated code is short enough for the JVM to compile it.
     points = points.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in features})
     centres = _starting_centres(points, key, features, clusters, seed)
-    means = None
+    means, _ = _lloyd_pass(points, features, centres, centres)
     for _ in range(MAX_PASSES):
         next_means, settled = _lloyd_pass(points, features, centres, means)
         if settled >= settled_share:
             break
-        centres, means = centres if means is None else means, next_means
+        centres, means = means, next_means
     else:
         raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
-    final_means = centres if means is None else means
     gaps = [
         F.col(name) - F.element_at(F.lit(of_feature), F.col("cluster_no"))
-        for name, of_feature in zip(features, final_means.T.tolist(), strict=True)
+        for name, of_feature in zip(features, means.T.tolist(), strict=True)
     ]
     distance = F.sqrt(sum(gap * gap for gap in gaps))
     return _with_nearest(points, features, centres, "cluster_no").withColumn("distance", distance)
@@ -66,19 +65,16 @@ def _with_nearest(
 
 
 def _lloyd_pass(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray, means: np.ndarray | None
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, means: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Regroup rows around ``means``: the new means, and the share of rows that did not move.
+    """Move rows from their nearest of ``centres`` to their nearest of ``means``.
 
-    The first pass has no means yet, and groups around ``centres``.
+    Gives the means of the new groups and the share of rows that stayed in their cluster.
     """
     grouped = _with_nearest(points, features, centres, "before")
-    if means is None:
-        grouped = grouped.withColumns({"now": F.col("before"), "before": F.lit(0)})
-    else:
-        grouped = _with_nearest(grouped, features, means, "now")
     groups = (
-        grouped.groupBy("now")
+        _with_nearest(grouped, features, means, "now")
+        .groupBy("now")
         .agg(
             F.array(*[F.avg(name) for name in features]).alias("mean"),
             F.count("*").alias("size"),
@@ -86,7 +82,7 @@ def _lloyd_pass(
         )
         .collect()
     )
-    next_means = np.array(centres if means is None else means)
+    next_means = means.copy()
     for group in groups:
         # Rounding hides the order in which partial sums happened to be added.
         next_means[group.now - 1] = np.round(group.mean, 10)

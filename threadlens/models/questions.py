@@ -59,7 +59,7 @@ def question_tag_prediction(
     tags = [row["_Tags"] for row in commonest]
     rest = spread(asked.where(~trains)).withColumn("words", question_words())
     examples = spread(threads.tagged_questions(asked.where(trains), tags)).select(
-        F.array_distinct("tag_list").alias("tag_list"), question_words().alias("words")
+        "tag_list", question_words().alias("words")
     )
     names = F.lit(tags).cast("array<string>")
     with cached(examples):
@@ -67,7 +67,7 @@ def question_tag_prediction(
         if not vocabulary:
             return rest.select("_Id", F.get(names, 0).alias("predicted_tag"))
         vectorizer = _vectorizer(vocabulary)
-        labelled = threads.per_tag(vectorizer.transform(examples)).withColumn(
+        labelled = threads.per_tag(vectorizer.transform(examples), once=True).withColumn(
             "label", F.array_position(names, F.col("_Tags")) - 1
         )
         model = NaiveBayes(smoothing=0.3).fit(labelled)

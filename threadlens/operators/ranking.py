@@ -29,15 +29,16 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in a column named ``rank``.
 
-    Shards of a group are ranked first, so the last step sees a bounded number of rows per group.
+    Each task passes on only its own best rows. These are ranked in shards first, so the last step
+    sees a bounded number of rows per group however many tasks there were.
     """
     if limit < 1:
         raise ValueError(f"the number of rows per group must be positive, got {limit}")
-    shard = F.pmod(F.xxhash64(*rows.columns), F.lit(SHARDS_PER_GROUP))
-    for keys in ([*groups, shard], groups):
+    rows = rows.withColumn("rank_shard", F.spark_partition_id() % SHARDS_PER_GROUP)
+    for keys in ([*groups, "rank_shard"], groups):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         rows = rows.withColumn(rank, place).where(F.col(rank) <= limit)
-    return rows
+    return rows.drop("rank_shard")
 
 
 def rank_all(rows: DataFrame, order: Order, rank: str) -> DataFrame:

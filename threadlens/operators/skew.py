@@ -35,7 +35,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, salting: Salting | None = None) -> "HotKeys":
-        """Judge from a sample of the key column. What is found changes plans, never results."""
+        """Look at a sample of the key column. What is found changes plans, never results."""
         salting = salting or Salting()
         if source_bytes(rows) < salting.min_bytes:
             return cls(key, {})

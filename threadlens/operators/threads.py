@@ -43,9 +43,10 @@ def answers(posts: DataFrame) -> DataFrame:
     return posts.where(is_type(PostType.ANSWER))
 
 
-def per_tag(rows: DataFrame) -> DataFrame:
-    """Expand ``tag_list`` into one row per tag, named ``_Tags``."""
-    return rows.drop("_Tags").withColumn("_Tags", F.explode("tag_list")).drop("tag_list")
+def per_tag(rows: DataFrame, once: bool = False) -> DataFrame:
+    """Expand ``tag_list`` into rows named ``_Tags``. A repeated tag repeats, unless ``once``."""
+    tags = F.array_distinct("tag_list") if once else F.col("tag_list")
+    return rows.drop("_Tags").withColumn("_Tags", F.explode(tags)).drop("tag_list")
 
 
 def tagged_questions(posts: DataFrame, tags: Tags) -> DataFrame:

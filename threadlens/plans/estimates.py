@@ -68,7 +68,7 @@ def approx_tag_answerers(
     posts = DataFolder(spark, data_dir).posts
     answers = threads.tagged_answers(posts, None).dropna(subset=["_OwnerUserId", "_CreationDate"])
     yearly = (
-        threads.per_tag(answers.withColumn("tag_list", F.array_distinct("tag_list")))
+        threads.per_tag(answers, once=True)
         .groupBy("_Tags", utc_year(F.col("_CreationDate")).alias("year"))
         .agg(
             F.count("*").alias("answer_count"),

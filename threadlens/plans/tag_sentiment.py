@@ -7,9 +7,11 @@ from threadlens.functions.dates import utc_month
 from threadlens.functions.numbers import wide
 from threadlens.operators import reports, threads, tone
 from threadlens.operators.ranking import top_per_group
+from threadlens.operators.sizing import broadcast_within_limit
 from threadlens.operators.tags import TOP_TAGS, top_tag_names
 from threadlens.sentiment import FLAGS, SCORES
 from threadlens.sources.folder import DataFolder
+from threadlens.storage.scratch import materialize
 
 # Compound scores have four decimals, so this makes whole numbers of them.
 COMPOUND_STEPS = 10_000
@@ -62,16 +64,27 @@ def top_tag_comments_scored(
 def most_negative_comments(
     spark: SparkSession, data_dir: str, per_tag: int = 10, tag_limit: int | None = TOP_TAGS
 ) -> DataFrame:
-    """The most negative comments in each top tag, for moderators to read."""
-    shown = ["_Id", "_PostId", "post_kind", "_Text", "compound"]
-    negative = (
-        top_tag_comments_scored(spark, data_dir, tag_limit)
+    """The most negative comments in each top tag, for moderators to read.
+
+    Comments are ranked by id and score; only the text of the chosen few is fetched afterwards.
+    """
+    data = DataFolder(spark, data_dir)
+    tags = top_tag_names(data.posts, tag_limit)
+    negative = materialize(
+        data.scorer.add_sentiment(data.comments, "_Text")
         .where(F.col("overall_is_negative") == 1)
-        .select("_Tags", *shown)
+        .select("_Id", "_PostId", "compound")
+        .distinct()
+    )
+    candidates = threads.per_tag(threads.tagged_comments(negative, data.posts, tags), once=True)
+    worst = top_per_group(candidates, ["_Tags"], ["compound", "_Id"], per_tag, "comment_rank")
+    row_bound = None if tags is None else len(tags) * per_tag
+    return (
+        data.comments.select("_Id", "_Text")
+        .join(broadcast_within_limit(worst, row_bound), "_Id")
+        .select("_Tags", "comment_rank", "_Id", "_PostId", "post_kind", "_Text", "compound")
         .distinct()
     )
-    worst = top_per_group(negative, ["_Tags"], ["compound", "_Id"], per_tag, "comment_rank")
-    return worst.select("_Tags", "comment_rank", *shown)
 
 
 def tag_sentiment_words(

@@ -181,19 +181,19 @@ def tag_answer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("_CreationDate").alias("asked_at"),
             F.col("_AcceptedAnswerId").alias("accepted_id"),
         )
-        .groupBy(F.col("_ParentId").alias("answered"))
+        .groupBy("_ParentId")
         .agg(
+            F.count("*").alias("answers"),
             F.min(F.when(wait >= 0, wait)).alias("wait"),
             F.bool_or(F.col("_Id") == F.col("accepted_id")).alias("has_accepted"),
         )
+        .withColumnRenamed("_ParentId", "_Id")
     )
-    per_question = asked.join(outcomes, F.col("_Id") == F.col("answered"), "left").select(
-        F.array_distinct("tag_list").alias("tag_list"), *outcomes.columns
-    )
-    rows = threads.per_tag(materialize(per_question))
+    per_question = asked.select("_Id", "tag_list").join(outcomes, "_Id", "left").drop("_Id")
+    rows = threads.per_tag(materialize(per_question), once=True)
     rates = rows.groupBy("_Tags").agg(
         F.count("*").alias("question_count"),
-        F.count("answered").alias("answered_count"),
+        F.count("answers").alias("answered_count"),
         F.count_if("has_accepted").alias("accepted_count"),
     )
     seconds = (F.col("median") / MICROS_PER_SECOND).alias("median_wait_seconds")

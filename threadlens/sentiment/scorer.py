@@ -49,7 +49,7 @@ def _tokens() -> Column:
 
 @lru_cache(maxsize=8)
 def _scores(recipe: _Recipe) -> Column:
-    """The scores of the HTML column. Kept, because streams ask for it in every batch."""
+    """The scores of the HTML column. Kept, because it takes hundreds of JVM calls to build."""
 
     def of_text(text: Column) -> Column:
         return let(
@@ -75,7 +75,7 @@ def _sentiment_words(recipe: _Recipe) -> Column:
     return let(_tokens(), of_tokens)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False, eq=False)
 class Scorer:
     """Scores HTML or plain text against a lexicon.
 

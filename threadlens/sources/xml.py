@@ -75,12 +75,12 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     lacks_id = F.coalesce(text["Id"], F.lit("")) == "" if "Id" in types else F.lit(False)
     is_malformed = F.col("texts")[xml.CORRUPT].isNotNull()
     fault = F.when(is_malformed, "malformed").when(lacks_id, "missing_id")
-    judged = typed.select(
+    checked = typed.select(
         "*",
         fault.when(misfit.isNotNull(), "bad_value").alias("reason"),
         F.when(fault.isNull(), misfit).alias("bad_attribute"),
     )
-    return judged.drop("texts").withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
+    return checked.drop("texts").withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
 
 
 def good_records(records: DataFrame) -> DataFrame:

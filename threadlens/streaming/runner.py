@@ -1,7 +1,9 @@
 """What the streaming jobs share: the file source, the checkpoint and exactly-once publishing."""
 
 import posixpath
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,17 @@ from threadlens.storage.scratch import output_folder
 from threadlens.storage.sinks import write_once
 from threadlens.storage.versions import VERSION, VersionedTable
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# The jobs remember ids for ever, so their state must not live on the executors' heap.
+STATE_IN_ROCKSDB = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,6 +43,21 @@ class Pace:
     bytes_per_batch: int = 8 * 2**30
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream started in this block uses RocksDB, unless the session names a store itself."""
+    with _starting:
+        unset = [key for key in STATE_IN_ROCKSDB if spark.conf.get(key, None) is None]
+        borrowed = unset if STATE_PROVIDER in unset else []
+        try:
+            for key in borrowed:
+                spark.conf.set(key, STATE_IN_ROCKSDB[key])
+            yield
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)
+
+
 class StreamJob:
     """The input and output folder of one streaming job."""
 
@@ -74,7 +102,8 @@ class StreamJob:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = files.join(self.folder, "checkpoint")
-        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        with _state_on_disk(self.spark):
+            query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
         finally:
