@@ -51,6 +51,15 @@ def test_one_file_is_converted_with_an_inferred_schema_but_only_once(
     assert "is not overwritten" in capsys.readouterr().err
 
 
+def test_posts_partitioned_by_type_are_read_like_any_others(spark, xml_dir, tmp_path):
+    target = tmp_path / "Posts.parquet"
+    options = ["--table", "Posts", "--partition-by", "_PostTypeId"]
+    run(spark, "convert_file", xml_dir / "Posts.xml", target, *options)
+    assert (target / "_PostTypeId=1").is_dir()
+    run(spark, "top_tag_questions", tmp_path, "--save", tmp_path / "questions")
+    assert tuples(spark.read.parquet(f"{tmp_path}/questions")) == [(1, "not good", "a")]
+
+
 def test_a_result_is_shown_or_saved(spark, small_dir, tmp_path, capsys):
     run(spark, "top_tags_report", small_dir, "--tag-limit", 1)
     shown = capsys.readouterr().out

@@ -28,6 +28,14 @@ def test_a_table_is_replaced_only_if_asked(spark, tmp_path):
     assert write_table(spark.range(3), path, replace=True).count() == 3
 
 
+def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(1), path)
+    with pytest.raises(PySparkException):
+        write_table(spark.range(9).where("assert_true(id < 5) IS NULL"), path, replace=True)
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_files_that_are_no_earlier_output_are_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for path in (tmp_path, tmp_path / "notes.txt"):

@@ -42,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
     one.add_argument("xml_path")
     one.add_argument("parquet_path", help="must not exist; bad records go to <path>.quarantine")
     one.add_argument("--table", choices=EXPORT_TABLES, help="its schema; inferred by default")
+    one.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
     one.set_defaults(action=_convert_file)
 
     every = commands.add_parser("convert_export", help="Convert the five XML files of an export.")
@@ -83,7 +84,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
 def _convert_file(spark: SparkSession, arguments: argparse.Namespace) -> None:
     target = arguments.parquet_path.rstrip("/")
     lines = read_lines(spark, arguments.xml_path)
-    table = convert_table(lines, target, f"{target}.quarantine", EXPORT_TABLES.get(arguments.table))
+    schema = EXPORT_TABLES.get(arguments.table)
+    table = convert_table(lines, target, f"{target}.quarantine", schema, arguments.partition_by)
     log.info("wrote %d rows to %s: %s", table.count(), target, table.schema.simpleString())
 
 

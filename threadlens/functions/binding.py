@@ -15,9 +15,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def unpack(struct: Column) -> Column:
-    """In a ``select``, give one column per field of ``struct``, which is computed once per row.
+def computed_once(value: Column, name: str) -> Column:
+    """In a ``select``, give ``value`` as a column that is computed once per row.
 
     A plain projection would be copied into every later filter on its output; a generator is not.
     """
+    return unpack(F.struct(value.alias(name)))
+
+
+def unpack(struct: Column) -> Column:
+    """Like ``computed_once``, but with one column for each field of ``struct``."""
     return F.inline(F.array(struct))

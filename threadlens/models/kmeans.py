@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.binding import unpack
+from threadlens.functions.binding import computed_once
 
 SEED_ROWS = 2_000
 SEED_TRIES = 10
@@ -60,7 +60,7 @@ def _with_nearest(
         terms = [f"`{one}` * ({at!r}D)" for one, at in zip(features, centre.tolist(), strict=True)]
         return F.expr(" + ".join(terms)) - float(centre @ centre / 2)
 
-    measured = points.select("*", unpack(F.struct(F.array(*map(closeness, centres)).alias(name))))
+    measured = points.select("*", computed_once(F.array(*map(closeness, centres)), name))
     return measured.withColumn(name, F.array_position(name, F.array_max(name)).cast("int"))
 
 

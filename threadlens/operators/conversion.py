@@ -1,6 +1,6 @@
 """Convert the lines of an XML export into typed Parquet tables, setting bad records aside."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,19 +25,24 @@ def quarantine_path(folder: str, table: str) -> str:
 
 
 def convert_table(
-    lines: DataFrame, target: str, quarantine: str, schema: StructType | None = None
+    lines: DataFrame,
+    target: str,
+    quarantine: str,
+    schema: StructType | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Convert one table, inferring its schema if none is given, and return it as stored.
 
     Neither ``target`` nor ``quarantine`` may exist. The table is reopened by its own schema and
-    its columns are confirmed, so that the XML can be removed with a clear conscience.
+    its columns are confirmed. Partitioning Posts by ``_PostTypeId`` lets a job on questions or on
+    answers skip the other kind.
     """
     spark = lines.sparkSession
     for path in (target, quarantine):
         if files.exists(spark, path):
             raise FileExistsError(f"{path} exists and is not overwritten")
     schema = schema or xml.infer_schema(lines)
-    _convert(lines, schema, target, quarantine)
+    _convert(lines, schema, target, quarantine, partition_by)
     stored = spark.read.parquet(target)
     require_columns(stored, schema.names, target)
     return stored
@@ -67,9 +72,16 @@ def convert_export(
     return unfinished
 
 
-def _convert(lines: DataFrame, schema: StructType, target: str, quarantine: str) -> None:
+def _convert(
+    lines: DataFrame,
+    schema: StructType,
+    target: str,
+    quarantine: str,
+    partition_by: Sequence[str] = (),
+) -> None:
     """Parse once, write twice. The table goes last, so if it is finished, both are."""
     spark = lines.sparkSession
     with cached(xml.parse_records(lines, schema)) as records:
         write_once(spark, quarantine, xml.bad_records(records).hint("rebalance").write.parquet)
-        write_once(spark, target, xml.good_records(records).to(schema).write.parquet)
+        table = xml.good_records(records).to(schema)
+        write_once(spark, target, table.write.partitionBy(*partition_by).parquet)

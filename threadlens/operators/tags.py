@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.binding import computed_once
 from threadlens.functions.tags import parse_tags
 from threadlens.operators.ranking import first_rows, rank_all
 
@@ -56,7 +57,7 @@ def tag_table(posts: DataFrame, tags: Sequence[str] | None) -> DataFrame:
 def tag_sets(questions: DataFrame) -> DataFrame:
     """``(_Id, tags)``: each question's tags as a sorted array without repeats."""
     tags = F.sort_array(F.array_distinct(parse_tags(F.col("_Tags"))))
-    return questions.select("_Id", tags.alias("tags"))
+    return questions.select("_Id", computed_once(tags, "tags"))
 
 
 def count_questions(sets: DataFrame) -> DataFrame:

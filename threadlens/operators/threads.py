@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.binding import computed_once
 from threadlens.functions.tags import parse_tags
 from threadlens.operators.ranking import first_rows
 from threadlens.operators.skew import salted_join
@@ -51,8 +52,8 @@ def per_tag(rows: DataFrame, once: bool = False) -> DataFrame:
 
 def tagged_questions(posts: DataFrame, tags: Tags) -> DataFrame:
     """The questions that carry any of ``tags``, with those they carry as ``tag_list``."""
-    listed = questions(posts).withColumn("tag_list", parse_tags(F.col("_Tags"), tags))
-    return listed.where(F.size("tag_list") > 0)
+    tag_list = computed_once(parse_tags(F.col("_Tags"), tags), "tag_list")
+    return questions(posts).select("*", tag_list).where(F.size("tag_list") > 0)
 
 
 def with_question(replies: DataFrame, asked: DataFrame, *columns: Column | str) -> DataFrame:

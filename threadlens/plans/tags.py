@@ -89,7 +89,7 @@ def tag_monthly_volume(
 def rising_tags(spark: SparkSession, data_dir: str, per_year: int = 10) -> DataFrame:
     """The tags whose share of all tag occurrences grew most from one UTC year to the next."""
     posts = DataFolder(spark, data_dir).posts.dropna(subset=["_CreationDate"])
-    yearly = (
+    yearly = materialize(
         explode_tags(posts.select(utc_year(F.col("_CreationDate")).alias("post_year"), "_Tags"))
         .groupBy("post_year", "_Tags")
         .agg(F.count("*").alias("counts"))

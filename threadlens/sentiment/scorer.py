@@ -6,7 +6,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.binding import let, unpack
+from threadlens.functions.binding import computed_once, let, unpack
 from threadlens.functions.html import plain_text
 from threadlens.functions.lookup import lookup
 from threadlens.functions.tokens import tokenize
@@ -150,7 +150,7 @@ class Scorer:
             return F.struct(word.alias("word"), listed.alias("listed"))
 
         words = F.transform(F.transform(_tokens(), lambda token: F.lower(token)), entry)
-        added = unpack(F.struct(words.alias("words")))
+        added = computed_once(words, "words")
         return self._prepare(rows, text).select("*", added).drop(_HTML, _OWN_LEXICON)
 
     def _prepare(self, rows: DataFrame, text: Column | str) -> DataFrame:

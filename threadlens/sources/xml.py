@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadlens.functions import xml
-from threadlens.functions.binding import unpack
+from threadlens.functions.binding import computed_once, unpack
 from threadlens.functions.entities import decode_entities
 from threadlens.operators.sizing import spread
 from threadlens.sources.lines import read_lines
@@ -59,8 +59,8 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     if [f"_{name}" for name in types] != schema.names:
         raise ValueError("the columns of an XML schema are attribute names with a leading _")
     line = F.col("line_text")
-    texts = F.struct(xml.declared_attributes(line, list(types)).alias("texts"))
-    parsed = spread(lines.where(xml.is_record(line))).select("*", unpack(texts))
+    texts = computed_once(xml.declared_attributes(line, list(types)), "texts")
+    parsed = spread(lines.where(xml.is_record(line))).select("*", texts)
 
     text = {name: F.col("texts")[f"_{name}"] for name in types}
     values = [xml.typed_value(text[name], kind).alias(f"_{name}") for name, kind in types.items()]
@@ -115,7 +115,7 @@ def infer_columns(lines: DataFrame, *by: str) -> DataFrame:
     # Named escapes stand for marks that no type but string allows, so such text needs no decoding.
     may_hide_digits = raw.rlike(r"^[^&<> ]*+&#")
     value = F.when(may_hide_digits, decode_entities(raw, {})).otherwise(raw)
-    values = quoted.select(*by, "name", unpack(F.struct(value.alias("value"))))
+    values = quoted.select(*by, "name", computed_once(value, "value"))
 
     is_filled = F.col("value") != ""
     fits = [

@@ -1,4 +1,8 @@
-"""Write tables and reports."""
+"""Write tables and reports.
+
+Nothing here deletes. What a write supersedes is kept beside it, under a name that starts with
+``_replaced-`` or ``_unfinished-`` and that Spark therefore does not read.
+"""
 
 import posixpath
 import uuid
@@ -17,25 +21,20 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-
-def _mode(spark: SparkSession, path: str, replace: bool) -> str:
-    """Spark's save mode. Only an earlier output may be replaced, never someone's other files."""
-    if not replace or not files.exists(spark, path):
-        return "errorifexists"
-    marks = (files.join(path, name) for name in ("_SUCCESS", "_temporary"))
-    is_output = any(files.exists(spark, mark) for mark in marks)
-    if not is_output and not files.is_empty_folder(spark, path):
-        raise FileExistsError(f"{path} is not the output of a Spark job and is not replaced")
-    return "overwrite"
+Writer = Callable[[str], object]
 
 
 def write_table(
     rows: DataFrame, path: str, *, replace: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a Parquet table and return it as stored. By default an existing target is an error."""
-    spark = rows.sparkSession
-    rows.write.mode(_mode(spark, path, replace)).partitionBy(*partition_by).parquet(str(path))
-    return spark.read.schema(rows.schema).parquet(str(path))
+    spark, path = rows.sparkSession, str(path)
+    write = rows.write.partitionBy(*partition_by).parquet
+    if replace:
+        _write_in_place_of(spark, path, write)
+    else:
+        write(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_csv_report(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
@@ -43,8 +42,7 @@ def write_csv_report(rows: DataFrame, path: str, order: Sequence[Column | str] =
     single = rows.repartition(1)
     if order:
         single = single.sortWithinPartitions(*order)
-    mode = _mode(rows.sparkSession, path, replace=True)
-    single.write.mode(mode).options(**CSV_OPTIONS).csv(str(path))
+    _write_in_place_of(rows.sparkSession, str(path), single.write.options(**CSV_OPTIONS).csv)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -52,16 +50,40 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType | None =
     return spark.read.options(**CSV_OPTIONS).csv(str(path), schema=schema, multiLine=True)
 
 
-def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
-    """Call ``write(path)`` unless an earlier run finished it, which makes a job restartable.
-
-    What a stopped run left behind is kept for inspection, under a name that Spark does not read.
-    """
+def write_once(spark: SparkSession, path: str, write: Writer) -> None:
+    """Call ``write(path)`` unless an earlier run finished it, which makes a job restartable."""
     if files.is_finished(spark, path):
         return
     if files.exists(spark, path):
-        folder = posixpath.dirname(path.rstrip("/"))
-        files.rename(spark, path, files.join(folder, f"_unfinished-{uuid.uuid4().hex}"))
+        _require_earlier_output(spark, path)
+        files.rename(spark, path, _beside(path, "unfinished"))
     write(path)
     if not files.is_finished(spark, path):
         raise OSError(f"{path} has no _SUCCESS marker; restartable jobs need these markers on")
+
+
+def _write_in_place_of(spark: SparkSession, path: str, write: Writer) -> None:
+    """Unlike Spark's overwrite mode, leave the earlier output alone until the new one is whole."""
+    if not files.exists(spark, path):
+        write(path)
+        return
+    _require_earlier_output(spark, path)
+    fresh = _beside(path, "unfinished")
+    write(fresh)
+    files.rename(spark, path, _beside(path, "replaced"))
+    files.rename(spark, fresh, path)
+
+
+def _require_earlier_output(spark: SparkSession, path: str) -> None:
+    """Guard against a mistyped path: only what a Spark job wrote, or began to, is moved aside."""
+    is_output = files.is_empty_folder(spark, path) or any(
+        name.startswith(("_SUCCESS", "_temporary", "part-")) for name in files.children(spark, path)
+    )
+    if not is_output:
+        raise FileExistsError(f"{path} is not the output of a Spark job and is not replaced")
+
+
+def _beside(path: str, state: str) -> str:
+    folder, name = posixpath.split(path.rstrip("/"))
+    # With "=" in it, Spark would take even a name with a leading "_" for a partition.
+    return files.join(folder, f"_{state}-{name.replace('=', '-')}-{uuid.uuid4().hex}")
