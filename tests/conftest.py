@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import small_forum, tables
+from threadlens.operators import sizing, skew
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,15 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def like_a_cluster(settings, monkeypatch):
+    """Make small tables take the paths of huge ones: hot keys are salted, nothing is broadcast."""
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", -1)
+    eager = skew.Salting(rows_per_shard=1, sample_share=1.0, min_bytes=0)
+    monkeypatch.setattr(skew, "Salting", lambda: eager)
+
+
 @pytest.fixture(scope="module")
 def ahead(request):
     """Work off the selected cases of a parametrized test on several threads.

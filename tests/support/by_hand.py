@@ -185,10 +185,8 @@ def _arff_fields(text):
             fields.append("")
         else:
             fields[-1] += letter
-    return [
-        None if field.strip() == "?" else re.sub("^'(.*)'$", r"\1", field.strip())
-        for field in fields
-    ]
+    values = [re.sub("^'(.*)'$", r"\1", field.strip()) for field in fields]
+    return [None if value == "?" else value for value in values]
 
 
 def _arff_value(field, kind):

@@ -4,10 +4,24 @@ import pyarrow as pa
 import pytest
 
 from tests.support import tables
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, tuples
 from threadlens import catalog, definitions
 
 JOBS = catalog.jobs()
+JOINS_ON_HOT_KEYS = [
+    "capped_tag_sentiment",
+    "forum_link_audit",
+    "most_negative_comments",
+    "reputation_experts_report",
+    "single_tag_answerers",
+    "stream_tag_leaders",
+    "tag_answer_rates",
+    "tag_clusters",
+    "tag_experts_by_accepted",
+    "tag_experts_report",
+    "top_tag_answers",
+    "top_tag_comments_scored",
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +53,14 @@ def test_job_agrees_with_its_statement(spark, request, ahead, folders, databases
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+@pytest.mark.parametrize("name", JOINS_ON_HOT_KEYS)
+def test_results_are_the_same_with_salting_and_no_broadcast(
+    spark, request, ahead, messy_dir, databases, like_a_cluster, name
+):
+    actual = ahead(request.node, lambda name: tuples(JOBS[name](spark, messy_dir)))
+    assert_same_rows(actual, databases["messy"].execute(definitions.query(name)).fetchall())
+
+
 def test_every_statement_runs_as_one_query_and_serves_a_job(small_dir):
     database = tables.connect(small_dir)
     needed = set()

@@ -35,7 +35,7 @@ ODD_FILES = {
         "1,2.5,free text,X",
         " ? , -3e-2 ,'x,y', 'Y Z' \r",
         "'4.',+.5,,'a,b'",
-        "5.5,1,?,?",
+        "5.5,'?',?,?",
         "  % comment",
         "\t",
         "1,2,x",
@@ -78,6 +78,11 @@ def test_each_arff_file_is_read_by_its_own_header(spark, request, folder, tmp_pa
     )
 
 
+def test_headers_that_are_too_many_to_broadcast_are_joined(spark, odd_dir, like_a_cluster):
+    good, _ = by_hand.arff_rows(tables.read_table(odd_dir, "bean_arff_lines"), BEAN_COLUMNS.names)
+    assert_same_rows(records(beans.arff_scan(spark, odd_dir)), good)
+
+
 def test_a_raw_arff_file_brings_its_own_schema(spark, tmp_path):
     header = "@RELATION r\n@ATTRIBUTE a INTEGER\n@ATTRIBUTE 'b c' REAL\n@ATTRIBUTE Class{X,'Y Z'}\n"
     (tmp_path / "r.arff").write_text(header + "\n@DATA\n1,2.5,X\n% mid\n?,3,'Y Z'\n")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadlens.operators import tone
 from threadlens.operators.ranking import first_rows, top_per_group
 from threadlens.operators.sizing import broadcast_within_limit
+from threadlens.operators.skew import salted_join
 from threadlens.operators.threads import (
     Tags,
     answers,
@@ -52,7 +53,7 @@ def reputation_experts(
     experts = top_users(users, limit).select(
         F.col("_Id").alias("_OwnerUserId"), "_DisplayName", vote_ratio()
     )
-    owned = posts.join(broadcast_within_limit(experts, limit or None), "_OwnerUserId")
+    owned = salted_join(posts, experts, "_OwnerUserId", few_bound=limit or None)
     return (
         scorer.ensure_sentiment(owned, "_Body")
         .groupBy(*experts.columns)
@@ -98,8 +99,8 @@ def tag_experts(
     leaders = materialize(top_per_group(activity, ["_Tags"], order, limit, "expert_rank"))
     leader_bound = leaders.count() if tags is None else len(tags) * limit
 
-    leader_ids = broadcast_within_limit(leaders.select("_OwnerUserId"), leader_bound)
-    theirs = answers(posts).join(leader_ids, "_OwnerUserId", "left_semi")
+    ids = leaders.select("_OwnerUserId")
+    theirs = salted_join(answers(posts), ids, "_OwnerUserId", "left_semi", few_bound=leader_bound)
     if accepted_only:
         theirs = keep_accepted(theirs, posts)
     scored = scorer.ensure_sentiment(theirs, "_Body")

@@ -39,8 +39,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(pieces) if pieces > 1 and size < cores * ROW_GROUP_BYTES else rows
 
 
+def may_broadcast(row_bound: int | None) -> bool:
+    """Whether narrow rows, of which there are at most ``row_bound``, fit on every executor."""
+    return row_bound is not None and row_bound <= MAX_BROADCAST_ROWS
+
+
 def broadcast_within_limit(rows: DataFrame, row_bound: int | None) -> DataFrame:
     """Broadcast narrow ``rows`` if they are known to be few; otherwise the join may shuffle."""
-    if row_bound is not None and row_bound <= MAX_BROADCAST_ROWS:
-        return F.broadcast(rows)
-    return rows
+    return F.broadcast(rows) if may_broadcast(row_bound) else rows

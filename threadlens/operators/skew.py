@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.lookup import lookup
-from threadlens.operators.sizing import source_bytes
+from threadlens.operators.sizing import may_broadcast, source_bytes
 
 _SHARD = "join_shard"
 
@@ -86,10 +86,16 @@ def salted_join(
     how: str = "inner",
     *,
     row_id: str = "_Id",
+    few_bound: int | None = None,
     salting: Salting | None = None,
 ) -> DataFrame:
-    """``many.join(few, key, how)``, with each hot key of ``many`` split over several tasks."""
+    """``many.join(few, key, how)``, with each hot key of ``many`` split over several tasks.
+
+    If ``few_bound`` shows that ``few`` is small enough, it is broadcast and nothing is shuffled.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
+    if may_broadcast(few_bound):
+        return many.join(F.broadcast(few), key, how)
     hot = HotKeys.find(many, key, salting)
     return hot.split(many, row_id).join(hot.copy(few), hot.join_keys, how).drop(_SHARD)

@@ -56,10 +56,12 @@ def tagged_questions(posts: DataFrame, tags: Tags) -> DataFrame:
     return questions(posts).select("*", tag_list).where(F.size("tag_list") > 0)
 
 
-def with_question(replies: DataFrame, asked: DataFrame, *columns: Column | str) -> DataFrame:
+def with_question(
+    replies: DataFrame, asked: DataFrame, *columns: Column | str, asked_bound: int | None = None
+) -> DataFrame:
     """The answers whose question is in ``asked``, with the given columns of that question."""
     parents = asked.select(F.col("_Id").alias("_ParentId"), *columns)
-    return salted_join(replies, parents, "_ParentId")
+    return salted_join(replies, parents, "_ParentId", few_bound=asked_bound)
 
 
 def tagged_answers(posts: DataFrame, tags: Tags) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from threadlens.operators import experts, reports, threads, tone
 from threadlens.operators.experts import EXPERTS_PER_TAG, TOP_USERS
 from threadlens.operators.pagerank import pagerank
-from threadlens.operators.sizing import broadcast_within_limit
 from threadlens.operators.tags import TOP_TAGS, tag_table, top_tag_names
 from threadlens.sources.folder import DataFolder
 from threadlens.storage import files
@@ -72,8 +71,9 @@ def single_tag_answerers(spark: SparkSession, data_dir: str, tag: str = "zorvex"
     data = DataFolder(spark, data_dir)
     asked = threads.tagged_questions(data.posts, [tag])
     # Most tags have few questions, and then no answer has to be shuffled to find its own.
-    asked = broadcast_within_limit(asked, asked.count())
-    answers = threads.with_question(threads.answers(data.posts), asked, "tag_list")
+    answers = threads.with_question(
+        threads.answers(data.posts), asked, "tag_list", asked_bound=asked.count()
+    )
     scored = data.scorer.add_sentiment(answers, "_Body")
     count = F.col("text_count")
     owned = F.when(F.col("_OwnerUserId").isNotNull(), count).otherwise(0)

@@ -6,7 +6,8 @@ from pyspark.sql.types import StringType, StructType
 
 from threadlens.functions.binding import let, unpack
 from threadlens.functions.numbers import finite
-from threadlens.operators.sizing import broadcast_within_limit, spread
+from threadlens.operators.sizing import spread
+from threadlens.operators.skew import salted_join
 from threadlens.sources.lines import read_lines
 from threadlens.storage.scratch import materialize
 
@@ -14,7 +15,7 @@ NUMERIC_TYPES = ("integer", "real", "numeric")
 MISSING = "?"
 MAX_INFERRED_COLUMNS = 10_000
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ATTRIBUTE = r"(?is)^@attribute\s*('[^']*'|[^\s{]*)\s*(.*)"
 # One field with the comma after it. A comma between single quotes belongs to the field.
 _FIELD = r"\G((?>[^,']+|'[^']*'|')*+),"
@@ -31,10 +32,10 @@ def _unquoted(text: Column) -> Column:
 
 
 def _values(text: Column) -> Column:
-    """The comma-separated values of a line; a bare ``?`` is null."""
+    """The comma-separated values of a line; ``?`` is null."""
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    trimmed = F.transform(fields, lambda field: _trimmed(field))
-    cleaned = F.transform(trimmed, lambda field: F.when(field != MISSING, _unquoted(field)))
+    trimmed = F.transform(fields, _trimmed)
+    cleaned = F.transform(F.transform(trimmed, _unquoted), lambda one: F.when(one != MISSING, one))
     return F.when(text.rlike(_NEEDS_NO_CLEANING), F.split(text, ",")).otherwise(cleaned)
 
 
@@ -91,8 +92,7 @@ def parse_arff(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
 
     text = F.col("text")
     data = (
-        spread(lines)
-        .join(broadcast_within_limit(layouts, declarations), "file_name")
+        salted_join(spread(lines), layouts, "file_name", row_id="line_no", few_bound=declarations)
         .withColumn("text", _trimmed(F.col("line_text")))
         .where((F.col("line_no") > F.col("data_start")) & (text != "") & ~text.startswith("%"))
     )
