@@ -8,6 +8,7 @@ import pytest
 from tests.support import by_hand, tables
 from tests.support.compare import assert_same_rows, records, tuples
 from threadlens.plans import merges
+from threadlens.plans.tags import top_tags_report
 from threadlens.schemas import EXPORT_TABLES
 from threadlens.sources.folder import DataFolder
 
@@ -127,6 +128,17 @@ def test_merging_the_same_export_again_changes_nothing(spark, ties_dir, tmp_path
     assert_same_rows(records(job(spark, again).select(columns)), once)
 
 
+def test_merges_into_the_data_folder_build_on_each_other(spark, tmp_path):
+    folder = tables.write_folder(tmp_path, forum_posts=[{"_Id": 1, "_Tags": "<a>"}])
+    for post_id in (2, 3):
+        lines = tables.numbered([f'<row Id="{post_id}" Tags="a" />'], "Posts.xml")
+        tables.write_table(tmp_path / "dump_lines.parquet", "dump_lines", lines)
+        merged = merges.posts_dump_merge(spark, folder, out_dir=folder)
+    assert dict(tuples(merged, "_Id", "merge_action")) == {1: "kept", 2: "kept", 3: "inserted"}
+    assert tuples(top_tags_report(spark, folder), "_Tags", "counts") == [("a", 3)]
+    assert len(tables.read_table(folder, "forum_posts")) == 1
+
+
 def test_a_refresh_scores_only_new_and_changed_bodies(spark, folder, tmp_path):
     data = DataFolder(spark, folder)
     lists = {token: str(valence) for token, valence in tuples(data.lexicon)}, dict(

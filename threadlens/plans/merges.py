@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date with a later XML export.
 
 Each writes a ``VersionedTable`` and leaves its inputs untouched, so after a stop either the old
-or the new table is readable, never a mix.
+or the new table is readable, never a mix. With the data folder itself as ``out_dir``, all later
+jobs read the merged table, and the next merge builds on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from threadlens.operators import merge
 from threadlens.operators.score_table import ScoreTable
 from threadlens.schemas import USERS
-from threadlens.sources.folder import DataFolder
+from threadlens.sources.folder import MERGED_TABLES, DataFolder
 from threadlens.storage import files
 from threadlens.storage.scratch import output_folder
 from threadlens.storage.versions import VersionedTable
@@ -18,7 +19,7 @@ from threadlens.storage.versions import VersionedTable
 
 def _publish(merged: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     spark = merged.sparkSession
-    path = files.join(output_folder(spark, out_dir, "merge"), name)
+    path = files.join(output_folder(spark, out_dir, "merge"), MERGED_TABLES[name])
     table = VersionedTable(spark, path, merged.schema)
     table.replace(merged)
     return table.read()
@@ -28,7 +29,7 @@ def posts_dump_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Upsert the export into Posts, keeping each post's version with the latest activity."""
     data = DataFolder(spark, data_dir)
     merged = merge.upsert(data.posts, data.exported("Posts"), "_LastActivityDate")
-    return _publish(merged, out_dir, "merged_posts")
+    return _publish(merged, out_dir, "forum_posts")
 
 
 def users_dump_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def users_dump_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
         (F.col("merge_action") == "inserted").alias("is_new"),
         F.try_subtract("_Reputation", "stored_Reputation").alias("reputation_change"),
     )
-    return _publish(described, out_dir, "merged_users")
+    return _publish(described, out_dir, "forum_users")
 
 
 def comments_dump_merge(
@@ -49,7 +50,7 @@ def comments_dump_merge(
     """Upsert the export into Comments and remove redelivered copies."""
     data = DataFolder(spark, data_dir)
     merged = merge.upsert_undated(data.comments, data.exported("Comments"))
-    return _publish(merged, out_dir, "merged_comments")
+    return _publish(merged, out_dir, "forum_comments")
 
 
 def post_scores_refresh(

@@ -12,6 +12,7 @@ from threadlens.sources import xml
 from threadlens.sources.lexicon import read_lexicon
 from threadlens.sources.lines import read_lines
 from threadlens.storage import files
+from threadlens.storage.versions import current_steps
 
 # Where each input may lie in the folder. The first name that exists is used.
 LOCATIONS = {
@@ -25,6 +26,13 @@ LOCATIONS = {
     "bean_arff_lines": ("bean_arff_lines.parquet", "arff"),
 }
 
+# The versioned tables that merges write. Where one is in the folder, it is the current table.
+MERGED_TABLES = {
+    "forum_posts": "merged_posts",
+    "forum_comments": "merged_comments",
+    "forum_users": "merged_users",
+}
+
 FORUM_TABLES = {
     "forum_posts": schemas.POSTS,
     "forum_comments": schemas.COMMENTS,
@@ -41,6 +49,10 @@ class DataFolder:
 
     def locate(self, name: str) -> str:
         """The path of one of the inputs in ``LOCATIONS``."""
+        if name in MERGED_TABLES:
+            merges = current_steps(self.spark, files.join(self.path, MERGED_TABLES[name]))
+            if merges:
+                return merges[0].path
         for candidate in LOCATIONS[name]:
             path = files.join(self.path, candidate)
             if files.exists(self.spark, path):

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,28 @@ VERSION = "table_version"
 _FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>full|changes)")
 
 
+class Step(NamedTuple):
+    """One finished write to a versioned table."""
+
+    version: int
+    path: str
+
+
+def current_steps(spark: SparkSession, path: str, before: int | None = None) -> list[Step]:
+    """The finished steps of the table at ``path``, from the newest back to the last full one."""
+    steps = []
+    for name in files.children(spark, path):
+        parts = _FOLDER_NAME.fullmatch(name)
+        if not parts:
+            continue
+        step = Step(int(parts["version"]), files.join(path, name))
+        if (before is None or step.version < before) and files.is_finished(spark, step.path):
+            steps.append(step)
+            if parts["kind"] == "full":
+                break
+    return steps
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Each step writes a new folder: the ``full`` table, or only its ``changes``.
@@ -36,14 +59,14 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a step. Empty if nothing was written."""
-        folders = self._current_folders(before)
-        rows = self._scan(folders)
-        return self._merged(rows) if len(folders) > 1 else rows.drop(VERSION)
+        steps = current_steps(self.spark, self.path, before)
+        rows = self._scan(steps)
+        return self._merged(rows) if len(steps) > 1 else rows.drop(VERSION)
 
     def next_version(self) -> int:
         """The number of the next step; 0 if nothing was written."""
-        folders = self._current_folders()
-        return int(folders[0]["version"]) + 1 if folders else 0
+        steps = current_steps(self.spark, self.path)
+        return steps[0].version + 1 if steps else 0
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the content of the table."""
@@ -52,30 +75,16 @@ class VersionedTable:
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
         """Merge in ``changes``, which must hold at most one row per key."""
         version = self.next_version() if version is None else version
-        earlier = self._current_folders(before=version)
+        earlier = current_steps(self.spark, self.path, before=version)
         if len(earlier) <= self.max_changes:
             self._write(changes, version, "changes")
         else:
             rows = self._scan(earlier).unionByName(self._stamped(changes, version))
             self._write(self._merged(rows), version, "full")
 
-    def _current_folders(self, before: int | None = None) -> list[re.Match]:
-        """The finished steps from the newest back to the last full one."""
-        current = []
-        for name in files.children(self.spark, self.path):
-            folder = _FOLDER_NAME.fullmatch(name)
-            if not folder or (before is not None and int(folder["version"]) >= before):
-                continue
-            if files.is_finished(self.spark, files.join(self.path, name)):
-                current.append(folder)
-                if folder["kind"] == "full":
-                    break
-        return current
-
-    def _scan(self, folders: list[re.Match]) -> DataFrame:
+    def _scan(self, steps: list[Step]) -> DataFrame:
         schema = StructType([*self.schema, StructField(VERSION, LongType())])
-        paths = [files.join(self.path, folder.string) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[step.path for step in steps])
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self.merge(rows) if self.merge else rows).select(*self.schema.names)
