@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tests.support.compare import assert_same_rows, tuples
 from threadlens import catalog
 from threadlens.operators import sizing
 from threadlens.sources.folder import DataFolder
@@ -56,6 +57,26 @@ def test_rows_of_nulls_pass_without_python_or_cross_joins(spark, request, ahead,
     assert not any(isinstance(value, float) and math.isnan(value) for row in rows for value in row)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_tag_answerers",
+        "bean_classifier",
+        "bean_feature_preparation",
+        "bean_scale_from_train",
+        "bean_train_test_split",
+        "dump_bad_records",
+    ],
+)
+def test_a_second_run_replaces_the_first(spark, request, ahead, tiny_dir, tmp_path, name):
+    def run_twice(name):
+        return [tuples(JOBS[name](spark, tiny_dir, out_dir=tmp_path / name)) for _ in range(2)]
+
+    first, second = ahead(request.node, run_twice)
+    assert first
+    assert_same_rows(second, first)
+
+
 @pytest.mark.parametrize(
     "name",
     [

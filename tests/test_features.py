@@ -74,7 +74,7 @@ def test_each_arff_file_is_read_by_its_own_header(spark, request, folder, tmp_pa
     assert good and bad
     assert_same_rows(records(beans.arff_scan(spark, folder, tmp_path)), good)
     assert_same_rows(
-        tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "file_name", "line_no"), bad
+        tuples(spark.read.parquet(f"{tmp_path}/arff_quarantine"), "file_name", "line_no"), bad
     )
 
 

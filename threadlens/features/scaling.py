@@ -54,7 +54,8 @@ class Scaling:
             )
             for name, (mean, deviation) in self.moments.items()
         ]
-        write_table(spark.range(1, numPartitions=1).select(F.inline(F.array(*entries))), path)
+        table = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+        write_table(table, path, replace=True)
 
     def z_score(self, feature: str) -> Column:
         """The scaled value of one feature."""

@@ -78,6 +78,6 @@ def write_split(rows: DataFrame, key: Sequence[str], label: str, folder: str) ->
 
     def write(part: tuple[str, DataFrame]) -> None:
         name, table = part
-        write_table(table, files.join(folder, name), partition_by=["split"])
+        write_table(table, files.join(folder, name), replace=True, partition_by=["split"])
 
     side_by_side(rows.sparkSession, write, parts)

@@ -14,6 +14,7 @@ from threadlens.schemas import BEAN_FEATURES, BEAN_LABEL
 from threadlens.sources.folder import DataFolder
 from threadlens.storage import files
 from threadlens.storage.scratch import output_folder
+from threadlens.storage.sinks import write_replacing
 
 _MATRIX_COLUMNS = (
     "model_name string, actual_class string, predicted_class string, sample_count bigint, "
@@ -38,7 +39,8 @@ def bean_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
     predicted = rest.withColumn("predicted_class", F.lit(None).cast("string"))
     if labels := training_labels(train, BEAN_LABEL):
         model = train_classifiers(train, BEAN_FEATURES, BEAN_LABEL, labels, ["linear"])["linear"]
-        model.save(files.join(output_folder(spark, out_dir, "classifier"), "bean_model"))
+        folder = output_folder(spark, out_dir, "classifier")
+        write_replacing(spark, files.join(folder, "bean_model"), model.save)
         predicted = model.transform(rest)
     return predicted.select("sample_id", BEAN_LABEL, "predicted_class")
 

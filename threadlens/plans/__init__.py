@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
 
 A job that stores something takes an ``out_dir``. Without one, it uses a new folder inside the
-shared folder named by ``spark.checkpoint.dir``.
+shared folder named by ``spark.checkpoint.dir``. Run again with the same folder, a job replaces its
+earlier output, unless it says otherwise.
 """

@@ -46,7 +46,8 @@ def forum_analysis_run(
 
     ``limit`` replaces the 20 tags of questions 1 and 4, where 0 means all tags, and caps the rows
     of each kind in question 2. Reports made with a limit go to a subfolder named after it.
-    Finished reports are kept, so a stopped run is resumed by repeating it.
+    Finished reports are kept, so a stopped run is resumed by repeating it. Questions that
+    need post scores share them through the table ``scored_posts`` in the same folder.
 
     The result is the run's manifest: the size of the three inputs and of each stored report.
     """

@@ -17,12 +17,13 @@ from threadlens.storage.sinks import write_table
 def arff_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the ARFF files, each by its own header, into the typed table ``beans.parquet``.
 
-    Bad data lines go to ``quarantine``. The result is the written table.
+    Bad data lines go to ``arff_quarantine``. The result is the written table.
     """
     folder = output_folder(spark, out_dir, "arff")
     with cached(arff.parse_arff(DataFolder(spark, data_dir).arff_lines, BEAN_COLUMNS)) as parsed:
-        write_table(arff.bad_lines(parsed).hint("rebalance"), files.join(folder, "quarantine"))
-        return write_table(arff.good_rows(parsed), files.join(folder, "beans.parquet"))
+        good, bad = arff.good_rows(parsed), arff.bad_lines(parsed).hint("rebalance")
+        write_table(bad, files.join(folder, "arff_quarantine"), replace=True)
+        return write_table(good, files.join(folder, "beans.parquet"), replace=True)
 
 
 def bean_feature_preparation(

@@ -79,14 +79,14 @@ def dump_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def dump_bad_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the export and write every rejected record, with place and reason, to quarantine."""
+    """Validate the export; write each bad record, with place and reason, to ``quarantine/all``."""
     data = DataFolder(spark, data_dir)
     rejected = [
         xml.bad_records(xml.parse_records(data.export_lines(name), schema))
         for name, schema in EXPORT_TABLES.items()
     ]
-    target = files.join(output_folder(spark, out_dir, "bad-records"), "quarantine")
-    return write_table(reduce(DataFrame.union, rejected).hint("rebalance"), target)
+    target = files.join(output_folder(spark, out_dir, "bad-records"), "quarantine", "all")
+    return write_table(reduce(DataFrame.union, rejected).hint("rebalance"), target, replace=True)
 
 
 def xml_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

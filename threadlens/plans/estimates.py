@@ -76,7 +76,7 @@ def approx_tag_answerers(
         )
     )
     folder = output_folder(spark, out_dir, "answerers")
-    stored = write_table(yearly, files.join(folder, "answerer_sketches.parquet"))
+    stored = write_table(yearly, files.join(folder, "answerer_sketches.parquet"), replace=True)
     return stored.unionByName(combine_years(stored), allowMissingColumns=True).select(
         "_Tags",
         F.coalesce(F.col("year").cast("string"), F.lit("all")).alias("year_label"),

@@ -21,6 +21,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How the entries of a table, of a half-written table and of a saved model begin.
+_SIGNS_OF_SPARK = ("_SUCCESS", "part-", "_temporary", "stages")
+
 Writer = Callable[[str], object]
 
 
@@ -31,7 +34,7 @@ def write_table(
     spark, path = rows.sparkSession, str(path)
     write = rows.write.partitionBy(*partition_by).parquet
     if replace:
-        _write_in_place_of(spark, path, write)
+        write_replacing(spark, path, write)
     else:
         write(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -42,7 +45,7 @@ def write_csv_report(rows: DataFrame, path: str, order: Sequence[Column | str] =
     single = rows.repartition(1)
     if order:
         single = single.sortWithinPartitions(*order)
-    _write_in_place_of(rows.sparkSession, str(path), single.write.options(**CSV_OPTIONS).csv)
+    write_replacing(rows.sparkSession, str(path), single.write.options(**CSV_OPTIONS).csv)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -62,8 +65,11 @@ def write_once(spark: SparkSession, path: str, write: Writer) -> None:
         raise OSError(f"{path} has no _SUCCESS marker; restartable jobs need these markers on")
 
 
-def _write_in_place_of(spark: SparkSession, path: str, write: Writer) -> None:
-    """Unlike Spark's overwrite mode, leave the earlier output alone until the new one is whole."""
+def write_replacing(spark: SparkSession, path: str, write: Writer) -> None:
+    """Call ``write`` so that its output ends up at ``path``, in place of an earlier one.
+
+    Unlike Spark's overwrite mode, this leaves the earlier output alone until the new one is whole.
+    """
     if not files.exists(spark, path):
         write(path)
         return
@@ -77,7 +83,7 @@ def _write_in_place_of(spark: SparkSession, path: str, write: Writer) -> None:
 def _require_earlier_output(spark: SparkSession, path: str) -> None:
     """Guard against a mistyped path: only what a Spark job wrote, or began to, is moved aside."""
     is_output = files.is_empty_folder(spark, path) or any(
-        name.startswith(("_SUCCESS", "_temporary", "part-")) for name in files.children(spark, path)
+        name.startswith(_SIGNS_OF_SPARK) for name in files.children(spark, path)
     )
     if not is_output:
         raise FileExistsError(f"{path} is not the output of a Spark job and is not replaced")
