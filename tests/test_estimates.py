@@ -1,5 +1,7 @@
 """Sketches and samples stay within their error of the exact answers."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -59,9 +61,8 @@ def test_frequent_tags(spark, folder):
     counts = dict(exact(folder, "SELECT _Tags, count(*) FROM post_tags GROUP BY 1", "post_tags"))
     total = sum(counts.values())
     found = tuples(estimates.approx_frequent_tags(spark, folder))
-    assert {tag for tag, count in counts.items() if count >= total / 100} <= {
-        row[0] for row in found
-    }
+    dominant = {tag for tag, count in counts.items() if count >= total / 100}
+    assert dominant <= {tag for tag, *_ in found}
     for tag, estimate, reported_total in found:
         assert counts[tag] >= total / 200 and reported_total == total
         assert estimate == pytest.approx(counts[tag], abs=total / 1000)
@@ -102,17 +103,10 @@ def groups(request):
 
 def test_percentiles(spark, groups):
     folder, compounds = groups
-    expected = [
-        (
-            *key,
-            len(values),
-            *(
-                float(np.sort(values)[-(-percent * len(values) // 100) - 1])
-                for percent in estimates.PERCENTILES
-            ),
-        )
-        for key, values in compounds.items()
-    ]
+    expected = []
+    for key, values in compounds.items():
+        places = [math.ceil(percent * len(values) / 100) - 1 for percent in estimates.PERCENTILES]
+        expected.append((*key, len(values), *np.sort(values)[places].tolist()))
     assert_same_rows(tuples(estimates.approx_tag_sentiment_quantiles(spark, folder)), expected)
 
 

@@ -143,7 +143,7 @@ def assert_ranks(result, weights):
     }
 
 
-def test_pagerank_with_a_hub_a_chain_and_closed_circles(spark):
+def test_pagerank_with_a_hub_a_chain_and_closed_circles(spark, like_a_cluster):
     weights = Counter({(0, leaf): leaf % 3 + 1 for leaf in range(1, 200)})
     weights.update([(1, 2), (2, 1), (3, 4), (4, 5), (5, 3), (6, 0)])
     weights.update((node, node + 1) for node in range(199, 215))
@@ -158,7 +158,7 @@ def test_pagerank_with_a_hub_a_chain_and_closed_circles(spark):
 )
 def test_authority_flows_to_answerers(spark, request, monkeypatch, folder, may_broadcast):
     if not may_broadcast:
-        monkeypatch.setattr("threadlens.operators.pagerank.MAX_BROADCAST_ROUTES", 0)
+        monkeypatch.setattr("threadlens.operators.sizing.MAX_BROADCAST_ROWS", 0)
     folder = request.getfixturevalue(folder)
     posts = tables.read_table(folder, "forum_posts")
     askers = {post["_Id"]: post["_OwnerUserId"] for post in posts if post["_PostTypeId"] == 1}

@@ -11,17 +11,18 @@ graphs it needs a third of the hops of plain iteration. Where plain iteration wo
 better in a pass, that is taken instead, so the residual always shrinks.
 """
 
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.sizing import may_broadcast
 from threadlens.operators.skew import HotKeys, Salting
 from threadlens.storage.scratch import cached, materialize
 
 HOPS_PER_PASS = 8
-MAX_BROADCAST_ROUTES = 500_000
 
 _HOPS = [f"hop_{number}" for number in range(HOPS_PER_PASS + 1)]
 _PLAIN_MIX = [1.0] * HOPS_PER_PASS
@@ -39,14 +40,14 @@ def pagerank(
     links = materialize(links.select(F.col("source").alias("node"), "target", "weight"))
     nodes = _nodes(links)
     hubs = HotKeys.find(links, "node", salting)
-    stored_routes = materialize(_routes(links, nodes, hubs, damping))
-    state = stored_routes.where("share IS NULL").select("node", F.lit(0.0), F.lit(1.0))
-    with _ready_for_joins(stored_routes, hubs) as routes:
+    routes = materialize(_routes(links, nodes, hubs, damping))
+    state = routes.where("share IS NULL").select("node", F.lit(0.0), F.lit(1.0))
+    with _join_to(routes, hubs) as with_routes:
         worst = 1.0
         while worst > tolerance:
             hops = state.toDF("node", "value", _HOPS[0])
             for number in range(1, HOPS_PER_PASS + 1):
-                hops = _one_more_hop(hops, number, routes, hubs)
+                hops = _take_hop(with_routes(hops), number)
             state, total, worst = _improve(materialize(hops))
     return nodes.join(state.select("node", (F.col("value") / total).alias("rank")), "node")
 
@@ -72,18 +73,27 @@ def _routes(links: DataFrame, nodes: DataFrame, hubs: HotKeys, damping: float) -
     return weighed.select("node", "target", share).union(to_itself)
 
 
-def _ready_for_joins(routes: DataFrame, hubs: HotKeys) -> AbstractContextManager[DataFrame]:
-    """Few routes are broadcast. Many are partitioned and sorted once, and then stay in place."""
-    if not hubs.shards and routes.count() <= MAX_BROADCAST_ROUTES:
-        return nullcontext(F.broadcast(routes))
+@contextmanager
+def _join_to(routes: DataFrame, hubs: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that joins node values to their routes.
+
+    Few routes are broadcast. Many are partitioned and sorted once, and then stay in place.
+    """
+    if may_broadcast(routes.count()):
+        yield lambda values: values.join(F.broadcast(routes), "node")
+        return
     keys = hubs.join_keys
-    return cached(hubs.split(routes, "target").repartition(*keys).sortWithinPartitions(*keys))
+    laid_out = hubs.split(routes, "target").repartition(*keys).sortWithinPartitions(*keys)
+    with cached(laid_out):
+        # Spark relies on the layout of a cache only once the cache is filled.
+        laid_out.count()
+        yield lambda values: laid_out.join(hubs.copy(values), keys)
 
 
-def _one_more_hop(hops: DataFrame, number: int, routes: DataFrame, hubs: HotKeys) -> DataFrame:
+def _take_hop(joined: DataFrame, number: int) -> DataFrame:
+    """Per node, what it already had and, as the next hop, what arrives over its links."""
     sums = [f"sum(if(share IS NULL, {name}, 0D)) AS {name}" for name in ["value", *_HOPS[:number]]]
     sums.append(f"coalesce(sum(share * {_HOPS[number - 1]}), 0D) AS {_HOPS[number]}")
-    joined = routes.join(hubs.copy(hops), hubs.join_keys)
     return joined.groupBy(F.expr("target AS node")).agg(*map(F.expr, sums))
 
 
