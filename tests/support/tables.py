@@ -5,12 +5,13 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from threadlens import schemas
+from threadlens import definitions, schemas
 
 SCHEMAS = {
     "forum_posts": schemas.POSTS,
@@ -92,6 +93,19 @@ def connect(folder):
     return connection
 
 
+def read_beans(folder):
+    """The bean samples as a pandas frame by ``sample_id``, with NaN for all that is missing."""
+    stored = pd.read_parquet(f"{folder}/bean_samples.parquet").set_index("sample_id").sort_index()
+    return stored.replace([float("inf"), -float("inf")], float("nan"))
+
+
+def read_word_lists(folder):
+    """A folder's lexicon and modifier words, in the form of ``LEXICON`` and ``MODIFIERS``."""
+    entries = connect(folder).execute(definitions.query("lexicon_scan")).fetchall()
+    modifiers = {row["word"]: row["kind"] for row in read_table(folder, "modifier_words")}
+    return {token: str(valence) for token, valence in entries}, modifiers
+
+
 def write_bare_folder(folder):
     """A few rows in which all that can be null is, apart from two links, and no word lists."""
     posts = [{"_Id": number, "_PostTypeId": 1} for number in (1, 5)]

@@ -43,9 +43,8 @@ def test_one_file_is_converted_with_an_inferred_schema_but_only_once(
     target = tmp_path / "posts.parquet"
     run(spark, "convert_file", xml_dir / "Posts.xml", target)
     assert tuples(spark.read.parquet(str(target))) == [("not good", 1, 1, "<a>")]
-    assert tuples(spark.read.parquet(f"{target}.quarantine"), "line_no", "reason") == [
-        (3, "malformed")
-    ]
+    set_aside = spark.read.parquet(f"{target}.quarantine")
+    assert tuples(set_aside, "line_no", "reason") == [(3, "malformed")]
     with pytest.raises(SystemExit):
         run(spark, "convert_file", xml_dir / "Posts.xml", target)
     assert "is not overwritten" in capsys.readouterr().err

@@ -111,9 +111,8 @@ def test_a_stopped_conversion_redoes_only_unfinished_tables(spark, tiny_dir, tmp
     (tmp_path / "Users.parquet" / "_SUCCESS").unlink()
     finished = sorted((tmp_path / "Posts.parquet").iterdir())
 
-    assert converter.convert_export(spark, source, str(tmp_path)) == [
-        "Badges", "Comments", "Tags", "Users"
-    ]
+    converted = converter.convert_export(spark, source, str(tmp_path))
+    assert converted == ["Badges", "Comments", "Tags", "Users"]
     assert sorted((tmp_path / "Posts.parquet").iterdir()) == finished
     summary = conversion.dump_to_parquet(spark, tiny_dir, tmp_path)
     assert_same_rows(tuples(summary), expected_summary(tiny_dir))

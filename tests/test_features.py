@@ -62,11 +62,6 @@ def odd_dir(tmp_path_factory):
     return tables.write_folder(tmp_path_factory.mktemp("odd"), bean_arff_lines=lines)
 
 
-def samples(folder):
-    stored = pd.read_parquet(f"{folder}/bean_samples.parquet").set_index("sample_id").sort_index()
-    return stored.replace([np.inf, -np.inf], np.nan)
-
-
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_each_arff_file_is_read_by_its_own_header(spark, request, folder, tmp_path):
     folder = request.getfixturevalue(folder)
@@ -138,7 +133,7 @@ def test_a_split_depends_on_the_seed_and_the_keys_alone(spark):
 
 def test_the_bean_split_follows_neither_class_nor_id(spark, sample_dir):
     split = beans.bean_train_test_split(spark, sample_dir).toPandas().sort_values("sample_id")
-    assert list(split["Class"]) == list(samples(sample_dir)["Class"])
+    assert list(split["Class"]) == list(tables.read_beans(sample_dir)["Class"])
     for part in [split[: len(split) // 2], *(rows for _, rows in split.groupby("Class"))]:
         assert abs((part["split"] == "test").sum() - len(part) / 5) <= 2 * len(part) ** 0.5 + 1
 
@@ -146,7 +141,7 @@ def test_the_bean_split_follows_neither_class_nor_id(spark, sample_dir):
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_scaling_is_fitted_on_training_rows_and_can_be_reloaded(spark, request, folder, tmp_path):
     folder = request.getfixturevalue(folder)
-    raw = samples(folder)[FEATURES]
+    raw = tables.read_beans(folder)[FEATURES]
     train = raw[raw.index % 5 != 0]
     expected = (raw - train.mean()) / train.std(ddof=0).where(train.nunique() > 1, 1)
 
@@ -166,9 +161,8 @@ def test_scaling_of_constant_and_unmeasured_features(spark):
     train = spark.createDataFrame(
         [(1, 0.1, None), (2, 0.1, None), (3, 0.1, None)], "a int, b double, c double"
     )
-    scaled = Scaling.fit(train, ["a", "b", "c"]).apply(
-        spark.createDataFrame([(3, 2.1, 4.0)], train.schema)
-    )
+    new_row = spark.createDataFrame([(3, 2.1, 4.0)], train.schema)
+    scaled = Scaling.fit(train, ["a", "b", "c"]).apply(new_row)
     assert_same_rows(tuples(scaled), [(math.sqrt(1.5), 2.0, None)])
 
 
@@ -201,7 +195,7 @@ def assert_true_densities(result, raw, features):
 def test_density_curves_equal_the_sum_over_all_values(spark, request, folder):
     folder = request.getfixturevalue(folder)
     assert_true_densities(
-        beans.bean_feature_density(spark, folder), samples(folder), PLOTTED_FEATURES
+        beans.bean_feature_density(spark, folder), tables.read_beans(folder), PLOTTED_FEATURES
     )
 
 

@@ -10,7 +10,6 @@ from tests.support.compare import assert_same_rows, records, tuples
 from threadlens.plans import merges
 from threadlens.plans.tags import top_tags_report
 from threadlens.schemas import EXPORT_TABLES
-from threadlens.sources.folder import DataFolder
 
 NEVER = datetime.min.replace(tzinfo=UTC)
 JOBS = {
@@ -140,10 +139,7 @@ def test_merges_into_the_data_folder_build_on_each_other(spark, tmp_path):
 
 
 def test_a_refresh_scores_only_new_and_changed_bodies(spark, folder, tmp_path):
-    data = DataFolder(spark, folder)
-    lists = {token: str(valence) for token, valence in tuples(data.lexicon)}, dict(
-        tuples(data.modifier_words)
-    )
+    lists = tables.read_word_lists(folder)
     expected = [
         (
             row["_Id"],
@@ -158,4 +154,6 @@ def test_a_refresh_scores_only_new_and_changed_bodies(spark, folder, tmp_path):
         spark.read.parquet(str(step)).count()
         for step in sorted((tmp_path / "post_scores").iterdir())
     ]
-    assert written == [data.posts.count(), sum(row[-1] for row in expected), 0]
+    assert written == [
+        len(tables.read_table(folder, "forum_posts")), sum(row[-1] for row in expected), 0
+    ]

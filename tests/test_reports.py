@@ -178,9 +178,8 @@ def test_a_run_stores_what_the_single_jobs_return_and_resumes(spark, messy_dir,
     (tmp_path / "tag_expert_averages" / "_SUCCESS").unlink()
     before = set(tmp_path.glob("[!_]*/part-*"))
     assert tuples(forum_analysis_run(spark, messy_dir, out_dir=tmp_path)) == manifest
-    assert {part.parent.name for part in before ^ set(tmp_path.glob("[!_]*/part-*"))} == {
-        "tag_expert_averages"
-    }
+    changed = before ^ set(tmp_path.glob("[!_]*/part-*"))
+    assert {part.parent.name for part in changed} == {"tag_expert_averages"}
 
     for question, names in REPORTS.items():
         for name in names:

@@ -31,9 +31,8 @@ def random_texts(count):
     dresses = ["{}"] * 6 + ["{}!", "({})?", "<b>{}</b>", "{}&nbsp;it"]
 
     def word():
-        return rng.choice(dresses).format(
-            rng.choice([str, str, str.upper, str.title])(rng.choice(words))
-        )
+        recase = rng.choice([str, str, str.upper, str.title])
+        return rng.choice(dresses).format(recase(rng.choice(words)))
 
     return [" ".join(word() for _ in range(rng.randint(0, 12))) for _ in range(count)]
 
@@ -153,10 +152,7 @@ def test_prose_is_scored_without_code(spark, tmp_path):
 
 
 def test_prose_scores_of_the_sample_equal_brute_force(spark, sample_dir):
-    data = DataFolder(spark, sample_dir)
-    lists = {token: str(valence) for token, valence in tuples(data.lexicon)}, dict(
-        tuples(data.modifier_words)
-    )
+    lists = tables.read_word_lists(sample_dir)
     expected = []
     for post in tables.read_table(sample_dir, "forum_posts"):
         body = post["_Body"] or ""

@@ -62,9 +62,8 @@ def test_changes_are_merged_and_folded_into_a_full_table(spark, tmp_path):
         table.apply(step_rows(spark, step))
     assert_same_rows(tuples(table.read()), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     assert_same_rows(tuples(table.read(before=2)), [(0, 0), (1, 1), (2, 1)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {
-        "0000000003-full", "0000000004-changes"
-    }
+    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders_read == {"0000000003-full", "0000000004-changes"}
 
 
 def test_a_failed_step_is_invisible_and_a_repeated_one_does_nothing(spark, tmp_path):
@@ -87,9 +86,8 @@ def session_without_folder(master):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch.output_folder(spark, None, "x").startswith(
-        spark.conf.get("spark.checkpoint.dir")
-    )
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert scratch.output_folder(spark, None, "x").startswith(shared)
     assert scratch.output_folder(spark, "/chosen", "x") == "/chosen"
 
 

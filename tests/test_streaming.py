@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 import threading
 import time
 
@@ -53,17 +54,18 @@ def in_instalments(spark, job, source, name, rows, tmp_path, first=lambda row: F
         ("stream_comment_bursts", "forum_comments"),
     ],
 )
-def test_no_row_is_lost_or_doubled(spark, messy_dir, tmp_path, job_name, table):
-    def decides_top_tags(row):
-        return job_name == "stream_tag_leaders" and bool(row["_Tags"])
+def test_no_row_is_lost_or_doubled(spark, request, ahead, messy_dir, tmp_path, job_name, table):
+    def run(job_name, table):
+        def decides_top_tags(row):
+            return job_name == "stream_tag_leaders" and bool(row["_Tags"])
+
+        job, rows = catalog.jobs()[job_name], tables.read_table(messy_dir, table)
+        folder = tmp_path / job_name
+        return tuples(in_instalments(spark, job, messy_dir, table, rows, folder, decides_top_tags))
 
-    rows = tables.read_table(messy_dir, table)
-    result = in_instalments(
-        spark, catalog.jobs()[job_name], messy_dir, table, rows, tmp_path, decides_top_tags
-    )
     expected = tables.connect(messy_dir).execute(definitions.query(job_name)).fetchall()
     assert expected
-    assert_same_rows(tuples(result), expected)
+    assert_same_rows(ahead(request.node, run), expected)
 
 
 def test_every_export_line_is_accounted_for_once(spark, sample_dir, tmp_path):
@@ -135,6 +137,13 @@ def test_state_is_in_rocksdb_unless_chosen(spark, settings, small_dir, tmp_path,
     assert spark.conf.get(STATE_PROVIDER, None) == before
 
 
+def test_a_table_that_has_lost_its_checkpoint_is_not_continued(spark, small_dir, tmp_path):
+    posts.stream_tag_counts(spark, small_dir, tmp_path / "first")
+    shutil.copytree(tmp_path / "first" / "tag_counts", tmp_path / "second" / "tag_counts")
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        posts.stream_tag_counts(spark, small_dir, tmp_path / "second")
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     def deliver(number):
         hidden = tmp_path / "forum_posts.parquet" / "_incoming"

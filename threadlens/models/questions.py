@@ -36,8 +36,18 @@ def _word_counts(documents: DataFrame) -> DataFrame:
 
 
 def _vocabulary(word_counts: DataFrame) -> list[str]:
-    commonest = word_counts.orderBy(F.desc("count"), "token").limit(VOCABULARY_SIZE)
-    return [row["token"] for row in commonest.collect()]
+    """The commonest words that fit the vocabulary. Equally common words stay or go together.
+
+    The cutoff comes from the few distinct counts, so the long tail of words is never gathered.
+    """
+    counts = materialize(word_counts)
+    room = VOCABULARY_SIZE
+    for count, words in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        room -= words
+        if room < 0:
+            counts = counts.where(F.col("count") > count)
+            break
+    return sorted(row["token"] for row in counts.collect())
 
 
 def _vectorizer(vocabulary: list[str]) -> CountVectorizerModel:

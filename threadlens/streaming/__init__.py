@@ -1,9 +1,9 @@
 """Streaming jobs over a table to which Parquet files are added.
 
-Each job keeps its checkpoint and its tables in one ``out_dir``. Started again with the same folder
-it goes on where it stopped, without losing or doubling a row. No job has a watermark, because no
-row may be dropped for being late. By default a job works off the files that have arrived, and then
-returns its table; ``Pace`` changes that.
+Each job needs an ``out_dir`` of its own, for its checkpoint and its tables. Started again with the
+same folder it goes on where it stopped, without losing or doubling a row. No job has a watermark,
+because no row may be dropped for being late. By default a job works off the files that have
+arrived, and then returns its table; ``Pace`` changes that.
 """
 
 from threadlens.streaming.runner import Pace

@@ -34,8 +34,8 @@ class Pace:
     """How a stream runs.
 
     With an ``interval``, such as ``"1 minute"``, it keeps looking for new files until it is
-    stopped. A backlog is cut into batches of ``bytes_per_batch``, or else of ``files_per_batch`` if
-    that is given, which also bounds what one key can send to its state in one go.
+    stopped. A backlog is cut into batches of ``bytes_per_batch``, or of ``files_per_batch`` if that
+    is given. This also bounds what one key can send to its state in one go.
     """
 
     interval: str | None = None
@@ -67,6 +67,7 @@ class StreamJob:
         self.spark = spark
         self.data = DataFolder(spark, data_dir)
         self.folder = output_folder(spark, out_dir, "stream")
+        self._checkpoint = files.join(self.folder, "checkpoint")
         self._pace = pace or Pace()
 
     def source(self, name: str, schema: StructType) -> DataFrame:
@@ -101,9 +102,8 @@ class StreamJob:
         """Start the stream at the job's pace and wait for it to end."""
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        checkpoint = files.join(self.folder, "checkpoint")
         with _state_on_disk(self.spark):
-            query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+            query = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint).start()
         try:
             query.awaitTermination()
         finally:
@@ -117,6 +117,8 @@ class StreamJob:
         output_mode: str = "append",
     ) -> None:
         """Call ``handle(rows, batch_no)`` for each batch that ``last_written`` does not have."""
+        if last_written.next_version() > 0 and not files.exists(self.spark, self._checkpoint):
+            raise FileExistsError(f"{last_written.path} has no checkpoint; use a new output folder")
 
         def handle_once(rows: DataFrame, batch_no: int) -> None:
             if batch_no < last_written.next_version():
