@@ -58,3 +58,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, hadoop_path = _resolve(spark, source)
     if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file that does not exist yet, and return its full URI."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system.makeQualified(hadoop_path).toString()

@@ -58,6 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: compact, and later read column by column."""
+    spark = rows.sparkSession
+    path = files.join(shared_folder(spark), f"stash-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block runs. A lost part is simply computed again."""
