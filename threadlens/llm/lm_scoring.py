@@ -26,6 +26,8 @@ BLOCK_BYTES = 6 * 2**20
 END = np.uint64(0)
 # The walk advances through stretches of this many tokens side by side.
 LANE = 128
+# Any number without a pattern; it keeps the fingerprints of n-grams apart from those of words.
+_NGRAM_SALT = np.uint64(0x243F6A8885A308D3)
 
 _SCORES = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, train_tokens long, "
@@ -148,7 +150,7 @@ class _Trie:
 
     def _add_level(self, prefixes, last, suffixes, counts) -> None:
         self.levels.append(slice(len(self.keys), len(self.keys) + len(last)))
-        keys = scramble(self.keys[prefixes] * ODD + self.keys[last] + ODD)
+        keys = scramble(self.keys[prefixes] * ODD + self.keys[last] + _NGRAM_SALT)
         self.keys = np.append(self.keys, keys)
         self.counts = np.append(self.counts, counts)
         self.last = np.append(self.last, last)
