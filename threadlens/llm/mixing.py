@@ -172,7 +172,7 @@ def fit_mixture(memberships: DataFrame, domains: Sequence[str], recipe: Recipe)
     mass = _expected_tokens(memberships, _Descent(1.0, 1.0), len(domains))
     shares = np.array([recipe.weights.get(domain, 0.0) for domain in domains]) * (mass > 0)
     if shares.any():
-        shares /= shares.sum()
+        shares = shares / shares.sum()
         feasible = (recipe.max_rate * mass[shares > 0] / shares[shares > 0]).min()
         targets = shares * (min(mass.sum(), feasible) if recipe.tokens is None else recipe.tokens)
         descent = _descend(memberships, mass, targets, recipe)
