@@ -44,11 +44,11 @@ class Training:
     max_confirmed: int = 8_000
     max_unlabelled: int = 24_000
     max_cues: int = 4_096
-    min_evidence: float = 11.0
-    min_lift: float = 4.0
+    min_evidence: float = 7.5
+    min_lift: float = 3.0
     steps: int = 300
     rate: float = 0.2
-    decay: float = 1e-4
+    decay: float = 3e-5
 
 
 @dataclass(frozen=True)
@@ -202,7 +202,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 def _minimise_risk(
     examples: pa.Table, cue_count: int, prior: float, training: Training
 ) -> np.ndarray:
-    """The weights, then the bias, with the least non-negative risk under the logistic loss."""
+    """The weights, then the bias, with the least non-negative risk under the sigmoid loss."""
     lists = examples["cues"].combine_chunks()
     rows, cues = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     densities = examples["densities"].combine_chunks().flatten().to_numpy()
@@ -213,11 +213,9 @@ def _minimise_risk(
     def gradient(point: np.ndarray) -> np.ndarray:
         logits = point[-1] + np.bincount(rows, densities * point[cues], len(examples))
         chances = _sigmoid(logits)
-        if as_clean @ np.logaddexp(0, logits) >= 0:
-            slopes = as_toxic * (chances - 1) + as_clean * chances
-        else:
-            # A negative loss on clean texts is overfitting, so the step goes back up that term.
-            slopes = -as_clean * chances
+        # A negative loss on clean texts is overfitting, so then the step goes back up that term.
+        signs = as_clean - as_toxic if as_clean @ chances >= 0 else -as_clean
+        slopes = signs * chances * (1 - chances)
         by_cue = np.bincount(cues, densities * slopes[rows], cue_count)
         return np.append(by_cue + training.decay * point[:-1], slopes.sum())
 
