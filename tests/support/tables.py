@@ -17,6 +17,7 @@ SCHEMAS = {
     "forum_posts": schemas.POSTS,
     "forum_comments": schemas.COMMENTS,
     "forum_users": schemas.USERS,
+    "lounge_posts": schemas.LOUNGE_POSTS,
     "dump_lines": schemas.LINES,
     "lexicon_lines": StructType(schemas.LINES.fields[1:]),
     "modifier_words": schemas.MODIFIER_WORDS,

@@ -10,6 +10,7 @@ from tests.support import by_hand, tables
 from tests.support.compare import assert_same_rows, records, tuples
 from threadlens.plans import scoring
 from threadlens.sentiment import FLAGS, SCORES, IdiomRules, Rules, Scorer
+from threadlens.sentiment.english import MODIFIER_KINDS
 from threadlens.sources.folder import DataFolder
 from threadlens.sources.lexicon import read_lexicon
 
@@ -80,13 +81,32 @@ def test_explanations_equal_exact_arithmetic(spark, scorer):
     assert_same_rows(tuples(scorer.explain(frame(spark, texts), "text")), expected, tolerance=0)
 
 
-def test_a_lexicon_too_long_for_the_plan_is_joined_with_the_same_result(spark, small_dir, scorer):
+def test_word_lists_too_long_for_a_task_are_read_from_files_alike(spark, small_dir, scorer):
     data = DataFolder(spark, small_dir)
-    joining = Scorer.from_tables(data.lexicon, data.modifier_words, max_inline_words=3)
+    filed = Scorer.from_tables(data.lexicon, data.modifier_words, max_inline_words=3)
+    assert filed.lexicon.file_names and filed.modifiers.file_names
     texts = frame(spark, [None, *random_texts(300) * 2])
-    joined = joining.add_sentiment(texts, "text")
-    assert "Join" in joined._jdf.queryExecution().optimizedPlan().toString()
-    assert_same_rows(records(joined), records(scorer.add_sentiment(texts, "text")), tolerance=0)
+    both = (records(one.add_sentiment(texts, "text")) for one in (filed, scorer))
+    assert_same_rows(*both, tolerance=0)
+
+
+def test_a_lexicon_alone_is_enough(spark, tmp_path):
+    posts = [{"_Id": 1, "_Body": "not good"}, {"_Id": 2, "_Body": "hardly bad"}]
+    tables.write_table(tmp_path / "Posts.parquet", "forum_posts", posts)
+    (tmp_path / "lexicon.txt").write_text("good\t2\nbad\t-2\n")
+    scored = scoring.post_sentiment_scores(spark, str(tmp_path))
+    assert dict(tuples(scored, "_Id", "compound")) == {1: -0.357, 2: -0.4033}
+
+
+def test_english_modifiers_score_the_sample_as_brute_force_does(spark, tiny_dir):
+    lexicon, _ = tables.read_word_lists(tiny_dir)
+    expected = [
+        (source, post["_Id"], *by_hand.scores(post["_Body"], lexicon, MODIFIER_KINDS))
+        for source in ("forum_posts", "lounge_posts")
+        for post in tables.read_table(tiny_dir, source)
+    ]
+    scored = scoring.lexicon_only_sentiment(spark, tiny_dir).drop(*FLAGS)
+    assert_same_rows(tuples(scored), expected, tolerance=0)
 
 
 def test_rules_are_parameters(spark, scorer):
@@ -121,6 +141,10 @@ def test_special_cases_worked_out_by_hand(spark, scorer):
         "the kiss of death": [-1.5],
         "oh well then yeah right": [-2.0],
         "oh well then yeah": [1.2],
+        "not good xx yy zz good!": [2 * -0.74, 2 * -0.74],
+        "not good xx yy zz Good": [2 * -0.74, 2.0],
+        "good but never good": [2 * 0.5, 2 * 1.5],
+        "kind of xx kind person": [],
     }
     found = tuples(
         scorer.with_rules(IdiomRules()).explain(frame(spark, cases), "text"), "text", "valence"
@@ -134,8 +158,10 @@ def test_special_cases_change_only_posts_that_have_one(spark, sample_dir):
     bodies = {post["_Id"]: post["_Body"] for post in tables.read_table(sample_dir, "forum_posts")}
     changed = [row["_Id"] for row in special if row != usual[row["_Id"]]]
     assert len(special) == len(usual) and 0 < len(changed) < len(usual) / 4
-    for post_id in changed:
-        assert re.search(r"\b(so|this|least|of|enough)\b", by_hand.plain_text(bodies[post_id]))
+    lists = tables.read_word_lists(sample_dir)
+    for text in (by_hand.plain_text(bodies[post_id]) for post_id in changed):
+        felt = [token for token, _ in by_hand.valences(text, *lists).values()]
+        assert len(set(felt)) < len(felt) or re.search(r"\b(so|this|least|of|enough)\b", text)
 
 
 def test_prose_is_scored_without_code(spark, tmp_path):

@@ -1,8 +1,10 @@
 """Tags, HTML and tokens."""
 
+import time
 from html.entities import html5
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from tests.support import by_hand
 from threadlens.functions.html import plain_text, without_code
 from threadlens.functions.lookup import lookup
 from threadlens.functions.tags import parse_tags
-from threadlens.functions.tokens import tokenize
+from threadlens.sentiment.reading import Reading
+from threadlens.sentiment.word_lists import WordList
 
 
 def apply(spark, function, texts):
@@ -19,6 +22,13 @@ def apply(spark, function, texts):
     return [row[0] for row in frame.select(function(F.col("text"))).collect()]
 
 
+def tokenize(texts):
+    lexicon = WordList.in_memory(pa.table({"word": ["good"], "value": [2.0]}))
+    modifiers = WordList.in_memory(pa.table({"word": ["not"], "value": ["negator"]}))
+    reading = Reading(pa.array(list(texts), pa.string()), lexicon, modifiers)
+    return pa.ListArray.from_arrays(reading.bounds, reading.tokens.take(reading.forms)).to_pylist()
+
+
 def assert_cases(spark, function, cases):
     assert dict(zip(cases, apply(spark, function, cases))) == cases
 
@@ -85,7 +95,7 @@ def test_code_elements_become_a_space(spark):
     assert_cases(spark, without_code, cases)
 
 
-def test_tokens_lose_outer_punctuation_but_emoticons_stay(spark):
+def test_tokens_lose_outer_punctuation_but_emoticons_stay():
     cases = {
         '"(fine)," isn\'t a :-) D: !! x. ...y...': [
             "fine", "isn't", ":-)", "D:", "!!", "x.", "...y..."
@@ -94,7 +104,7 @@ def test_tokens_lose_outer_punctuation_but_emoticons_stay(spark):
         "🙂 🙂🙂 🙂! é “ok”": ["🙂🙂", "🙂!", "“ok”"],
         " \n": [],
     }
-    assert_cases(spark, tokenize, cases)
+    assert dict(zip(cases, tokenize(cases))) == cases
 
 
 def test_lookup_finds_every_key_and_nothing_else(spark):
@@ -113,7 +123,22 @@ def test_very_long_texts_are_read_whole(spark):
     ]
     assert apply(spark, plain_text, cases) == ["end", "&" * 100_000, "end"]
     assert apply(spark, plain_text, ["<p>" + "a<b " * 200_000]) == ["a<b " * 200_000]
-    assert apply(spark, tokenize, ["!" * 300_000 + "ab" + "?" * 300_000]) == [["ab"]]
+    assert tokenize(["!" * 300_000 + "ab" + "?" * 300_000]) == [["ab"]]
+
+
+@pytest.mark.parametrize(
+    "remove, closed, unclosed, left",
+    [
+        (plain_text, "<!--x-->", "<!--a>\0b", "\0b"),
+        (plain_text, "<script>x</script>", "<Script>a<style>b", "ab"),
+        (without_code, "", "<code><pre>\0a", "<code><pre>\0a"),
+    ],
+)
+def test_a_megabyte_of_unclosed_elements_takes_linear_time(spark, remove, closed, unclosed, left):
+    repeats, started = 1_000_000 // len(unclosed), time.monotonic()
+    assert apply(spark, remove, [closed + unclosed * repeats]) == [left * repeats]
+    # A search to the end from each element would take over ten minutes.
+    assert time.monotonic() - started < 20
 
 
 FRAGMENTS = [
@@ -139,4 +164,6 @@ NOISE = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text
 @given(texts=st.lists(NOISE, min_size=60, max_size=60))
 def test_any_text_is_read_as_by_hand(spark, texts):
     assert apply(spark, plain_text, texts) == [by_hand.plain_text(text) for text in texts]
-    assert apply(spark, tokenize, texts) == [by_hand.tokens(text) for text in texts]
+    assert tokenize(texts) == [by_hand.tokens(text) for text in texts]
+    longer = ["x" * 2100 + text for text in texts]
+    assert apply(spark, plain_text, longer) == [by_hand.plain_text(text) for text in longer]

@@ -1,5 +1,6 @@
 """Turn HTML into the plain text that a reader sees."""
 
+from collections.abc import Callable, Mapping
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -19,8 +20,37 @@ _MARKUP = rf"(?s)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
 
 _CODE_ELEMENT = r"(?is)<(pre|code)[\s>].*?</\1>"
 
+# For each kind of element: what ends it, and its start up to a place where a mark disables it.
+_HIDDEN_ENDS = {
+    "-->": "<!(?=--)",
+    r"</script\s*>": "<s(?=cript)",
+    r"</style\s*>": "<s(?=tyle)",
+}
+_CODE_ENDS = {"</pre>": "<p(?=re)", "</code>": "<c(?=ode)"}
+_NUL, _ESCAPED_NUL, _MARK = "\0", "\0a", "\0b"
+# In a shorter text, searching to the end from every unclosed element costs next to nothing.
+_SHORT_TEXT_BYTES = 2048
 
-def _without_markup(html: Column) -> Column:
+
+def _sparing_unclosed(
+    html: Column, ends: Mapping[str, str], remove: Callable[[Column], Column]
+) -> Column:
+    """``remove(html)``, without a search for the end of any element that starts after the last end.
+
+    Each such search would read the rest of the text. So those starts are marked meanwhile, which
+    makes ordinary tags of them.
+    """
+    marked = F.replace(html, F.lit(_NUL), F.lit(_ESCAPED_NUL))
+    for end, start in ends.items():
+        marked = F.regexp_replace(marked, rf"(?is)\A.*{end}|{start}", f"$0{_MARK}")
+    unmarked = F.replace(let(marked, remove), F.lit(_MARK))
+    restored = F.replace(unmarked, F.lit(_ESCAPED_NUL), F.lit(_NUL))
+    has_start = html.rlike("(?i)" + "|".join(ends.values()))
+    is_long = F.octet_length(html) > _SHORT_TEXT_BYTES
+    return F.when(is_long & has_start, restored).otherwise(remove(html))
+
+
+def _without_tags(html: Column) -> Column:
     # No markup ends after the last ">". Searching there would read to the end for every "<".
     tail = F.substring_index(html, ">", -1)
     head = F.left(html, F.length(html) - F.length(tail))
@@ -28,6 +58,10 @@ def _without_markup(html: Column) -> Column:
     return F.when(tail.contains("<"), piecewise).otherwise(F.regexp_replace(html, _MARKUP, ""))
 
 
+def _without_markup(html: Column) -> Column:
+    return _sparing_unclosed(html, _HIDDEN_ENDS, _without_tags)
+
+
 def plain_text(html: Column) -> Column:
     """Remove markup, then decode entities once. Null gives the empty string.
 
@@ -39,4 +73,6 @@ def plain_text(html: Column) -> Column:
 
 def without_code(html: Column) -> Column:
     """Replace each closed ``pre`` or ``code`` element by one space."""
-    return F.regexp_replace(html, _CODE_ELEMENT, " ")
+    return _sparing_unclosed(
+        html, _CODE_ENDS, lambda text: F.regexp_replace(text, _CODE_ELEMENT, " ")
+    )

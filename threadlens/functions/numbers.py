@@ -5,9 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Larger than the error of one floating-point division, smaller than any real difference.
-_TIE_MARGIN = 1e-12
-
 
 def finite(value: Column) -> Column:
     """The value itself, or null if it is NaN or infinite."""
@@ -15,12 +12,6 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def round_share(share: Column, decimals: int) -> Column:
-    """Round a ratio between -1 and 1 so that a true half goes up, even if computed just below."""
-    scale = 10**decimals
-    return F.floor(share * scale + (0.5 + _TIE_MARGIN)) / scale
-
-
 def wide(count: Column) -> Column:
     """A whole number in a type whose sums and products stay exact beyond 64 bits."""
     return count.cast("decimal(38, 0)")

@@ -6,7 +6,7 @@ very long attribute values. The patterns here close those gaps.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,17 @@ def is_record(line: Column) -> Column:
     return line.rlike(r"^[ \t]*<row")
 
 
+def mentions_record(line: Column) -> Column:
+    """Whether a record starts anywhere in a line."""
+    return line.rlike(rf"<row({_SPACE}|[/>]|\z)")
+
+
+def is_irregular(line: Column) -> Column:
+    """Whether a line has a comment, or a record that it does not hold whole and alone."""
+    is_plain = line.rlike(rf"^[ \t]*<row[^<]*/>{_SPACE}*\z")
+    return line.contains("<!--") | (mentions_record(line) & ~is_plain)
+
+
 def written_attributes(line: Column) -> Column:
     """Each attribute of a well-formed row element as written, with the space before it."""
     return F.regexp_extract_all(line, F.lit(_NEXT_ATTRIBUTE), 1)
@@ -75,14 +86,36 @@ def is_row_element(line: Column) -> Column:
     return line.rlike(_ELEMENT) & F.array_size(parsed["row"]).eqNullSafe(1)
 
 
-def declared_attributes(line: Column, names: Sequence[str]) -> Column:
-    """A struct with the decoded text of each named attribute, as ``_<name>``.
+def name_and_text(written: Column) -> tuple[Column, Column]:
+    """The name and the undecoded value of one of ``written_attributes``."""
+    equals_sign, space = F.instr(written, "="), F.lit(" \t\r\n")
+    quoted = F.btrim(F.substr(written, equals_sign + 1), space)
+    name = F.btrim(F.left(written, equals_sign - 1), space)
+    return name, F.substr(quoted, F.lit(2), F.length(quoted) - 2)
+
+
+def declared_attributes(line: Column, attributes: Mapping[str, str]) -> Column:
+    """A struct with a field ``_<name>`` for each entry, holding its attribute's decoded text.
 
     Its field ``CORRUPT`` is null exactly if the line is one well-formed row element.
     """
-    declared = rf"{_SPACE}+(?:{'|'.join(map(re.escape, names))}){_VALUE}"
-    has_nothing_else = line.rlike(rf"^{_SPACE}*<row(?>{declared})*+{_SPACE}*/>\s*\z")
-    kept = F.filter(written_attributes(line), lambda written: written.rlike("^" + declared))
+    names = list(attributes)
+    renamed = {name: attribute for name, attribute in attributes.items() if name != attribute}
+
+    def one_of(wanted: Iterable[str]) -> str:
+        return rf"{_SPACE}+(?:{'|'.join(map(re.escape, wanted))}){_VALUE}"
+
+    def under_its_name(written: Column) -> Column:
+        for name, attribute in renamed.items():
+            pattern = rf"^{_SPACE}+{re.escape(attribute)}(?={_SPACE}*=)"
+            written = F.regexp_replace(written, pattern, f" {name}")
+        return written
+
+    as_named = one_of(name for name in names if name not in renamed)
+    has_nothing_else = line.rlike(rf"^{_SPACE}*<row(?>{as_named})*+{_SPACE}*/>\s*\z")
+    is_declared = "^" + one_of(attributes.values())
+    kept = F.filter(written_attributes(line), lambda written: written.rlike(is_declared))
+    kept = F.transform(kept, under_its_name) if renamed else kept
     element = (
         F.when(_is_short(line) & has_nothing_else, line)
         .when(is_row_element(line), _row_of(kept, F.lit("")))

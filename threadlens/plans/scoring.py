@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.html import plain_text, without_code
 from threadlens.operators.sizing import spread
 from threadlens.operators.threads import accepted_posts
-from threadlens.sentiment import FLAGS, SCORES, IdiomRules
+from threadlens.sentiment import FLAGS, SCORES, IdiomRules, Scorer
 from threadlens.sources.folder import DataFolder
 from threadlens.storage import files
 from threadlens.storage.scratch import output_folder
@@ -47,6 +47,20 @@ def comment_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.scorer.add_sentiment(data.comments.select("_Id", "_PostId", "_Text"), "_Text")
 
 
+def lexicon_only_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score forum and lounge posts with only the lexicon and the built-in English modifier words.
+
+    ``source`` names each post's table.
+    """
+    data = DataFolder(spark, data_dir)
+    forum, lounge = (
+        table.select(F.lit(name).alias("source"), "_Id", "_Body")
+        for name, table in (("forum_posts", data.posts), ("lounge_posts", data.lounge_posts))
+    )
+    scored = Scorer.from_tables(data.lexicon).add_sentiment(forum.union(lounge), "_Body")
+    return scored.drop("_Body")
+
+
 def idiom_aware_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every post with the multi-word special cases too: idioms, hedges and "least".
 

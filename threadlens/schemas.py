@@ -69,6 +69,7 @@ EXPORT_TABLES = {
 }
 
 LINES = _table((StringType(), "file_name"), (LongType(), "line_no"), (StringType(), "line_text"))
+LOUNGE_POSTS = _table((LongType(), "_Id"), (StringType(), "_Body"))
 MODIFIER_WORDS = _table((StringType(), "word kind"))
 
 # Outline measurements of a bean, spelt as in the data files, and the six that are plotted.

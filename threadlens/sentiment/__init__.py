@@ -1,11 +1,11 @@
-"""Rule-based sentiment scoring as a single Spark expression.
+"""Rule-based sentiment scoring of a text column, one Arrow batch at a time.
 
 The method is that of Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment
-Analysis of Social Media Text", ICWSM 2014. The word lists are inputs.
+Analysis of Social Media Text", ICWSM 2014. The lexicon is an input.
 """
 
 from threadlens.sentiment.idioms import IdiomRules
-from threadlens.sentiment.rules import Rules
-from threadlens.sentiment.scorer import FLAGS, SCORES, Scorer
+from threadlens.sentiment.rules import SCORES, Rules
+from threadlens.sentiment.scorer import FLAGS, Scorer
 
 __all__ = ["FLAGS", "SCORES", "IdiomRules", "Rules", "Scorer"]

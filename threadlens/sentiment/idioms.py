@@ -2,10 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
 
-from threadlens.functions.lookup import lookup
 from threadlens.sentiment.reading import Reading
 from threadlens.sentiment.rules import Rules, in_units
 
@@ -23,18 +21,20 @@ IDIOMS = (
 HEDGES = ("just enough", "kind of", "sort of")
 
 # First and last place of a phrase, counted from the sentiment word. The first match wins.
-_IDIOM_SPANS = [[0, 2], [0, 1], [-1, 0], [-2, 0], [-2, -1], [-3, -1], [-3, -2]]
-_HEDGE_SPANS = [[-2, -1], [-3, -2]]
+_IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
+_HEDGE_SPANS = ((-2, -1), (-3, -2))
 
 
-def _phrases(reading: Reading, place: Column, spans: list[list[int]]) -> Column:
-    """The tokens of each span as written, for a place that has three tokens before it."""
-    return F.transform(
-        F.lit(spans),
-        lambda span: F.array_join(
-            F.slice(reading.tokens, place + span[0] + 1, span[1] - span[0] + 1), " "
-        ),
-    )
+def _is_phrase(
+    reading: Reading, places: np.ndarray, span: tuple[int, int], phrase: str
+) -> np.ndarray:
+    """Whether the tokens in a span around each place spell the phrase."""
+    tokens = phrase.split()
+    matches = np.full(len(places), len(tokens) == span[1] - span[0] + 1)
+    for shift, token in enumerate(tokens, span[0]):
+        if matches.any():
+            matches &= reading.is_token(token)[reading.at(places, shift)]
+    return matches
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,9 @@ class IdiomRules(Rules):
     - "least" negates the next word, except in "at least" and "very least".
 
     To keep numbers comparable with earlier runs, the method's habits stay: phrases match with
-    their case, and idioms, hedges and the bare "so" count only where the third token back exists
-    and is no lexicon word.
+    their case; idioms, hedges and the bare "so" count only where the third token back exists and
+    is no lexicon word; and a token that a text repeats is read in the context of its first use,
+    though "but" weighs it by its own place.
     """
 
     idioms: tuple[tuple[str, float], ...] = IDIOMS
@@ -57,41 +58,43 @@ class IdiomRules(Rules):
     never_so_near: float = 1.5
     never_so_far: float = 1.25
 
-    def carries(self, reading: Reading, place: Column, listed: Column) -> Column:
-        is_kind_of = (reading.word(place) == "kind") & reading.word(place + 1).eqNullSafe("of")
-        return super().carries(reading, place, listed) & ~is_kind_of
+    def weigh(self, reading: Reading, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spellings = reading.tokens.dictionary_encode().indices.to_numpy()[reading.at(places)]
+        uses = reading.owners[places] * len(reading.tokens) + spellings
+        _, firsts, repeats = np.unique(uses, return_index=True, return_inverse=True)
+        read_at = places[firsts][repeats]
+        is_kind = reading.is_word("kind")[reading.at(read_at)]
+        counts = ~(is_kind & reading.is_word("of")[reading.at(read_at, 1)])
+        return places[counts], self.in_context(reading, read_at[counts])
 
     def look_back(
-        self, reading: Reading, place: Column, distance: Column, valence: Column
-    ) -> Column:
-        def is_so(back: Column | int) -> Column:
-            return F.get(reading.tokens, place - back).isin("so", "this")
-
-        counts = (place >= distance) & reading.is_unlisted(place - distance)
-        never_so = (F.get(reading.tokens, place - distance) == "never") & is_so(distance - 1)
-        factor = F.when((distance == 2) & never_so & counts, self.never_so_near).when(
-            (distance == 3) & (never_so | is_so(1)) & counts, self.never_so_far
-        )
-        usual = super().look_back(reading, place, distance, valence)
-        return F.coalesce(F.rint(valence * factor), usual)
-
-    def in_context(self, reading: Reading, place: Column, listed: Column) -> Column:
-        sees_phrases = (place >= 3) & reading.is_unlisted(place - 3)
-        meanings = {phrase: in_units(valence) for phrase, valence in self.idioms}
-        idioms = F.filter(
-            _phrases(reading, place, _IDIOM_SPANS), lambda phrase: phrase.isin(list(meanings))
-        )
-        idiom = F.get(F.transform(idioms, lambda phrase: lookup(meanings, phrase, "double")), 0)
-        valence = F.coalesce(
-            F.when(sees_phrases, idiom), super().in_context(reading, place, listed)
-        )
-        is_hedged = F.exists(
-            _phrases(reading, place, _HEDGE_SPANS), lambda phrase: phrase.isin(list(self.hedges))
-        )
-        hedge = F.when(sees_phrases & is_hedged, in_units(self.degree_boost)).otherwise(0.0)
-        follows_least = (
-            (reading.word(place - 1) == "least")
-            & reading.is_unlisted(place - 1)
-            & ((place < 2) | ~reading.word(place - 2).isin("at", "very"))
-        )
-        return (valence - hedge) * F.when(follows_least, self.negation_factor).otherwise(1.0)
+        self, reading: Reading, places: np.ndarray, distance: int, valences: np.ndarray
+    ) -> np.ndarray:
+        usual = super().look_back(reading, places, distance, valences)
+        is_so, is_never = reading.is_token("so", "this"), reading.is_token("never")
+        never_so = is_never[reading.at(places, -distance)] & is_so[reading.at(places, 1 - distance)]
+        if distance == 2:
+            return np.where(never_so, valences * self.never_so_near, usual)
+        if distance == 3:
+            intensified = never_so | is_so[reading.at(places, -1)]
+            return np.where(intensified, valences * self.never_so_far, usual)
+        return usual
+
+    def in_context(self, reading: Reading, places: np.ndarray) -> np.ndarray:
+        valences = super().in_context(reading, places)
+        sees_phrases = reading.is_unlisted[reading.at(places, -3)]
+        for span in reversed(_IDIOM_SPANS):
+            for phrase, meaning in self.idioms:
+                is_idiom = _is_phrase(reading, places, span, phrase)
+                valences[sees_phrases & is_idiom] = in_units(meaning)
+
+        is_hedged = np.zeros(len(places), bool)
+        for span in _HEDGE_SPANS:
+            for phrase in self.hedges:
+                is_hedged |= _is_phrase(reading, places, span, phrase)
+        valences[sees_phrases & is_hedged] -= in_units(self.degree_boost)
+
+        after_least = (reading.is_word("least") & reading.is_unlisted)[reading.at(places, -1)]
+        is_exempt = reading.is_word("at", "very")[reading.at(places, -2)]
+        valences[after_least & ~is_exempt] *= self.negation_factor
+        return valences

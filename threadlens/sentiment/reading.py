@@ -1,68 +1,93 @@
-"""What the scoring rules can see of one text."""
+"""What the scoring rules can see of a batch of plain texts."""
 
+import string
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from threadlens.functions.binding import let
-from threadlens.functions.tokens import is_upper_case
+from threadlens.sentiment.word_lists import WordList
 
+# Unicode's white space beyond ASCII.
+_WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
-@dataclass(frozen=True)
-class Modifiers:
-    """Lower-case words that strengthen, weaken or reverse a sentiment word after them."""
 
-    boosters: tuple[str, ...] = ()
-    dampeners: tuple[str, ...] = ()
-    negators: tuple[str, ...] = ()
+class Reading:
+    """The tokens of some texts. A *place* is a token's number in the whole batch.
 
+    Texts are split at Unicode white space. A piece loses its outer ASCII punctuation unless fewer
+    than two characters would remain, which spares ":)", and a piece of one character is dropped.
 
-@dataclass(frozen=True)
-class Reading:
-    """Columns that describe one text. Places count from 0; outside the text all is null."""
-
-    tokens: Column
-    words: Column
-    listed_valences: Column
-    has_mixed_case: Column
-    contrast_place: Column
-    modifiers: Modifiers
-
-    def word(self, place: Column) -> Column:
-        """The lower-cased token at a place."""
-        return F.get(self.words, place)
-
-    def is_unlisted(self, place: Column) -> Column:
-        """Whether the lexicon lacks the word at a place."""
-        return F.get(self.listed_valences, place).isNull()
-
-    def is_shouted(self, place: Column) -> Column:
-        """Whether the token at a place is in capitals while some other token is not."""
-        return self.has_mixed_case & is_upper_case(F.get(self.tokens, place))
-
-
-def read_tokens(
-    tokens: Column,
-    valence_of: Callable[[Column], Column],
-    modifiers: Modifiers,
-    contrast_word: str,
-    body: Callable[[Reading], Column],
-) -> Column:
-    """Return ``body`` of the reading of a bound token array, each part of it computed once."""
-
-    def with_words(words: Column) -> Column:
-        facts = F.struct(
-            F.transform(words, lambda word: valence_of(word)).alias("listed"),
-            F.exists(tokens, lambda token: ~is_upper_case(token)).alias("mixed"),
-            (F.array_position(words, contrast_word) - 1).cast("int").alias("contrast"),
-        )
-        return let(
-            facts,
-            lambda known: body(
-                Reading(tokens, words, known.listed, known.mixed, known.contrast, modifiers)
-            ),
-        )
-
-    return let(F.transform(tokens, lambda token: F.lower(token)), with_words)
+    Facts are worked out once per distinct piece, a *form*, and the arrays here are indexed by its
+    number. The last form is empty and stands for everything outside a text.
+    """
+
+    def __init__(self, texts: pa.Array, lexicon: WordList, modifiers: WordList):
+        self.texts = texts
+        pieces = pc.ascii_split_whitespace(_where_wide(texts, texts, _plainly_spaced))
+        coded = pieces.flatten().dictionary_encode()
+        written = pa.concat_arrays([coded.dictionary, pa.array([""], texts.type)])
+        is_token = (pc.utf8_length(written).to_numpy() > 1)[coded.indices.to_numpy()]
+        self.forms = coded.indices.to_numpy()[is_token]
+        self.owners = pieces.value_parent_indices().to_numpy()[is_token]
+        self.bounds = np.searchsorted(self.owners, np.arange(len(texts) + 1))
+
+        cores = pc.ascii_trim(written, string.punctuation)
+        self.tokens = pc.if_else(pc.greater(pc.utf8_length(cores), 1), cores, written)
+        self.words = _where_wide(self.tokens, pc.ascii_lower(self.tokens), _lowered)
+        is_upper = _where_wide(self.tokens, pc.ascii_is_upper(self.tokens), _is_upper)
+        self._in_capitals = _flags(is_upper)
+        capitals = np.bincount(self.owners[self._in_capitals[self.forms]], minlength=len(texts))
+        self._has_mixed_case = capitals < np.diff(self.bounds)
+
+        self.listed = lexicon.values(self.words).to_numpy(zero_copy_only=False)
+        self.is_unlisted = np.append(np.isnan(self.listed[:-1]), False)
+        kinds = modifiers.values(self.words)
+        self.degree = _among(kinds, "booster").astype(int) - _among(kinds, "dampener")
+        self.negates = _among(kinds, "negator") | _flags(pc.match_substring(self.words, "n't"))
+
+    def at(self, places: np.ndarray, shift: int = 0) -> np.ndarray:
+        """The forms ``shift`` tokens on from the places."""
+        owners, moved = self.owners[places], places + shift
+        is_inside = (self.bounds[owners] <= moved) & (moved < self.bounds[owners + 1])
+        return np.where(is_inside, self.forms.take(moved, mode="clip"), len(self.tokens) - 1)
+
+    def is_word(self, *words: str) -> np.ndarray:
+        """Whether each form, lower-cased, is one of these."""
+        return _among(self.words, *words)
+
+    def is_token(self, *tokens: str) -> np.ndarray:
+        """Whether each form, as written, is one of these."""
+        return _among(self.tokens, *tokens)
+
+    def is_shouted(self, places: np.ndarray, shift: int = 0) -> np.ndarray:
+        """Whether a token is in capitals while some other token of its text is not."""
+        return self._in_capitals[self.at(places, shift)] & self._has_mixed_case[self.owners[places]]
+
+
+def _where_wide(strings: pa.Array, if_ascii: pa.Array, compute: Callable) -> pa.Array:
+    """``if_ascii``, but with the slower ``compute`` applied to the strings that are not ASCII."""
+    is_wide = pc.invert(pc.string_is_ascii(strings))
+    return pc.replace_with_mask(if_ascii, is_wide, compute(strings.filter(is_wide)))
+
+
+def _plainly_spaced(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, _WIDE_SPACE, " ")
+
+
+def _lowered(tokens: pa.Array) -> pa.Array:
+    # Arrow lowers letter by letter, which gets the final sigma and the dotted capital I wrong.
+    return pa.array([token.lower() for token in tokens.to_pylist()], tokens.type)
+
+
+def _is_upper(tokens: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(tokens, r"^\P{Ll}*\p{Lu}\P{Ll}*$")
+
+
+def _among(strings: pa.Array, *wanted: str) -> np.ndarray:
+    return _flags(pc.is_in(strings, pa.array(wanted)))
+
+
+def _flags(booleans: pa.Array) -> np.ndarray:
+    return booleans.to_numpy(zero_copy_only=False)

@@ -6,20 +6,21 @@ so words that cancel give exactly zero and the order of summing never matters.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow.compute as pc
 
-from threadlens.functions.binding import let
-from threadlens.functions.numbers import round_share
-from threadlens.functions.tokens import count_character
 from threadlens.sentiment.reading import Reading
 
+SCORES = ("negative", "positive", "neutral", "compound")
 UNIT = 1e12
 
+# Larger than the error of one floating-point division, smaller than any real difference.
+_TIE_MARGIN = 1e-12
 
-def in_units(amount: float) -> float:
+
+def in_units(amount: np.typing.ArrayLike) -> np.ndarray:
     """An amount of valence as a whole number of units."""
-    return float(round(amount * UNIT))
+    return np.rint(np.multiply(amount, UNIT))
 
 
 @dataclass(frozen=True)
@@ -39,91 +40,74 @@ class Rules:
     compound_smoothing: float = 15.0
     polarity_threshold: float = 0.05
 
-    def valences(self, reading: Reading) -> Column:
-        """The final valence of each token, in units; null for a token that carries none."""
+    def valences(self, reading: Reading) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the sentiment words, and their final valences in units.
+
+        Degree words never carry sentiment themselves.
+        """
+        carries = (np.abs(reading.listed) > 0) & (reading.degree == 0)
+        places, valences = self.weigh(reading, np.flatnonzero(carries[reading.forms]))
+        return places, np.rint(valences * self._contrast_weights(reading, places))
+
+    def weigh(self, reading: Reading, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places that count, and their valences before contrast."""
+        return places, self.in_context(reading, places)
+
+    def in_context(self, reading: Reading, places: np.ndarray) -> np.ndarray:
+        """The words' valences after their own capitals and the words before, nearest first."""
+        valences = in_units(reading.listed[reading.at(places)])
+        valences += np.sign(valences) * reading.is_shouted(places) * in_units(self.shouting_boost)
+        for distance in range(1, len(self.distance_weights) + 1):
+            modified = np.rint(self.look_back(reading, places, distance, valences))
+            may_modify = reading.is_unlisted[reading.at(places, -distance)]
+            valences = np.where(may_modify, modified, valences)
+        return valences
 
-        def final(listed: Column, place: Column) -> Column:
-            weight = self._contrast_weight(reading, place)
-            valence = F.rint(self.in_context(reading, place, listed) * weight)
-            return F.when(listed.isNotNull() & self.carries(reading, place, listed), valence)
+    def look_back(
+        self, reading: Reading, places: np.ndarray, distance: int, valences: np.ndarray
+    ) -> np.ndarray:
+        """Apply the word ``distance`` places back, given that it is no lexicon word itself."""
+        earlier = reading.at(places, -distance)
+        degree = reading.degree[earlier]
+        shouting = reading.is_shouted(places, -distance) * in_units(self.shouting_boost)
+        boost = degree * in_units(self.degree_boost) + shouting
+        boosted = valences + np.sign(valences) * boost * self.distance_weights[distance - 1]
+        negated = valences * self.negation_factor
+        return np.select([degree != 0, reading.negates[earlier]], [boosted, negated], valences)
+
+    def _contrast_weights(self, reading: Reading, places: np.ndarray) -> np.ndarray:
+        turns = np.flatnonzero(reading.is_word(self.contrast_word)[reading.forms])
+        turning_texts, firsts = np.unique(reading.owners[turns], return_index=True)
+        first_turn = np.full(len(reading.texts), np.nan)
+        first_turn[turning_texts] = turns[firsts]
+        turn = first_turn[reading.owners[places]]
+        weights = [self.before_contrast, self.after_contrast]
+        return np.select([places < turn, places > turn], weights, 1.0)
+
+    def _emphasis(self, reading: Reading) -> np.ndarray:
+        def of(mark: str, steps: tuple[float, ...]) -> np.ndarray:
+            marks = pc.count_substring(reading.texts, mark).to_numpy()
+            return in_units(steps).take(marks, mode="clip")
 
-        return F.transform(reading.listed_valences, final)
+        return of("!", self.exclamation_emphasis) + of("?", self.question_emphasis)
 
-    def carries(self, reading: Reading, place: Column, listed: Column) -> Column:
-        """Whether a lexicon word carries sentiment here. Degree words never do."""
-        degree_words = [*reading.modifiers.boosters, *reading.modifiers.dampeners]
-        return (listed != 0) & ~reading.word(place).isin(degree_words)
+    def scores(self, reading: Reading) -> list[np.ndarray]:
+        """The ``SCORES`` of each text."""
+        places, valences = self.valences(reading)
 
-    def in_context(self, reading: Reading, place: Column, listed: Column) -> Column:
-        """A word's valence after its own capitals and the words before it, nearest first."""
-        shouted = listed + F.signum(listed) * in_units(self.shouting_boost)
-        return F.aggregate(
-            F.lit(list(range(1, len(self.distance_weights) + 1))),
-            F.when(reading.is_shouted(place), shouted).otherwise(listed),
-            lambda valence, distance: self.look_back(reading, place, distance, valence),
-        )
+        def total(amounts: np.ndarray) -> np.ndarray:
+            return np.bincount(reading.owners[places], amounts, len(reading.texts))
 
-    def look_back(
-        self, reading: Reading, place: Column, distance: Column, valence: Column
-    ) -> Column:
-        """Apply the word ``distance`` places back, unless that is a lexicon word itself."""
-        modifiers = reading.modifiers
-        earlier = place - distance
-        word = reading.word(earlier)
-        is_degree_word = word.isin([*modifiers.boosters, *modifiers.dampeners])
-        direction = F.when(word.isin(list(modifiers.boosters)), 1.0).otherwise(-1.0)
-        shouting = F.when(reading.is_shouted(earlier), in_units(self.shouting_boost)).otherwise(0.0)
-        weight = F.element_at(F.lit(list(self.distance_weights)), distance)
-        boost = (direction * in_units(self.degree_boost) + shouting) * weight
-        modified = F.when(is_degree_word, valence + F.signum(valence) * boost).otherwise(
-            valence * self.negation_factor
-        )
-        every_modifier = [*modifiers.boosters, *modifiers.dampeners, *modifiers.negators]
-        modifies = (word.isin(every_modifier) | word.contains("n't")) & reading.is_unlisted(earlier)
-        return F.when(modifies, F.rint(modified)).otherwise(valence)
-
-    def _contrast_weight(self, reading: Reading, place: Column) -> Column:
-        turn = reading.contrast_place
-        return (
-            F.when(turn < 0, 1.0)
-            .when(place < turn, self.before_contrast)
-            .when(place > turn, self.after_contrast)
-            .otherwise(1.0)
-        )
-
-    def _emphasis(self, text: Column) -> Column:
-        def of(mark: str, steps: tuple[float, ...]) -> Column:
-            step = F.least(count_character(text, mark), F.lit(len(steps) - 1))
-            return F.get(F.lit([in_units(amount) for amount in steps]), step)
+        up, down = (total((side > 0) * (side + UNIT)) for side in (valences, -valences))
+        flat = (np.diff(reading.bounds) - total(valences != 0)) * UNIT
+        emphasis, net = self._emphasis(reading), total(valences)
+        parts = down + emphasis * (down > up), up + emphasis * (up > down), flat
+        net = (net + np.sign(net) * emphasis) / UNIT
+        compound = net / np.sqrt(net * net + self.compound_smoothing)
+        shares = [_rounded(part / np.maximum(sum(parts), 1), 3) for part in parts]
+        return [*shares, _rounded(compound, 4)]
 
-        return of("!", self.exclamation_emphasis) + of("?", self.question_emphasis)
 
-    def scores(self, text: Column, token_count: Column, valences: Column) -> Column:
-        """The struct ``(negative, positive, neutral, compound)`` of a text."""
-
-        def totals(felt: Column) -> Column:
-            def weight(side: Column) -> Column:
-                return F.aggregate(side, F.lit(0.0), lambda total, one: total + F.abs(one) + UNIT)
-
-            return F.struct(
-                F.aggregate(felt, F.lit(0.0), lambda total, one: total + one).alias("net"),
-                weight(F.filter(felt, lambda one: one > 0)).alias("up"),
-                weight(F.filter(felt, lambda one: one < 0)).alias("down"),
-                ((token_count - F.size(felt)) * UNIT).alias("flat"),
-                self._emphasis(text).alias("emphasis"),
-            )
-
-        return let(let(F.filter(valences, lambda one: one != 0), totals), self._from_totals)
-
-    def _from_totals(self, totals: Column) -> Column:
-        up, down, emphasis = totals.up, totals.down, totals.emphasis
-        positive = F.when(up > down, up + emphasis).otherwise(up)
-        negative = F.when(down > up, down + emphasis).otherwise(down)
-        whole = F.greatest(positive + negative + totals.flat, F.lit(1.0))
-        net = (totals.net + F.signum(totals.net) * emphasis) / UNIT
-        return F.struct(
-            round_share(negative / whole, 3).alias("negative"),
-            round_share(positive / whole, 3).alias("positive"),
-            round_share(totals.flat / whole, 3).alias("neutral"),
-            round_share(net / F.sqrt(net * net + self.compound_smoothing), 4).alias("compound"),
-        )
+def _rounded(ratios: np.ndarray, decimals: int) -> np.ndarray:
+    """Round so that a true half goes up, even if it was computed as just below."""
+    return np.floor(ratios * 10**decimals + (0.5 + _TIE_MARGIN)) / 10**decimals

@@ -1,90 +1,42 @@
 """Add sentiment to any DataFrame that has a text column."""
 
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.binding import computed_once, let, unpack
+from threadlens.functions.binding import computed_once, unpack
 from threadlens.functions.html import plain_text
-from threadlens.functions.lookup import lookup
-from threadlens.functions.tokens import tokenize
 from threadlens.operators.sizing import spread
-from threadlens.sentiment.reading import Modifiers, read_tokens
-from threadlens.sentiment.rules import UNIT, Rules
+from threadlens.operators.skew import salted_join
+from threadlens.sentiment.english import MODIFIER_KINDS
+from threadlens.sentiment.reading import Reading
+from threadlens.sentiment.rules import SCORES, UNIT, Rules
+from threadlens.sentiment.word_lists import MAX_INLINE_WORDS, WordList
+from threadlens.storage.shipping import ship_library
 
-SCORES = ("negative", "positive", "neutral", "compound")
 FLAGS = ("overall_is_positive", "overall_is_negative")
 
-# Word lists up to this length travel with the plan. A longer lexicon is joined instead.
-MAX_INLINE_WORDS = 100_000
-
-_HTML = "sentiment_html"
-_OWN_LEXICON = "sentiment_lexicon"
-
-
-@dataclass(frozen=True)
-class _Recipe:
-    """All that an expression depends on. Without ``lexicon``, each row brings its own words."""
-
-    lexicon: tuple[tuple[str, float], ...] | None
-    modifiers: Modifiers
-    rules: Rules
-
-    def valence_of(self, word: Column) -> Column:
-        if self.lexicon is None:
-            return F.try_element_at(F.col(_OWN_LEXICON), word)
-        return lookup(dict(self.lexicon), word, "double")
-
-    def valences(self, tokens: Column) -> Column:
-        return read_tokens(
-            tokens, self.valence_of, self.modifiers, self.rules.contrast_word, self.rules.valences
-        )
-
-
-def _tokens() -> Column:
-    return let(plain_text(F.col(_HTML)), tokenize)
-
-
-@lru_cache(maxsize=8)
-def _scores(recipe: _Recipe) -> Column:
-    """The scores of the HTML column. Kept, because it takes hundreds of JVM calls to build."""
-
-    def of_text(text: Column) -> Column:
-        return let(
-            tokenize(text),
-            lambda tokens: recipe.rules.scores(text, F.size(tokens), recipe.valences(tokens)),
-        )
-
-    return let(plain_text(F.col(_HTML)), of_text)
-
-
-def _sentiment_words(recipe: _Recipe) -> Column:
-    def of_tokens(tokens: Column) -> Column:
-        def describe(valence: Column, place: Column) -> Column:
-            word = F.struct(
-                (place + 1).alias("token_no"),
-                F.get(tokens, place).alias("token"),
-                (valence / UNIT + 0.0).alias("valence"),
-            )
-            return F.when(valence.isNotNull(), word)
-
-        return F.array_compact(F.transform(recipe.valences(tokens), describe))
-
-    return let(_tokens(), of_tokens)
+# Takes a scorer and the name of a text column; gives ``_Id`` and ``SCORES`` if they are stored.
+StoredScores = Callable[["Scorer", str], DataFrame | None]
 
 
 @dataclass(frozen=True, repr=False, eq=False)
 class Scorer:
     """Scores HTML or plain text against a lexicon.
 
-    A row's scores depend on that row alone and are computed where it lies, without a shuffle, a
-    row key or Python. So repeated rows and streams need no special care.
+    A row's scores depend on that row alone and are computed where it lies, without a shuffle or a
+    row key. So repeated rows and streams need no special care, however long the word lists are.
     """
 
-    _recipe: _Recipe
-    _entries: DataFrame
+    lexicon: WordList
+    modifiers: WordList
+    rules: Rules
+    stored: StoredScores | None = None
 
     @classmethod
     def from_tables(
@@ -96,25 +48,30 @@ class Scorer:
     ) -> "Scorer":
         """Build from ``(token, valence)``, one row per token, and ``(word, kind)``.
 
-        ``kind`` is booster, dampener or negator. A lexicon of over ``max_inline_words`` tokens
-        stays distributed; that costs two joins, and works on tables but not on streams.
+        ``kind`` is booster, dampener or negator; without that table the built-in English words
+        apply. A list of over ``max_inline_words`` words reaches the executors as files.
         """
-        entries = lexicon.select(
-            F.col("token").alias("word"), F.rint(F.col("valence") * UNIT).alias("valence")
-        )
-        listed = entries.take(max_inline_words + 1)
-        inline = tuple(sorted(map(tuple, listed))) if len(listed) <= max_inline_words else None
-        modifiers = Modifiers() if modifier_words is None else _collect_modifiers(modifier_words)
-        return cls(_Recipe(inline, modifiers, rules or Rules()), entries)
+        valences = lexicon.select("token", F.col("valence").cast("double"))
+        if modifier_words is None:
+            english = {"word": list(MODIFIER_KINDS), "value": list(MODIFIER_KINDS.values())}
+            modifiers = WordList.in_memory(pa.table(english))
+        else:
+            modifiers = WordList.of(modifier_words.select("word", "kind"), max_inline_words)
+        return cls(WordList.of(valences, max_inline_words), modifiers, rules or Rules())
 
     @property
-    def rules(self) -> Rules:
-        """The rules in force."""
-        return self._recipe.rules
+    def fingerprint(self) -> str:
+        """Differs between scorers whose word lists or rules differ."""
+        parts = self.lexicon.fingerprint, self.modifiers.fingerprint, self.rules
+        return hashlib.sha256(repr(parts).encode()).hexdigest()
 
     def with_rules(self, rules: Rules) -> "Scorer":
         """A scorer with the same word lists and other rules."""
-        return Scorer(replace(self._recipe, rules=rules), self._entries)
+        return replace(self, rules=rules)
+
+    def with_stored(self, stored: StoredScores) -> "Scorer":
+        """A scorer whose ``ensure_sentiment`` looks for stored scores first."""
+        return replace(self, stored=stored)
 
     def add_sentiment(self, rows: DataFrame, text: Column | str) -> DataFrame:
         """Keep every row and append ``SCORES`` and ``FLAGS``, replacing any it already has.
@@ -122,63 +79,71 @@ class Scorer:
         ``negative``, ``positive`` and ``neutral`` are shares of the text and ``compound`` runs
         from -1 to 1. Markup is removed first. A null or empty text scores four zeros.
         """
-        prepared = self._prepare(rows, text).drop(*SCORES, *FLAGS)
-        scored = prepared.select("*", unpack(_scores(self._recipe))).drop(_HTML, _OWN_LEXICON)
-        compound, threshold = F.col("compound"), self.rules.polarity_threshold
-        return scored.select(
-            "*",
-            (compound > threshold).cast("int").alias("overall_is_positive"),
-            (compound < -threshold).cast("int").alias("overall_is_negative"),
-        )
-
-    def ensure_sentiment(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        """Like ``add_sentiment``, but trust the scores of rows that were scored before."""
+        fields = ", ".join(f"{name}: double" for name in SCORES)
+        scores = self._read(rows, text, _scores, f"struct<{fields}>")
+        return self._flagged(spread(rows).drop(*SCORES, *FLAGS).select("*", unpack(scores)))
+
+    def ensure_sentiment(self, rows: DataFrame, text: str) -> DataFrame:
+        """Like ``add_sentiment``, but use the rows' own scores, or those stored by ``_Id``."""
         if {*SCORES, *FLAGS} <= set(rows.columns):
             return rows
-        return self.add_sentiment(rows, text)
+        stored = self.stored(self, text) if self.stored else None
+        if stored is None:
+            return self.add_sentiment(rows, text)
+        return self._flagged(salted_join(rows, stored.select("_Id", *SCORES), "_Id"))
 
     def explain(self, rows: DataFrame, text: Column | str) -> DataFrame:
         """One row per sentiment word: its ``token_no`` from 1, ``token`` and final ``valence``."""
-        words = F.inline(_sentiment_words(self._recipe))
-        return self._prepare(rows, text).select("*", words).drop(_HTML, _OWN_LEXICON)
+        shape = "array<struct<token_no: int, token: string, valence: double>>"
+        return spread(rows).select("*", F.inline(self._read(rows, text, _sentiment_words, shape)))
 
     def add_words(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        """Append ``words``: each lower-cased token as ``word``, with its ``listed`` valence."""
+        """Append ``words``: each lowered ``word``, its ``listed`` valence, if it ``modifies``."""
+        shape = "array<struct<word: string, listed: double, modifies: boolean>>"
+        words = self._read(rows, text, _all_words, shape)
+        return spread(rows).select("*", computed_once(words, "words"))
 
-        def entry(word: Column) -> Column:
-            listed = self._recipe.valence_of(word) / UNIT
-            return F.struct(word.alias("word"), listed.alias("listed"))
+    def _flagged(self, scored: DataFrame) -> DataFrame:
+        compound, threshold = F.col("compound"), self.rules.polarity_threshold
+        flags = (compound > threshold).cast("int"), (compound < -threshold).cast("int")
+        return scored.withColumns(dict(zip(FLAGS, flags)))
+
+    def _read(
+        self,
+        rows: DataFrame,
+        text: Column | str,
+        describe: Callable[[Reading, Rules], pa.Array],
+        shape: str,
+    ) -> Column:
+        """Remove markup in the JVM, then ``describe`` each batch of plain texts in Python."""
+        ship_library(rows.sparkSession)
+        lexicon, modifiers, rules = self.lexicon, self.modifiers, self.rules
 
-        words = F.transform(F.transform(_tokens(), lambda token: F.lower(token)), entry)
-        added = computed_once(words, "words")
-        return self._prepare(rows, text).select("*", added).drop(_HTML, _OWN_LEXICON)
+        @F.arrow_udf(shape)
+        def read_sentiment(texts: pa.Array) -> pa.Array:
+            return describe(Reading(texts, lexicon, modifiers), rules)
 
-    def _prepare(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        rows = spread(rows).withColumn(_HTML, F.col(text) if isinstance(text, str) else text)
-        if self._recipe.lexicon is None:
-            return _join_own_lexicon(rows, self._entries)
-        return rows
+        return read_sentiment(plain_text(F.col(text) if isinstance(text, str) else text))
 
 
-def _collect_modifiers(modifier_words: DataFrame) -> Modifiers:
-    rows = modifier_words.select("word", "kind").take(MAX_INLINE_WORDS + 1)
-    if len(rows) > MAX_INLINE_WORDS:
-        raise ValueError(f"expected at most {MAX_INLINE_WORDS} modifier words")
+def _scores(reading: Reading, rules: Rules) -> pa.Array:
+    return pa.StructArray.from_arrays(rules.scores(reading), SCORES)
 
-    def of(kind: str) -> tuple[str, ...]:
-        return tuple(sorted(row.word for row in rows if row.kind == kind))
 
-    return Modifiers(boosters=of("booster"), dampeners=of("dampener"), negators=of("negator"))
+def _sentiment_words(reading: Reading, rules: Rules) -> pa.Array:
+    places, valences = rules.valences(reading)
+    numbers = (places - reading.bounds[reading.owners[places]] + 1).astype(np.int32)
+    words = pa.StructArray.from_arrays(
+        [numbers, reading.tokens.take(reading.forms[places]), valences / UNIT + 0.0],
+        ["token_no", "token", "valence"],
+    )
+    return pa.ListArray.from_arrays(np.searchsorted(places, reading.bounds), words)
 
 
-def _join_own_lexicon(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Give each row a map of just the lexicon entries that occur in its text."""
-    keyed = rows.withColumn("sentiment_key", F.sha2(_HTML, 256))
-    words = F.transform(_tokens(), lambda token: F.lower(token))
-    own = (
-        keyed.select("sentiment_key", F.explode(F.array_distinct(words)).alias("word"))
-        .join(entries, "word")
-        .groupBy("sentiment_key")
-        .agg(F.map_from_entries(F.collect_set(F.struct("word", "valence"))).alias(_OWN_LEXICON))
+def _all_words(reading: Reading, rules: Rules) -> pa.Array:
+    listed = pa.array(reading.listed, mask=np.isnan(reading.listed))
+    modifies = (reading.degree != 0) | reading.negates | reading.is_word(rules.contrast_word)
+    forms = pa.StructArray.from_arrays(
+        [reading.words, listed, modifies], ["word", "listed", "modifies"]
     )
-    return keyed.join(own, "sentiment_key", "left").drop("sentiment_key")
+    return pa.ListArray.from_arrays(reading.bounds, forms.take(reading.forms))
