@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from threadlens.features.scaling import Scaling
 from threadlens.features.splitting import is_held_out
 from threadlens.functions.numbers import finite
-from threadlens.models.classifiers import train_classifiers, training_labels
-from threadlens.models.kmeans import cluster_rows
+from threadlens.models.classifiers import MAX_CLASSES, train_classifiers, training_labels
+from threadlens.models.kmeans import MAX_PASSES, cluster_rows
 from threadlens.schemas import BEAN_FEATURES, BEAN_LABEL
 from threadlens.sources.folder import DataFolder
 from threadlens.storage import files
@@ -27,7 +27,9 @@ def _fully_measured(beans: DataFrame) -> DataFrame:
     return cleaned.dropna(subset=list(BEAN_FEATURES))
 
 
-def bean_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bean_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Train a variety classifier, and label the held-out and the unlabelled beans with it.
 
     The model is saved as ``bean_model``; ``PipelineModel.load`` makes it ready for new rows.
@@ -37,7 +39,7 @@ def bean_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
     trains = F.col(BEAN_LABEL).isNotNull() & ~is_held_out("sample_id")
     train, rest = beans.where(trains), beans.where(~trains)
     predicted = rest.withColumn("predicted_class", F.lit(None).cast("string"))
-    if labels := training_labels(train, BEAN_LABEL):
+    if labels := training_labels(train, BEAN_LABEL, max_classes):
         model = train_classifiers(train, BEAN_FEATURES, BEAN_LABEL, labels, ["linear"])["linear"]
         folder = output_folder(spark, out_dir, "classifier")
         write_replacing(spark, files.join(folder, "bean_model"), model.save)
@@ -45,14 +47,16 @@ def bean_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return predicted.select("sample_id", BEAN_LABEL, "predicted_class")
 
 
-def bean_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def bean_classifier_comparison(
+    spark: SparkSession, data_dir: str, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Confusion matrices of a linear, a tree and a naive Bayes model on the same held-out beans.
 
     Only labelled beans with all ten features take part. Cells that are zero are listed too.
     """
     beans = _fully_measured(DataFolder(spark, data_dir).beans).dropna(subset=[BEAN_LABEL])
     train, test = beans.where(~is_held_out("sample_id")), beans.where(is_held_out("sample_id"))
-    labels = training_labels(train, BEAN_LABEL)
+    labels = training_labels(train, BEAN_LABEL, max_classes)
     if not labels:
         return spark.createDataFrame([], _MATRIX_COLUMNS)
     predictions = [
@@ -92,10 +96,16 @@ def bean_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bean_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 7, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 7,
+    seed: int = 0,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Group the fully measured beans by shape alone, to see how well the varieties separate."""
     beans = _fully_measured(DataFolder(spark, data_dir).beans)
     points = Scaling.fit(beans, BEAN_FEATURES).apply(beans)
-    clustered = cluster_rows(points, "sample_id", BEAN_FEATURES, clusters, seed)
+    clustered = cluster_rows(
+        points, "sample_id", BEAN_FEATURES, clusters, seed, max_passes=max_passes
+    )
     return clustered.select("sample_id", BEAN_LABEL, "cluster_no", "distance")

@@ -12,7 +12,7 @@ from threadlens.features.scaling import Scaling
 from threadlens.operators.concurrency import side_by_side
 from threadlens.storage.scratch import cached
 
-# More labels than this mean that the column is an id or a measurement, not a class.
+# More labels than this usually mean that the column is an id or a measurement, not a class.
 MAX_CLASSES = 1_000
 
 # Scaled features are clipped to this many deviations, so that one wild value cannot decide.
@@ -25,11 +25,11 @@ ESTIMATORS: dict[str, Callable[[], Estimator]] = {
 }
 
 
-def training_labels(train: DataFrame, label: str) -> list[str]:
-    """The sorted non-null labels."""
-    rows = class_labels(train, label).dropna().orderBy(label).take(MAX_CLASSES + 1)
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{label} has over {MAX_CLASSES} values, too many to classify")
+def training_labels(train: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> list[str]:
+    """The sorted non-null labels, of which there may be ``max_classes``."""
+    rows = class_labels(train, label).dropna().orderBy(label).take(max_classes + 1)
+    if len(rows) > max_classes:
+        raise ValueError(f"{label} has over {max_classes} values; raise max_classes to go on")
     return [row[label] for row in rows]
 
 

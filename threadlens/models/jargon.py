@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.binding import let, unpack
 from threadlens.functions.html import without_code
+from threadlens.operators.merge import without_copies
 from threadlens.operators.skew import salted_join
 from threadlens.sentiment import Scorer
 from threadlens.sources.folder import DataFolder
@@ -41,7 +42,7 @@ def _contexts(texts: DataFrame, scorer: Scorer) -> DataFrame:
         scorer.add_words(texts, without_code(F.col("text")))
         .select("words", unpack(let(seeds, summary)))
         .select("seed_sum", "seed_count", F.inline(F.transform("words", with_previous)))
-        .groupBy("previous", "word", "listed")
+        .groupBy("previous", "word", "listed", "modifies")
         .agg(
             F.count("*").alias("uses"),
             F.count(tone).alias("contexts"),
@@ -62,7 +63,8 @@ def learn_valences(
 
     Such a word stands where sentiment words stand: on average, ``min_slot_share`` of what follows
     its previous words is in the lexicon. And its valence is both sure, ``min_z_score`` standard
-    errors from zero, and large enough to matter.
+    errors from zero, and large enough to matter. The scorer's degree words and negators are never
+    learned, because a lexicon word modifies nothing.
     """
     pairs = materialize(_contexts(texts, scorer))
     uses, contexts, listed, pull = map(F.col, ("uses", "contexts", "listed", "pull"))
@@ -78,7 +80,7 @@ def learn_valences(
         slope_on(listed, TYPICAL_PULL).alias("pull"),
         (F.sum(uses * listed.isNotNull().cast("int")) / F.sum(uses)).alias("slot_share"),
     )
-    unlisted = pairs.where(listed.isNull() & F.col("word").rlike(r"^\p{L}+\z"))
+    unlisted = pairs.where(listed.isNull() & ~F.col("modifies") & F.col("word").rlike(r"^\p{L}+\z"))
     standard_error = F.sqrt(noise * F.sum(pull * pull * contexts))
     on_scale = F.least(F.greatest("valence", F.lit(-MAX_VALENCE)), F.lit(MAX_VALENCE))
     return (
@@ -100,12 +102,15 @@ def learned_forum_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The general lexicon, extended by jargon learned from posts, without code, and comments.
 
     ``source`` is ``general`` or ``learned``; learned entries show their evidence. The result can
-    be passed to ``Scorer.from_tables`` as it is.
+    be passed to ``Scorer.from_tables`` as it is: it holds no English or listed modifier word, and
+    no word that the lexicon has in another case.
     """
     data = DataFolder(spark, data_dir)
     bodies = data.posts.select(F.col("_Body").alias("text"))
-    remarks = data.comments.select("_Id", "_Text").distinct().select("_Text")
+    remarks = without_copies(data.comments.select("_Id", "_Text")).select("_Text")
+    taken = data.lexicon.select(F.lower("token")).union(data.modifier_words.select("word"))
     learned = learn_valences(bodies.union(remarks), Scorer.from_tables(data.lexicon))
+    learned = learned.join(taken.toDF("token"), "token", "left_anti")
     return data.lexicon.withColumn("source", F.lit("general")).unionByName(
         learned.withColumn("source", F.lit("learned")), allowMissingColumns=True
     )

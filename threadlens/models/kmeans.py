@@ -1,19 +1,28 @@
 """k-means that finds the same clusters however the rows are ordered or partitioned.
 
-MLlib's k-means draws its start from the partitions, so a rewritten table gives other clusters.
-Here the start comes from a fixed number of rows chosen by a hash of their key. All rows then take
-part in Lloyd passes, each of which is one scan with a tiny shuffle. A good start leaves few passes.
+MLlib's k-means draws its start from the partitions, so a rewritten table gives other clusters. Here
+the start is k-means|| (Bahmani et al., VLDB 2012) with a hash of the row key for its randomness.
+Every row takes part in every draw and in every Lloyd pass, each one scan with a tiny result.
 """
 
+import logging
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.binding import computed_once
+from threadlens.storage.shipping import ship_library
 
-SEED_ROWS = 2_000
+log = logging.getLogger(__name__)
+
+# The start makes at least this many draws, each of this many rows for every cluster.
+DRAWS = 3
+OVERSAMPLING = 40
+# The drawn candidates are themselves clustered this often, for this many steps.
 SEED_TRIES = 10
 SEED_STEPS = 25
 MAX_PASSES = 300
@@ -26,91 +35,121 @@ def cluster_rows(
     clusters: int,
     seed: int = 0,
     settled_share: float = 0.995,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Add ``cluster_no``, from 1, and the ``distance`` to the mean of the row's cluster.
 
     Features must be finite. Passes end once ``settled_share`` of the rows are nearest to the mean
-    of their own cluster. There may be fewer clusters if hardly any points are distinct.
+    of their own cluster, or with a warning after ``max_passes``. A cluster that runs empty starts
+    again at the worst-placed row, so there are fewer clusters only if fewer points are distinct.
     """
-    # Without null checks the generated code is short enough for the JVM to compile it.
-    points = points.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in features})
+    ship_library(points.sparkSession)
     centres = _starting_centres(points, key, features, clusters, seed)
-    means, _ = _lloyd_pass(points, features, centres, centres)
-    for _ in range(MAX_PASSES):
-        next_means, settled = _lloyd_pass(points, features, centres, means)
-        if settled >= settled_share:
+    means, sizes, _ = _lloyd_pass(points, features, centres)
+    for _ in range(max_passes):
+        if sizes.any() and not sizes.all():
+            gap = _nearest(features, means[sizes > 0]).gap
+            means[sizes.argmin()] = points.orderBy(gap.desc(), key).select(*features).first()
+        next_means, next_sizes, stayed = _lloyd_pass(points, features, means, before=centres)
+        if not sizes.any() or (sizes.all() and stayed >= settled_share * sizes.sum()):
             break
-        centres, means = means, next_means
+        centres, means, sizes = means, next_means, next_sizes
     else:
-        raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
+        log.warning("k-means had not settled after %d passes", max_passes)
     gaps = [
         F.col(name) - F.element_at(F.lit(of_feature), F.col("cluster_no"))
         for name, of_feature in zip(features, means.T.tolist(), strict=True)
     ]
-    distance = F.sqrt(sum(gap * gap for gap in gaps))
-    return _with_nearest(points, features, centres, "cluster_no").withColumn("distance", distance)
+    number = computed_once(_nearest(features, centres).number + 1, "cluster_no")
+    return points.select("*", number).withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
 
 
-def _with_nearest(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray, name: str
-) -> DataFrame:
-    """Add the number of the nearest centre: the one with the highest ``x.c - |c|^2 / 2``."""
+def _square_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From each row to each centre, less the row's own squared norm."""
+    return np.square(centres).sum(axis=1) - 2 * np.einsum("rf,cf->rc", rows, centres)
+
 
-    def closeness(centre: np.ndarray) -> Column:
-        terms = [f"`{one}` * ({at!r}D)" for one, at in zip(features, centre.tolist(), strict=True)]
-        return F.expr(" + ".join(terms)) - float(centre @ centre / 2)
+def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
+    """A struct of the nearest centre's ``number``, from 0, and the squared ``gap`` to it."""
 
-    measured = points.select("*", computed_once(F.array(*map(closeness, centres)), name))
-    return measured.withColumn(name, F.array_position(name, F.array_max(name)).cast("int"))
+    @F.arrow_udf("struct<number: int, gap: double>")
+    def nearest_centre(vectors: pa.Array) -> pa.Array:
+        rows = vectors.flatten().to_numpy().reshape(-1, centres.shape[1])
+        numbers = _square_distances(rows, centres).argmin(axis=1).astype(np.int32)
+        gaps = np.square(rows - centres[numbers]).sum(axis=1)
+        return pa.StructArray.from_arrays([numbers, gaps], ["number", "gap"])
+
+    return nearest_centre(F.array(*features))
 
 
 def _lloyd_pass(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray, means: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Move rows from their nearest of ``centres`` to their nearest of ``means``.
+    points: DataFrame,
+    features: Sequence[str],
+    centres: np.ndarray,
+    before: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Group the rows by their nearest centre.
 
-    Gives the means of the new groups and the share of rows that stayed in their cluster.
+    Gives the groups' means and sizes, and how many rows had the same number under ``before``.
     """
-    grouped = _with_nearest(points, features, centres, "before")
+    now = _nearest(features, centres).number
+    earlier = now if before is None else _nearest(features, before).number
     groups = (
-        _with_nearest(grouped, features, means, "now")
+        points.select(*features, now.alias("now"), earlier.alias("earlier"))
         .groupBy("now")
         .agg(
             F.array(*[F.avg(name) for name in features]).alias("mean"),
             F.count("*").alias("size"),
-            F.count_if(F.col("now") == F.col("before")).alias("stayed"),
+            F.count_if(F.col("now") == F.col("earlier")).alias("stayed"),
         )
         .collect()
     )
-    next_means = means.copy()
+    means, sizes = centres.copy(), np.zeros(len(centres), np.int64)
     for group in groups:
         # Rounding hides the order in which partial sums happened to be added.
-        next_means[group.now - 1] = np.round(group.mean, 10)
-    size = sum(group.size for group in groups)
-    return next_means, sum(group.stayed for group in groups) / size if size else 1.0
+        means[group.now], sizes[group.now] = np.round(group.mean, 10), group.size
+    return means, sizes, sum(group.stayed for group in groups)
 
 
 def _starting_centres(
     points: DataFrame, key: str, features: Sequence[str], clusters: int, seed: int
 ) -> np.ndarray:
-    """The best of several k-means++ runs on the ``SEED_ROWS`` rows with the lowest hashes."""
-    drawn = points.orderBy(F.xxhash64(F.lit(seed), key), key).select(*features).take(SEED_ROWS)
-    if not drawn:
+    """Draw rows, each with a chance by its squared gap to those drawn before, and merge them."""
+    candidates = np.zeros((0, len(features)))
+    for draw in count(1):
+        gap = _nearest(features, candidates).gap if len(candidates) else F.lit(1.0)
+        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed), F.lit(draw)), 12)
+        luck = F.col("gap") / -F.log((bits + 0.5) / 2.0**52)
+        uncovered = points.select("*", computed_once(gap, "gap")).where(F.col("gap") > 0)
+        drawn = uncovered.orderBy(luck.desc(), key).select(*features).take(OVERSAMPLING * clusters)
+        candidates = np.unique(np.vstack([candidates, *drawn]), axis=0)
+        if not drawn or (draw >= DRAWS and len(candidates) >= clusters):
+            break
+    if not len(candidates):
         return np.zeros((1, len(features)))
-    sample, random = np.array(drawn), np.random.default_rng(seed)
+    means, sizes, _ = _lloyd_pass(points, features, candidates)
+    return _merged(means[sizes > 0], sizes[sizes > 0], clusters, np.random.default_rng(seed))
+
+
+def _merged(
+    candidates: np.ndarray, sizes: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
+    """The best of several k-means++ runs on candidates that each stand for so many rows."""
+
+    def nearest(centres: np.ndarray) -> np.ndarray:
+        return _square_distances(candidates, centres).argmin(axis=1)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((sample - centre) ** 2).sum(axis=1) for centre in centres])
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return sizes * np.square(candidates - centres[nearest(centres)]).sum(axis=1)
 
     def attempt() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < clusters and (gaps := distances(centres).min(axis=0)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
+        centres = random.choice(candidates, 1, p=sizes / sizes.sum())
+        while len(centres) < clusters and (gaps := costs(centres)).any():
+            centres = np.vstack([centres, random.choice(candidates, p=gaps / gaps.sum())])
         for _ in range(SEED_STEPS):
-            nearest = distances(centres).argmin(axis=0)
-            for number in np.unique(nearest):
-                centres[number] = sample[nearest == number].mean(axis=0)
+            shares = sizes * (nearest(centres) == np.arange(len(centres))[:, None])
+            used = shares.any(axis=1)
+            centres[used] = shares[used] @ candidates / shares[used].sum(axis=1, keepdims=True)
         return centres
 
-    attempts = (attempt() for _ in range(SEED_TRIES))
-    return min(attempts, key=lambda centres: distances(centres).min(axis=0).sum())
+    return min((attempt() for _ in range(SEED_TRIES)), key=lambda centres: costs(centres).sum())

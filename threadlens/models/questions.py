@@ -1,27 +1,27 @@
 """Learn what questions are about from their words."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import math
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.features.splitting import is_held_out
+from threadlens.functions.binding import computed_once
 from threadlens.functions.html import plain_text
+from threadlens.models.topics import PASSES, WORD_SLOTS, TopicModel, word_slots
 from threadlens.operators import threads, tone
+from threadlens.operators.ranking import top_per_group
 from threadlens.operators.sizing import spread
+from threadlens.operators.skew import salted_join
 from threadlens.operators.tags import TOP_TAGS, count_questions, tag_sets
 from threadlens.sources.folder import DataFolder
-from threadlens.storage.scratch import cached, materialize
-
-# A model has one weight per word and class, so this bounds its size whatever the data's.
-VOCABULARY_SIZE = 2**16
+from threadlens.storage.scratch import materialize, stash
 
-# A word can mark a subject if it is in between these shares of all questions.
-TOPIC_WORD_SHARES = (0.002, 0.1)
-TOPIC_UPDATES = 20
-QUESTIONS_PER_UPDATE = 3_000
+# What naive Bayes adds to every count of a word under a tag.
+SMOOTHING = 0.1
+# Log probabilities are added as whole multiples of 1 / this, so that ties are exact.
+_LOG_UNIT = 1e9
 WORDS_PER_TOPIC = 8
 
 
@@ -31,94 +31,105 @@ def question_words() -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}\p{javaLetterOrDigit}+"), 0))
 
 
-def _word_counts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.explode("words").alias("token")).groupBy("token").count()
-
-
-def _vocabulary(word_counts: DataFrame) -> list[str]:
-    """The commonest words that fit the vocabulary. Equally common words stay or go together.
-
-    The cutoff comes from the few distinct counts, so the long tail of words is never gathered.
-    """
-    counts = materialize(word_counts)
-    room = VOCABULARY_SIZE
-    for count, words in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
-        room -= words
-        if room < 0:
-            counts = counts.where(F.col("count") > count)
-            break
-    return sorted(row["token"] for row in counts.collect())
-
-
-def _vectorizer(vocabulary: list[str]) -> CountVectorizerModel:
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-
-
 def question_tag_prediction(
-    spark: SparkSession, data_dir: str, candidates: int = TOP_TAGS, min_questions: int = 3
+    spark: SparkSession, data_dir: str, candidates: int = TOP_TAGS
 ) -> DataFrame:
     """Suggest a top tag from the title and body, for held-out and for untagged questions.
 
-    The candidates, the vocabulary and a naive Bayes model all come from the training questions
-    alone. A question with several candidate tags is an example of each.
+    The candidates and a naive Bayes model come from the training questions alone. A question with
+    several candidate tags is an example of each. The model is a table with a row for every word,
+    however many there are, and is applied by a join. Ties go to the commoner tag.
     """
     asked = threads.questions(DataFolder(spark, data_dir).posts)
     trains = (F.coalesce("_Tags", F.lit("")) != "") & ~is_held_out("_Id")
     sizes = count_questions(tag_sets(asked.where(trains)))
     commonest = sizes.orderBy(F.desc("question_count"), "_Tags").take(candidates)
     tags = [row["_Tags"] for row in commonest]
-    rest = spread(asked.where(~trains)).withColumn("words", question_words())
-    examples = spread(threads.tagged_questions(asked.where(trains), tags)).select(
-        "tag_list", question_words().alias("words")
+    if not tags:
+        return asked.where(~trains).select("_Id", F.lit(None).cast("string").alias("predicted_tag"))
+
+    names = [f"tag_{number}" for number in range(len(tags))]
+    carries = [F.array_contains("tag_list", tag).alias(name) for name, tag in zip(names, tags)]
+    counts = stash(
+        spread(threads.tagged_questions(asked.where(trains), tags))
+        .select("_Title", "_Body", *carries)
+        .select(F.explode(question_words()).alias("word"), *names)
+        .groupBy("word")
+        .agg(*[F.count_if(name).alias(name) for name in names])
     )
-    names = F.lit(tags).cast("array<string>")
-    with cached(examples):
-        vocabulary = _vocabulary(_word_counts(examples).where(F.col("count") >= min_questions))
-        if not vocabulary:
-            return rest.select("_Id", F.get(names, 0).alias("predicted_tag"))
-        vectorizer = _vectorizer(vocabulary)
-        labelled = threads.per_tag(vectorizer.transform(examples), once=True).withColumn(
-            "label", F.array_position(names, F.col("_Tags")) - 1
-        )
-        model = NaiveBayes(smoothing=0.3).fit(labelled)
-    predicted = model.transform(vectorizer.transform(rest))
-    suggestion = F.get(names, F.col("prediction").cast("int"))
-    return predicted.select("_Id", suggestion.alias("predicted_tag"))
+    vocabulary, *totals = counts.agg(F.count("*"), *map(F.sum, names)).first()
+
+    def in_units(logarithm: Column) -> Column:
+        return F.rint(logarithm * _LOG_UNIT).cast("long")
+
+    def weight(name: str, total: int | None) -> Column:
+        chance = (F.col(name) + SMOOTHING) / ((total or 0) + SMOOTHING * max(vocabulary, 1))
+        return in_units(F.log(chance)).alias(name)
+
+    model = counts.select("word", *map(weight, names, totals))
+    uses = spread(asked.where(~trains)).select("_Id", F.explode(question_words()).alias("word"))
+    evidence = salted_join(uses, model, "word", few_bound=vocabulary * len(tags)).groupBy("_Id")
+    evidence = evidence.agg(*[F.sum(name).alias(name) for name in names])
+    priors = [in_units(F.lit(math.log(row["question_count"]))) for row in commonest]
+    scores = F.array(*[F.zeroifnull(name) + prior for name, prior in zip(names, priors)])
+    best = F.element_at(F.lit(tags), F.array_position(scores, F.array_max(scores)).cast("int"))
+    rated = asked.where(~trains).select("_Id").join(evidence, "_Id", "left")
+    return rated.select("_Id", best.alias("predicted_tag"))
 
 
 def question_topics(
-    spark: SparkSession, data_dir: str, topics: int = 12, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    topics: int = 12,
+    min_questions: int = 2,
+    max_share: float = 0.1,
+    slots: int = WORD_SLOTS,
+    passes: int = PASSES,
+    seed: int = 0,
 ) -> DataFrame:
     """Discover subjects in the text of questions, and report each one's volume and sentiment.
 
-    Online LDA runs on the words that say what a question is about: stop words, sentiment words
-    and very common or rare words are left out, and tags are not used. A question counts under its
-    likeliest topic. Topics are numbered from 1 by size; questions without any such word form a
-    topic of their own, whose ``top_words`` are empty.
+    All questions are fitted, on the words that say what they are about: those in at least
+    ``min_questions`` and at most ``max_share`` of them, other than stop words and sentiment words.
+    Tags are not used. A question counts under its likeliest topic. Topics are numbered from 1 by
+    size; questions without any such word form a topic of their own, whose ``top_words`` are empty.
     """
     data = DataFolder(spark, data_dir)
     scored = data.scorer.add_sentiment(threads.questions(data.posts), "_Body")
-    documents = materialize(scored.withColumn("words", question_words()).drop(*data.posts.columns))
-    total = documents.count()
-    fewest, most = (max(2, share * total) for share in TOPIC_WORD_SHARES)
+    unneeded = [name for name in data.posts.columns if name != "_Id"]
+    asked = stash(scored.withColumn("words", question_words()).drop(*unneeded))
+    total = asked.count()
+
+    uses = asked.select("_Id", F.explode("words").alias("token"))
     tone_words = data.lexicon.select("token").union(data.modifier_words.select("word"))
-    vocabulary = _vocabulary(
-        _word_counts(documents)
-        .where(F.col("count").between(fewest, most))
+    telling = stash(
+        uses.groupBy("token")
+        .count()
+        .where(F.col("count").between(min_questions, max(min_questions, max_share * total)))
         .where(~F.col("token").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .join(tone_words, "token", "left_anti")
     )
-    assigned = documents.withColumns({"topic": F.lit(0), "top_words": F.lit("")})
-    if vocabulary:
-        assigned = _assign_topics(documents, total, vocabulary, topics, seed)
+    word_count = telling.count()
+    kept = salted_join(uses, telling, "token", "left_semi", few_bound=word_count)
+    kept = kept.groupBy("_Id").agg(F.sort_array(F.collect_list("token")).alias("words"))
+    documents = materialize(
+        spread(asked.drop("words").join(kept, "_Id", "left"))
+        .withColumn("words", F.coalesce("words", F.array()))
+        .withColumn("slots", word_slots("words", slots))
+    )
+    topic = TopicModel.fit(documents, topics, passes, seed).likeliest("slots")
+    assigned = documents.select("*", computed_once(topic, "topic"))
 
+    in_topic = assigned.select("topic", F.explode("words").alias("token"))
+    in_topic = in_topic.groupBy("topic", "token").agg(F.count("*").alias("here"))
     count = F.col("text_count")
     return (
-        assigned.groupBy("topic", "top_words")
+        assigned.groupBy("topic")
         .agg(*tone.totals())
+        .join(_top_words(in_topic.join(telling, "token")), "topic", "left")
         .select(
             F.row_number().over(Window.orderBy(count.desc(), "topic")).alias("topic_no"),
-            "top_words",
+            F.coalesce("top_words", F.lit("")).alias("top_words"),
             count.alias("question_count"),
             (count / total).alias("question_share"),
             *tone.averages(),
@@ -128,27 +139,9 @@ def question_topics(
     )
 
 
-def _assign_topics(
-    documents: DataFrame, total: int, vocabulary: list[str], topics: int, seed: int
-) -> DataFrame:
-    """Add each document's likeliest ``topic``, or 0 if it has none, and that topic's words."""
-    vectors = _vectorizer(vocabulary).transform(documents)
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=TOPIC_UPDATES,
-        subsamplingRate=min(1.0, max(QUESTIONS_PER_UPDATE / total, 1 / TOPIC_UPDATES)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(vectors)
-    descriptions = [
-        " ".join(vocabulary[number] for number in topic.termIndices)
-        for topic in sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    ]
-    weights = vector_to_array(F.col("topicDistribution"))
-    likeliest = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)))
-    return (
-        model.transform(vectors)
-        .withColumn("topic", F.zeroifnull(likeliest).cast("int"))
-        .withColumn("top_words", F.get(F.lit(["", *descriptions]), "topic"))
-    )
+def _top_words(counts: DataFrame) -> DataFrame:
+    """Per topic, the words that are both common in its questions and rare in the others."""
+    order = [(F.col("here") / F.col("count") * F.col("here")).desc(), "token"]
+    best = top_per_group(counts, ["topic"], order, WORDS_PER_TOPIC, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
