@@ -63,11 +63,16 @@ def test_a_result_is_shown_or_saved(spark, small_dir, tmp_path, capsys):
     run(spark, "top_tags_report", small_dir, "--tag-limit", 1)
     shown = capsys.readouterr().out
     assert "python" in shown and "spark" not in shown
-    run(
-        spark, "stream_tag_counts", small_dir, "--files-per-batch", 1, "--save", tmp_path / "counts"
-    )
+    options = ["--files-per-batch", 1, "--out-dir", tmp_path / "stream"]
+    run(spark, "stream_tag_counts", small_dir, *options, "--save", tmp_path / "counts")
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 4
 
 
+def test_a_job_that_stores_results_needs_a_folder_for_them(spark, small_dir, capsys):
+    with pytest.raises(SystemExit):
+        run(spark, "dump_to_parquet", small_dir)
+    assert "required: --out-dir" in capsys.readouterr().err
+
+
 def test_every_command_has_help():
     assert "tag_sentiment_report" in cli.build_parser().format_help()

@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, records, tuples
 from threadlens.operators import conversion as converter
 from threadlens.plans import conversion
 from threadlens.schemas import EXPORT_TABLES, POSTS
+from threadlens.sources.folder import DataFolder
 from threadlens.sources.lines import read_lines
 from threadlens.sources.xml import read_xml
 
@@ -162,9 +163,17 @@ def test_huge_records_are_read_whole_and_still_validated(spark, tmp_path):
     )
 
 
-def test_of_two_spellings_the_commoner_becomes_the_column(spark, odd_dir):
-    columns = conversion.untyped_xml_to_parquet(spark, odd_dir, "Posts").columns
-    assert {"_Id", "_Score", "_Weight"} <= set(columns) and not {"_id", "_score"} & set(columns)
+def test_both_spellings_of_an_attribute_survive(spark, tmp_path):
+    rows = ['<row Id="1" Score="5" score="x" score_2="y"/>', '<row Id="2" score="z" id="9"/>']
+    folder = tables.write_folder(
+        tmp_path, forum_posts=None, dump_lines=tables.numbered(rows, "Posts.xml")
+    )
+    table = conversion.untyped_xml_to_parquet(spark, folder, "Posts", out_dir=folder)
+    assert table.columns == ["_Id", "_Score_3", "_id_2", "_score", "_score_2"]
+    assert_same_rows(tuples(table), [(1, 5, None, "x", "y"), (2, None, 9, "z", None)])
+    assert dict(tuples(DataFolder(spark, folder).posts, "_Id", "_Score")) == {1: 5, 2: None}
+    with pytest.raises(ValueError, match="max_columns"):
+        conversion.untyped_xml_to_parquet(spark, folder, "Posts", max_columns=4)
 
 
 def test_a_table_whose_file_is_missing_is_written_empty(spark, tmp_path):
@@ -196,7 +205,7 @@ def test_any_file_of_rows_is_read_with_an_inferred_or_given_schema(spark, tmp_pa
         read_xml(spark, str(path), StructType.fromDDL("Weight int"))
 
 
-def test_records_may_span_lines_if_asked(spark, tmp_path):
+def test_records_may_span_lines(spark, tmp_path):
     (tmp_path / "Posts.xml").write_text('<posts><row Id="1"\n Body="a " /><row\n Id="2"/></posts>')
-    rows = read_xml(spark, str(tmp_path / "Posts.xml"), multiline=True)
+    rows = read_xml(spark, str(tmp_path / "Posts.xml"))
     assert Counter(tuples(rows, "_Id", "_Body")) == {(1, "a "): 1, (2, None): 1}

@@ -12,7 +12,7 @@ from threadlens import catalog
 from threadlens.operators.conversion import convert_export, convert_table
 from threadlens.schemas import EXPORT_TABLES
 from threadlens.session import start_session
-from threadlens.sources.lines import read_lines
+from threadlens.sources.xml import LAYOUTS, MAX_INFERRED_COLUMNS, read_records
 from threadlens.storage.sinks import write_table
 from threadlens.streaming import Pace
 
@@ -22,7 +22,9 @@ SHOWN_ROWS = 50
 
 # Help for the options that many jobs share. A job's own description explains its others.
 OPTION_HELP = {
-    "out_dir": "folder for what the job stores; by default a scratch folder",
+    "out_dir": "folder for what the job stores",
+    "layout": "XML records one to a line (lines), in any way (any), or auto (default: %(default)s)",
+    "max_columns": "refuse to infer more columns than this (default: %(default)s)",
     "tag_limit": "number of top tags, 0 for all (default: %(default)s)",
     "row_limit": "use only this many rows, 0 for all (default: %(default)s)",
     "user_limit": "number of top users by reputation (default: %(default)s)",
@@ -51,6 +53,12 @@ def build_parser() -> argparse.ArgumentParser:
     every.add_argument("--infer", action="store_true", help="infer the schemas from the records")
     every.set_defaults(action=_convert_export)
 
+    for command in (one, every):
+        add = command.add_argument
+        add("--layout", choices=LAYOUTS, default="auto", help=OPTION_HELP["layout"])
+        most = MAX_INFERRED_COLUMNS
+        add("--max-columns", type=int, default=most, help=OPTION_HELP["max_columns"])
+
     for name, job in sorted(catalog.jobs().items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
@@ -77,21 +85,25 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
                 "--" + option.name.replace("_", "-"),
                 type=(typing.get_args(option.annotation) or [option.annotation])[0],
                 default=option.default,
+                required=option.name == "out_dir",
                 help=OPTION_HELP.get(option.name, "default: %(default)s"),
             )
 
 
 def _convert_file(spark: SparkSession, arguments: argparse.Namespace) -> None:
     target = arguments.parquet_path.rstrip("/")
-    lines = read_lines(spark, arguments.xml_path)
+    lines = read_records(spark, arguments.xml_path, arguments.layout)
     schema = EXPORT_TABLES.get(arguments.table)
-    table = convert_table(lines, target, f"{target}.quarantine", schema, arguments.partition_by)
+    table = convert_table(
+        lines, target, f"{target}.quarantine", schema, arguments.partition_by, arguments.max_columns
+    )
     log.info("wrote %d rows to %s: %s", table.count(), target, table.schema.simpleString())
 
 
 def _convert_export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     schemas = dict.fromkeys(EXPORT_TABLES) if arguments.infer else EXPORT_TABLES
-    converted = convert_export(spark, arguments.xml_dir, arguments.data_dir, schemas)
+    options = {"layout": arguments.layout, "max_columns": arguments.max_columns}
+    converted = convert_export(spark, arguments.xml_dir, arguments.data_dir, schemas, **options)
     log.info("converted %s", ", ".join(converted) or "nothing; all tables were finished")
 
 

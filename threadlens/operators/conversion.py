@@ -1,18 +1,24 @@
 """Convert the lines of an XML export into typed Parquet tables, setting bad records aside."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadlens.functions.xml import mentions_record
 from threadlens.operators.concurrency import side_by_side
-from threadlens.schemas import EXPORT_TABLES
+from threadlens.operators.merge import PLACE
+from threadlens.schemas import EXPORT_TABLES, LINES
 from threadlens.sources import xml
 from threadlens.sources.folder import require_columns
 from threadlens.storage import files
-from threadlens.storage.scratch import cached
+from threadlens.storage.scratch import stash
 from threadlens.storage.sinks import write_once
 
+log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a converted table lies in its data folder."""
@@ -30,6 +36,7 @@ def convert_table(
     quarantine: str,
     schema: StructType | None = None,
     partition_by: Sequence[str] = (),
+    max_columns: int = xml.MAX_INFERRED_COLUMNS,
 ) -> DataFrame:
     """Convert one table, inferring its schema if none is given, and return it as stored.
 
@@ -41,7 +48,7 @@ def convert_table(
     for path in (target, quarantine):
         if files.exists(spark, path):
             raise FileExistsError(f"{path} exists and is not overwritten")
-    schema = schema or xml.infer_schema(lines)
+    schema = schema or xml.infer_schema(lines, max_columns)
     _convert(lines, schema, target, quarantine, partition_by)
     stored = spark.read.parquet(target)
     require_columns(stored, schema.names, target)
@@ -53,17 +60,22 @@ def convert_export(
     source: str,
     folder: str,
     schemas: Mapping[str, StructType | None] = EXPORT_TABLES,
+    layout: str = "lines",
+    verbatim: bool = False,
+    max_columns: int = xml.MAX_INFERRED_COLUMNS,
 ) -> list[str]:
     """Convert each ``<Name>.xml`` to ``<Name>.parquet`` and return the names that were converted.
 
     ``source`` is a folder of XML files or a table of their lines. A schema of ``None`` is inferred.
     A table that an earlier run finished is left alone, so a stopped run can simply be repeated.
+    With ``verbatim``, records without an id are stored too, and all with their file and line.
     """
 
     def convert(table: str) -> None:
-        lines = xml.read_export(spark, source, [table])
-        schema = schemas[table] or xml.infer_schema(lines)
-        _convert(lines, schema, table_path(folder, table), quarantine_path(folder, table))
+        lines = xml.read_export(spark, source, [table], layout)
+        schema = schemas[table] or xml.infer_schema(lines, max_columns)
+        paths = table_path(folder, table), quarantine_path(folder, table)
+        _convert(lines, schema, *paths, verbatim=verbatim)
 
     unfinished = [
         name for name in schemas if not files.is_finished(spark, table_path(folder, name))
@@ -78,10 +90,26 @@ def _convert(
     target: str,
     quarantine: str,
     partition_by: Sequence[str] = (),
+    verbatim: bool = False,
 ) -> None:
-    """Parse once, write twice. The table goes last, so if it is finished, both are."""
+    """Parse once into shared storage and copy from there, so the executors hold nothing.
+
+    The table is written last, so if it is finished, the quarantine is too.
+    """
     spark = lines.sparkSession
-    with cached(xml.parse_records(lines, schema)) as records:
-        write_once(spark, quarantine, xml.bad_records(records).hint("rebalance").write.parquet)
-        table = xml.good_records(records).to(schema)
-        write_once(spark, target, table.write.partitionBy(*partition_by).parquet)
+    strays = xml.other_lines(lines).where(mentions_record(F.col("line_text")))
+    records, stray = side_by_side(
+        spark,
+        lambda step: step(),
+        [lambda: stash(xml.parse_records(lines, schema, needs_id=not verbatim)), strays.first],
+    )
+    if stray:
+        log.warning(
+            "%s has a <row inside line %d. Such records are skipped unless the layout is 'any'.",
+            stray.file_name,
+            stray.line_no,
+        )
+    write_once(spark, quarantine, xml.bad_records(records).hint("rebalance").write.parquet)
+    place = [LINES[name] for name in PLACE if verbatim]
+    table = xml.good_records(records).to(StructType([*schema, *place]))
+    write_once(spark, target, table.write.partitionBy(*partition_by).parquet)

@@ -7,6 +7,7 @@ from threadlens.storage import files
 
 # The most rows of a few short columns that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+NARROW_ROW_BYTES = 64
 
 # The size of a typical Parquet row group, the smallest piece of a file that a task can read.
 ROW_GROUP_BYTES = 128 * 2**20
@@ -39,6 +40,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(pieces) if pieces > 1 and size < cores * ROW_GROUP_BYTES else rows
 
 
+def narrow_row_count(rows: DataFrame) -> int:
+    """How many narrow rows a table weighs, for one with arrays or strings of unknown length."""
+    size = F.octet_length(F.to_json(F.struct("*")))
+    return rows.agg(F.sum(F.ceil(size / NARROW_ROW_BYTES))).first()[0] or 0
+
+
 def may_broadcast(row_bound: int | None) -> bool:
     """Whether narrow rows, of which there are at most ``row_bound``, fit on every executor."""
     return row_bound is not None and row_bound <= MAX_BROADCAST_ROWS

@@ -10,7 +10,7 @@ from threadlens.schemas import BEAN_COLUMNS, BEAN_FEATURES, BEAN_LABEL, PLOTTED_
 from threadlens.sources import arff
 from threadlens.sources.folder import DataFolder
 from threadlens.storage import files
-from threadlens.storage.scratch import cached, output_folder
+from threadlens.storage.scratch import output_folder, stash
 from threadlens.storage.sinks import write_table
 
 
@@ -20,10 +20,10 @@ def arff_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     Bad data lines go to ``arff_quarantine``. The result is the written table.
     """
     folder = output_folder(spark, out_dir, "arff")
-    with cached(arff.parse_arff(DataFolder(spark, data_dir).arff_lines, BEAN_COLUMNS)) as parsed:
-        good, bad = arff.good_rows(parsed), arff.bad_lines(parsed).hint("rebalance")
-        write_table(bad, files.join(folder, "arff_quarantine"), replace=True)
-        return write_table(good, files.join(folder, "beans.parquet"), replace=True)
+    parsed = stash(arff.parse_arff(DataFolder(spark, data_dir).arff_lines, BEAN_COLUMNS))
+    good, bad = arff.good_rows(parsed), arff.bad_lines(parsed).hint("rebalance")
+    write_table(bad, files.join(folder, "arff_quarantine"), replace=True)
+    return write_table(good, files.join(folder, "beans.parquet"), replace=True)
 
 
 def bean_feature_preparation(

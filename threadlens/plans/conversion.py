@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.xml import is_row_element
 from threadlens.operators.conversion import (
     convert_export,
     convert_table,
@@ -12,22 +13,24 @@ from threadlens.operators.conversion import (
     table_path,
 )
 from threadlens.operators.profile import profile_tables
+from threadlens.operators.sizing import spread
 from threadlens.schemas import EXPORT_TABLES, POSTS
 from threadlens.sources import xml
 from threadlens.sources.folder import DataFolder
+from threadlens.sources.xml_layout import find_records, read_xml_parts
 from threadlens.storage import files
-from threadlens.storage.scratch import output_folder
+from threadlens.storage.scratch import output_folder, stash
 from threadlens.storage.sinks import write_table
 
 
 def posts_xml_to_parquet(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: str = "lines"
 ) -> DataFrame:
     """Convert the export's ``Posts.xml`` files to ``Posts.parquet``, which must not exist yet.
 
     Bad records go to ``quarantine/Posts``. The result is the written table.
     """
-    lines = DataFolder(spark, data_dir).export_lines("Posts")
+    lines = DataFolder(spark, data_dir).export_lines("Posts", layout=layout)
     folder = output_folder(spark, out_dir, "posts")
     return convert_table(
         lines, table_path(folder, "Posts"), quarantine_path(folder, "Posts"), POSTS
@@ -35,24 +38,33 @@ def posts_xml_to_parquet(
 
 
 def untyped_xml_to_parquet(
-    spark: SparkSession, data_dir: str, table: str = "Comments", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "Comments",
+    out_dir: str | None = None,
+    layout: str = "lines",
+    max_columns: int = xml.MAX_INFERRED_COLUMNS,
 ) -> DataFrame:
     """Convert any one table of the export without a declared schema, losing no attribute.
 
     Types are inferred from all records, so only broken XML and records without an id are set aside.
+    Of attributes that differ only in case, the rarer gets a numbered column such as ``_score_2``.
     """
-    lines = DataFolder(spark, data_dir).export_lines(table)
+    lines = DataFolder(spark, data_dir).export_lines(table, layout=layout)
     folder = output_folder(spark, out_dir, "untyped")
-    return convert_table(lines, table_path(folder, table), quarantine_path(folder, table))
+    paths = table_path(folder, table), quarantine_path(folder, table)
+    return convert_table(lines, *paths, max_columns=max_columns)
 
 
-def dump_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dump_to_parquet(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: str = "lines"
+) -> DataFrame:
     """Convert all five tables of the export; a repeated run converts only the unfinished ones.
 
     The result describes the written tables, with one row per table and column.
     """
     folder = output_folder(spark, out_dir, "export")
-    convert_export(spark, DataFolder(spark, data_dir).locate("dump_lines"), folder)
+    convert_export(spark, DataFolder(spark, data_dir).locate("dump_lines"), folder, layout=layout)
     written = {
         name: spark.read.schema(schema).parquet(table_path(folder, name))
         for name, schema in EXPORT_TABLES.items()
@@ -89,6 +101,23 @@ def dump_bad_records(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(reduce(DataFrame.union, rejected).hint("rebalance"), target, replace=True)
 
 
+def xml_any_layout_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, xml_path: str | None = None
+) -> DataFrame:
+    """List every attribute of every record, also where records share a line or span several.
+
+    Reads all ``.xml`` files of the export, or those at ``xml_path``. Records are numbered within
+    their file. A bad one stops nothing, and also goes to ``quarantine/any_layout`` with its text.
+    """
+    source = xml_path or DataFolder(spark, data_dir).locate("dump_lines")
+    parts = read_xml_parts(spark, source, "*.xml")
+    records = stash(find_records(parts.where(F.col("file_name").endswith(".xml"))))
+    bad = spread(records).where(~is_row_element(F.col("line_text"))).hint("rebalance")
+    folder = output_folder(spark, out_dir, "any-layout")
+    write_table(bad, quarantine_path(folder, "any_layout"), replace=True)
+    return xml.record_attributes(records).withColumnRenamed("line_no", "start_line")
+
+
 def xml_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the columns and types of each table of the export from all its records."""
     lines = DataFolder(spark, data_dir).export_lines(*EXPORT_TABLES)

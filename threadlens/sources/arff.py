@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from threadlens.functions.binding import let, unpack
 from threadlens.functions.numbers import finite
-from threadlens.operators.sizing import spread
+from threadlens.operators.sizing import narrow_row_count, spread
 from threadlens.operators.skew import salted_join
 from threadlens.sources.lines import read_lines
 from threadlens.storage.scratch import materialize
@@ -77,7 +77,9 @@ def read_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_arff(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
+def parse_arff(
+    lines: DataFrame, schema: StructType | None = None, max_columns: int = MAX_INFERRED_COLUMNS
+) -> DataFrame:
     """Every data line, with the columns of ``schema`` and a ``reason``, null for a good line.
 
     A column comes from the attribute of that name in the line's own file, and is null if there
@@ -85,8 +87,8 @@ def parse_arff(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
     reasons are ``field_count``, ``bad_number`` and ``unknown_label``.
     """
     headers = materialize(read_headers(lines))
-    schema = schema or _declared_schema(headers)
-    declarations = headers.agg(F.sum(F.size("attributes") + 1)).first()[0] or 0
+    schema = schema or _declared_schema(headers, max_columns)
+    declarations = narrow_row_count(headers)
     places = [F.array_position(F.col("attributes.name"), name) - 1 for name in schema.names]
     layouts = headers.withColumn("places", F.array(*places).cast("array<int>"))
 
@@ -120,7 +122,7 @@ def parse_arff(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
     return data.select("file_name", "line_no", "line_text", unpack(parsed))
 
 
-def _declared_schema(headers: DataFrame) -> StructType:
+def _declared_schema(headers: DataFrame, max_columns: int) -> StructType:
     columns = (
         headers.select("file_name", F.inline("attributes"))
         .groupBy("name")
@@ -129,10 +131,10 @@ def _declared_schema(headers: DataFrame) -> StructType:
             F.min(F.struct("file_name", "line_no")).alias("first_seen"),
         )
         .orderBy("first_seen")
-        .take(MAX_INFERRED_COLUMNS + 1)
+        .take(max_columns + 1)
     )
-    if len(columns) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"the files declare over {MAX_INFERRED_COLUMNS} columns; pass a schema")
+    if len(columns) > max_columns:
+        raise ValueError(f"the files declare over {max_columns} columns; raise max_columns")
     schema = StructType()
     for column in columns:
         schema.add(column.name, "double" if column.is_numeric else "string")

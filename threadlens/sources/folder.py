@@ -3,22 +3,26 @@
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadlens import schemas
+from threadlens.operators.score_table import SCORE_TABLES, ScoreTable
 from threadlens.sentiment import Scorer
+from threadlens.sentiment.english import MODIFIER_KINDS
 from threadlens.sources import xml
 from threadlens.sources.lexicon import read_lexicon
 from threadlens.sources.lines import read_lines
 from threadlens.storage import files
-from threadlens.storage.versions import current_steps
+from threadlens.storage.versions import VERSION, current_steps
 
 # Where each input may lie in the folder. The first name that exists is used.
 LOCATIONS = {
     "forum_posts": ("forum_posts.parquet", "Posts.parquet"),
     "forum_comments": ("forum_comments.parquet", "Comments.parquet"),
     "forum_users": ("forum_users.parquet", "Users.parquet"),
+    "lounge_posts": ("lounge_posts.parquet",),
     "dump_lines": ("dump_lines.parquet", "export"),
     "lexicon_lines": ("lexicon_lines.parquet", "lexicon.txt"),
     "modifier_words": ("modifier_words.parquet", "modifier_words.csv"),
@@ -32,6 +36,11 @@ MERGED_TABLES = {
     "forum_comments": "merged_comments",
     "forum_users": "merged_users",
 }
+# What merges record about a row besides its own columns.
+MERGE_NOTES = ("merge_action", "is_new", "reputation_change", "stored_copies", VERSION)
+
+# The table that each scored text column belongs to.
+TEXT_TABLES = {"_Body": "forum_posts", "_Text": "forum_comments"}
 
 FORUM_TABLES = {
     "forum_posts": schemas.POSTS,
@@ -42,7 +51,7 @@ FORUM_TABLES = {
 
 @dataclass
 class DataFolder:
-    """Opens each input when it is first used. Analyses read tables by their declared schema."""
+    """Opens each input when it is first used. Forum tables get their declared types."""
 
     spark: SparkSession
     path: str
@@ -53,15 +62,39 @@ class DataFolder:
             merges = current_steps(self.spark, files.join(self.path, MERGED_TABLES[name]))
             if merges:
                 return merges[0].path
+        return self.locate_original(name)
+
+    def locate_original(self, name: str) -> str:
+        """The path at which an input was delivered, whatever was merged into it since."""
         for candidate in LOCATIONS[name]:
             path = files.join(self.path, candidate)
             if files.exists(self.spark, path):
                 return path
         raise FileNotFoundError(f"{self.path} holds no {' or '.join(LOCATIONS[name])}")
 
+    def has(self, name: str) -> bool:
+        """Whether an input was delivered."""
+        return any(files.exists(self.spark, files.join(self.path, one)) for one in LOCATIONS[name])
+
     def as_stored(self, name: str) -> DataFrame:
-        """A table with the schema that its files have, for inspection."""
-        return self.spark.read.parquet(self.locate(name))
+        """A table with the schema that its files have, less the notes of merges."""
+        return self.spark.read.parquet(self.locate(name)).drop(*MERGE_NOTES)
+
+    def text_state(self, text: str) -> str:
+        """Changes whenever the files of the table with that text column do."""
+        path = self.locate(TEXT_TABLES[text])
+        names = sorted(self.spark.read.schema("_Id bigint").parquet(path).inputFiles())
+        changed_at = files.modified_at(self.spark, path)
+        return repr((names, files.total_bytes(self.spark, path), changed_at))
+
+    def _forum_table(self, name: str) -> DataFrame:
+        try:
+            return xml.conform(self.as_stored(name), FORUM_TABLES[name], name)
+        except AnalysisException as problem:
+            # A folder to which no file has come yet has no schema of its own.
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self._table(name, FORUM_TABLES[name])
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
         path = self.locate(name)
@@ -71,21 +104,26 @@ class DataFolder:
     @cached_property
     def posts(self) -> DataFrame:
         """Questions, answers and other posts."""
-        return self._table("forum_posts", schemas.POSTS)
+        return self._forum_table("forum_posts")
 
     @cached_property
     def comments(self) -> DataFrame:
         """Comments on posts; a comment may have been delivered more than once."""
-        return self._table("forum_comments", schemas.COMMENTS)
+        return self._forum_table("forum_comments")
 
     @cached_property
     def users(self) -> DataFrame:
         """User accounts."""
-        return self._table("forum_users", schemas.USERS)
+        return self._forum_table("forum_users")
+
+    @cached_property
+    def lounge_posts(self) -> DataFrame:
+        """``(_Id, _Body)``: informal posts from the off-topic board."""
+        return self._table("lounge_posts", schemas.LOUNGE_POSTS)
 
-    def export_lines(self, *tables: str) -> DataFrame:
+    def export_lines(self, *tables: str, layout: str = "lines") -> DataFrame:
         """The lines of some tables of the forum's XML export."""
-        return xml.read_export(self.spark, self.locate("dump_lines"), tables)
+        return xml.read_export(self.spark, self.locate("dump_lines"), tables, layout)
 
     def exported(self, table: str) -> DataFrame:
         """The good records of one table of the export, with ``file_name`` and ``line_no``."""
@@ -99,13 +137,22 @@ class DataFolder:
 
     @cached_property
     def modifier_words(self) -> DataFrame:
-        """``(word, kind)``."""
+        """``(word, kind)``; the built-in English words if the folder has no such table."""
+        if not self.has("modifier_words"):
+            return self.spark.createDataFrame(list(MODIFIER_KINDS.items()), schemas.MODIFIER_WORDS)
         return self._table("modifier_words", schemas.MODIFIER_WORDS)
 
     @cached_property
     def scorer(self) -> Scorer:
-        """A scorer with the folder's lexicon and modifier words."""
-        return Scorer.from_tables(self.lexicon, self.modifier_words)
+        """A scorer with the folder's word lists, and its stored scores while they are current."""
+        return Scorer.from_tables(self.lexicon, self.modifier_words).with_stored(self._scores)
+
+    def _scores(self, scorer: Scorer, text: str) -> DataFrame | None:
+        name = SCORE_TABLES.get(text)
+        if name is None or not files.exists(self.spark, files.join(self.path, name)):
+            return None
+        table = ScoreTable(self.spark, self.path, scorer, text)
+        return table.read() if table.is_certified(self.text_state(text)) else None
 
     @cached_property
     def beans(self) -> DataFrame:

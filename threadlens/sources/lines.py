@@ -1,47 +1,85 @@
 """Text files as a table of ``(file_name, line_no, line_text)``, the input of every parser."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadlens.operators.sizing import broadcast_within_limit
 from threadlens.schemas import LINES
 from threadlens.storage.scratch import materialize
 
 
+def is_stored(path: str) -> bool:
+    """Whether ``path`` names a stored table of lines rather than raw files."""
+    return str(path).rstrip("/").endswith(".parquet")
+
+
 def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Open a stored table of lines, if ``path`` ends in ``.parquet``, or else raw text files.
+    """Open a stored table of lines, or number those of a file, or all files below a folder, from 1.
 
     Of raw files, only those whose name matches the glob ``pattern`` are read.
     """
-    if str(path).rstrip("/").endswith(".parquet"):
+    if is_stored(path):
         return spark.read.schema(LINES).parquet(str(path))
-    return read_text_files(spark, path, pattern)
+    lines = _scan(spark, path, pattern, None)
+    numbered = _running_totals(lines.withColumn("line_no", F.col("serial")), {"line_no": F.lit(1)})
+    return numbered.select("file_name", "line_no", F.col("text").alias("line_text"))
 
 
-def read_text_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Number the lines of a file, or of all files below a folder, from 1.
+def read_parts(spark: SparkSession, path: str, pattern: str, marker: str) -> DataFrame:
+    """Raw files cut before each ``marker``: ``file_name``, ``part_no``, ``line_no``, ``text``."""
 
-    Large files are read in parallel pieces. A first pass counts the lines of each piece, which
-    tells every piece its first number; the text itself is not shuffled.
-    """
-    piece = ["file_name", "piece_start"]
-    lines = _with_fixed_partitions(
-        spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter=pattern).select(
+    def count_line_ends(batches):
+        so_far = 0
+        for batch in batches:
+            ends = pc.count_substring(batch["text"], "\n").to_numpy().astype(np.int64)
+            yield batch.append_column("line_no", pa.array(so_far + np.cumsum(ends) - ends))
+            so_far += ends.sum()
+
+    parts = _scan(spark, path, pattern, marker).withColumn("part_no", F.col("serial"))
+    parts = parts.mapInArrow(count_line_ends, StructType([*parts.schema, LINES["line_no"]]))
+    steps = {"part_no": F.lit(1), "line_no": F.regexp_count("text", F.lit("\n"))}
+    text = F.concat(F.when(F.col("part_no") > 1, marker).otherwise(""), "text").alias("text")
+    return _running_totals(parts, steps).select("file_name", "part_no", "line_no", text)
+
+
+def _scan(spark: SparkSession, path: str, pattern: str, separator: str | None) -> DataFrame:
+    """The files' rows. A large file is read in pieces, and ``serial`` counts on within each."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, "lineSep": separator}
+    return _with_fixed_partitions(
+        spark.read.text(str(path), **options).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("piece_start"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+            F.col("value").alias("text"),
         )
     )
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("piece_start"))
-    shifts = materialize(
-        lines.groupBy(*piece)
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-        .select(*piece, (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    return lines.join(broadcast_within_limit(shifts, shifts.count()), piece).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+
+
+def _running_totals(rows: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
+    """Turn columns that count on by ``steps`` within each piece into counts from 1 in each file.
+
+    A first pass totals each piece, which tells it its first number; the text is not shuffled.
+    """
+    piece = ["file_name", "piece_start"]
+    earlier = Window.partitionBy("file_name").orderBy("piece_start")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*piece).agg(
+        *[F.sum(step).alias(f"{name}_total") for name, step in steps.items()],
+        *[F.min(name).alias(name) for name in steps],
     )
+    shift = {
+        f"{name}_shift": 1 + F.zeroifnull(F.sum(f"{name}_total").over(earlier)) - F.col(name)
+        for name in steps
+    }
+    shifts = materialize(totals.withColumns(shift).select(*piece, *shift))
+    shifted = rows.join(broadcast_within_limit(shifts, shifts.count()), piece)
+    return shifted.withColumns({name: F.col(name) + F.col(f"{name}_shift") for name in steps})
 
 
 def _with_fixed_partitions(scan: DataFrame) -> DataFrame:

@@ -4,23 +4,30 @@ Working on lines lets Spark split a huge file between tasks, which its XML sourc
 keeps a broken record from affecting any other.
 """
 
+import logging
 from collections.abc import Collection
 from functools import reduce
+from itertools import count
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from threadlens.functions import xml
 from threadlens.functions.binding import computed_once, unpack
 from threadlens.functions.entities import decode_entities
 from threadlens.operators.sizing import spread
 from threadlens.sources.lines import read_lines
+from threadlens.sources.xml_layout import find_records, read_xml_parts
 
+log = logging.getLogger(__name__)
+
+# How records lie in the files: one per line, in any way, or as a first scan finds them to.
+LAYOUTS = ("lines", "any", "auto")
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "bad_attribute", "line_text")
 
-# More attribute names than this are a sign of a broken file, not of a wide table.
+# More attribute names than this are usually a sign of a broken file, not of a wide table.
 MAX_INFERRED_COLUMNS = 10_000
 
 
@@ -37,9 +44,38 @@ def lines_of(lines: DataFrame, tables: Collection[str]) -> DataFrame:
     return lines.where(reduce(or_, tests))
 
 
-def read_export(spark: SparkSession, path: str, tables: Collection[str]) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, layout: str, tables: Collection[str] | None = None
+) -> DataFrame:
+    """The XML at ``path`` as lines, by one of ``LAYOUTS``; with ``tables``, only their files.
+
+    ``any`` rewrites each record as one line, which costs a shuffle. ``auto`` does so only if some
+    line needs it.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"the layout must be one of {', '.join(LAYOUTS)}, got {layout!r}")
+    pattern = f"{{{','.join(tables)}}}.xml" if tables else "*"
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return lines_of(rows, tables) if tables else rows
+
+    if layout != "any":
+        lines = chosen(read_lines(spark, path, pattern))
+        if layout == "lines" or lines.where(xml.is_irregular(F.col("line_text"))).isEmpty():
+            return lines
+    return find_records(chosen(read_xml_parts(spark, path, pattern))).drop("record_no")
+
+
+def read_export(
+    spark: SparkSession, path: str, tables: Collection[str], layout: str = "lines"
+) -> DataFrame:
     """The lines of some tables of the export at ``path``. Other raw files are not even opened."""
-    return lines_of(read_lines(spark, path, f"{{{','.join(tables)}}}.xml"), tables)
+    return read_records(spark, path, layout, tables)
+
+
+def attribute_of(column: StructField) -> str:
+    """The attribute that a column holds: by its metadata, or else its name without the ``_``."""
+    return column.metadata.get("attribute", column.name[1:])
 
 
 def other_lines(lines: DataFrame) -> DataFrame:
@@ -47,19 +83,20 @@ def other_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~xml.is_record(F.col("line_text")))
 
 
-def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_records(lines: DataFrame, schema: StructType, needs_id: bool = True) -> DataFrame:
     """Every record, with its place, the columns of ``schema``, ``reason`` and ``bad_attribute``.
 
     Column ``_X`` is attribute ``X``; other attributes are ignored. ``reason`` is null for a good
-    record, or the first of ``malformed``, ``missing_id`` (if the schema has ``_Id``) and
-    ``bad_value``. For the last, ``bad_attribute`` is the lowest name whose value misfits its type.
-    Only a bad record keeps its ``line_text``.
+    record, or the first of ``malformed``, ``missing_id`` (if it ``needs_id`` and the schema has
+    ``_Id``) and ``bad_value``. For the last, ``bad_attribute`` is the lowest name whose value
+    misfits its type. Only a bad record keeps its ``line_text``.
     """
     types = {field.name[1:]: field.dataType.simpleString() for field in schema}
     if [f"_{name}" for name in types] != schema.names:
         raise ValueError("the columns of an XML schema are attribute names with a leading _")
     line = F.col("line_text")
-    texts = computed_once(xml.declared_attributes(line, list(types)), "texts")
+    attributes = dict(zip(types, map(attribute_of, schema)))
+    texts = computed_once(xml.declared_attributes(line, attributes), "texts")
     parsed = spread(lines.where(xml.is_record(line))).select("*", texts)
 
     text = {name: F.col("texts")[f"_{name}"] for name in types}
@@ -72,7 +109,8 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
         if types[name] != "string"
     ]
     misfit = F.coalesce(*misfits, F.lit(None).cast("string"))
-    lacks_id = F.coalesce(text["Id"], F.lit("")) == "" if "Id" in types else F.lit(False)
+    checks_id = needs_id and "Id" in types
+    lacks_id = F.coalesce(text["Id"], F.lit("")) == "" if checks_id else F.lit(False)
     is_malformed = F.col("texts")[xml.CORRUPT].isNotNull()
     fault = F.when(is_malformed, "malformed").when(lacks_id, "missing_id")
     checked = typed.select(
@@ -101,17 +139,8 @@ def infer_columns(lines: DataFrame, *by: str) -> DataFrame:
     line = F.col("line_text")
     attributes = F.when(xml.is_row_element(line), xml.written_attributes(line))
     written = spread(lines).select(*by, F.explode(attributes).alias("written"))
-
-    def trimmed(text: Column) -> Column:
-        return F.btrim(text, F.lit(" \t\r\n"))
-
-    equals_sign = F.instr("written", "=")
-    quoted = written.select(
-        *by,
-        trimmed(F.left("written", equals_sign - 1)).alias("name"),
-        trimmed(F.substr("written", equals_sign + 1)).alias("quoted"),
-    )
-    raw = F.substr("quoted", F.lit(2), F.length("quoted") - 2)
+    name, text = xml.name_and_text(F.col("written"))
+    quoted, raw = written.select(*by, name.alias("name"), text.alias("raw")), F.col("raw")
     # Named escapes stand for marks that no type but string allows, so such text needs no decoding.
     may_hide_digits = raw.rlike(r"^[^&<> ]*+&#")
     value = F.when(may_hide_digits, decode_entities(raw, {})).otherwise(raw)
@@ -135,31 +164,77 @@ def infer_columns(lines: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame) -> StructType:
+def infer_schema(lines: DataFrame, max_columns: int = MAX_INFERRED_COLUMNS) -> StructType:
     """The schema of one table's lines, in the order of the names; just ``_Id`` without records.
 
-    Spark's columns cannot differ in case alone, so of ``Score`` and ``score`` the commoner stays.
+    Spark's columns cannot differ in case alone. So of ``Score`` and ``score`` the rarer gets a
+    number, as in ``_score_2``, and its column's metadata names the attribute.
+    """
+    found = infer_columns(lines).take(max_columns + 1)
+    if len(found) > max_columns:
+        raise ValueError(f"found over {max_columns} attribute names; raise max_columns to go on")
+    found.sort(key=lambda one: (-one.present_count, one.column_name))
+    reserved, columns = {one.column_name.lower() for one in found}, {}
+    for one in found:
+        name, metadata = one.column_name, {}
+        if name.lower() in columns:
+            free = (f"{one.column_name}_{number}" for number in count(2))
+            metadata = {"attribute": name[1:]}
+            name = next(new for new in free if new.lower() not in reserved | columns.keys())
+        kind = StructType.fromDDL(one.data_type)
+        columns[name.lower()] = StructField(name, kind, metadata=metadata)
+    fields = sorted(columns.values(), key=lambda field: field.name)
+    return StructType(fields) if fields else StructType.fromDDL("_Id bigint")
+
+
+def conform(stored: DataFrame, schema: StructType, description: str, *more: str) -> DataFrame:
+    """A converted table with the columns and types of ``schema``, however its own were inferred.
+
+    An absent column is null, and so is a value that lacks its type's written form. Columns that
+    are stored with another type are reported in the log.
     """
-    found = infer_columns(lines).take(MAX_INFERRED_COLUMNS + 1)
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"found over {MAX_INFERRED_COLUMNS} attribute names; pass a schema")
-    found.sort(key=lambda one: (one.present_count, one.column_name))
-    columns = sorted({one.column_name.lower(): one for one in found}.values())
-    declarations = [f"`{one.column_name}` {one.data_type}" for one in columns]
-    return StructType.fromDDL(", ".join(declarations) or "_Id bigint")
+    present = {attribute_of(field): field for field in stored.schema if field.name[0] == "_"}
+
+    def column(wanted: StructField) -> Column | str:
+        field, kind = present.get(attribute_of(wanted)), wanted.dataType.simpleString()
+        if field is None:
+            return F.lit(None).cast(kind).alias(wanted.name)
+        if (field.name, field.dataType) == (wanted.name, wanted.dataType):
+            return wanted.name
+        value, own_kind = F.col(f"`{field.name}`"), field.dataType.simpleString()
+        if own_kind in (kind, "int", "void") or own_kind.startswith(kind):
+            return value.cast(kind).alias(wanted.name)
+        log.warning("%s: %s is stored as %s, read as %s", description, field.name, own_kind, kind)
+        if own_kind == "double":
+            whole = F.when(value % 1 == 0, value.try_cast("bigint").cast("string"))
+            value = F.coalesce(whole, value.cast("string"))
+        return xml.typed_value(value.cast("string"), kind).alias(wanted.name)
+
+    return stored.select(*map(column, schema), *more)
+
+
+def record_attributes(records: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by ``is_good`` and rows of ``column_name`` and ``attribute_value``.
+
+    A malformed record, or one without attributes, gives one row with an empty name and no value.
+    """
+    line, is_good = F.col("line_text"), F.col("is_good")
+    name, text = xml.name_and_text(F.col("written"))
+    value = decode_entities(F.translate(text, "\t", " "), {"apos": "'"})
+    return (
+        spread(records)
+        .select("*", computed_once(xml.is_row_element(line), "is_good"))
+        .withColumn("written", F.explode_outer(F.when(is_good, xml.written_attributes(line))))
+        .withColumn("column_name", F.coalesce(F.concat(F.lit("_"), name), F.lit("")))
+        .withColumn("attribute_value", value)
+        .drop("line_text", "written")
+    )
 
 
 def read_xml(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, layout: str = "auto"
 ) -> DataFrame:
-    """The good ``row`` elements of the XML at ``path``; types are inferred without a ``schema``.
-
-    ``multiline`` is for records that span lines. It uses Spark's XML source, which reads each
-    file in a single task and does not validate records.
-    """
-    if multiline:
-        reader = spark.read.options(rowTag="row", ignoreSurroundingSpaces=False, timeZone="UTC")
-        return reader.load(str(path), format="xml", schema=schema)
-    lines = read_lines(spark, path)
+    """The good ``row`` elements of the XML at ``path``; types are inferred without a ``schema``."""
+    lines = read_records(spark, path, layout)
     records = good_records(parse_records(lines, schema or infer_schema(lines)))
     return records.drop("file_name", "line_no")
