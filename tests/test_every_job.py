@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, tuples
 from threadlens import catalog
-from threadlens.operators import sizing
+from threadlens.operators import merge, sizing, threads
 from threadlens.sources.folder import DataFolder
 
 JOBS = catalog.jobs()
@@ -18,10 +18,12 @@ ROWS_WHEN_EMPTY = {
     "converted_posts_check": 1,
     "dump_to_parquet": 50,
     "forum_analysis_run": 10,
+    "forum_refresh_run": 7,
     "forum_table_profile": 39,
     "learned_forum_lexicon": 16,
     "lexicon_scan": 16,
     "overall_sentiment_report": 1,
+    "raw_dump_analysis_run": 7,
 }
 
 
@@ -29,8 +31,8 @@ def plan_of(frame):
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def shuffled_columns(frame):
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(frame))
+def shuffled_columns(plan):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
 
 
@@ -40,6 +42,24 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 0)
 
 
+@pytest.fixture
+def inner_plans(spark, monkeypatch):
+    """The plans of all frames that are written, checkpointed or gathered while a test runs."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(frame, *arguments, **options):
+            plans.append(plan_of(frame))
+            return action(frame, *arguments, **options)
+
+        return noted
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    return plans
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_empty_results(spark, request, ahead, empty_dir, name):
     rows = ahead(request.node, lambda name: JOBS[name](spark, empty_dir).collect())
@@ -47,13 +67,12 @@ def test_empty_tables_give_empty_results(spark, request, ahead, empty_dir, name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_rows_of_nulls_pass_without_python_or_cross_joins(spark, request, ahead, bare_dir, name):
-    def run(name):
-        result = JOBS[name](spark, bare_dir)
-        return plan_of(result), result.collect()
-
-    plan, rows = ahead(request.node, run)
-    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)
+def test_rows_of_nulls_pass_without_row_wise_python_or_cross_joins(
+    spark, request, ahead, bare_dir, inner_plans, name
+):
+    # The first case runs all jobs, and so sees the plans of all.
+    rows = ahead(request.node, lambda name: JOBS[name](spark, bare_dir).collect())
+    assert not re.search("BatchEvalPython|Cartesian|NestedLoop", "\n".join(inner_plans))
     assert not any(isinstance(value, float) and math.isnan(value) for row in rows for value in row)
 
 
@@ -97,8 +116,46 @@ def test_a_second_run_replaces_the_first(spark, request, ahead, tiny_dir, tmp_pa
     ],
 )
 def test_reports_shuffle_no_text(spark, small_dir, as_if_large, name):
-    shuffled = shuffled_columns(JOBS[name](spark, small_dir))
-    assert shuffled and not shuffled & {"_Body", "_Text", "sentiment_html"}
+    shuffled = shuffled_columns(plan_of(JOBS[name](spark, small_dir)))
+    assert shuffled and not shuffled & {"_Body", "_Text"}
+
+
+@pytest.mark.parametrize("name", ["posts_xml_to_parquet", "arff_scan", "accepted_answers_export"])
+def test_conversion_and_export_neither_cache_nor_shuffle_text(
+    spark, tiny_dir, as_if_large, inner_plans, name
+):
+    JOBS[name](spark, tiny_dir)
+    assert inner_plans and not any("InMemory" in plan for plan in inner_plans)
+    assert not any(shuffled_columns(plan) & {"_Body", "line_text"} for plan in inner_plans)
+
+
+def rows_shuffled_with(frame, column):
+    """Run a query, and count the rows that took a column through its exchanges."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        rows = sum(below(children.apply(place)) for place in range(children.size()))
+        if node.nodeName() == "Exchange" and column in node.schema().catalogString():
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        return rows
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_only_candidate_rows_take_their_text_into_a_shuffle(
+    spark, sample_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", -1)
+    data = DataFolder(spark, sample_dir)
+    accepted = threads.accepted_posts(data.posts)
+    assert accepted.count() <= rows_shuffled_with(accepted, "_Body") < 1.2 * accepted.count()
+    merged = merge.upsert_undated(data.comments, data.exported("Comments"))
+    assert 0 < rows_shuffled_with(merged, "_Text") < 0.2 * data.comments.count()
+    single = merge.without_copies(data.comments)
+    assert 0 < rows_shuffled_with(single, "_Text") < 0.1 * data.comments.count()
 
 
 def test_scoring_needs_no_shuffle_and_a_filter_does_not_repeat_it(spark, small_dir, as_if_large):
@@ -106,8 +163,7 @@ def test_scoring_needs_no_shuffle_and_a_filter_does_not_repeat_it(spark, small_d
     scored = data.scorer.add_sentiment(data.posts, "_Body")
     plan = plan_of(scored.where("compound < 0 AND _PostTypeId = 2").select("_Id", "negative"))
     assert "Exchange" not in plan
-    # The scoring expression takes exactly one square root, for the compound score.
-    assert plan.count("SQRT(") == 1
+    assert plan.count("read_sentiment(") == 1
     assert "EqualTo(_PostTypeId,2)" in plan
     assert "struct<_Id:bigint,_PostTypeId:bigint,_Body:string>" in plan
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tables
 from tests.support.compare import assert_same_rows, tuples
+from threadlens.operators import sieve, sizing
 from threadlens.operators.components import connected_components
 from threadlens.operators.medians import exact_medians
 from threadlens.operators.pagerank import pagerank
@@ -169,3 +170,24 @@ def test_authority_flows_to_answerers(spark, request, monkeypatch, folder, may_b
     ]
     weights = Counter(pair for pair in pairs if None not in pair and pair[0] != pair[1])
     assert_ranks(expert_authority_rank(spark, folder), weights)
+
+
+@pytest.mark.parametrize("broadcast_rows, cells", [(1000, 1), (-1, 1), (-1, 64)])
+def test_a_key_set_parts_rows_exactly(spark, monkeypatch, broadcast_rows, cells):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(sieve, "MAX_CELLS", cells)
+    wanted = [-(2**63), *range(0, 300, 7), 2**63 - 1]
+    rows = [("x", key) for key in [None, *wanted, *range(300)]]
+    table = spark.createDataFrame(rows, "`a.b` string, key bigint")
+    keys = sieve.KeySet.of(spark.createDataFrame([(key,) for key in wanted], "key bigint"))
+    for kept in (keys.keep(table), keys.fetch(table)):
+        assert_same_rows(tuples(kept), [row for row in rows if row[1] in wanted])
+    assert_same_rows(tuples(keys.drop(table)), [row for row in rows if row[1] not in wanted])
+
+
+def test_fetching_by_key_is_pushed_to_the_scan_and_shuffles_no_stored_row(spark, tmp_path):
+    spark.range(10_000).selectExpr("id", "'x' AS payload").write.parquet(f"{tmp_path}/stored")
+    keys = sieve.KeySet.of(spark.createDataFrame([(5,), (7,), (9000,)], "id bigint"))
+    fetched = keys.fetch(spark.read.parquet(f"{tmp_path}/stored"))
+    plan = spark._jvm.PythonSQLUtils.explainString(fetched._jdf.queryExecution(), "formatted")
+    assert "LessThanOrEqual(id,7)" in plan and "hashpartitioning" not in plan

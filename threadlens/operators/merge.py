@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.ranking import latest_per_key
-from threadlens.operators.sizing import broadcast_within_limit
+from threadlens.operators.sieve import KeySet
 from threadlens.storage.scratch import materialize
 
 PLACE = ("file_name", "line_no")
@@ -17,6 +17,21 @@ def newest_records(records: DataFrame, changed_at: str) -> DataFrame:
     return latest_per_key(records, ["_Id"], [changed_at, *PLACE])
 
 
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("_Id").count().where(F.col("count") > 1).select("_Id")
+
+
+def one_per_id(rows: DataFrame, recency: Sequence[str]) -> DataFrame:
+    """Each id's row that is highest in ``recency``. Only the rows of repeated ids are shuffled."""
+    repeated = KeySet.of(_repeated_ids(rows))
+    return repeated.drop(rows).unionByName(latest_per_key(repeated.keep(rows), ["_Id"], recency))
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One row per id, for a table in which rows with the same id are copies."""
+    return one_per_id(rows, ["_Id"])
+
+
 def winning_records(
     stored: DataFrame, records: DataFrame, changed_at: str, remember: Sequence[str] = ()
 ) -> DataFrame:
@@ -45,11 +60,11 @@ def upsert(
 ) -> DataFrame:
     """``winning_records`` plus the other stored rows, whose ``merge_action`` is ``kept``.
 
-    Stored ids must be unique. If the winners are few, stored rows pass without being shuffled.
+    Stored ids must be unique. Stored rows that no winner replaces pass without being shuffled.
     """
     winners = materialize(winning_records(stored, records, changed_at, remember))
     replaced = winners.where(F.col("merge_action") == "replaced").select("_Id")
-    kept = stored.join(broadcast_within_limit(replaced, replaced.count()), "_Id", "left_anti")
+    kept = KeySet(replaced, replaced.count()).drop(stored)
     return kept.select(
         "*",
         F.lit("kept").alias("merge_action"),
@@ -60,11 +75,15 @@ def upsert(
 def upsert_undated(stored: DataFrame, records: DataFrame) -> DataFrame:
     """One row per id, for a table without a time of change, where an exported record always wins.
 
-    Stored copies of a row collapse; ``stored_copies`` says how many there were.
+    Stored copies of a row collapse; ``stored_copies`` says how many there were. Repeated and
+    exported ids are found first, and all other rows pass without being shuffled.
     """
     rest = [name for name in stored.columns if name != "_Id"]
-    return (
-        stored.unionByName(records, allowMissingColumns=True)
+    records = materialize(records)
+    contested = KeySet.of(_repeated_ids(stored).union(records.select("_Id")).distinct())
+    settled = (
+        contested.keep(stored)
+        .unionByName(records, allowMissingColumns=True)
         .groupBy("_Id")
         .agg(
             F.max_by(F.struct(*rest), F.struct(*PLACE)).alias("winner"),
@@ -72,3 +91,5 @@ def upsert_undated(stored: DataFrame, records: DataFrame) -> DataFrame:
         )
         .select("_Id", "winner.*", "stored_copies")
     )
+    single = contested.drop(stored).withColumn("stored_copies", F.lit(1).cast("bigint"))
+    return settled.unionByName(single)

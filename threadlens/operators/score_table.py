@@ -1,52 +1,96 @@
-"""A stored table of post scores that is refreshed without scoring unchanged bodies again."""
+"""A stored table of scores that is refreshed without scoring unchanged texts again."""
+
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadlens.operators.ranking import latest_per_key
+from threadlens.operators.sieve import KeySet
 from threadlens.sentiment import SCORES, Scorer
+from threadlens.storage import files
+from threadlens.storage.scratch import stash
 from threadlens.storage.versions import VERSION, VersionedTable
 
+# The name of the score table for each text column.
+SCORE_TABLES = {"_Body": "post_scores", "_Text": "comment_scores"}
+
 _COLUMNS = (
     "_Id bigint, negative double, positive double, neutral double, compound double, "
-    "rescored boolean, body_digest binary"
+    "rescored boolean, digest binary"
 )
 
 
-def _body_digest() -> Column:
-    """Stands in for a body; null for a null body, so that null and empty differ."""
-    return F.unhex(F.sha2("_Body", 256))
-
-
 class ScoreTable:
-    """Scores by post ``_Id``, each with a digest of the body that it was computed from."""
+    """Scores by ``_Id``, each with a digest of the text, word lists and rules behind it.
 
-    def __init__(self, spark: SparkSession, path: str, scorer: Scorer) -> None:
-        self._scorer = scorer
+    Rows that share an ``_Id`` must have the same text.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, text: str) -> None:
+        self._spark, self._scorer, self._text = spark, scorer, text
         self._table = VersionedTable(
             spark,
-            path,
+            files.join(folder, SCORE_TABLES[text]),
             StructType.fromDDL(_COLUMNS),
             merge=lambda rows: latest_per_key(rows, ["_Id"], [VERSION]),
         )
 
-    def create(self, posts: DataFrame) -> None:
-        """Score all posts, unless the table exists already."""
-        self._table.replace(self._score(posts, rescored=False), version=0)
+    def create(self, rows: DataFrame) -> None:
+        """Score all rows, unless the table exists already."""
+        self._table.replace(self._score(rows, rescored=False), version=0)
+
+    def refresh(self, rows: DataFrame) -> None:
+        """Make the table hold the scores of exactly these rows, scoring only what has changed.
+
+        Changes are found from ids and digests, so no text is shuffled to find them.
+        """
+        if self._table.next_version() == 0:
+            self.create(rows)
+            return
+        changes = stash(self._changes(rows))
+        is_gone = F.col("wanted").isNull()
+        changed, gone = changes.agg(F.count("*"), F.count_if(is_gone)).first()
+        stale = KeySet(changes.select("_Id"), changed)
+        fresh = self._score(stale.keep(rows), rescored=True)
+        if gone:
+            self._table.replace(stale.drop(self._table.read()).unionByName(fresh))
+        else:
+            self._table.apply(fresh)
 
-    def refresh(self, posts: DataFrame) -> None:
-        """Upsert scores for those of ``posts`` that are new or have another body than before."""
-        known = self._table.read().select("_Id", "body_digest", F.lit(True).alias("is_known"))
-        is_current = F.col("is_known").isNotNull() & _body_digest().eqNullSafe(F.col("body_digest"))
-        stale = posts.select("_Id", "_Body").join(known, "_Id", "left").where(~is_current)
-        self._table.apply(self._score(stale, rescored=True))
+    def matches(self, rows: DataFrame) -> bool:
+        """Whether a refresh with these rows would change nothing."""
+        return self._changes(rows).isEmpty()
 
     def read(self) -> DataFrame:
         """``_Id``, the four scores, and ``rescored``: whether a refresh wrote the row."""
         return self._table.read().select("_Id", *SCORES, "rescored")
 
-    def _score(self, posts: DataFrame, rescored: bool) -> DataFrame:
-        return self._scorer.add_sentiment(posts, "_Body").withColumns(
-            {"rescored": F.lit(rescored), "body_digest": _body_digest()}
-        )
+    def certify(self, source_state: str) -> None:
+        """Record that the table, as it is now, has the scores of a source in that state."""
+        if not self.is_certified(source_state):
+            files.write_bytes(self._spark, self._certificate(source_state), b"")
+
+    def is_certified(self, source_state: str) -> bool:
+        """Whether ``certify`` was called with this source, this scorer and this version."""
+        return files.exists(self._spark, self._certificate(source_state))
+
+    def _certificate(self, source_state: str) -> str:
+        claim = repr((self._table.next_version(), self._scorer.fingerprint, source_state))
+        name = f"_current-{hashlib.sha256(claim.encode()).hexdigest()}"
+        return files.join(self._table.path, name)
+
+    def _digest(self) -> Column:
+        # A null text leaves out the separator too, so null and empty differ.
+        return F.unhex(F.sha2(F.concat_ws(" ", F.lit(self._scorer.fingerprint), self._text), 256))
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        wanted = rows.select("_Id", self._digest().alias("wanted")).distinct()
+        compared = wanted.join(self._table.read().select("_Id", "digest"), "_Id", "full")
+        return compared.where(~F.col("wanted").eqNullSafe(F.col("digest")))
+
+    def _score(self, rows: DataFrame, rescored: bool) -> DataFrame:
+        scored = self._scorer.add_sentiment(rows, self._text)
+        marks = F.lit(rescored).alias("rescored"), self._digest().alias("digest")
+        return scored.select("_Id", *SCORES, *marks).distinct()

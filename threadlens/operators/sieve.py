@@ -1,17 +1,22 @@
-"""Pick rows by a table of keys without sending the other rows, and their text, through a shuffle."""
+"""Pick rows by a table of keys without shuffling the other rows and their text."""
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators import sizing
+from threadlens.operators.skew import salted_join
 from threadlens.storage.scratch import stash
 
 # A sieve has at most this many 64-bit cells, which bounds its broadcast whatever the key count.
 MAX_CELLS = 2**22
 KEYS_PER_CELL = 4
+# Whole-numbered keys are summed up in this many ranges, which a Parquet scan can apply itself.
+KEY_RANGES = 32
 
 
 def scratch_name(purpose: str) -> str:
@@ -59,7 +64,7 @@ def _place(key: Column, size: int) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class KeySet:
-    """The stored values of one column. They are broadcast if few, and sieved for if many."""
+    """The values of one column. They are broadcast if few, and sieved for if many."""
 
     keys: DataFrame
     count: int
@@ -70,13 +75,30 @@ class KeySet:
         stored = stash(keys)
         return cls(stored, stored.count())
 
+    @classmethod
+    def among(cls, rows: DataFrame, column: str, name: str | None = None) -> "KeySet":
+        """The values of a column of rows that are cheap to read again, matched on ``name``."""
+        keys = rows.select(F.col(column).alias(name or column)).dropna().distinct()
+        return cls(keys, keys.count())
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
         (name,) = self.keys.columns
         if sizing.may_broadcast(self.count):
             return rows.join(F.broadcast(self.keys), name, "left_semi").select(*_names(rows))
         held, _ = self._sift(rows)
-        return held.join(self.keys, name, "left_semi").select(*_names(rows))
+        return salted_join(held, self.keys, name, "left_semi", row_id=name).select(*_names(rows))
+
+    def fetch(self, stored: DataFrame) -> DataFrame:
+        """``keep`` for whole-numbered keys, skipping the row groups that lie between the keys."""
+        (name,) = self.keys.columns
+        key = F.col(name)
+        low, high = self.keys.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return stored.limit(0)
+        shift = ((high - low) // KEY_RANGES).bit_length()
+        ranges = self.keys.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+        return self.keep(stored.where(reduce(or_, (key.between(*ends) for _, *ends in ranges))))
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is null or not in the set."""
@@ -84,7 +106,7 @@ class KeySet:
         if sizing.may_broadcast(self.count):
             return rows.join(F.broadcast(self.keys), name, "left_anti").select(*_names(rows))
         held, passed = self._sift(rows)
-        return passed.unionByName(held.join(self.keys, name, "left_anti"))
+        return passed.unionByName(salted_join(held, self.keys, name, "left_anti", row_id=name))
 
     def _sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         (field,) = self.keys.schema

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.binding import computed_once
 from threadlens.functions.tags import parse_tags
 from threadlens.operators.ranking import first_rows
+from threadlens.operators.sieve import KeySet
 from threadlens.operators.skew import salted_join
 from threadlens.schemas import PostType
 
@@ -96,8 +97,8 @@ def _accepted_ids(posts: DataFrame) -> DataFrame:
 
 
 def keep_accepted(rows: DataFrame, posts: DataFrame) -> DataFrame:
-    """The rows whose ``_Id`` some post names as its accepted answer."""
-    return rows.join(_accepted_ids(posts), "_Id", "left_semi")
+    """The rows whose ``_Id`` some post names as its accepted answer; no others are shuffled."""
+    return KeySet.of(_accepted_ids(posts)).keep(rows)
 
 
 def accepted_posts(posts: DataFrame, limit: int | None = None) -> DataFrame:

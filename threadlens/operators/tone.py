@@ -99,4 +99,4 @@ def totals_of_picked(
 
 def distinct_comment_scores(comments: DataFrame, scorer: Scorer, *columns: str) -> DataFrame:
     """``_Id``, ``compound`` and the given columns, once per comment however often it came."""
-    return scorer.add_sentiment(comments, "_Text").select("_Id", "compound", *columns).distinct()
+    return scorer.ensure_sentiment(comments, "_Text").select("_Id", "compound", *columns).distinct()

@@ -1,6 +1,8 @@
 """Answer one of the five standing questions, or all of them, and store the reports."""
 
 import logging
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from threadlens.operators import experts, reports
 from threadlens.operators.concurrency import side_by_side
 from threadlens.operators.tags import TOP_TAGS, tag_table, top_tag_names
-from threadlens.sentiment import FLAGS, SCORES
+from threadlens.sentiment import FLAGS, SCORES, Scorer
 from threadlens.sources.folder import DataFolder, require_columns
 from threadlens.storage import files
 from threadlens.storage.scratch import output_folder
@@ -24,7 +26,21 @@ REPORTS = {
     4: ("tag_experts_report", "tag_expert_averages"),
     5: ("reputation_experts_report", "overall_sentiment_report"),
 }
+# The columns that identify a row of each report.
+REPORT_KEYS = {
+    "top_tags_report": ("_Tags",),
+    "tag_sentiment_report": ("post_kind", "_Tags"),
+    "tag_comment_sentiment_report": ("post_kind", "_Tags"),
+    "tag_experts_report": ("_Tags", "_Id"),
+    "tag_expert_averages": ("_Tags",),
+    "reputation_experts_report": ("UserId",),
+    "overall_sentiment_report": (),
+}
 CSV_QUESTION = 5
+# In the CSV reports, the columns that are not doubles.
+_CSV_TYPES = {"_DisplayName": "string"} | dict.fromkeys(
+    ("UserId", "total_positive", "total_negative", "total_count", "post_count"), "bigint"
+)
 QUESTIONS_THAT_SCORE_POSTS = {2, 4, 5}
 
 _POST_LINKS = ["_Id", "_PostTypeId", "_ParentId", "_OwnerUserId", "_Tags"]
@@ -59,12 +75,14 @@ def forum_analysis_run(
     inputs = side_by_side(spark, lambda name: _describe_input(data, name), NEEDED_COLUMNS)
 
     folder = output_folder(spark, out_dir, "analysis")
-    run = _Run(data, folder if limit is None else files.join(folder, f"limit-{limit}"), limit)
-    questions = [question] if question else list(REPORTS)
-    run.answer([number for number in questions if not run.is_answered(number)])
+    folder = folder if limit is None else files.join(folder, f"limit-{limit}")
+    run, questions = ReportFolder(data, folder, limit), [question] if question else list(REPORTS)
+    run.answer(questions)
 
-    stored = [(number, name) for number in questions for name in REPORTS[number]]
-    outputs = side_by_side(spark, lambda report: run.describe(*report), stored)
+    stored = {name: number for number in questions for name in REPORTS[number]}
+    outputs = side_by_side(
+        spark, lambda name: _manifest_row(name, stored[name], run.read(name)), stored
+    )
     return reduce(DataFrame.union, inputs + outputs)
 
 
@@ -85,26 +103,45 @@ def _describe_input(data: DataFolder, name: str) -> DataFrame:
     return _manifest_row(name, 0, table)
 
 
-class _Run:
+@dataclass(frozen=True)
+class Forum:
+    """What the reports are made from, where that is not simply a data folder."""
+
+    posts: DataFrame
+    comments: DataFrame
+    users: DataFrame
+    scorer: Scorer
+
+
+class ReportFolder:
     """The reports of one folder, and the work that its questions share."""
 
-    def __init__(self, data: DataFolder, folder: str, limit: int | None) -> None:
-        self.data, self.spark, self.folder, self.limit = data, data.spark, folder, limit
+    def __init__(self, data: DataFolder | Forum, folder: str, limit: int | None = None) -> None:
+        self.data, self.folder, self.limit = data, folder, limit
+        self.spark = data.posts.sparkSession
 
     def is_answered(self, question: int) -> bool:
+        """Whether all reports of a question are stored."""
         return all(files.is_finished(self.spark, self._path(name)) for name in REPORTS[question])
 
-    def describe(self, question: int, name: str) -> DataFrame:
-        path = self._path(name)
-        is_csv = question == CSV_QUESTION
-        stored = read_csv_report(self.spark, path) if is_csv else self.spark.read.parquet(path)
-        return _manifest_row(name, question, stored)
-
-    def answer(self, questions: list[int]) -> None:
-        """Answer questions side by side. Posts are scored once if several need their scores."""
+    def read(self, name: str) -> DataFrame:
+        """A stored report."""
+        if name not in REPORTS[CSV_QUESTION]:
+            return self.spark.read.parquet(self._path(name))
+        texts = read_csv_report(self.spark, self._path(name))
+        typed = [texts[column].cast(_CSV_TYPES.get(column, "double")) for column in texts.columns]
+        return texts.select(typed)
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """All seven stored reports, by name."""
+        return dict(zip(REPORT_KEYS, side_by_side(self.spark, self.read, REPORT_KEYS)))
+
+    def answer(self, questions: Iterable[int] = REPORTS) -> None:
+        """Answer the open questions side by side, scoring posts once if several need that."""
+        questions = [number for number in questions if not self.is_answered(number)]
         posts = self.data.posts
         if len(QUESTIONS_THAT_SCORE_POSTS.intersection(questions)) > 1:
-            scored = self.data.scorer.add_sentiment(posts, "_Body")
+            scored = self.data.scorer.ensure_sentiment(posts, "_Body")
             posts = self._store("scored_posts", scored.select(*_POST_LINKS, *SCORES, *FLAGS))
         tags = top_tag_names(posts) if {2, 3, 4}.intersection(questions) else None
         side_by_side(self.spark, lambda number: self._answer(number, posts, tags), questions)

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.dates import MICROS_PER_SECOND, micros_between, utc_year
 from threadlens.operators import reports, threads, tone
 from threadlens.operators.experts import TOP_USERS, top_users
 from threadlens.operators.sizing import broadcast_within_limit
+from threadlens.operators.skew import salted_join
+from threadlens.plans.tag_sentiment import COMPOUND_STEPS
+from threadlens.schemas import PostType
 from threadlens.sources.folder import DataFolder
 from threadlens.storage import files
 from threadlens.storage.scratch import materialize, output_folder
@@ -42,7 +46,7 @@ def experts_vs_other_authors(
     )
     count = F.col("text_count")
     return (
-        data.scorer.add_sentiment(data.posts, "_Body")
+        data.scorer.ensure_sentiment(data.posts, "_Body")
         .groupBy(F.col("_OwnerUserId").alias("_Id"), threads.post_kind())
         .agg(*tone.totals())
         .join(cohorts, "_Id", "left")
@@ -69,7 +73,7 @@ def reputation_band_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     authors = (
-        data.scorer.add_sentiment(data.posts, "_Body")
+        data.scorer.ensure_sentiment(data.posts, "_Body")
         .groupBy(F.col("_OwnerUserId").alias("_Id"))
         .agg(*tone.totals())
     )
@@ -93,7 +97,7 @@ def user_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     roles = ("question", "answer", "comment")
     posts = data.posts.withColumn("role", threads.post_kind()).where(F.col("role").isin(*roles))
-    posted = data.scorer.add_sentiment(posts, "_Body").select("_OwnerUserId", "role", "compound")
+    posted = data.scorer.ensure_sentiment(posts, "_Body").select("_OwnerUserId", "role", "compound")
     commented = tone.distinct_comment_scores(data.comments, data.scorer, "_UserId").select(
         "_UserId", F.lit("comment"), "compound"
     )
@@ -129,7 +133,7 @@ def thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     compound = F.col("compound")
     return (
-        data.scorer.add_sentiment(members.dropna(subset=["thread_id"]), "_Body")
+        data.scorer.ensure_sentiment(members.dropna(subset=["thread_id"]), "_Body")
         .join(commented, "_Id", "left")
         .join(choices, ["_Id", "thread_id"], "left")
         .groupBy(F.col("thread_id").alias("_Id"))
@@ -143,3 +147,63 @@ def thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .dropna(subset=["question_compound"])
     )
+
+
+def newcomer_retention(spark: SparkSession, data_dir: str, week_hours: int = 168) -> DataFrame:
+    """Whether first-time askers post again, by the year they started and the replies they got.
+
+    Replies are others' answers and comments on the first question within its first week, and
+    ``reception`` is their mean tone, or ``none``. A newcomer has returned if they own a post from
+    after that week. Undated posts and comments are ignored.
+    """
+    data = DataFolder(spark, data_dir)
+    week, at = week_hours * 3600 * MICROS_PER_SECOND, F.col("_CreationDate")
+    posts, comments = data.posts.where(at.isNotNull()), data.comments.where(at.isNotNull())
+    question = F.struct(at.alias("asked_at"), F.col("_Id").alias("question_id"))
+    newcomers = materialize(
+        posts.dropna(subset=["_OwnerUserId"])
+        .groupBy(F.col("_OwnerUserId").alias("asker"))
+        .agg(
+            F.min(F.when(threads.is_type(PostType.QUESTION), question)).alias("first"),
+            F.max(at).alias("last_at"),
+        )
+        .dropna(subset=["first"])
+        .select("asker", "first.*", "last_at")
+    )
+
+    answered = data.scorer.ensure_sentiment(threads.answers(posts), "_Body").select(
+        "_Id", "compound", "_ParentId", "_OwnerUserId", at
+    )
+    commented = tone.distinct_comment_scores(
+        comments, data.scorer, "_PostId", "_UserId", "_CreationDate"
+    )
+    replies = materialize(
+        answered.union(commented).toDF("_Id", "compound", "question_id", "author", "replied_at")
+    )
+    wait = micros_between(F.col("asked_at"), F.col("replied_at"))
+    steps = F.rint(F.col("compound") * COMPOUND_STEPS).cast("bigint")
+    received = (
+        salted_join(replies, newcomers, "question_id")
+        .where((wait >= 0) & (wait < week) & ~F.col("author").eqNullSafe(F.col("asker")))
+        .groupBy("question_id")
+        .agg(F.sum(steps).alias("steps"), F.count("*").alias("replies"))
+    )
+
+    bar = F.col("replies") * round(data.scorer.rules.polarity_threshold * COMPOUND_STEPS)
+    reception = (
+        F.when(bar.isNull(), "none")
+        .when(F.col("steps") > bar, "positive")
+        .when(F.col("steps") < -bar, "negative")
+        .otherwise("neutral")
+    )
+    cohort_year = utc_year(F.col("asked_at"))
+    returned = F.count_if(micros_between(F.col("asked_at"), F.col("last_at")) >= week)
+    return (
+        newcomers.join(received, "question_id", "left")
+        .groupBy(cohort_year.alias("cohort_year"), reception.alias("reception"))
+        .agg(
+            F.count("*").alias("newcomer_count"),
+            returned.alias("returned_count"),
+            (returned / F.count("*")).alias("return_rate"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadlens.operators import experts, reports, threads, tone
 from threadlens.operators.experts import EXPERTS_PER_TAG, TOP_USERS
 from threadlens.operators.pagerank import pagerank
+from threadlens.operators.sizing import narrow_row_count
 from threadlens.operators.tags import TOP_TAGS, tag_table, top_tag_names
 from threadlens.sources.folder import DataFolder
 from threadlens.storage import files
@@ -69,10 +70,10 @@ def single_tag_answerers(spark: SparkSession, data_dir: str, tag: str = "zorvex"
     ``total_accepted_answers`` counts the answers that have an owner, accepted or not.
     """
     data = DataFolder(spark, data_dir)
-    asked = threads.tagged_questions(data.posts, [tag])
+    asked = threads.tagged_questions(data.posts, [tag]).select("_Id", "tag_list")
     # Most tags have few questions, and then no answer has to be shuffled to find its own.
     answers = threads.with_question(
-        threads.answers(data.posts), asked, "tag_list", asked_bound=asked.count()
+        threads.answers(data.posts), asked, "tag_list", asked_bound=narrow_row_count(asked)
     )
     scored = data.scorer.add_sentiment(answers, "_Body")
     count = F.col("text_count")
@@ -140,13 +141,15 @@ def reputation_experts_report(
     """Question 5: the sentiment of the posts of the users with the highest reputation.
 
     Also written as ``expert_sentiment.csv``, most negative first, replacing an earlier report.
+    With a ``user_limit`` of 0, which means all users, that folder has several files in this order.
     """
     data = DataFolder(spark, data_dir)
     report = materialize(
         experts.reputation_experts(data.users, data.posts, data.scorer, user_limit)
     )
     folder = output_folder(spark, out_dir, "reputation-experts")
-    write_csv_report(report, files.join(folder, "expert_sentiment.csv"), experts.gloomiest_first())
+    path = files.join(folder, "expert_sentiment.csv")
+    write_csv_report(report, path, experts.gloomiest_first(), one_file=bool(user_limit))
     return report
 
 

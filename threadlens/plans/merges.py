@@ -58,12 +58,16 @@ def post_scores_refresh(
 ) -> DataFrame:
     """Keep the table ``post_scores`` current after an export, scoring only what changed.
 
-    The first run in a folder scores the stored posts. ``rescored`` marks the posts whose score
-    came from an export instead.
+    The first run in a folder scores the stored posts. Every run then compares all merged posts
+    with the table, so it also catches up on earlier merges and on changed word lists. ``rescored``
+    marks the posts that a refresh had to score. If the export is already merged into the data
+    folder and that is ``out_dir`` too, reports read these scores instead of computing their own.
     """
     data = DataFolder(spark, data_dir)
-    path = files.join(output_folder(spark, out_dir, "scores"), "post_scores")
-    scores = ScoreTable(spark, path, data.scorer)
+    folder = output_folder(spark, out_dir, "scores")
+    scores = ScoreTable(spark, folder, data.scorer, "_Body")
     scores.create(data.posts)
-    scores.refresh(merge.winning_records(data.posts, data.exported("Posts"), "_LastActivityDate"))
+    scores.refresh(merge.upsert(data.posts, data.exported("Posts"), "_LastActivityDate"))
+    if folder.rstrip("/") == str(data_dir).rstrip("/") and scores.matches(data.posts):
+        scores.certify(data.text_state("_Body"))
     return scores.read()

@@ -71,7 +71,7 @@ def most_negative_comments(
     data = DataFolder(spark, data_dir)
     tags = top_tag_names(data.posts, tag_limit)
     negative = materialize(
-        data.scorer.add_sentiment(data.comments, "_Text")
+        data.scorer.ensure_sentiment(data.comments, "_Text")
         .where(F.col("overall_is_negative") == 1)
         .select("_Id", "_PostId", "compound")
         .distinct()
@@ -146,7 +146,7 @@ def accepted_vs_other_answers(
 ) -> DataFrame:
     """Compare the sentiment and votes of accepted answers with the others in each top tag."""
     data = DataFolder(spark, data_dir)
-    scored = data.scorer.add_sentiment(threads.answers(data.posts), "_Body")
+    scored = data.scorer.ensure_sentiment(threads.answers(data.posts), "_Body")
     totals = tone.totals_by_tag(
         threads.mark_accepted(scored, data.posts),
         data.posts,
@@ -177,9 +177,9 @@ def question_answer_tone(
     data = DataFolder(spark, data_dir)
     steps = F.rint(F.col("compound") * COMPOUND_STEPS).cast("bigint")
     asked = threads.tagged_questions(data.posts, top_tag_names(data.posts, tag_limit))
-    asked = data.scorer.add_sentiment(asked, "_Body").select("_Id", "tag_list", steps.alias("x"))
+    asked = data.scorer.ensure_sentiment(asked, "_Body").select("_Id", "tag_list", steps.alias("x"))
     answered = (
-        data.scorer.add_sentiment(threads.answers(data.posts), "_Body")
+        data.scorer.ensure_sentiment(threads.answers(data.posts), "_Body")
         .groupBy(F.col("_ParentId").alias("_Id"))
         .agg(
             F.count("*").alias("n"), F.sum(steps).alias("y"), F.sum(wide(steps * steps)).alias("yy")

@@ -45,6 +45,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder at ``path`` was last changed, in milliseconds."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def children(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder from the highest down, fetched as needed; none without the folder."""
     file_system, pattern = _resolve(spark, join(folder, "*"))

@@ -21,8 +21,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# How the entries of a table, of a half-written table and of a saved model begin.
-_SIGNS_OF_SPARK = ("_SUCCESS", "part-", "_temporary", "stages")
+# How the entries of a table, a half-written table, a saved model and a set of reports begin.
+_SIGNS_OF_SPARK = ("_SUCCESS", "part-", "_temporary", "stages", "_STARTED")
 
 Writer = Callable[[str], object]
 
@@ -40,12 +40,15 @@ def write_table(
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_csv_report(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
-    """Write a short report as one CSV file with a header, replacing an earlier report."""
-    single = rows.repartition(1)
+def write_csv_report(
+    rows: DataFrame, path: str, order: Sequence[Column | str] = (), one_file: bool = True
+) -> None:
+    """Write a report as CSV with a header, replacing an earlier one. A short one is one file."""
+    if one_file:
+        rows = rows.repartition(1)
     if order:
-        single = single.sortWithinPartitions(*order)
-    write_replacing(rows.sparkSession, str(path), single.write.options(**CSV_OPTIONS).csv)
+        rows = rows.sortWithinPartitions(*order) if one_file else rows.orderBy(*order)
+    write_replacing(rows.sparkSession, str(path), rows.write.options(**CSV_OPTIONS).csv)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

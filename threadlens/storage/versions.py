@@ -24,6 +24,11 @@ class Step(NamedTuple):
     path: str
 
 
+def step_path(path: str, version: int, kind: str = "full") -> str:
+    """The folder of one step of the table at ``path``."""
+    return files.join(path, f"{version:010d}-{kind}")
+
+
 def current_steps(spark: SparkSession, path: str, before: int | None = None) -> list[Step]:
     """The finished steps of the table at ``path``, from the newest back to the last full one."""
     steps = []
@@ -57,10 +62,15 @@ class VersionedTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     max_changes: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a step. Empty if nothing was written."""
+    def read(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table as it is now, or as it was before a step. Empty if nothing was written.
+
+        ``only`` picks rows by their key before the steps are merged, so the others cost no shuffle.
+        """
         steps = current_steps(self.spark, self.path, before)
-        rows = self._scan(steps)
+        rows = only(self._scan(steps)) if only else self._scan(steps)
         return self._merged(rows) if len(steps) > 1 else rows.drop(VERSION)
 
     def next_version(self) -> int:
@@ -73,7 +83,7 @@ class VersionedTable:
         self._write(rows, self.next_version() if version is None else version, "full")
 
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
-        """Merge in ``changes``, which must hold at most one row per key."""
+        """Merge in ``changes``, which ``merge`` on their own must leave as they are."""
         version = self.next_version() if version is None else version
         earlier = current_steps(self.spark, self.path, before=version)
         if len(earlier) <= self.max_changes:
@@ -93,5 +103,5 @@ class VersionedTable:
         return rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(VERSION))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        target = files.join(self.path, f"{version:010d}-{kind}")
+        target = step_path(self.path, version, kind)
         write_once(self.spark, target, self._stamped(rows, version).write.parquet)
