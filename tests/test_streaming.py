@@ -5,14 +5,17 @@ import random
 import shutil
 import threading
 import time
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tests.support import by_hand, odd_export, tables
+from tests.support import by_hand, odd_export, small_forum, tables
 from tests.support.compare import assert_same_rows, records, tuples
 from threadlens import catalog, definitions
+from threadlens.plans import audits, merges
 from threadlens.schemas import EXPORT_TABLES
-from threadlens.streaming import Pace, export, posts
+from threadlens.sentiment.word_lists import MAX_INLINE_WORDS
+from threadlens.streaming import Pace, comments, export, posts
 from threadlens.streaming.runner import STATE_IN_ROCKSDB, STATE_PROVIDER
 
 
@@ -131,7 +134,7 @@ def test_state_is_in_rocksdb_unless_chosen(spark, settings, small_dir, tmp_path,
     if chosen:
         settings(STATE_PROVIDER, STATE_IN_ROCKSDB[STATE_PROVIDER].replace("RocksDB", chosen))
     before = spark.conf.get(STATE_PROVIDER, None)
-    assert posts.stream_accepted_answers(spark, small_dir, tmp_path).count() == 3
+    assert posts.stream_tag_counts(spark, small_dir, tmp_path).count() == 4
     first_batch = (tmp_path / "checkpoint" / "offsets" / "0").read_text().splitlines()[1]
     assert used in json.loads(first_batch)["conf"][STATE_PROVIDER]
     assert spark.conf.get(STATE_PROVIDER, None) == before
@@ -173,3 +176,74 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
             query.stop()
         running.join()
     assert tuples(results[0], "_Tags", "counts") == [("a", 2)]
+
+
+def test_bursts_are_published_while_the_stream_runs_and_merge_later(spark, tmp_path):
+    folder, out_dir = tables.write_folder(tmp_path, forum_comments=None), f"{tmp_path}/out"
+
+    def deliver(name, *runs):
+        rows = [
+            {"_Id": 1000 * post + minute, "_PostId": post, "_Text": text}
+            | {"_CreationDate": datetime(2024, 1, 1, tzinfo=UTC) + timedelta(minutes=minute)}
+            for post, text, minutes in runs
+            for minute in minutes
+        ]
+        hidden = tmp_path / "forum_comments.parquet" / "_incoming"
+        tables.write_table(hidden, "forum_comments", rows)
+        hidden.rename(hidden.with_name(f"{name}.parquet"))
+
+    def published_after(batch_no):
+        deadline = time.monotonic() + 90
+        while not (tmp_path / "out" / "checkpoint" / "commits" / str(batch_no)).exists():
+            assert running.is_alive() and time.monotonic() < deadline
+            time.sleep(0.05)
+        bursts = comments.read_bursts(spark, out_dir)
+        return sorted(tuples(bursts, "_PostId", "comment_count", "is_heated"))
+
+    arguments = spark, folder, out_dir, Pace("0.1 seconds")
+    running = threading.Thread(target=comments.stream_comment_bursts, args=arguments)
+    deliver("early", (1, "bad", [0, 1, 2]), (1, "good", [60, 61, 62]), (2, "bad", [5, 6, 7]))
+    running.start()
+    try:
+        assert published_after(0) == [(1, 3, False), (1, 3, True), (2, 3, True)]
+        deliver("late", (1, "good", [31]))
+        assert published_after(1) == [(1, 7, False), (2, 3, True)]
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        running.join()
+
+
+@pytest.fixture(scope="module")
+def wordy_dir(messy_dir, tmp_path_factory):
+    """The messy forum, with too many unused words in its lexicon for a task to carry."""
+    unused = [f"unused{number}\t1" for number in range(MAX_INLINE_WORDS)]
+    lines = [row["line_text"] for row in tables.read_table(messy_dir, "lexicon_lines")]
+    forum = {name: tables.read_table(messy_dir, name) for name in ("forum_posts", "forum_comments")}
+    lexicon = tables.numbered(unused + lines)
+    return tables.write_folder(tmp_path_factory.mktemp("wordy"), lexicon_lines=lexicon, **forum)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_accepted_answers",
+        "stream_comment_bursts",
+        "stream_daily_comment_sentiment",
+        "stream_tag_comment_sentiment",
+    ],
+)
+def test_streams_score_with_a_lexicon_of_any_size(
+    spark, request, ahead, messy_dir, wordy_dir, name
+):
+    actual = ahead(request.node, lambda name: tuples(catalog.jobs()[name](spark, wordy_dir)))
+    assert_same_rows(actual, tables.connect(messy_dir).execute(definitions.query(name)).fetchall())
+
+
+def test_a_merge_into_the_data_folder_disturbs_neither_streams_nor_checks(spark, tmp_path):
+    folder = small_forum.write(tmp_path)
+    merges.posts_dump_merge(spark, folder, folder)
+    merges.comments_dump_merge(spark, folder, folder)
+    assert posts.stream_tag_counts(spark, folder).count() == 4
+    assert comments.stream_tag_comment_sentiment(spark, folder).count() == 5
+    assert audits.converted_posts_check(spark, folder).first().column_count == 22

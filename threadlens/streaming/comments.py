@@ -1,22 +1,42 @@
 """Jobs on the stream of comments. Each comment counts once, however often it is delivered."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadlens.functions.dates import MICROS_PER_SECOND, micros_between, utc_day
 from threadlens.operators import reports, threads, tone
+from threadlens.operators.sieve import KeySet
 from threadlens.operators.tags import TOP_TAGS, top_tag_names
 from threadlens.schemas import COMMENTS
 from threadlens.sentiment import FLAGS, SCORES
+from threadlens.storage import files
+from threadlens.storage.scratch import cached
+from threadlens.storage.versions import VERSION, VersionedTable
 from threadlens.streaming.runner import Pace, StreamJob
 
+_BURSTS = (
+    "_PostId bigint, burst_start timestamp, burst_end timestamp, comment_count bigint, "
+    "total_negative bigint, average_compound double, is_heated boolean"
+)
+
 
 def _scored_comments(job: StreamJob, *required: str) -> DataFrame:
-    """The first delivery of each comment that has the ``required`` columns, with its scores."""
+    """The first delivery of each comment that has the ``required`` columns, with its scores.
+
+    Copies are thinned out and texts scored where they are read. Only then do ids, without text,
+    go to the state that knows which have been seen.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch["_Id"].to_numpy(), return_index=True)[1])
+
     comments = job.source("forum_comments", COMMENTS).select("_Id", "_Text", *required)
-    first_deliveries = comments.dropna(subset=list(required)).dropDuplicates(["_Id"])
-    scored = job.data.scorer.add_sentiment(first_deliveries, "_Text")
-    return scored.select(*required, *SCORES, *FLAGS)
+    comments = comments.dropna(subset=["_Id", *required]).mapInArrow(thin_out, comments.schema)
+    scored = job.data.scorer.add_sentiment(comments, "_Text").drop("_Text")
+    return scored.dropDuplicates(["_Id"]).select(*required, *SCORES, *FLAGS)
 
 
 def stream_daily_comment_sentiment(
@@ -62,10 +82,12 @@ def stream_tag_comment_sentiment(
     table = job.table("tag_comment_sentiment", shape)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        added = tone.comment_totals_by_tag(batch, tagged)
-        so_far = table.read(before=batch_no).select(*added.columns)
-        totals = added.union(so_far).groupBy("post_kind", "_Tags").agg(*tone.added_up())
-        table.replace(totals.select("*", *tone.averages()), batch_no)
+        with cached(batch):
+            commented = KeySet.among(batch, "_PostId", "_Id").fetch(tagged)
+            added = tone.comment_totals_by_tag(batch, commented)
+            so_far = table.read(before=batch_no).select(*added.columns)
+            totals = added.union(so_far).groupBy("post_kind", "_Tags").agg(*tone.added_up())
+            table.replace(totals.select("*", *tone.averages()), batch_no)
 
     job.run_batches(comments, publish, table)
     return reports.comment_means(table.read())
@@ -85,6 +107,9 @@ def stream_comment_bursts(
     slot of that length in ``comment_slots``. A slot cannot hold such a pause, so bursts are runs
     of whole slots, and a late comment that bridges two bursts changes only its own slot. Unlike a
     session window, this also spreads the state of a very busy post over many tasks.
+
+    After each batch, the posts that it touched get all their rows in the table ``bursts`` anew,
+    which withdraws bursts that have merged. ``read_bursts`` opens it, also while the stream runs.
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
     slot_no = F.floor(F.unix_seconds("_CreationDate") / (gap_minutes * 60))
@@ -99,12 +124,37 @@ def stream_comment_bursts(
             F.sum("compound").alias("sum_compound"),
         )
     )
-    stored = job.keep_current("comment_slots", slots, ["_PostId", "slot_no"])
-    return bursts_from_slots(stored, gap_minutes, min_comments)
+    stored = job.keyed_table("comment_slots", slots.schema, ["_PostId", "slot_no"])
+    bursts = _burst_table(spark, job.folder)
+
+    def publish(changed: DataFrame, batch_no: int) -> None:
+        with cached(changed):
+            touched = KeySet.among(changed, "_PostId")
+            stored.apply(changed, batch_no)
+            theirs = stored.read(only=touched.fetch)
+            bursts.apply(_bursts_from_slots(theirs, gap_minutes, min_comments), batch_no)
+
+    job.run_batches(slots, publish, bursts, "update")
+    return bursts.read()
+
+
+def read_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The bursts that ``stream_comment_bursts`` has published in ``out_dir`` so far."""
+    return _burst_table(spark, out_dir).read()
+
+
+def _burst_table(spark: SparkSession, folder: str) -> VersionedTable:
+    def latest_of_each_post(rows: DataFrame) -> DataFrame:
+        # Bursts only grow, so a post that had one has some in each later version too.
+        latest = F.max(VERSION).over(Window.partitionBy("_PostId"))
+        return rows.withColumn("latest", latest).where(F.col(VERSION) == F.col("latest"))
+
+    schema = StructType.fromDDL(_BURSTS)
+    return VersionedTable(spark, files.join(folder, "bursts"), schema, latest_of_each_post)
 
 
-def bursts_from_slots(slots: DataFrame, gap_minutes: int, min_comments: int) -> DataFrame:
-    """Join up the slots of ``stream_comment_bursts``; also usable while the stream runs.
+def _bursts_from_slots(slots: DataFrame, gap_minutes: int, min_comments: int) -> DataFrame:
+    """Join up each post's slots.
 
     The window is over a post's slots, which the calendar bounds: 48 a day by default.
     """

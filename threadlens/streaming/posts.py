@@ -8,11 +8,20 @@ from threadlens.functions.dates import seconds_between
 from threadlens.operators import threads
 from threadlens.operators.experts import EXPERTS_PER_TAG
 from threadlens.operators.ranking import top_per_group
+from threadlens.operators.sieve import KeySet
+from threadlens.operators.skew import salted_join
 from threadlens.operators.tags import TOP_TAGS, explode_tags, top_tag_names
 from threadlens.schemas import POSTS
 from threadlens.storage import files
+from threadlens.storage.scratch import cached
+from threadlens.storage.sinks import write_once
 from threadlens.streaming.runner import Pace, StreamJob
 
+_WAITING = "question_id bigint, answer_id bigint, asked_at timestamp"
+_ACCEPTED = (
+    "question_id bigint, answer_id bigint, _OwnerUserId bigint, wait_seconds double, "
+    "compound double"
+)
 _ANSWER_COUNTS = "_Tags string, _OwnerUserId bigint, answer_count bigint"
 _LEADERBOARD = "_Tags string, _OwnerUserId bigint, leader_rank int, answer_count bigint"
 
@@ -39,30 +48,40 @@ def stream_accepted_answers(
 ) -> DataFrame:
     """Append each accepted answer to ``accepted_answers.parquet`` once its question is in too.
 
-    Either may come first, any time apart. Answers are scored on arrival, so the join remembers
-    a few numbers per post and no text.
+    Either may come first, any time apart. Answers are scored on arrival and kept, without text, in
+    ``seen_answers``. A question stays in ``waiting_questions`` only until its answer is in. Each
+    batch is a ``batch_no`` partition of the result, which a replay does not write again.
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
-    posts = job.source("forum_posts", POSTS)
-    asked = threads.questions(posts).select(
-        F.col("_Id").alias("question_id"),
-        F.col("_AcceptedAnswerId").alias("answer_id"),
-        F.col("_CreationDate").alias("asked_at"),
-    )
-    answered = job.data.scorer.add_sentiment(threads.answers(posts), "_Body").select(
-        F.col("_Id").alias("answer_id"), "_OwnerUserId", "_CreationDate", "compound"
-    )
-    pairs = asked.dropna(subset=["answer_id"]).join(answered, "answer_id")
-    pairs = pairs.select(
-        "question_id",
-        "answer_id",
-        "_OwnerUserId",
-        seconds_between(F.col("asked_at"), F.col("_CreationDate")).alias("wait_seconds"),
-        "compound",
-    )
+    seen = files.join(job.folder, "seen_answers")
     target = files.join(job.folder, "accepted_answers.parquet")
-    job.run(pairs.writeStream.format("parquet").option("path", target))
-    return spark.read.schema(pairs.schema).parquet(target)
+    waiting = job.table("waiting_questions", StructType.fromDDL(_WAITING))
+
+    def append(rows: DataFrame, path: str, batch_no: int) -> None:
+        write_once(spark, files.join(path, f"batch_no={batch_no}"), rows.write.parquet)
+
+    def pair_up(posts: DataFrame, batch_no: int) -> None:
+        answered = job.data.scorer.add_sentiment(threads.answers(posts), "_Body").select(
+            F.col("_Id").alias("answer_id"), "_OwnerUserId", "_CreationDate", "compound"
+        )
+        append(answered.sortWithinPartitions("answer_id"), seen, batch_no)
+        new = threads.questions(posts).select("_Id", "_AcceptedAnswerId", "_CreationDate")
+        asked = waiting.read(before=batch_no).union(new).dropna(subset=["answer_id"])
+        wanted = KeySet.among(asked, "answer_id")
+        found = wanted.fetch(spark.read.schema(answered.schema).parquet(seen)).drop("batch_no")
+        joined = salted_join(
+            asked, found, "answer_id", "left", row_id="question_id", few_bound=wanted.count
+        )
+        with cached(joined):
+            wait = seconds_between(F.col("asked_at"), F.col("_CreationDate"))
+            pairs = joined.dropna(subset=["compound"]).withColumn("wait_seconds", wait)
+            append(pairs.to(StructType.fromDDL(_ACCEPTED)), target, batch_no)
+            waiting.replace(joined.where(F.col("compound").isNull()), batch_no)
+
+    needed = ["_Id", "_PostTypeId", "_AcceptedAnswerId", "_OwnerUserId", "_CreationDate", "_Body"]
+    job.run_batches(job.source("forum_posts", POSTS).select(*needed), pair_up, waiting)
+    written = [target] if files.exists(spark, target) else []
+    return spark.read.schema(_ACCEPTED).parquet(*written).drop("batch_no")
 
 
 def stream_tag_leaders(
@@ -76,7 +95,8 @@ def stream_tag_leaders(
     """Keep a ``leaderboard`` of the busiest answerers in each top tag.
 
     The top tags and their questions are fixed at the first start. Counts are kept for every
-    owner, so one who returns to the board does so with all their answers.
+    owner, so one who returns to the board does so with all their answers. Counts only grow, so
+    each batch ranks just the previous board and the owners who answered in it.
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
 
@@ -94,11 +114,16 @@ def stream_tag_leaders(
     board = job.table("leaderboard", StructType.fromDDL(_LEADERBOARD))
 
     def publish(answers: DataFrame, batch_no: int) -> None:
-        tagged = threads.per_tag(threads.with_question(answers, asked, "tag_list"))
-        counts.apply(tagged.groupBy(*keys).agg(F.count("*").alias("answer_count")), batch_no)
-        order = [F.desc("answer_count"), "_OwnerUserId"]
-        leaders = top_per_group(counts.read(), ["_Tags"], order, per_tag, "leader_rank")
-        board.replace(leaders, batch_no)
+        with cached(answers):
+            answered = KeySet.among(answers, "_ParentId", "_Id").fetch(asked)
+            tagged = threads.per_tag(threads.with_question(answers, answered, "tag_list"))
+            counts.apply(tagged.groupBy(*keys).agg(F.count("*").alias("answer_count")), batch_no)
+            active = counts.read(only=KeySet.among(answers, "_OwnerUserId").keep)
+            contenders = active.unionByName(board.read(before=batch_no).drop("leader_rank"))
+            contenders = contenders.groupBy(*keys).agg(F.max("answer_count").alias("answer_count"))
+            order = [F.desc("answer_count"), "_OwnerUserId"]
+            leaders = top_per_group(contenders, ["_Tags"], order, per_tag, "leader_rank")
+            board.replace(leaders, batch_no)
 
     owned = threads.answers(job.source("forum_posts", POSTS)).dropna(subset=["_OwnerUserId"])
     job.run_batches(owned.select("_Id", "_ParentId", "_OwnerUserId"), publish, board)

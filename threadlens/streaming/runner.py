@@ -23,7 +23,6 @@ STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_IN_ROCKSDB = {
     STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _starting = threading.Lock()
@@ -71,8 +70,8 @@ class StreamJob:
         self._pace = pace or Pace()
 
     def source(self, name: str, schema: StructType) -> DataFrame:
-        """One of the data folder's Parquet tables as a stream."""
-        path = self.data.locate(name)
+        """One of the data folder's Parquet tables as a stream of the files delivered to it."""
+        path = self.data.locate_original(name)
         if not path.endswith(".parquet"):
             raise ValueError(f"only Parquet tables can be streamed, not {path}")
         if not files.is_folder(self.spark, path):
@@ -87,9 +86,12 @@ class StreamJob:
         return reader.parquet(path)
 
     def fix(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A lookup table that is built at the first start, and then the same for every batch."""
+        """A lookup table that is built at the first start, and then the same for every batch.
+
+        It is sorted by ``_Id``, so that ``KeySet.fetch`` reads only the parts that a batch needs.
+        """
         path = files.join(self.folder, name)
-        write_once(self.spark, path, lambda target: build().write.parquet(target))
+        write_once(self.spark, path, lambda target: build().orderBy("_Id").write.parquet(target))
         return self.spark.read.parquet(path)
 
     def table(
@@ -129,10 +131,12 @@ class StreamJob:
 
         self.run(stream.writeStream.outputMode(output_mode).foreachBatch(handle_once))
 
+    def keyed_table(self, name: str, schema: StructType, keys: list[str]) -> VersionedTable:
+        """An output table in which a key's row from a later batch replaces its earlier one."""
+        return self.table(name, schema, lambda rows: latest_per_key(rows, keys, [VERSION]))
+
     def keep_current(self, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
         """Publish the rows of a streaming aggregate that each batch changes; return the table."""
-        table = self.table(
-            name, aggregate.schema, lambda rows: latest_per_key(rows, keys, [VERSION])
-        )
+        table = self.keyed_table(name, aggregate.schema, keys)
         self.run_batches(aggregate, table.apply, table, "update")
         return table.read()
