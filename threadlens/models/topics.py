@@ -1,8 +1,8 @@
 """A topic model in which every document takes part in every pass, whatever the table's layout.
 
-The model is probabilistic latent semantic analysis (Hofmann, 1999), fitted by EM. Words are hashed
-into a fixed number of slots, so none is dropped and the model's size has a bound. Expected counts
-are added up as whole numbers, so the order of adding cannot change them.
+The model is latent Dirichlet allocation (Blei, Ng and Jordan, 2003), fitted by variational EM.
+Words are hashed into a fixed number of slots, so none is dropped and the model's size has a bound.
+Expected counts are added up as whole numbers, so the order of adding cannot change them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from threadlens.storage.shipping import ship_library
 
 WORD_SLOTS = 2**18
-PASSES = 15
-# How often a pass refines each document's mix of topics.
+PASSES = 12
+# EM can get stuck. So this many random starts share the first passes, and the likeliest goes on.
+STARTS = 3
+TRIAL_PASSES = 4
+# How often a pass refines each document's mix of topics, and for how many documents at a time.
 _MIX_STEPS = 12
+_DOCUMENTS_AT_ONCE = 512
 _COUNT_UNIT = 2**16
+_SMOOTHING = 0.05
 
 
 def word_slots(words: Column | str, slots: int = WORD_SLOTS) -> Column:
@@ -43,15 +48,11 @@ class TopicModel:
         documents = documents.select("slots").where(F.size("slots") > 0)
         used = documents.select(F.explode("slots").alias("slot")).distinct().toArrow()
         slots = np.sort(used["slot"].to_numpy())
-        counts = np.random.default_rng(seed).gamma(100.0, size=(len(slots), topics))
-        names = [f"topic_{number}" for number in range(topics)]
-        schema = ", ".join(f"{name} long" for name in ("slot", *names))
-        for _ in range(passes if len(slots) else 0):
-            model = cls(slots, counts / counts.sum(axis=0))
-            parts = documents.mapInArrow(model._expected_counts, schema)
-            totals = parts.groupBy("slot").sum(*names).toArrow().sort_by("slot")
-            counts = np.column_stack(totals.columns[1:]) + 1.0
-        return cls(slots, counts / counts.sum(axis=0))
+        drawn = np.random.default_rng(seed).gamma(100.0, size=(STARTS, len(slots), topics))
+        rivals = [cls(slots, counts / counts.sum(axis=0)) for counts in drawn]
+        for done in range(passes if len(slots) else 0):
+            rivals = _improved(documents, rivals if done < TRIAL_PASSES else rivals[:1])
+        return rivals[0]
 
     def likeliest(self, slots: Column | str) -> Column:
         """The topic, from 1, that most of a document's words come from; 0 without words."""
@@ -60,29 +61,54 @@ class TopicModel:
         def likeliest_topic(documents: pa.Array) -> pa.Array:
             has_words = documents.value_lengths().to_numpy() > 0
             topics = np.zeros(len(documents), np.int32)
-            _, starts, shares = self._shares(documents.filter(has_words))
-            topics[has_words] = np.add.reduceat(shares, starts).argmax(axis=1) + 1
+            topics[has_words] = self.mixes(documents.filter(has_words)).argmax(axis=1) + 1
             return pa.array(topics)
 
         return likeliest_topic(slots)
 
-    def _shares(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's slot by number, each document's first word, and each word's topic shares."""
-        numbers = np.searchsorted(self.slots, documents.flatten().to_numpy())
-        sizes = documents.value_lengths().to_numpy()
-        starts, chances = np.cumsum(sizes) - sizes, self.chances[numbers]
-        shares = chances / chances.sum(axis=1, keepdims=True)
+    def mixes(self, documents: pa.Array) -> np.ndarray:
+        """The shares of the topics in each document, of which none may be empty."""
+        chances = self.chances[np.searchsorted(self.slots, documents.flatten().to_numpy())]
+        sizes, topics = documents.value_lengths().to_numpy(), chances.shape[1]
+        weights = np.ones((len(documents), topics))
         for _ in range(_MIX_STEPS):
-            shares = chances * np.repeat(np.add.reduceat(shares, starts), sizes, axis=0)
+            shares = chances * np.repeat(weights, sizes, axis=0)
             shares /= np.einsum("wt->w", shares)[:, None]
-        return numbers, starts, shares
+            counts = np.add.reduceat(shares, np.cumsum(sizes) - sizes) + 1 / topics
+            # Close to the exponential of the digamma function.
+            weights = counts * counts / (counts + 0.5)
+        return weights / weights.sum(axis=1, keepdims=True)
 
-    def _expected_counts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(self.chances.shape[::-1], np.int64)
+
+def _improved(documents: DataFrame, rivals: list[TopicModel]) -> list[TopicModel]:
+    """One EM step for each model in one pass, the one that explained the words best first."""
+    slots, topics = rivals[0].slots, rivals[0].chances.shape[1]
+    figures = ["surprise", *(f"topic_{number}" for number in range(topics))]
+
+    def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(rivals), len(figures), len(slots)), np.int64)
         for batch in batches:
-            numbers, _, shares = self._shares(batch["slots"])
-            for topic, units in enumerate(np.rint(shares.T * _COUNT_UNIT).astype(np.int64)):
-                np.add.at(counts[topic], numbers, units)
-        seen = counts.any(axis=0)
-        by_topic = {f"topic_{number}": row[seen] for number, row in enumerate(counts)}
-        yield pa.record_batch({"slot": self.slots[seen]} | by_topic)
+            for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+                for model, own in zip(rivals, totals):
+                    _add_expected(model, batch["slots"].slice(first, _DOCUMENTS_AT_ONCE), own)
+        rival, number = np.nonzero(totals.any(axis=1))
+        columns = [rival, number, *totals[rival, :, number].T]
+        yield pa.record_batch(columns, ["rival", "number", *figures])
+
+    schema = ", ".join(f"{name} long" for name in ("rival", "number", *figures))
+    sums = documents.mapInArrow(expect, schema).groupBy("rival", "number").sum(*figures).toArrow()
+    sums = sums.sort_by([("rival", "ascending"), ("number", "ascending")])
+    per_rival = np.column_stack(sums.columns[2:]).reshape(len(rivals), len(slots), -1)
+    ranked = sorted(per_rival / _COUNT_UNIT, key=lambda own: own[:, 0].sum())
+    smoothed = (own[:, 1:] + _SMOOTHING for own in ranked)
+    return [TopicModel(slots, counts / counts.sum(axis=0)) for counts in smoothed]
+
+
+def _add_expected(model: TopicModel, documents: pa.Array, totals: np.ndarray) -> None:
+    """Add each word's negative log chance, and its share for each topic, to its slot's totals."""
+    numbers = np.searchsorted(model.slots, documents.flatten().to_numpy())
+    sizes = documents.value_lengths().to_numpy()
+    joint = model.chances[numbers] * np.repeat(model.mixes(documents), sizes, axis=0)
+    chance = joint.sum(axis=1)
+    for total, amounts in zip(totals, [-np.log(chance), *joint.T / chance]):
+        np.add.at(total, numbers, np.rint(amounts * _COUNT_UNIT).astype(np.int64))
