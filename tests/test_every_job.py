@@ -125,7 +125,7 @@ def test_conversion_and_export_neither_cache_nor_shuffle_text(
     spark, tiny_dir, as_if_large, inner_plans, name
 ):
     JOBS[name](spark, tiny_dir)
-    assert inner_plans and not any("InMemory" in plan for plan in inner_plans)
+    assert inner_plans and not any("InMemoryRelation" in plan for plan in inner_plans)
     assert not any(shuffled_columns(plan) & {"_Body", "line_text"} for plan in inner_plans)
 
 
