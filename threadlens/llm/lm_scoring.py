@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +80,8 @@ def score_texts(
 
     def list_tokens(batch):
         keys, counts = np.unique(_tokens(batch)[0][1:], return_counts=True)
-        sender = xxhash.xxh3_64_intdigest(batch["doc_id"].to_numpy().tobytes()) % senders
+        # Unlike a batch, a partition has the same rows when a lost task runs again.
+        sender = int(scramble(np.array([TaskContext.get().partitionId()], np.uint64))[0]) % senders
         return lookup.ask(sender, keys, counts).to_batches()[0]
 
     training = map_texts(texts.where("trained_on"), list_tokens, QUESTIONS, 2 * block_bytes)
