@@ -37,12 +37,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A row without a ``lang`` is judged by its text like any other.
     """
-    return jobs.language_mixture(docs, max_rate=1.0).apply(docs)
+    classifier, mixture = jobs.language_mixture(docs, max_rate=1.0)
+    return mixture.apply(docs, classifier)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 1,024 tokens."""
-    return jobs.packing_plan(docs)
+    """Give every piece of every row, with its token ids, a place in a sequence of 1,024 tokens."""
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [

@@ -121,7 +121,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, rows):
     steps = (clean, distinct, test_exact_dedup), (distinct, unlike, test_near_dedup)
     for before, after, plain in steps:
         assert [row[0] for row in after] == [row[0] for row in plain.brute_force(before) if row[3]]
-    assert [row[:5] for row in rows_of(corpus_pipeline.run(spark, sample_dir))] == plain_plan(mixed)
+    packed = rows_of(corpus_pipeline.run(spark, sample_dir))
+    assert [(*row[:4], zlib.crc32(row[4])) for row in packed] == plain_plan(mixed)
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))

@@ -56,7 +56,7 @@ def test_posteriors_are_sharp_for_pure_texts_and_soft_for_blends(spark):
     assert [found[n][0] for n in (500, 9001, 9003, 9008)] == [400, 0, 0, 30_000]
 
     mixture = fit_mixture(table, classifier.domains, Recipe({"a": 3, "b": 1}, tolerance=0.01))
-    mixed, wanted = mixture.apply(docs), Counter()
+    mixed, wanted = mixture.apply(docs, classifier), Counter()
     for doc_id, copies in rows_of(mixture.rates, "doc_id", "copies"):
         wanted[doc_id] += copies
     assert mixed.dtypes == docs.dtypes and {0, 2} <= set(wanted.values())
@@ -67,4 +67,4 @@ def test_without_labels_everything_stays_and_an_empty_table_stays_empty(spark):
     for docs, expected in ((frame(spark, [(1, "text")]), [(1,)]), (empty(spark), [])):
         classifier = train_domains(docs, spark.createDataFrame([], LABELS))
         mixture = fit_mixture(classifier.memberships(docs), classifier.domains, Recipe({"a": 1}))
-        assert rows_of(mixture.apply(docs), "doc_id") == expected
+        assert rows_of(mixture.apply(docs, classifier), "doc_id") == expected

@@ -75,7 +75,7 @@ def test_best_fit_equals_placing_one_piece_at_a_time(lengths, pieces, attention,
 def test_sequences_hold_every_token_within_every_capacity(spark, path, capacity):
     rows = [*odd_rows(), *[(n, prose(n, n % 70)) for n in range(400)], (400, "a" + " a" * 126)]
     pieces = cut_pieces(frame(spark, rows), path, capacity.longest_piece, end_id=2)
-    packed = rows_of(pack_pieces(pieces, capacity, pool_pieces=700))
+    packed = rows_of(pack_pieces(pieces, capacity, pools=3))
     expected = sorted(plain_pieces(rows, path, capacity.longest_piece))
     assert sorted(row[:5] for row in packed) == expected
 
@@ -92,18 +92,18 @@ def test_sequences_hold_every_token_within_every_capacity(spark, path, capacity)
 def test_sequences_are_assembled_in_order(spark):
     rows = [(1, 0, 1, b"a", "x"), (2, 0, 3, b"bbb", None), (3, 0, 4, b"cccc", "y")]
     schema = "doc_id long, piece int, length long, ids binary, offset string"
-    packed = pack_pieces(spark.createDataFrame(rows, schema), Capacity(4))
+    packed = pack_pieces(spark.createDataFrame(rows, schema), Capacity(4), pools=1)
     expected = [(0, [3], [4], b"cccc"), (1, [2, 1], [3, 1], b"bbba")]
     assert rows_of(assemble_sequences(packed)) == expected
 
 
 def test_what_cannot_work_is_refused(spark):
-    pieces = spark.createDataFrame([(1, 0, 9)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="1 to 8 tokens"):
-        pack_pieces(pieces, Capacity(8))
+        best_fit(np.array([9]), Capacity(8))
     with pytest.raises(ValueError, match="byte-level"):
         cut_pieces(empty(spark), tokenizer_file("word_bpe_49k.json"), 8, 2)
 
 
 def test_an_empty_table(spark, path):
-    assert pack_pieces(cut_pieces(empty(spark), path, 1024, 2)).collect() == []
+    pools = packing.count_pools(empty(spark), Capacity(), with_ids=True)
+    assert pack_pieces(cut_pieces(empty(spark), path, 1024, 2), Capacity(), pools).collect() == []

@@ -36,11 +36,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
-def language_mixture(docs: DataFrame, max_rate: float) -> mixing.Mixture:
+def language_mixture(
+    docs: DataFrame, max_rate: float
+) -> tuple[mixing.DomainClassifier, mixing.Mixture]:
     """Fit ``LANGUAGE_WEIGHTS``. The rows that name their ``lang`` teach the classifier."""
     classifier = mixing.train_domains(docs, docs.select("doc_id", F.col("lang").alias("domain")))
     recipe = mixing.Recipe(LANGUAGE_WEIGHTS, max_rate)
-    return mixing.fit_mixture(classifier.memberships(docs), classifier.domains, recipe)
+    return classifier, mixing.fit_mixture(classifier.memberships(docs), classifier.domains, recipe)
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -52,17 +54,19 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train_toxicity(docs.where(learns), labels.where(F.col("toxic") == 1), prior)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece's place in sequences of 1,024 tokens, with a CRC-32 in place of its ids."""
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, ids: bool = True) -> DataFrame:
+    """Each piece's place in sequences of 1,024 tokens, its ids' CRC-32 and, if wanted, the ids."""
     capacity = packing.Capacity(tokens=1024)
     path = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = packing.cut_pieces(docs, path, capacity.longest_piece, END_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    pools = packing.count_pools(docs, capacity, with_ids=ids)
+    return packing.pack_pieces(pieces if ids else pieces.drop("ids"), capacity, pools)
 
 
 def mixing_rates(spark: SparkSession, data_dir: str, max_rate: float = 4.0) -> DataFrame:
     """Give each document its language posterior, and the rate and copies that meet the weights."""
-    mixture = language_mixture(read_table(spark, data_dir, "documents"), max_rate)
+    _, mixture = language_mixture(read_table(spark, data_dir, "documents"), max_rate)
     domains = F.lit(list(mixture.targets)).cast("array<string>")
     likeliest = F.get(domains, F.array_position("posterior", F.array_max("posterior")) - 1)
     return mixture.rates.select(
@@ -133,7 +137,7 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into as few sequences of 1,024 tokens as best-fit finds."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir, ids=False)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.learning import descend, sample
-from threadlens.llm.texts import identified, map_texts, texts_of
+from threadlens.llm.texts import map_texts, texts_of, with_measure
 from threadlens.llm.words import Words
 from threadlens.operators.sieve import scratch_name
-from threadlens.operators.sizing import broadcast_within_limit
 from threadlens.storage.scratch import stash
 from threadlens.storage.shipping import ship_library
 
@@ -38,6 +37,10 @@ class DomainClassifier:
     centre: np.ndarray
     weights: np.ndarray
 
+    def posteriors(self, texts: Sequence[bytes]) -> np.ndarray:
+        """For each text, the chance of each of ``domains``."""
+        return _posterior(_features(texts) - self.centre, self.weights)
+
     def memberships(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, posterior)`` for every row, in the order of ``domains``.
 
@@ -46,8 +49,7 @@ class DomainClassifier:
 
         def classify(batch):
             texts = batch["text"].to_pylist()
-            posterior = _posterior(_features(texts) - self.centre, self.weights)
-            tokens = Words(texts).counts
+            posterior, tokens = self.posteriors(texts), Words(texts).counts
             return pa.record_batch(
                 {"doc_id": batch["doc_id"], "n_tokens": tokens, "posterior": _lists(posterior)}
             )
@@ -145,16 +147,23 @@ class Mixture:
     rates: DataFrame
     targets: dict[str, float]
     expected: dict[str, float]
+    _descent: "_Descent"
+    _seed: int
+
+    def apply(self, docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
+        """Each row, columns unchanged, as many times as its ``copies``.
+
+        A rate follows from the text's posterior alone, so this needs no join and no shuffle, and
+        also suits documents that came after the fit.
+        """
+        descent, rate = self._descent, scratch_name("rate")
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """Each row of ``docs``, columns unchanged, as often as was drawn for its ``doc_id``."""
-        key, copies = scratch_name("doc_id"), scratch_name("copies")
-        drawn = self.rates.groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
-        drawn = stash(drawn.where(F.col(copies) != 1))
-        drawn = broadcast_within_limit(drawn, drawn.count())
-        rows = identified(docs).join(drawn, F.col("doc_id") == F.col(key), "left")
-        each = F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(1))))
-        return rows.withColumn(key, each).drop(key, copies)
+        def rates_of(texts: Sequence[bytes]) -> np.ndarray:
+            return descent.replay(classifier.posteriors(texts))[0]
+
+        each = F.explode(F.array_repeat(F.lit(0), _copies(F.col(rate), self._seed)))
+        rated = with_measure(docs, rate, rates_of, row_bytes=2**FEATURE_BITS)
+        return rated.withColumn(rate, each).drop(rate)
 
 
 def fit_mixture(memberships: DataFrame, domains: Sequence[str], recipe: Recipe) -> Mixture:
@@ -181,19 +190,26 @@ def fit_mixture(memberships: DataFrame, domains: Sequence[str], recipe: Recipe)
 
     def add_rates(batches):
         for batch in filter(len, batches):
-            yield batch.append_column("rate", pa.array(descent.replay(batch)[0]))
+            rates, _ = descent.replay(_matrix(batch["posterior"]))
+            yield batch.append_column("rate", pa.array(rates))
 
     rated = memberships.mapInArrow(add_rates, memberships.withColumn("rate", F.lit(0.0)).schema)
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(recipe.seed)), 11) / 2.0**53
-    copies = F.floor("rate") + (chance < F.col("rate") % 1).cast("int")
     expected = _expected_tokens(memberships, descent, len(domains))
     return Mixture(
-        rated.withColumn("copies", copies.cast("int")),
+        rated.withColumn("copies", _copies(F.col("rate"), recipe.seed)),
         dict(zip(domains, targets.tolist())),
         dict(zip(domains, expected.tolist())),
+        descent,
+        recipe.seed,
     )
 
 
+def _copies(rate: Column, seed: int) -> Column:
+    draw = F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed))
+    rounds_up = F.shiftrightunsigned(draw, 11) / 2.0**53 < rate % 1
+    return (F.floor(rate) + rounds_up.cast("int")).cast("int")
+
+
 @dataclass(frozen=True)
 class _Descent:
     """Accelerated projected gradient descent (Beck and Teboulle, 2009), as its steps so far.
@@ -207,10 +223,9 @@ class _Descent:
     max_rate: float
     errors: tuple[np.ndarray, ...] = ()
 
-    def replay(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def replay(self, posterior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rates now, and the point ahead of them at which the next slope is taken."""
-        posterior = _matrix(batch["posterior"])
-        rates = ahead = np.full(len(batch), self.start)
+        rates = ahead = np.full(len(posterior), self.start, float)
         for step, errors in enumerate(self.errors):
             before, rates = rates, np.clip(ahead - posterior @ errors, 0, self.max_rate)
             ahead = rates + step / (step + 3) * (rates - before)
@@ -239,8 +254,8 @@ def _expected_tokens(
 
     def add_up(batches):
         for batch in filter(len, batches):
-            tokens = descent.replay(batch)[ahead] * batch["n_tokens"].to_numpy()
-            totals = tokens @ _matrix(batch["posterior"])
+            posterior = _matrix(batch["posterior"])
+            totals = descent.replay(posterior)[ahead] * batch["n_tokens"].to_numpy() @ posterior
             yield pa.record_batch({"domain": np.arange(domains), "tokens": totals})
 
     parts = memberships.mapInArrow(add_up, "domain long, tokens double")

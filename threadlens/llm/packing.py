@@ -22,13 +22,13 @@ from threadlens.llm.texts import map_texts, portions, texts_of
 from threadlens.llm.word_memo import worker_memo
 from threadlens.llm.words import cut_bytes, offsets_of, run_members
 from threadlens.operators.sieve import scratch_name
-from threadlens.operators.sizing import source_bytes
-from threadlens.storage.scratch import stash
 from threadlens.storage.shipping import ship_library
 
-# Pieces are packed in random pools of about this many rows or stored bytes, one pool to a task.
-POOL_PIECES = 100_000
-POOL_BYTES = 32 * 2**20
+# A pool holds about this many pieces or, if it holds their ids, tokens.
+POOL_PIECES = 200_000
+POOL_TOKENS = 12_000_000
+# A low guess, for sizing pools before anything is tokenized.
+_BYTES_PER_TOKEN = 2
 # How much text the tokenizer sees at a time; its bookkeeping is a hundred times as large.
 _ENCODE_BYTES = 16 * 2**10
 
@@ -151,22 +151,24 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, ids)
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = POOL_PIECES
-) -> DataFrame:
+def count_pools(docs: DataFrame, capacity: Capacity, with_ids: bool) -> int:
+    """How many pools keep a task's share of these documents' pieces, or of their ids, bounded."""
+    rows, size = texts_of(docs).agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    tokens = (size or 0) / _BYTES_PER_TOKEN
+    by_pieces = (rows + tokens / capacity.longest_piece) / POOL_PIECES
+    return int(max(by_pieces, with_ids * tokens / POOL_TOKENS)) + 1
+
+
+def pack_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
-    Other columns travel along, so drop ``ids`` first if only the plan is wanted; columns of the two
-    new names are replaced. Equal lengths go by ``doc_id`` and ``piece``, and equally good sequences
-    by age. Repeated rows are each placed. A length that no sequence can hold is refused.
+    Pieces are dealt at random into ``pools``, each packed by one task. Other columns travel along,
+    so drop ``ids`` first if only the plan is wanted; columns of the two new names are replaced.
+    Equal lengths go by ``doc_id`` and ``piece``, and equally good sequences by age. Repeated rows
+    are each placed. A length that no sequence can hold fails the job.
     """
     ship_library(pieces.sparkSession)
-    pieces = stash(pieces.drop("sequence_id", "offset"))
-    fits = F.col("length").between(1, capacity.longest_piece)
-    total, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
-    if fitting < total:
-        raise ValueError(f"every piece must have 1 to {capacity.longest_piece} tokens")
-    pools = max(total // pool_pieces, source_bytes(pieces) // POOL_BYTES) + 1
+    pieces = pieces.drop("sequence_id", "offset")
     pool = scratch_name("pool")
 
     def pack(rows):
@@ -189,6 +191,8 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     Taking a piece only lowers a sequence's residual norm, so it stays the best for equal pieces
     while they fit. All pieces of one length can therefore be placed at once.
     """
+    if not ((lengths >= 1) & (lengths <= capacity.longest_piece)).all():
+        raise ValueError(f"every piece must have 1 to {capacity.longest_piece} tokens")
     limits = capacity.limits
     scale = np.array(capacity.weights) / limits.astype(float) ** 2
     residual, opened = np.tile(limits, (len(lengths), 1)), 0

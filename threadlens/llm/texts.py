@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from threadlens.functions.binding import computed_once
 from threadlens.operators.sizing import spread
 from threadlens.storage.shipping import ship_library
 
@@ -54,13 +55,33 @@ def map_texts(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-            for part in portions(sizes + row_bytes, batch_bytes):
+            for part in portions(_sizes(batch["text"]) + row_bytes, batch_bytes):
                 yield work(batch[part])
 
     return spread(texts).mapInArrow(run, schema)
 
 
+def with_measure(
+    docs: DataFrame,
+    name: str,
+    measure: Callable[[list[bytes]], np.ndarray],
+    row_bytes: int = ROW_BYTES,
+) -> DataFrame:
+    """The rows that have a ``doc_id``, each with the number that ``measure`` gives its text."""
+    ship_library(docs.sparkSession)
+
+    @F.arrow_udf("double")
+    def measure_texts(texts: pa.Array) -> pa.Array:
+        parts = portions(_sizes(texts) + row_bytes, BATCH_BYTES)
+        return pa.array(np.concatenate([measure(texts[part].to_pylist()) for part in parts]))
+
+    return spread(identified(docs)).select("*", computed_once(measure_texts(text_bytes()), name))
+
+
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy().astype(np.int64)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Texts dealt by ``doc_id`` into ``count`` blocks of about equal, bounded size.

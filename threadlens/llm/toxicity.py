@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.learning import descend, sample
-from threadlens.llm.texts import identified, map_texts, texts_of
+from threadlens.llm.texts import map_texts, texts_of, with_measure
 from threadlens.llm.words import Words, offsets_of
-from threadlens.operators.sieve import KeySet
+from threadlens.operators.sieve import scratch_name
 from threadlens.storage.scratch import stash
 
 # A word is a cue as a whole, and by its first so many bytes.
@@ -69,17 +69,12 @@ class ToxicityModel:
 
         A null or empty text has no cues and gets the lowest score. Repeated rows score alike.
         """
-
-        def score_batch(batch):
-            scores = self.chances(batch["text"].to_pylist())
-            return pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
-
-        return map_texts(texts_of(docs), score_batch, "doc_id long, score double")
+        return with_measure(texts_of(docs), "score", self.chances).drop("text")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows, columns unchanged, of the documents with no score of ``threshold`` or more."""
-        toxic = self.score(docs).where(F.col("score") >= threshold).select("doc_id")
-        return KeySet.of(toxic).drop(identified(docs))
+        """The rows that score under ``threshold``, with their columns unchanged."""
+        score = scratch_name("score")
+        return with_measure(docs, score, self.chances).where(F.col(score) < threshold).drop(score)
 
 
 def train_toxicity(
