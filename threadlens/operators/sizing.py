@@ -31,13 +31,15 @@ def source_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, share out an input that has fewer row groups than we have cores.
 
-    A large input already has enough pieces and is not shuffled.
+    An input that is large, or has a file for each core, has enough pieces and is not shuffled.
     """
     if rows.isStreaming:
         return rows
     size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     pieces = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(pieces) if pieces > 1 and size < cores * ROW_GROUP_BYTES else rows
+    if pieces <= 1 or size >= cores * ROW_GROUP_BYTES or len(rows.inputFiles()) >= pieces:
+        return rows
+    return rows.repartition(pieces)
 
 
 def narrow_row_count(rows: DataFrame) -> int:
