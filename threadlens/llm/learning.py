@@ -13,9 +13,13 @@ def fold(folds: int = 5) -> Column:
 
 
 def sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct narrow rows, drawn repeatably by a hash of ``doc_id``."""
-    draw = F.xxhash64(F.col("doc_id").cast("long"), F.lit("training sample"))
-    return rows.distinct().orderBy(draw, *rows.columns).limit(limit)
+    """At most ``limit`` distinct narrow rows, drawn repeatably by a hash of ``doc_id``.
+
+    A cutoff on the hash lets about twice that many through, so no task ever ranks more.
+    """
+    draw = F.xxhash64(F.col("doc_id").cast("long"), F.lit("training sample")) / 2.0**64 + 0.5
+    cutoff = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(draw <= cutoff).distinct().orderBy(draw, *rows.columns).limit(limit)
 
 
 def descend(
