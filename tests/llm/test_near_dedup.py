@@ -54,7 +54,7 @@ def test_leaders_tiles_and_salting_change_nothing(spark, like_a_cluster):
     assert rows_of(found) == brute_force(corpus())
 
 
-def test_a_flood_of_near_copies_takes_linear_work(spark, monkeypatch):
+def test_a_flood_of_near_copies_and_repeated_rows_takes_linear_work(spark, monkeypatch):
     seats, compare = [], near_dedup._Search._compare
 
     def counting(self, tiles):
@@ -63,7 +63,7 @@ def test_a_flood_of_near_copies_takes_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(near_dedup._Search, "_compare", counting)
     rows = [(n, altered(prose("flood", 200), 1, n)) for n in range(600)]
-    found = near_copy_groups(frame(spark, rows), Likeness(tile_members=16))
+    found = near_copy_groups(frame(spark, rows + rows[:2] * 300), Likeness(tile_members=16))
     assert rows_of(found.select("component_id").distinct()) == [(0,)]
     assert sum(seats) < 2 * len(rows)
 
@@ -76,6 +76,11 @@ def test_dropping_keeps_the_first_of_each_group_untouched(spark):
     assert rows_of(kept, "doc_id", "kept") == [(2, None), (5, None), (6, None), (7, None)]
 
 
+def test_a_lower_threshold_gets_narrower_bands():
+    widths = [Likeness(percent=percent).band_registers for percent in (20, 50, 75, 100)]
+    assert widths == [1, 2, 4, hyperminhash.REGISTERS]
+
+
 def test_an_empty_table(spark):
     assert near_copy_groups(empty(spark)).collect() == []
 

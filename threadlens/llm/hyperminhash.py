@@ -54,7 +54,7 @@ def sketch_sets(sets: Sequence[np.ndarray]) -> pa.Array:
 
 def band_keys(sketch: Column, band_registers: int) -> Column:
     """An array with one hash for each band of adjacent registers."""
-    starts = range(1, 2 * REGISTERS, 2 * band_registers)
+    starts = range(1, 2 * (REGISTERS - band_registers + 1), 2 * band_registers)
     bands = (F.xxhash64(F.lit(at), F.substring(sketch, at, 2 * band_registers)) for at in starts)
     return F.array(*bands)
 

@@ -10,8 +10,7 @@
 
 Groups are compared in tiles of bounded size, and a tile returns at most one link per document,
 never its pairs. Nothing is capped. A link is missed only if no band agrees or its estimate is five
-standard errors low: about 6 in a million at a similarity of 0.75, and 5 in a hundred million at
-0.8.
+standard errors low: about 6 in a million right at the default threshold, and far fewer above it.
 """
 
 from collections.abc import Callable
@@ -32,7 +31,8 @@ from threadlens.operators.sieve import KeySet
 from threadlens.operators.skew import salted_join
 from threadlens.storage.scratch import stash
 
-BAND_REGISTERS = 4
+# Bands are made narrow enough for a pair at the threshold to be missed at most this often.
+MAX_MISS_CHANCE = 1e-5
 # A document weighs as one member of a tile, and as one more for so many shingles that it brings.
 SHINGLES_PER_MEMBER = 2048
 
@@ -54,26 +54,29 @@ class Likeness:
         if min(self.words, self.tile_members) < 1 or not 0 < self.percent <= 100:
             raise ValueError("words and tile_members must be positive, and percent from 1 to 100")
 
+    @property
+    def band_registers(self) -> int:
+        """The widest band that keeps to ``MAX_MISS_CHANCE``."""
+
+        def miss_chance(width: int) -> float:
+            return (1 - (self.percent / 100) ** width) ** (hyperminhash.REGISTERS // width)
+
+        widths = range(1, hyperminhash.REGISTERS + 1)
+        return max((one for one in widths if miss_chance(one) <= MAX_MISS_CHANCE), default=1)
+
 
 def near_copy_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and that document is ``kept``.
     A to Z are lowered first. A text with too few words is one shingle; a null or blank text has
-    none and is linked with nothing. Repeats of a row each get the same result.
+    none and is linked with nothing. Rows that repeat a ``doc_id`` are taken to repeat its text, and
+    get the same result.
     """
     texts = texts_of(docs)
     sketched = stash(_sketched(texts, likeness.words))
-    worded = sketched.where(F.col("n_shingles") > 0)
-    by_set = worded.groupBy("digest")
-    firsts = by_set.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    firsts = firsts.where(F.col("n") > 1).drop("n")
-    twins = salted_join(worded.select("doc_id", "digest"), firsts, "digest", row_id="doc_id")
-    twins = stash(twins.where(F.col("doc_id") != F.col("first_id")).drop("digest").distinct())
-    sketches = KeySet.of(twins.select("doc_id")).drop(worded.drop("digest"))
-
-    links = _Search(texts, sketches, likeness).links()
-    roots = _roots(links.unionByName(twins.withColumnRenamed("first_id", "other_id")))
+    sketches, twins = _representatives(sketched.where(F.col("n_shingles") > 0))
+    roots = _roots(_Search(texts, sketches, likeness).links().unionByName(twins))
     grouped = _with_components(sketched.select("doc_id", "n_shingles"), roots)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
@@ -104,15 +107,28 @@ def _sketched(texts: DataFrame, width: int) -> DataFrame:
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(shingles) for shingles in sets],
-                "digest": [xxhash.xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets],
+                "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                 "sketch": hyperminhash.sketch_sets(sets),
             }
         )
 
-    schema = "doc_id long, n_shingles long, digest string, sketch binary"
+    schema = "doc_id long, n_shingles long, digest binary, sketch binary"
     return map_texts(texts, sketch, schema, row_bytes=8 * hyperminhash.REGISTERS)
 
 
+def _representatives(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row for each distinct shingle set, and links to it from the set's other documents."""
+    first = F.min("doc_id").alias("other_id")
+    sets = sketched.groupBy("digest").agg(first, F.count("*").alias("rows"))
+    recurring = stash(sets.where(F.col("rows") > 1))
+    digests = KeySet(recurring.select("digest"), recurring.count())
+    twins = salted_join(sketched, recurring, "digest", row_id="doc_id", few_bound=digests.count)
+    is_first, columns = F.col("doc_id") == F.col("other_id"), ["doc_id", "n_shingles", "sketch"]
+    firsts = stash(twins.where(is_first).select(*columns).distinct())
+    single = digests.drop(sketched).select(*columns)
+    return single.union(firsts), twins.where(~is_first).select("doc_id", "other_id")
+
+
 def _roots(links: DataFrame) -> DataFrame:
     """``(doc_id, root)`` for the linked documents that are not the first of their component."""
     return connected_components(links.distinct(), "doc_id", "other_id").toDF("doc_id", "root")
@@ -155,7 +171,7 @@ class _Search:
 
     def _bucket_members(self) -> DataFrame:
         """``(group, doc_id, size, leader)`` for shared buckets, one per set of members."""
-        bands = hyperminhash.band_keys(F.col("sketch"), BAND_REGISTERS)
+        bands = hyperminhash.band_keys(F.col("sketch"), self.likeness.band_registers)
         entries = self.sketches.select("doc_id", F.explode(bands).alias("group"))
         buckets = entries.groupBy("group").agg(
             F.count("*").alias("size"),
@@ -237,7 +253,8 @@ class _Search:
 
         wanted = KeySet.of(tiles.select("doc_id").distinct()).keep(self.texts)
         schema = "doc_id long, n_shingles long, sketch binary, shingles binary"
-        return self._compare(tiles.join(map_texts(wanted, list_shingles, schema), "doc_id"))
+        sets = map_texts(wanted, list_shingles, schema).dropDuplicates(["doc_id"])
+        return self._compare(tiles.join(sets.where(F.col("n_shingles") > 0), "doc_id"))
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         percent = self.likeness.percent
@@ -256,7 +273,7 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
     sketches = hyperminhash.Sketches(tile["sketch"].to_pylist(), sizes)
     confirm = _confirmer(tile, percent) if "shingles" in tile.column_names else None
     is_high = tile["lot"].to_numpy() == tile["high"][0].as_py()
-    is_partner = (~is_high | (tile["low"][0].as_py() == -1)) & (sizes > 0)
+    is_partner = ~is_high | (tile["low"][0].as_py() == -1)
 
     trees = np.arange(len(ids))
     for one in np.flatnonzero(is_high).tolist():
