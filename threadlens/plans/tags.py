@@ -116,18 +116,18 @@ def rising_tags(spark: SparkSession, data_dir: str, per_year: int = 10) -> DataF
 
 
 def _pairs_with_sizes(sets: DataFrame, sizes: DataFrame, min_shared: int) -> DataFrame:
-    return (
-        count_tag_pairs(sets, min_shared)
-        .join(sizes.toDF("tag_a", "questions_a"), "tag_a")
-        .join(sizes.toDF("tag_b", "questions_b"), "tag_b")
-    )
+    pairs, tag_count = count_tag_pairs(sets, min_shared), sizes.count()
+    for side, other in ("ab", "ba"):
+        named = sizes.toDF(f"tag_{side}", f"questions_{side}")
+        pairs = salted_join(pairs, named, f"tag_{side}", row_id=f"tag_{other}", few_bound=tag_count)
+    return pairs
 
 
 def tag_pairs(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
     """Tags that are asked about together, with the Jaccard similarity of their questions."""
     sets = tag_sets(threads.questions(DataFolder(spark, data_dir).posts))
     shared = F.col("shared")
-    return _pairs_with_sizes(sets, count_questions(sets), min_shared).select(
+    return _pairs_with_sizes(sets, materialize(count_questions(sets)), min_shared).select(
         "tag_a",
         "tag_b",
         shared.alias("shared_questions"),
