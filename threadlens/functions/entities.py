@@ -47,4 +47,8 @@ def decode_entities(text: Column, named: Mapping[str, str]) -> Column:
             result = result.when(piece.startswith(f"{name};"), F.concat(F.lit(character), rest))
         return result.otherwise(after_ampersand(piece))
 
-    return F.array_join(F.transform(F.split(text, "&"), decoded), "")
+    def whole(bound: Column) -> Column:
+        pieces = F.transform(F.split(bound, "&"), decoded)
+        return F.when(bound.contains("&"), F.array_join(pieces, "")).otherwise(bound)
+
+    return let(text, whole)

@@ -59,7 +59,8 @@ def _without_tags(html: Column) -> Column:
 
 
 def _without_markup(html: Column) -> Column:
-    return _sparing_unclosed(html, _HIDDEN_ENDS, _without_tags)
+    removed = _sparing_unclosed(html, _HIDDEN_ENDS, _without_tags)
+    return F.when(html.contains("<"), removed).otherwise(html)
 
 
 def plain_text(html: Column) -> Column:
