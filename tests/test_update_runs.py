@@ -4,13 +4,14 @@ import logging
 
 import pytest
 
-from tests.support import small_forum, tables
+from tests.support import by_hand, small_forum, tables
 from tests.support.compare import assert_same_rows, records, tuples
 from threadlens import catalog
 from threadlens.operators import reports
 from threadlens.plans import merges
 from threadlens.plans.analysis_run import REPORT_KEYS
 from threadlens.plans.update_runs import forum_refresh_run, raw_dump_analysis_run
+from threadlens.schemas import EXPORT_TABLES
 from threadlens.sentiment import Scorer
 from threadlens.storage.versions import current_steps
 
@@ -139,3 +140,29 @@ def test_a_raw_export_and_a_lexicon_are_enough_for_all_reports(spark, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/Posts.parquet").count() == 5
     answers = JOBS["top_tag_answers"](spark, str(tmp_path))
     assert sorted(tuples(answers, "_Id", "_Tags", "_OwnerUserId")) == [(2, "a", 5), (2, "older", 5)]
+
+
+def test_the_raw_run_equals_reports_on_the_sample_export_read_by_hand(spark, tiny_dir, tmp_path):
+    def newest(table, changed_at):
+        types = {field.name: field.dataType.simpleString() for field in EXPORT_TABLES[table]}
+        versions = []
+        for line in tables.read_table(tiny_dir, "dump_lines"):
+            found = by_hand.row_attributes(line["line_text"])
+            if found and line["file_name"].endswith(f"/{table}.xml"):
+                present = [name for name in types if name[1:] in found]
+                row = {name: by_hand.typed(found[name[1:]], types[name]) for name in present}
+                place = line["file_name"], line["line_no"]
+                versions.append((str(row.get(changed_at) or ""), *place, row))
+        by_id = {row.get("_Id"): row for *_, row in sorted(versions)}
+        return [row for key, row in by_id.items() if key is not None]
+
+    folder = tables.write_folder(
+        tmp_path,
+        forum_posts=newest("Posts", "_LastActivityDate"),
+        forum_comments=newest("Comments", None),
+        forum_users=newest("Users", "_LastAccessDate"),
+        lexicon_lines=tables.read_table(tiny_dir, "lexicon_lines"),
+        modifier_words=None,
+    )
+    cells = {row[:3]: row[3] for row in tuples(raw_dump_analysis_run(spark, tiny_dir))}
+    assert cells == pytest.approx(figures(spark, folder))
