@@ -4,6 +4,8 @@ import hashlib
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -102,8 +104,8 @@ def test_toxicity_scores_are_accurate_and_ignore_held_out_labels(spark, sample_d
     scores = rows_of(jobs.toxicity_scores(spark, sample_dir))
     truth = dict(rows_of(labels, "doc_id", "toxic"))
     assert all(held_out == (fold(doc_id) == 0) for doc_id, held_out, _, _ in scores)
-    verdicts = Counter((truth[n], guess) for n, held, _, guess in scores if held and n in truth)
-    assert verdicts[1, 1] > verdicts[1, 0] and verdicts[0, 1] <= 1
+    outcomes = Counter((truth[n], guess) for n, held, _, guess in scores if held and n in truth)
+    assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] <= 1
 
     flipped = [(n, 1 - toxic if fold(n) == 0 else toxic) for n, toxic in truth.items()]
     model = jobs.toxicity_model(docs, spark.createDataFrame(flipped, "doc_id long, toxic int"))
@@ -133,3 +135,40 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, sample_dir, stage):
     kept = {row.doc_id for row in apply(spark, docs, sample_dir).select("doc_id").collect()}
     assert kept == {doc_id for doc_id, _ in odd_rows()} - lost
     assert apply(spark, docs.limit(0), sample_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def poor_dirs(tmp_path_factory):
+    """By their row count: a folder of empty tables, and one with null for all but the ids."""
+    columns = {
+        "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()},
+        "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
+        "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
+    }
+    folders = {count: tmp_path_factory.mktemp("poor") for count in (0, 3)}
+    for count, folder in folders.items():
+        for name, types in columns.items():
+            ids = [{next(iter(types)): number} for number in range(count)]
+            pq.write_table(pa.Table.from_pylist(ids, pa.schema(types)), folder / f"{name}.parquet")
+    return folders
+
+
+@pytest.mark.parametrize("count", [0, 3])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.mixing_rates,
+        jobs.document_shards,
+        jobs.exact_copies,
+        jobs.unigram_token_counts,
+        jobs.toxicity_scores,
+        jobs.nearest_vectors,
+        jobs.language_model_scores,
+        jobs.packed_sequences,
+        jobs.near_copies,
+        jobs.passage_removals,
+    ],
+)
+def test_every_job_takes_empty_tables_and_nulls(spark, request, ahead, poor_dirs, job, count):
+    result = ahead(request.node, lambda job, count: job(spark, str(poor_dirs[count])).collect())
+    assert len(result) == (0 if job is jobs.nearest_vectors else count)
