@@ -84,7 +84,7 @@ def score_texts(
         sender = int(scramble(np.array([TaskContext.get().partitionId()], np.uint64))[0]) % senders
         return lookup.ask(sender, keys, counts).to_batches()[0]
 
-    training = map_texts(texts.where("trained_on"), list_tokens, QUESTIONS, 2 * block_bytes)
+    training = map_texts(texts.where("trained_on"), list_tokens, QUESTIONS)
     vocabulary, train_tokens = lookup.census(training)
 
     def count_ngrams(block):

@@ -26,7 +26,7 @@ from threadlens.storage.shipping import ship_library
 
 # A pool holds about this many pieces or, if it holds their ids, tokens.
 POOL_PIECES = 200_000
-POOL_TOKENS = 12_000_000
+POOL_TOKENS = 4_000_000
 # A low guess, for sizing pools before anything is tokenized.
 _BYTES_PER_TOKEN = 2
 # How much text the tokenizer sees at a time; its bookkeeping is a hundred times as large.

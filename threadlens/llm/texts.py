@@ -7,19 +7,32 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.binding import computed_once
 from threadlens.operators.sizing import spread
 from threadlens.storage.shipping import ship_library
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+# Where a session asks for larger batches, they are worked off in portions of this size.
+PORTION_BYTES = 6 * 2**20
 # What a row is taken to weigh besides its text, so that empty texts fill a portion too.
 ROW_BYTES = 64
 MIN_BLOCK_BYTES = 256 * 2**10
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send them the library, and keep their batches small unless the session sets a size itself.
+
+    Each batch is held several times outside the executor's heap, in the JVM and in Python.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_bytes() -> Column:
     """The UTF-8 bytes of ``text``; none for null."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -47,16 +60,16 @@ def map_texts(
     texts: DataFrame,
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
-    batch_bytes: int = BATCH_BYTES,
     row_bytes: int = ROW_BYTES,
 ) -> DataFrame:
-    """Apply ``work`` to the result of ``texts_of`` where it lies, ``batch_bytes`` at a time."""
-    ship_library(texts.sparkSession)
+    """Apply ``work`` to the result of ``texts_of`` where it lies, a portion at a time."""
+    prepare_workers(texts.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(_sizes(batch["text"]) + row_bytes, batch_bytes):
+            for part in portions(_sizes(batch["text"]) + row_bytes, PORTION_BYTES):
                 yield work(batch[part])
+                pa.default_memory_pool().release_unused()
 
     return spread(texts).mapInArrow(run, schema)
 
@@ -68,11 +81,11 @@ def with_measure(
     row_bytes: int = ROW_BYTES,
 ) -> DataFrame:
     """The rows that have a ``doc_id``, each with the number that ``measure`` gives its text."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def measure_texts(texts: pa.Array) -> pa.Array:
-        parts = portions(_sizes(texts) + row_bytes, BATCH_BYTES)
+        parts = portions(_sizes(texts) + row_bytes, PORTION_BYTES)
         return pa.array(np.concatenate([measure(texts[part].to_pylist()) for part in parts]))
 
     return spread(identified(docs)).select("*", computed_once(measure_texts(text_bytes()), name))
@@ -97,7 +110,7 @@ class Blocks:
     @classmethod
     def of(cls, texts: DataFrame, block_bytes: int) -> "Blocks":
         """Measure the result of ``texts_of`` and choose the number of blocks."""
-        ship_library(texts.sparkSession)
+        prepare_workers(texts.sparkSession)
         total = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
         cores = texts.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(total / block_bytes), min(cores, total // MIN_BLOCK_BYTES))

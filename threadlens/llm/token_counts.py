@@ -17,7 +17,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from threadlens.llm.texts import BATCH_BYTES, map_texts, texts_of
+from threadlens.llm.texts import map_texts, texts_of
 from threadlens.llm.word_memo import worker_memo
 from threadlens.llm.words import cut_bytes, offsets_of
 
@@ -73,8 +73,7 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
         tokens = np.diff(running[bounds])
         return pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": tokens})
 
-    schema = "doc_id long, n_bytes long, n_tokens long"
-    return map_texts(texts_of(docs), count, schema, 2 * BATCH_BYTES)
+    return map_texts(texts_of(docs), count, "doc_id long, n_bytes long, n_tokens long")
 
 
 class PieceCounter:
