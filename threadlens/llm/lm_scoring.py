@@ -73,6 +73,9 @@ def score_texts(
 
     An empty or null text is its end token. Repeated rows are each counted and each scored. Without
     training rows every token is the one unknown token, and both scores are 0.
+
+    Texts of any length are read whole. Rows without a ``doc_id`` are left out, other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = texts_of(docs, F.coalesce(train_on, F.lit(False)).alias("trained_on"))
     blocks = Blocks.of(texts, block_bytes)

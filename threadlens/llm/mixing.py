@@ -44,7 +44,8 @@ class DomainClassifier:
     def memberships(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, posterior)`` for every row, in the order of ``domains``.
 
-        Tokens are the words between white space. A null or empty text has none.
+        Tokens are the words between white space. A null or empty text has none, and a long one is
+        read whole. Rows without a ``doc_id`` are left out, and other columns are ignored.
         """
 
         def classify(batch):
@@ -172,6 +173,7 @@ def fit_mixture(memberships: DataFrame, domains: Sequence[str], recipe: Recipe)
     Copies are the rate rounded up or down by a hash of ``doc_id``, so equal documents get equal
     rates and repeated rows each count and get equal copies. A document without tokens changes no
     total. If no domain with a weight has any tokens, every rate is 1, or ``max_rate`` if lower.
+    Rows with a null in those columns are left out, and an empty table gives no rates.
 
     Each step is one pass over these narrow rows and gathers one number per domain. The rates are
     never stored: a task replays the steps so far, so a lost executor loses nothing.

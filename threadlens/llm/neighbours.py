@@ -57,7 +57,8 @@ def top_inner_products(
 
     Both tables are as ``quantise`` returns them, and scores must fit a long. A query never finds
     its own id, and ties go to the smaller id. A shorter vector counts as padded with zeros. Repeats
-    of a row count once. With fewer than ``k`` other vectors, a query gets all there are.
+    of a row count once. With fewer than ``k`` other vectors, a query gets all there are. Other
+    columns are ignored, and if either table is empty, so is the result.
     """
     ship_library(vectors.sparkSession)
     vectors, vector_blocks = _dealt(vectors, "vector_block", block_vectors)

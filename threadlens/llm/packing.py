@@ -69,6 +69,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str | Path, length: int, end_id:
     as little-endian 32-bit integers. Only a document of over ``length`` ids is cut, and then only
     its first piece may be shorter. A null or empty text is the end id alone. Repeated rows each
     give their pieces.
+
+    Texts of any length are read whole. Rows without a ``doc_id`` are left out, other columns are
+    ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))

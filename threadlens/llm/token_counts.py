@@ -55,6 +55,9 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
 
     A null or empty text has no tokens. A character in no piece counts one token per UTF-8 byte.
     Repeated rows are each counted. The vocabulary is broadcast, and no text is shuffled.
+
+    Texts of any length are read whole. Rows without a ``doc_id`` are left out, other columns are
+    ignored, and an empty table gives no rows.
     """
     if not vocabulary:
         raise ValueError("the vocabulary is empty")

@@ -67,7 +67,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, score)`` for every row, from 0 to 1 and by its whole text alone.
 
-        A null or empty text has no cues and gets the lowest score. Repeated rows score alike.
+        A null or empty text has no cues and gets the lowest score. Repeated rows score alike. Rows
+        without a ``doc_id`` are left out, other columns are ignored, and no rows give no rows.
         """
         return with_measure(texts_of(docs), "score", self.chances).drop("text")
 
