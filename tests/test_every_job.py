@@ -126,7 +126,9 @@ def test_conversion_and_export_neither_cache_nor_shuffle_text(
 ):
     JOBS[name](spark, tiny_dir)
     assert inner_plans and not any("InMemoryRelation" in plan for plan in inner_plans)
-    assert not any(shuffled_columns(plan) & {"_Body", "line_text"} for plan in inner_plans)
+    # Only the few bad records are gathered, so that the quarantine has few files.
+    with_text = [plan for plan in inner_plans if shuffled_columns(plan) & {"_Body", "line_text"}]
+    assert all("IsNotNull(reason)" in plan for plan in with_text)
 
 
 def rows_shuffled_with(frame, column):
