@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm import hyperminhash
@@ -188,52 +188,38 @@ class _Search:
         meetings = led.groupBy("doc_id", "leader").count()
         favourite = F.max_by("leader", F.struct("count", F.bitwise_not("leader")))
         followers = meetings.groupBy("doc_id").agg(favourite.alias("group"))
+        # Passed off as one component, a leader's followers are not compared with each other.
         leaders = followers.select(F.col("group").alias("doc_id"), "group").distinct()
-        members = followers.withColumn("settled", F.lit(True)).unionByName(
-            leaders.withColumn("settled", F.lit(False))
+        members = followers.withColumn("component_id", F.bitwise_not("group")).unionByName(
+            leaders.withColumn("component_id", F.col("group"))
         )
-        members = _with_components(members, None).join(self._weights(), "doc_id")
-        return self._confirm(self._deal(stash(members)))
+        return self._confirm(self._tiles(members.join(self._weights(), "doc_id")))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles where any two members of a group meet, unless both are in its main component."""
-        members = stash(members)
-        parts = members.groupBy("group", "component_id").count()
-        main = F.max_by("component_id", F.struct("count", "component_id")).alias("main")
-        divided = parts.groupBy("group").agg(main, F.count("*").alias("parts"))
-        divided = divided.where(F.col("parts") > 1).drop("parts")
-        members = salted_join(members, divided, "group", row_id="doc_id")
-        settled = F.col("component_id") == F.col("main")
-        return self._deal(stash(members.withColumn("settled", settled).drop("main")))
-
-    def _deal(self, members: DataFrame) -> DataFrame:
-        """Deal each group into lots, the settled members apart, and pair the lots into tiles.
-
-        Open lots are numbered from 0 and settled ones from -1 down. A tile is an open lot with
-        itself and the first settled lot, or with one other lot of either kind.
-        """
+        """Tiles where any two members of a group meet, unless both are in its main component.
 
-        def lots(chosen: Column) -> Column:
-            return F.ceil(F.sum(F.when(chosen, F.col("weight"))) / self.likeness.tile_members)
-
-        settled = F.col("settled")
-        both_kinds = lots(settled).alias("shut"), lots(~settled).alias("open")
-        counts = members.groupBy("group").agg(*both_kinds)
-        draw = F.xxhash64("doc_id")
-        lot = F.when(settled, -1 - F.pmod(draw, "shut")).otherwise(F.pmod(draw, "open"))
-        partners = F.sequence(F.when(settled, 0).otherwise(-F.col("shut")), F.col("open") - 1)
-        seats = (
-            salted_join(members, counts, "group", row_id="doc_id")
-            .withColumns({"lot": lot, "partner": F.explode(partners)})
-            .where(F.col("lot") != F.col("partner"))
+        That component is dealt into lots numbered from -1 down, and the other members into lots
+        from 0 up. A tile pairs one of the latter with a lower lot, and if that is -1, with itself.
+        """
+        members, tile_members = stash(members), self.likeness.tile_members
+        parts = members.groupBy("group", "component_id").agg(F.sum("weight").alias("weight"))
+        layouts = parts.groupBy("group").agg(
+            F.max_by("component_id", F.struct("weight", "component_id")).alias("main"),
+            F.ceil(F.max("weight") / tile_members).alias("main_lots"),
+            F.ceil((F.sum("weight") - F.max("weight")) / tile_members).alias("other_lots"),
         )
-        return seats.select(
-            "group",
-            F.least("lot", "partner").alias("low"),
-            F.greatest("lot", "partner").alias("high"),
-            "lot",
-            "doc_id",
-            "component_id",
+        divided = stash(layouts.where(F.col("other_lots") > 0))
+
+        is_main, draw = F.col("component_id") == F.col("main"), F.xxhash64("doc_id")
+        lot = F.when(is_main, -1 - F.pmod(draw, "main_lots")).otherwise(F.pmod(draw, "other_lots"))
+        lowest = F.when(is_main, 0).otherwise(-F.col("main_lots"))
+        partner = F.explode(F.sequence(lowest, F.col("other_lots") - 1))
+        return (
+            salted_join(members, divided, "group", row_id="doc_id", few_bound=divided.count())
+            .withColumns({"lot": lot, "partner": partner})
+            .where(F.col("lot") != F.col("partner"))
+            .withColumns({"low": F.least("lot", "partner"), "high": F.greatest("lot", "partner")})
+            .select("group", "low", "high", "lot", "doc_id", "component_id")
         )
 
     def _confirm(self, tiles: DataFrame) -> DataFrame:
@@ -290,8 +276,10 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
             merging = np.zeros(len(ids), bool)
             merging[trees[others]] = True
             trees[merging[trees]] = trees[one]
-    linked = ids != ids[trees]
-    return pa.table({"doc_id": ids[linked], "other_id": ids[trees[linked]]})
+    firsts = ids.copy()
+    np.minimum.at(firsts, trees, ids)
+    linked = ids != firsts[trees]
+    return pa.table({"doc_id": ids[linked], "other_id": firsts[trees[linked]]})
 
 
 def _confirmer(tile: pa.Table, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
