@@ -59,15 +59,18 @@ def remove_repeated_passages(
     blocks = Blocks.of(texts_of(docs), block_bytes)
     wanted = _recurring_spans(blocks, width, KeyLookup.among(blocks.count, fan_out))
 
-    # A passage is read once for each team of blocks, so no join key has more rows than a team.
-    wanted = wanted.withColumn("team", F.floor(F.col("asker") / fan_out))
-    spans = wanted.select(*_SPAN, "team").distinct().withColumn("home", blocks.home("origin"))
-    passages = (
+    # A passage is read once for each team of blocks, which bounds the list of those that want it.
+    spans = (
+        wanted.groupBy(*_SPAN, F.floor(F.col("asker") / fan_out).alias("team"))
+        .agg(F.collect_list("asker").alias("askers"))
+        .withColumn("home", blocks.home("origin"))
+    )
+    delivered = (
         blocks.grouped()
         .cogroup(spans.groupBy("home"))
-        .applyInArrow(_quote, "origin long, start long, length long, team long, passage binary")
+        .applyInArrow(_quote, "origin long, askers array<long>, passage binary")
+        .select(F.explode("askers").alias("asker"), "origin", "passage")
     )
-    delivered = wanted.join(passages, [*_SPAN, "team"]).select("asker", "origin", "passage")
     cleaned = blocks.grouped().cogroup(delivered.groupBy("asker")).applyInArrow(_clean, _CLEANED)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
@@ -187,7 +190,8 @@ def _quote(block: pa.Table, spans: pa.Table) -> pa.Table:
     span, row = span[fits], row[fits]
     quoted = run_members(words.bounds[row] + start[span], length[span])
     passages = _joined(words, quoted, length[span])
-    return spans.select([*_SPAN, "team"]).take(span).append_column("passage", passages)
+    askers = spans["askers"].take(span).cast(pa.list_(pa.int64()))
+    return pa.table({"origin": origin[span], "askers": askers, "passage": passages})
 
 
 def _clean(block: pa.Table, passages: pa.Table) -> pa.Table:
