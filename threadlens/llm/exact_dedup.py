@@ -1,7 +1,8 @@
 """Find identical texts by progressive refinement: length, then prefix hash, then full hash.
 
 Only rows whose length and prefix both recur have their whole text hashed, and only they enter a
-shuffle with their other columns. Every grouping is pre-aggregated, and large groups are salted.
+shuffle with their other columns: once, and by ``doc_id``. Groups are formed from ids and digests
+alone, pre-aggregated, and salted if they are large.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,16 +46,26 @@ def _marked(docs: DataFrame, prefix_bytes: int) -> tuple[DataFrame, dict[str, st
         docs, F.xxhash64(length, prefix)
     )
 
-    suspects = suspects.withColumn(digest, F.sha2(text_bytes(), 256))
-    groups = stash(
-        suspects.groupBy(digest).agg(F.max(doc_id).alias(keep_id), F.count("*").alias(group_size))
-    )
+    suspects = suspects.withColumn(digest, F.unhex(F.sha2(text_bytes(), 256)))
+    copies = _copies(suspects.select(doc_id.alias("doc_id"), F.col(digest).alias("digest")))
     is_first = F.row_number().over(Window.partitionBy("doc_id", digest).orderBy("doc_id")) == 1
-    grouped = salted_join(suspects, groups, digest, row_id="doc_id").withColumn(
-        kept, (doc_id == F.col(keep_id)) & is_first
-    )
-    alone = {keep_id: doc_id, group_size: F.lit(1).cast("long"), kept: F.lit(True)}
-    return unique.withColumns(alone).unionByName(grouped.drop(digest)), names
+    grouped = suspects.join(
+        copies.toDF("doc_id", digest, keep_id, group_size), ["doc_id", digest], "left"
+    ).withColumn(kept, (doc_id == F.coalesce(keep_id, doc_id)) & is_first)
+
+    if_alone = {keep_id: doc_id, group_size: F.lit(1), kept: F.lit(True)}
+    marks = {name: F.coalesce(name, value) for name, value in if_alone.items()}
+    both = unique.unionByName(grouped.drop(digest), allowMissingColumns=True)
+    return both.withColumns(marks), names
+
+
+def _copies(digests: DataFrame) -> DataFrame:
+    """``(doc_id, digest, keep_id, group_size)`` for the documents whose digest recurs."""
+    digests = stash(digests)
+    facts = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    groups = stash(digests.groupBy("digest").agg(*facts).where(F.col("group_size") > 1))
+    members = salted_join(digests, groups, "digest", row_id="doc_id", few_bound=groups.count())
+    return members.select("doc_id", *groups.columns).dropDuplicates(["doc_id", "digest"])
 
 
 def _recurring_outlines(docs: DataFrame, length: Column, prefix: Column) -> Sieve:
