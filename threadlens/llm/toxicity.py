@@ -9,6 +9,7 @@ The model is linear in how densely a text uses cues: words and word beginnings t
 have significantly more often than unlabelled ones. No word list is built in.
 """
 
+import math
 import re
 import string
 from collections.abc import Sequence
@@ -37,18 +38,19 @@ _WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2\x80[\x80-\xbf]")
 class Training:
     """The bounds on the training sample and the model, and how the model is fitted.
 
-    A cue must pass a G-test with a statistic of at least ``min_evidence``, and be ``min_lift``
-    times as common in confirmed texts as in the others.
+    A cue's G statistic must exceed the logarithm of the sample size, its price by the Bayesian
+    information criterion, by ``min_evidence``. It must also be ``min_lift`` times as common in
+    confirmed texts as in the others. ``decay`` shrinks the weights, the less the larger the sample.
     """
 
     max_confirmed: int = 8_000
     max_unlabelled: int = 24_000
     max_cues: int = 4_096
-    min_evidence: float = 7.5
+    min_evidence: float = 1.0
     min_lift: float = 3.0
     steps: int = 300
     rate: float = 0.2
-    decay: float = 3e-5
+    decay: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -158,7 +160,7 @@ def _choose_cues(
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where(toxic * others >= training.min_lift * other * positives)
         .select("key", (surprise(toxic, positives) + surprise(other, others)).alias("evidence"))
-        .where(F.col("evidence") >= training.min_evidence)
+        .where(F.col("evidence") >= math.log(positives + others) + training.min_evidence)
         .orderBy(F.desc("evidence"), "key")
         .take(training.max_cues)
     )
@@ -213,7 +215,7 @@ def _minimise_risk(
         signs = as_clean - as_toxic if as_clean @ chances >= 0 else -as_clean
         slopes = signs * chances * (1 - chances)
         by_cue = np.bincount(cues, densities * slopes[rows], cue_count)
-        return np.append(by_cue + training.decay * point[:-1], slopes.sum())
+        return np.append(by_cue + training.decay / len(examples) * point[:-1], slopes.sum())
 
     start = np.append(np.zeros(cue_count), np.log(prior / (1 - prior)))
     lowest = np.append(np.zeros(cue_count), -np.inf)
