@@ -18,8 +18,9 @@ from threadlens.operators.tags import TOP_TAGS, count_questions, tag_sets
 from threadlens.sources.folder import DataFolder
 from threadlens.storage.scratch import materialize, stash
 
-# What naive Bayes adds to every count of a word under a tag.
-SMOOTHING = 0.1
+# What naive Bayes adds to every count of a word under a tag of average size. Other tags get more or
+# less in proportion, so that a rare word does not speak against the large tags.
+SMOOTHING = 1.0
 # Log probabilities are added as whole multiples of 1 / this, so that ties are exact.
 _LOG_UNIT = 1e9
 WORDS_PER_TOPIC = 8
@@ -63,8 +64,8 @@ def question_tag_prediction(
         return F.rint(logarithm * _LOG_UNIT).cast("long")
 
     def weight(name: str, total: int | None) -> Column:
-        chance = (F.col(name) + SMOOTHING) / ((total or 0) + SMOOTHING * max(vocabulary, 1))
-        return in_units(F.log(chance)).alias(name)
+        floor = SMOOTHING * len(tags) / (sum(filter(None, totals)) or 1)
+        return in_units(F.log(F.col(name) / (total or 1) + floor)).alias(name)
 
     model = counts.select("word", *map(weight, names, totals))
     uses = spread(asked.where(~trains)).select("_Id", F.explode(question_words()).alias("word"))
