@@ -26,10 +26,12 @@ MIN_LOTS = 256
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """``(doc_id, other_id)``: each document and the first one with its text; null equals empty."""
-    digests = stash(texts_of(docs).select("doc_id", F.sha2("text", 256).alias("digest")))
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = stash(texts_of(docs).select("doc_id", digest))
     first = F.min("doc_id").alias("other_id")
     groups = digests.groupBy("digest").agg(first, F.count("*").alias("n"))
-    members = salted_join(digests, groups.where(F.col("n") > 1), "digest", row_id="doc_id")
+    groups = stash(groups.where(F.col("n") > 1))
+    members = salted_join(digests, groups, "digest", row_id="doc_id", few_bound=groups.count())
     return members.where(F.col("doc_id") != F.col("other_id")).select("doc_id", "other_id")
 
 
