@@ -54,20 +54,39 @@ def test_leaders_tiles_and_salting_change_nothing(spark, like_a_cluster):
     assert rows_of(found) == brute_force(corpus())
 
 
-def test_a_flood_of_near_copies_and_repeated_rows_takes_linear_work(spark, monkeypatch):
-    seats, compare = [], near_dedup._Search._compare
+@pytest.fixture
+def seats(monkeypatch):
+    """How many places the tiles of each comparison have."""
+    counted, compare = [], near_dedup._Search._compare
 
     def counting(self, tiles):
-        seats.append(tiles.count())
+        counted.append(tiles.count())
         return compare(self, tiles)
 
     monkeypatch.setattr(near_dedup._Search, "_compare", counting)
+    return counted
+
+
+def test_a_flood_of_near_copies_and_repeated_rows_takes_linear_work(spark, seats):
     rows = [(n, altered(prose("flood", 200), 1, n)) for n in range(600)]
     found = near_copy_groups(frame(spark, rows + rows[:2] * 300), Likeness(tile_members=16))
     assert rows_of(found.select("component_id").distinct()) == [(0,)]
     assert sum(seats) < 2 * len(rows)
 
 
+def test_different_texts_with_one_footer_take_linear_work_and_lose_no_link(spark, seats):
+    footer = prose("footer", 104)
+    pages = [(n, f"{prose(n, 18 + n % 40)} {footer}") for n in range(480)]
+    near_copies = [(1000 + n, f"again {text}") for n, text in pages[::7]]
+    # This one is linked to the pages with at most 31 words of their own, by the footer alone.
+    rows = [*pages, *near_copies, *pages[:3], (2000, f"nearly bare {footer}")]
+    expected = brute_force(rows)
+    assert (13, 131, 0, False) in expected and (15, 133, 15, True) in expected
+    assert rows_of(near_copy_groups(frame(spark, rows), Likeness(tile_members=16))) == expected
+    bands = hyperminhash.REGISTERS // Likeness().band_registers
+    assert sum(seats) < bands * len(rows)
+
+
 def test_dropping_keeps_the_first_of_each_group_untouched(spark):
     text = prose("kept", 100)
     docs = frame(spark, [(3, text), (2, altered(text, 1, 0)), (5, None), (6, None), (7, "other")])

@@ -7,6 +7,9 @@
 4. Pairs that share a bucket and are not yet joined have their similarity estimated. The plausible
    ones connect documents into clusters.
 5. Within a cluster, plausible pairs are confirmed on their full shingle sets.
+6. Crowds that their leader did not join, such as different pages with one footer, take steps 4 and
+   5 last. Counting the shingles that each member shares with others first rules out, exactly and
+   in linear time, the pairs that have only boilerplate in common.
 
 Groups are compared in tiles of bounded size, and a tile returns at most one link per document,
 never its pairs. Nothing is capped. A link is missed only if no band agrees or its estimate is five
@@ -143,7 +146,7 @@ def _with_components(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """Steps 2 to 5, over the representatives' ``(doc_id, n_shingles, sketch)``."""
+    """Steps 2 to 6, over the representatives' ``(doc_id, n_shingles, sketch)``."""
 
     texts: DataFrame
     sketches: DataFrame
@@ -153,17 +156,67 @@ class _Search:
         """Enough confirmed links to connect what all links connect."""
         members = stash(self._bucket_members())
         crowded = members.where(F.col("size") > self.likeness.tile_members)
-        joined = None if crowded.isEmpty() else _roots(self._links_to_leaders(crowded))
-
-        in_buckets = _with_components(members.select("group", "doc_id"), joined)
+        if crowded.isEmpty():
+            return self._links_in_buckets(members, None)
+
+        joined = _roots(self._links_to_leaders(crowded))
+        divided = self._divided_crowds(crowded, joined)
+        links = self._links_in_buckets(divided.drop(members), joined).union(joined)
+        if not divided.count:
+            return links
+
+        joined, crowded = _roots(links), divided.keep(crowded)
+        sides = stash(self._sides(crowded, joined))
+        linkable = crowded.join(sides, "doc_id", "left_semi")
+        return self._links_in_buckets(linkable, sides).union(joined)
+
+    def _links_in_buckets(self, members: DataFrame, roots: DataFrame | None) -> DataFrame:
+        """Steps 4 and 5. Documents with the same root are not compared."""
+        in_buckets = _with_components(members.select("group", "doc_id"), roots)
         tiles = self._tiles(in_buckets.withColumn("weight", F.lit(1.0)))
         plausible = _roots(self._compare(tiles.join(self.sketches, "doc_id")))
 
         ends = F.explode(F.array("doc_id", "root")).alias("doc_id")
         clusters = plausible.select(F.col("root").alias("group"), ends).distinct()
-        in_clusters = _with_components(clusters, joined).join(self._weights(), "doc_id")
-        links = self._confirm(self._tiles(in_clusters))
-        return links if joined is None else links.unionByName(joined.toDF("doc_id", "other_id"))
+        in_clusters = _with_components(clusters, roots).join(self._weights(), "doc_id")
+        return self._confirm(self._tiles(in_clusters))
+
+    def _divided_crowds(self, crowded: DataFrame, joined: DataFrame) -> KeySet:
+        """The buckets that have more members outside their main component than fit one tile."""
+        parts = _with_components(crowded, joined).groupBy("group", "component_id").count()
+        crowds = parts.groupBy("group").agg((F.sum("count") - F.max("count")).alias("outside"))
+        divided = crowds.where(F.col("outside") > self.likeness.tile_members)
+        return KeySet.of(divided.select("group"))
+
+    def _sides(self, crowded: DataFrame, joined: DataFrame) -> DataFrame:
+        """``(doc_id, root)`` for the members that can still gain a link, to one of another root.
+
+        Say no other component has ``own`` of a document's ``n`` shingles. Its similarity is then at
+        most (n - own) / n, and at most (n - own) / (n + own) to a partner with as many of its own.
+        So no two documents that fail the second bound are linked, and they all get one root.
+        """
+        width, percent = self.likeness.words, self.likeness.percent
+
+        def list_shingles(batch):
+            sets = _shingle_sets(batch, width)
+            rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+            holders = batch.select(["doc_id", "component_id"]).take(rows)
+            return holders.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+        texts = KeySet.of(crowded.select("doc_id").distinct()).keep(self.texts)
+        texts = stash(_with_components(texts.dropDuplicates(["doc_id"]), joined))
+        held = map_texts(texts, list_shingles, "doc_id long, component_id long, shingle long")
+        is_shared = (F.min("component_id") < F.max("component_id")).alias("is_shared")
+        shared = held.groupBy("shingle").agg(is_shared).where("is_shared").select("shingle")
+        counts = KeySet.of(shared).keep(held).groupBy("doc_id", "component_id").count()
+
+        size, common = F.col("n_shingles"), F.col("count")
+        is_open = 100 * common >= percent * (2 * size - common)
+        return (
+            counts.join(self.sketches.select("doc_id", "n_shingles"), "doc_id")
+            .where(100 * common >= percent * size)
+            .select("doc_id", F.xxhash64(F.when(is_open, F.col("component_id"))).alias("root"))
+        )
 
     def _weights(self) -> DataFrame:
         weight = 1 + F.col("n_shingles") / SHINGLES_PER_MEMBER
