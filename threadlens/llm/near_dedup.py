@@ -126,10 +126,9 @@ def _representatives(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     recurring = stash(sets.where(F.col("rows") > 1))
     digests = KeySet(recurring.select("digest"), recurring.count())
     twins = salted_join(sketched, recurring, "digest", row_id="doc_id", few_bound=digests.count)
-    is_first, columns = F.col("doc_id") == F.col("other_id"), ["doc_id", "n_shingles", "sketch"]
-    firsts = stash(twins.where(is_first).select(*columns).distinct())
-    single = digests.drop(sketched).select(*columns)
-    return single.union(firsts), twins.where(~is_first).select("doc_id", "other_id")
+    is_first = F.col("doc_id") == F.col("other_id")
+    firsts = stash(twins.where(is_first).select(*sketched.columns).distinct())
+    return digests.drop(sketched).union(firsts), twins.where(~is_first).select("doc_id", "other_id")
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -146,7 +145,7 @@ def _with_components(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """Steps 2 to 6, over the representatives' ``(doc_id, n_shingles, sketch)``."""
+    """Steps 2 to 6, over the representatives' ``(doc_id, n_shingles, digest, sketch)``."""
 
     texts: DataFrame
     sketches: DataFrame
@@ -174,7 +173,7 @@ class _Search:
         """Steps 4 and 5. Documents with the same root are not compared."""
         in_buckets = _with_components(members.select("group", "doc_id"), roots)
         tiles = self._tiles(in_buckets.withColumn("weight", F.lit(1.0)))
-        plausible = _roots(self._compare(tiles.join(self.sketches, "doc_id")))
+        plausible = _roots(self._compare(tiles.join(self.sketches.drop("digest"), "doc_id")))
 
         ends = F.explode(F.array("doc_id", "root")).alias("doc_id")
         clusters = plausible.select(F.col("root").alias("group"), ends).distinct()
@@ -225,14 +224,16 @@ class _Search:
     def _bucket_members(self) -> DataFrame:
         """``(group, doc_id, size, leader)`` for shared buckets, one per set of members."""
         bands = hyperminhash.band_keys(F.col("sketch"), self.likeness.band_registers)
-        entries = self.sketches.select("doc_id", F.explode(bands).alias("group"))
+        entries = self.sketches.select("doc_id", "digest", F.explode(bands).alias("group"))
         buckets = entries.groupBy("group").agg(
             F.count("*").alias("size"),
             F.min("doc_id").alias("leader"),
-            F.sum(F.xxhash64("doc_id").cast("decimal(20)")).alias("roster"),
+            # No two representatives have one digest, so none cancels another.
+            F.bit_xor(F.xxhash64("digest")).alias("roster"),
         )
         shared = buckets.where(F.col("size") > 1).groupBy("size", "leader", "roster")
         buckets = stash(shared.agg(F.min("group").alias("group")).drop("roster"))
+        entries = entries.drop("digest")
         return salted_join(entries, buckets, "group", row_id="doc_id", few_bound=buckets.count())
 
     def _links_to_leaders(self, crowded: DataFrame) -> DataFrame:
