@@ -1,5 +1,6 @@
 """Tags, HTML and tokens."""
 
+import random
 import time
 from html.entities import html5
 
@@ -141,6 +142,21 @@ def test_a_megabyte_of_unclosed_elements_takes_linear_time(spark, remove, closed
     assert time.monotonic() - started < 20
 
 
+@pytest.mark.parametrize("unclosed", ["<a", "<a b=c d='e' "])
+def test_a_megabyte_of_tags_whose_only_closer_is_quoted_takes_linear_time(spark, unclosed):
+    tags, started = unclosed * (1_000_000 // len(unclosed)), time.monotonic()
+    assert apply(spark, plain_text, [f'<p>{tags} x="<b>y"']) == [f'{tags} x="y"']
+    assert time.monotonic() - started < 20
+
+
+def test_a_long_text_loses_the_same_markup_as_a_short_one(spark):
+    draw, padding = random.Random(0), "." * 3000
+    parts = [*"<>\"'= x", "<a", "<a", '="', "='", '=">"', "<!--", "-->", "<style>", "</style>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(4000)]
+    padded = apply(spark, plain_text, [padding + text for text in texts])
+    assert [text.removeprefix(padding) for text in padded] == apply(spark, plain_text, texts)
+
+
 FRAGMENTS = [
     *"<>\"'=&;#!?/-. \n\xa0aX🙂",
     *[

@@ -17,6 +17,9 @@ _COMMENT = r"!--.*?-->"
 _HIDDEN_ELEMENT = rf"(?i:(?<element>script|style)(?=[\s/>]){_TAG_REST}.*?</\k<element>\s*>)"
 _TAG = rf"[\p{{Alpha}}/!?]{_TAG_REST}"
 _MARKUP = rf"(?s)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
+# After a tag that never closes, none closes that starts outside a quoted value. So the text up to
+# the next comment, or quoted "<", is kept in one step as group 2 instead of being searched again.
+_NEVER_CLOSED = r"""<[\p{Alpha}/!?](?>[^<=]+|<(?!!--)|=\s*+(?:"[^"<]*+"|'[^'<]*+'|(?!["'])))*+"""
 
 _CODE_ELEMENT = r"(?is)<(pre|code)[\s>].*?</\1>"
 
@@ -54,8 +57,12 @@ def _without_tags(html: Column) -> Column:
     # No markup ends after the last ">". Searching there would read to the end for every "<".
     tail = F.substring_index(html, ">", -1)
     head = F.left(html, F.length(html) - F.length(tail))
-    piecewise = F.concat(F.regexp_replace(head, _MARKUP, ""), tail)
-    return F.when(tail.contains("<"), piecewise).otherwise(F.regexp_replace(html, _MARKUP, ""))
+    # Two characters stand in for the tail, since its quotes may close a value that holds that ">".
+    quotes = [F.when(tail.contains(quote), quote).otherwise(" ") for quote in "\"'"]
+    cleared = F.regexp_replace(F.concat(head, *quotes), f"{_MARKUP}|({_NEVER_CLOSED})", "$2")
+    piecewise = F.concat(F.regexp_replace(cleared, r"(?s)..\z", ""), tail)
+    is_long = F.octet_length(html) > _SHORT_TEXT_BYTES
+    return F.when(is_long, piecewise).otherwise(F.regexp_replace(html, _MARKUP, ""))
 
 
 def _without_markup(html: Column) -> Column:
