@@ -14,7 +14,7 @@ from threadlens.llm.lm_scoring import score_texts
 from threadlens.llm.near_dedup import near_copy_groups
 from threadlens.llm.repeated_passages import remove_repeated_passages
 from threadlens.llm.texts import text_bytes
-from threadlens.llm.toxicity import ToxicityModel, train_toxicity
+from threadlens.llm.toxicity import ToxicityModel, example_groups, toxic_share, train_toxicity
 from threadlens.llm.word_memo import tokenizer_file
 from threadlens.storage import files
 
@@ -49,9 +49,11 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from outside the test fold. Labels of 0 serve only to estimate the class prior."""
     learns = fold() != TOXICITY_TEST_FOLD
     labels = labels.where(learns).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    share = labels.agg(F.avg("toxic")).first()[0] or 0
+    docs = docs.where(learns)
+    groups = example_groups(docs)
+    share = toxic_share(labels, groups) or 0
     prior = share if 0 < share < 1 else DEFAULT_TOXIC_SHARE
-    return train_toxicity(docs.where(learns), labels.where(F.col("toxic") == 1), prior)
+    return train_toxicity(docs, labels.where(F.col("toxic") == 1), prior, groups=groups)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, ids: bool = True) -> DataFrame:

@@ -7,6 +7,10 @@ negative.
 
 The model is linear in how densely a text uses cues: words and word beginnings that confirmed texts
 have significantly more often than unlabelled ones. No word list is built in.
+
+A group of near copies is one example, however many rows it has. Otherwise it would crowd the other
+texts out of the samples, and its ordinary words would pass for cues. But a *flood*, a group that
+many confirmations show to be toxic, is drawn first, and its rare words need no further evidence.
 """
 
 import math
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.learning import descend, sample
+from threadlens.llm.near_dedup import near_copy_groups
 from threadlens.llm.texts import map_texts, texts_of, with_measure
 from threadlens.llm.words import Words, offsets_of
 from threadlens.operators.sieve import scratch_name
@@ -40,7 +45,7 @@ class Training:
 
     A cue's G statistic must exceed the logarithm of the sample size, its price by the Bayesian
     information criterion, by ``min_evidence``. It must also be ``min_lift`` times as common in
-    confirmed texts as in the others. ``decay`` shrinks the weights, the less the larger the sample.
+    confirmed texts as in clean ones. ``decay`` shrinks the weights, the less the larger the sample.
     """
 
     max_confirmed: int = 8_000
@@ -80,45 +85,117 @@ class ToxicityModel:
         return with_measure(docs, score, self.chances).where(F.col(score) < threshold).drop(score)
 
 
+def example_groups(docs: DataFrame) -> DataFrame:
+    """``(doc_id, component_id)``: each document once, with its group of equal and near copies."""
+    return stash(near_copy_groups(docs).select("doc_id", "component_id").distinct())
+
+
+def toxic_share(labels: DataFrame, groups: DataFrame) -> float | None:
+    """The prior by ``(doc_id, toxic)`` labels of 0 and 1, or None if no group has a label.
+
+    Each of the ``example_groups`` counts once, with the mean of its labels.
+    """
+    labelled = groups.join(labels.select("doc_id", "toxic"), "doc_id")
+    shares = labelled.groupBy("component_id").agg(F.avg("toxic").alias("toxic"))
+    return shares.agg(F.avg("toxic")).first()[0]
+
+
 def train_toxicity(
-    docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training()
+    docs: DataFrame,
+    confirmed: DataFrame,
+    prior: float,
+    training: Training = Training(),
+    groups: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which a share ``prior`` is toxic and ``confirmed`` names some.
 
-    Equal texts count once. Ids that are null or not in ``docs`` are ignored. If that leaves no
-    confirmed text, the model gives every text a score near 0.
+    Each group of equal and near copies counts once, and must do so in ``prior`` too: see
+    ``toxic_share``. A caller that already has the ``example_groups`` can pass them as ``groups``.
+
+    Ids that are null or not in ``docs`` are ignored. If that leaves no confirmed text, the model
+    gives every text a score near 0.
     """
     if not 0 < prior < 1:
         raise ValueError(f"the prior must lie between 0 and 1, got {prior}")
-    examples = _examples(texts_of(docs), confirmed, training)
-    positives, total = examples.agg(F.count_if("confirmed"), F.count("*")).first()
+    groups = example_groups(docs) if groups is None else groups
+    floods = _floods(groups, confirmed, prior, training)
+    examples = _examples(texts_of(docs), confirmed, training, groups, floods)
+    counts = F.count_if("confirmed"), F.count_if("unlabelled"), F.count("*")
+    positives, unlabelled, total = examples.agg(*counts).first()
     if not positives:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -20.0)
-    cues = _choose_cues(examples, positives, total - positives, training)
+    others = total - positives
+    clean = min((1 - prior) * unlabelled, others)
+    cues = _choose_cues(examples, positives, others, clean, training)
 
     def describe(batch):
         rows, found, densities = _cue_densities(batch["text"].to_pylist(), cues)
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-        described = batch.select(["digest", "confirmed", "unlabelled"])
+        described = batch.select(["digest", "confirmed", "unlabelled", "flood"])
         described = described.append_column("cues", pa.ListArray.from_arrays(offsets, found))
         return described.append_column("densities", pa.ListArray.from_arrays(offsets, densities))
 
     schema = (
-        "digest long, confirmed boolean, unlabelled boolean, "
+        "digest long, confirmed boolean, unlabelled boolean, flood boolean, "
         "cues array<long>, densities array<double>"
     )
     table = map_texts(examples, describe, schema).toArrow().sort_by("digest")
-    fitted = _minimise_risk(table, len(cues), prior, training)
+    fitted = _minimise_risk(table, len(cues), prior, training, table["flood"].to_numpy())
     return ToxicityModel(cues, fitted[:-1], float(fitted[-1]))
 
 
-def _examples(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
-    """The distinct texts of the two samples, with flags for which of them each is in."""
-    ids = texts.select("doc_id")
-    known = ids.join(confirmed.select("doc_id"), "doc_id", "left_semi")
-    positive = sample(known, training.max_confirmed)
+def _floods(groups: DataFrame, confirmed: DataFrame, prior: float, training: Training) -> list[int]:
+    """A confirmed member of each flood, largest first, for up to half of the confirmed sample.
+
+    A group's toxic share is its confirmed share over the rate at which toxic texts get confirmed.
+    That must reach a half, so some toxic copies of a clean text do not make the others toxic.
+    """
+    known = confirmed.select("doc_id").distinct().withColumn("known", F.lit(True))
+    known_id = F.when(F.col("known"), F.col("doc_id"))
+    tallies = (
+        groups.join(known, "doc_id", "left")
+        .groupBy("component_id")
+        .agg(
+            F.min(known_id).alias("first"),
+            F.count(known_id).alias("known"),
+            (F.count(known_id) / F.count("*")).alias("share"),
+        )
+    )
+    count, usual = tallies.agg(F.count("*"), F.avg("share")).first()
+    if not usual:
+        return []
+    largest = (
+        tallies.where(F.col("known") >= math.log(count) + training.min_evidence)
+        .where(F.col("share") * prior / usual >= 0.5)
+        .orderBy(F.desc("known"), "first")
+        .take(training.max_confirmed // 2)
+    )
+    return [row.first for row in largest]
+
+
+def _examples(
+    texts: DataFrame,
+    confirmed: DataFrame,
+    training: Training,
+    groups: DataFrame | None = None,
+    floods: Sequence[int] = (),
+) -> DataFrame:
+    """The distinct texts of the two samples, with flags for which of them each is in.
+
+    Groups are drawn, not rows. In the confirmed sample a confirmed member stands for its group,
+    since the other members may lack the very words that make it toxic.
+    """
+
+    def firsts(members: DataFrame) -> DataFrame:
+        return members.groupBy("component_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+
+    groups = example_groups(texts) if groups is None else groups
+    known = stash(firsts(groups.join(confirmed.select("doc_id"), "doc_id", "left_semi")))
+    is_flood = F.col("doc_id").isin(list(floods))
+    drawn = sample(known.where(~is_flood), training.max_confirmed - len(floods))
+    positive = known.where(is_flood).union(drawn)
     chosen = positive.withColumn("confirmed", F.lit(True)).unionByName(
-        sample(ids, training.max_unlabelled).withColumn("confirmed", F.lit(False))
+        sample(firsts(groups), training.max_unlabelled).withColumn("confirmed", F.lit(False))
     )
     flagged = texts.join(F.broadcast(chosen), "doc_id").groupBy(F.xxhash64("text").alias("digest"))
     return stash(
@@ -126,14 +203,19 @@ def _examples(texts: DataFrame, confirmed: DataFrame, training: Training) -> Dat
             F.min("text").alias("text"),
             F.bool_or("confirmed").alias("confirmed"),
             F.bool_or(~F.col("confirmed")).alias("unlabelled"),
+            F.bool_or(is_flood).alias("flood"),
         )
     )
 
 
 def _choose_cues(
-    examples: DataFrame, positives: int, others: int, training: Training
+    examples: DataFrame, positives: int, others: int, clean: float, training: Training
 ) -> np.ndarray:
-    """The sorted fingerprints of the words and stems that best tell confirmed texts from others."""
+    """The sorted fingerprints of the words and stems that best tell confirmed texts from others.
+
+    Only ``clean`` of the others are clean. The rest hold a word as often as confirmed texts do, and
+    are taken out before its lift is measured: with them, no lift could exceed 1 over their share.
+    """
 
     def count_holders(batch):
         words, numbers, forms = _word_forms(batch["text"].to_pylist())
@@ -141,11 +223,13 @@ def _choose_cues(
         uses = np.sort((words.owners * len(keys) + form_numbers[:, numbers]).ravel())
         rows, used = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(len(keys), 1))
         is_confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)[rows]
+        is_flood = batch["flood"].to_numpy(zero_copy_only=False)[rows]
         return pa.record_batch(
             {
                 "key": keys.view(np.int64),
                 "toxic": np.bincount(used[is_confirmed], minlength=len(keys)),
                 "other": np.bincount(used[~is_confirmed], minlength=len(keys)),
+                "floods": np.bincount(used[is_flood], minlength=len(keys)),
             }
         )
 
@@ -154,13 +238,15 @@ def _choose_cues(
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
 
     toxic, other = F.col("toxic"), F.col("other")
+    clean_holders = other - (others - clean) * toxic / positives
+    price = math.log(positives + others) + training.min_evidence
     best = (
-        map_texts(examples, count_holders, "key long, toxic long, other long")
+        map_texts(examples, count_holders, "key long, toxic long, other long, floods long")
         .groupBy("key")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where(toxic * others >= training.min_lift * other * positives)
-        .select("key", (surprise(toxic, positives) + surprise(other, others)).alias("evidence"))
-        .where(F.col("evidence") >= math.log(positives + others) + training.min_evidence)
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "other", "floods")))
+        .where(toxic * clean >= training.min_lift * clean_holders * positives)
+        .withColumn("evidence", surprise(toxic, positives) + surprise(other, others))
+        .where((F.col("evidence") >= price) | (F.col("floods") > 0))
         .orderBy(F.desc("evidence"), "key")
         .take(training.max_cues)
     )
@@ -198,7 +284,11 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _minimise_risk(
-    examples: pa.Table, cue_count: int, prior: float, training: Training
+    examples: pa.Table,
+    cue_count: int,
+    prior: float,
+    training: Training,
+    is_flood: np.ndarray | bool = False,
 ) -> np.ndarray:
     """The weights, then the bias, with the least non-negative risk under the sigmoid loss."""
     lists = examples["cues"].combine_chunks()
@@ -207,6 +297,8 @@ def _minimise_risk(
     confirmed, unlabelled = examples["confirmed"].to_numpy(), examples["unlabelled"].to_numpy()
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = unlabelled / unlabelled.sum() - as_toxic
+    # A flood is known to be toxic, so its copy in the unlabelled sample must not outweigh it.
+    as_toxic = as_toxic + is_flood / unlabelled.sum()
 
     def gradient(point: np.ndarray) -> np.ndarray:
         logits = point[-1] + np.bincount(rows, densities * point[cues], len(examples))
